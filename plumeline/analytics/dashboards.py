@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.catalog import CITY, PM25, WHO_THRESHOLDS
-from plumeline.functions.clock import midnight, week_start
+from plumeline.functions.clock import midnight, today, week_start
 from plumeline.functions.geo import on_earth
 from plumeline.functions.health import risk_score
 from plumeline.functions.numeric import rounded
@@ -38,8 +38,9 @@ def weekly_trend(averages: DataFrame) -> DataFrame:
     return weeks.withColumn("week_change", rounded(F.col("avg_pm25") - week_before))
 
 
-def latest_kpis(averages: DataFrame, as_of: date) -> DataFrame:
+def latest_kpis(averages: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each city's last 7-day average up to ``as_of``, against the threshold and a week earlier."""
+    as_of = as_of or today()
     level = F.col("moving_avg_7d")
     week_before = F.max(level).over(calendar_window(CITY, "measured_date", -7, -7))
     known = averages.where(F.isnotnull("city") & (F.col("measured_date") <= as_of))
@@ -57,10 +58,10 @@ def latest_kpis(averages: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def station_map(pm25: DataFrame, locations: DataFrame, as_of: date) -> DataFrame:
+def station_map(pm25: DataFrame, locations: DataFrame, as_of: date | None = None) -> DataFrame:
     """Every positioned station with its last PM2.5 value up to the start of ``as_of`` in UTC."""
     instants = (
-        pm25.where(F.col("measured_at") <= midnight(as_of))
+        pm25.where(F.col("measured_at") <= midnight(as_of or today()))
         .groupBy("location_id", "measured_at")
         .agg(F.avg("value").alias("pm25"), F.count("*").alias("sensors"))
     )

@@ -33,4 +33,4 @@ def risk_score(mean_pm25: Column) -> Column:
 
 
 def risk_label(score: Column) -> Column:
-    return F.element_at(F.lit([band.label for band in RISK_BANDS]), score)
+    return lookup(score, {band.score: band.label for band in RISK_BANDS})

@@ -23,6 +23,6 @@ def normalized(text: Column, usual: Sequence[str] = ()) -> Column:
     return F.when(text.isin(*usual), text).otherwise(cleaned) if usual else cleaned
 
 
-def lookup(key: Column, values: Mapping[str, object]) -> Column:
+def lookup(key: Column, values: Mapping) -> Column:
     """The value for ``key`` in a small constant mapping; null for any other key."""
     return F.coalesce(*(F.when(key == name, F.lit(value)) for name, value in values.items()))

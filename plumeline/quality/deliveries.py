@@ -26,7 +26,7 @@ from plumeline.schemas import RAW
 
 def yield_per_poll(raw: DataFrame) -> DataFrame:
     """How many readings each poll delivered, how many were new, and how many were off its window."""
-    deliveries = keyed_deliveries(raw, ["city"])
+    deliveries = keyed_deliveries(raw, ["city"]).where(F.isnotnull("ingested_at"))
     outside = ~is_within("measured_at", LOOKBACK, "ingested_at")
     volume = (
         deliveries.groupBy("ingested_at", *READING_KEY)

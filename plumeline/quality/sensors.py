@@ -85,3 +85,29 @@ def spikes(readings: DataFrame, min_readings: int = 12, max_score: float = 6.0)
         .where(settled("day_mad") > 0)
         .select(*SERIES, "measured_at", "value", "day_median", "day_mad", "score")
     )
+
+
+def mixed_units(readings: DataFrame) -> DataFrame:
+    """The units of each parameter that has several, and the surplus fact rows that they cause."""
+    sensors = readings.groupBy("parameter", "unit", "sensor_id").agg(
+        F.count("*").alias("n"), F.sum("value").alias("total")
+    )
+    units = sensors.groupBy("parameter", "unit").agg(
+        F.sum("n").alias("readings"),
+        F.count("*").alias("sensors"),
+        (F.sum("total") / F.sum("n")).alias("avg_value"),
+    )
+    parameter, count = Window.partitionBy("parameter"), F.col("readings")
+    return (
+        units.select(
+            "parameter",
+            "unit",
+            F.count("*").over(parameter).alias("units"),
+            "readings",
+            "sensors",
+            "avg_value",
+            (count / F.sum(count).over(parameter)).alias("share"),
+        )
+        .where(F.col("units") > 1)
+        .withColumn("extra_fact_rows", count * (F.col("units") - 1))
+    )

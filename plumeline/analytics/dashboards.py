@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumeline.catalog import CITY, PM25, WHO_THRESHOLDS
@@ -14,11 +14,14 @@ from plumeline.operators.keyed import first_per_key
 from plumeline.operators.sequences import calendar_window
 
 
-def most_polluted(ranking: DataFrame, places: int = 10) -> DataFrame:
-    """The cities on the first places of the ranking. Ties can make them more than ``places``."""
-    return ranking.where(F.col("pollution_rank") <= places).select(
-        "pollution_rank", *CITY, "avg_pm25_30d", "max_pm25_30d", "current_risk_label", "days_with_data"
-    )
+def most_polluted(levels: DataFrame, places: int = 10) -> DataFrame:
+    """The first places among the ``city_levels``. Ties can make them more than ``places`` rows.
+
+    Spark applies the limit in every task first, so only a few rows of each are ranked together.
+    """
+    rank = F.rank().over(Window.orderBy(F.desc("avg_pm25_30d"))).alias("pollution_rank")
+    shown = ("avg_pm25_30d", "max_pm25_30d", "current_risk_label", "days_with_data")
+    return levels.select(rank, *CITY, *shown).where(F.col("pollution_rank") <= places)
 
 
 def weekly_trend(averages: DataFrame) -> DataFrame:
@@ -73,5 +76,5 @@ def station_map(pm25: DataFrame, locations: DataFrame, as_of: date | None = None
         .select("location_id", "location_name", "city", "latitude", "longitude")
         .join(latest, "location_id", "left")
         .fillna(0, ["sensors"])
-        .withColumn("risk_score", risk_score(F.col("pm25")))
+        .withColumn("risk_score", risk_score("pm25"))
     )

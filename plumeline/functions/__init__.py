@@ -1 +1,5 @@
-"""Column expressions. All are Spark built-ins and hold in any session time zone or ANSI mode."""
+"""Column expressions. All are Spark built-ins and hold in any session time zone or ANSI mode.
+
+Those that nearly every job uses are written as SQL text. Each Column operator costs about twenty
+calls from Python into the JVM, which adds up to seconds in every micro-batch of a stream.
+"""

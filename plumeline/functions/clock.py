@@ -5,12 +5,17 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plumeline.functions.text import literal
+
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
 _TO_MINUTE = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_SECONDS = r":\d\d(?:\.\d++)?+"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?+)"
+
+# An ISO-8601 date-time with seconds and offset, which a cast reads the same in every session.
+FULL_INSTANT = _TO_MINUTE + _SECONDS + _OFFSET
 
 
 def micros(duration: timedelta) -> int:
@@ -25,21 +30,21 @@ def today() -> date:
     return datetime.now(UTC).date()
 
 
-def period_number(instant: Column | str, length: timedelta) -> Column:
+def period_number(instant: str, length: timedelta) -> Column:
     """How many whole periods of the given length lie between the epoch and the instant."""
-    return F.floor(F.unix_seconds(instant) / length.total_seconds())
+    return F.expr(_periods(instant, length))
 
 
-def utc_date(instant: Column | str) -> Column:
-    return F.date_from_unix_date(period_number(instant, DAY).cast("int"))
+def utc_date(instant: str) -> Column:
+    return F.expr(f"date_from_unix_date(int({_periods(instant, DAY)}))")
 
 
-def utc_hour(instant: Column | str) -> Column:
-    return F.pmod(period_number(instant, HOUR), F.lit(24)).cast("int")
+def utc_hour(instant: str) -> Column:
+    return F.expr(f"int(pmod({_periods(instant, HOUR)}, 24))")
 
 
-def hour_start(instant: Column | str) -> Column:
-    return F.timestamp_micros(period_number(instant, HOUR) * micros(HOUR))
+def hour_start(instant: str) -> Column:
+    return F.expr(f"timestamp_micros({_periods(instant, HOUR)} * {micros(HOUR)})")
 
 
 def week_start(day: Column | str) -> Column:
@@ -60,26 +65,26 @@ def as_minutes(microseconds: Column) -> Column:
     return microseconds / micros(timedelta(minutes=1))
 
 
-def utc_text(instant: Column | str) -> Column:
+def utc_text(instant: str) -> Column:
     """An instant as ``2025-02-03 07:00:00+00``; a fraction takes 3 digits, or 6 if it needs to."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    whole_seconds = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
-    fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
-    digits = F.substring(
-        F.lpad(fraction.cast("string"), 6, "0"), 1, F.when(fraction % 1000 == 0, 3).otherwise(6)
-    )
-    suffix = F.when(fraction == 0, "").otherwise(F.concat(F.lit("."), digits))
-    return F.concat(whole_seconds.cast("string"), suffix, F.lit("+00"))
+    whole_seconds = f"timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    fraction = f"pmod(unix_micros({instant}), 1000000)"
+    digits = f"left(lpad(string({fraction}), 6, '0'), if({fraction} % 1000 = 0, 3, 6))"
+    return F.expr(f"string({whole_seconds}) || if({fraction} = 0, '', '.' || {digits}) || '+00'")
 
 
-def parse_iso_instant(text: Column) -> Column:
-    """Read an ISO-8601 date-time, taking UTC where it has no offset; null for any other text.
+def iso_instant_sql(text: str) -> str:
+    """SQL that reads an ISO-8601 date-time, as UTC if it has no offset; null for any other text.
 
     A bare cast would also accept dates, years and zone names, and would use the session zone.
     """
-    with_seconds = F.regexp_replace(text, rf"^({_TO_MINUTE})(?!:)", "$1:00")
-    with_offset = F.regexp_replace(with_seconds, r"(T[\d:.]+)\z", "$1Z")
-    complete = F.when(text.rlike(rf"^{_TO_MINUTE}{_SECONDS}{_OFFSET}\z"), text).when(
-        text.rlike(rf"^{_TO_MINUTE}(?:{_SECONDS})?{_OFFSET}?\z"), with_offset
-    )
-    return complete.try_cast("timestamp")
+    full = literal(rf"^{FULL_INSTANT}\z")
+    short = literal(rf"^{_TO_MINUTE}(?:{_SECONDS})?{_OFFSET}?\z")
+    no_seconds, no_offset = literal(f"^({_TO_MINUTE})(?!:)"), literal(r"(T[\d:.]+)\z")
+    completed = f"regexp_replace(regexp_replace({text}, {no_seconds}, '$1:00'), {no_offset}, '$1Z')"
+    cases = f"WHEN {text} RLIKE {full} THEN {text} WHEN {text} RLIKE {short} THEN {completed}"
+    return f"try_cast(CASE {cases} END AS TIMESTAMP_LTZ)"
+
+
+def _periods(instant: str, length: timedelta) -> str:
+    return f"floor(unix_seconds({instant}) / {literal(length.total_seconds())})"

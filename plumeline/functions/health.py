@@ -4,33 +4,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plumeline.catalog import RISK_BANDS, WEATHER, WHO_THRESHOLDS
-from plumeline.functions.numeric import rounded, settled
-from plumeline.functions.text import lookup
+from plumeline.functions.text import literal, lookup, one_of
 
 
-def who_threshold(parameter: str = "parameter") -> Column:
-    return lookup(F.col(parameter), WHO_THRESHOLDS)
+def who_threshold() -> Column:
+    return lookup("parameter", WHO_THRESHOLDS)
 
 
-def is_pollutant(parameter: str = "parameter") -> Column:
+def is_pollutant() -> Column:
     """True for everything but the weather, unlisted parameters included; null for null."""
-    return ~F.col(parameter).isin(*WEATHER)
+    return ~one_of("parameter", WEATHER)
 
 
-def exceeds(value: Column, threshold: Column) -> Column:
-    """Whether the value is strictly above the threshold; false where there is none."""
-    return F.coalesce(value > threshold, F.lit(False))
+def exceeds_threshold() -> Column:
+    """Whether ``value`` is strictly above ``who_threshold``; false where there is none."""
+    return F.expr("coalesce(value > who_threshold, false)")
 
 
-def exceedance_ratio(value: Column, threshold: Column) -> Column:
-    return rounded(value / threshold)
+def exceedance_ratio() -> Column:
+    """``rounded(value / who_threshold)``.
 
+    This runs on every reading, so the costly decimal rounding is kept for ratios near a tie.
+    """
+    percent = "(value / who_threshold * 100)"
+    clear = f"abs({percent}) < 1e9 AND abs({percent} - rint({percent})) < 0.499D"
+    exact = "round(round(value / who_threshold, 8), 2)"
+    return F.expr(f"if({clear}, rint({percent}) / 100, {exact})")
 
-def risk_score(mean_pm25: Column) -> Column:
+
+def risk_score(mean_pm25: str) -> Column:
     """The band, 1 to 6, of a mean that has not been rounded for display; null for null."""
-    level = settled(mean_pm25)
-    return F.coalesce(*(F.when(level <= band.up_to, band.score) for band in RISK_BANDS))
+    cases = " ".join(
+        f"WHEN round({mean_pm25}, 8) <= {literal(band.up_to)} THEN {band.score}"
+        for band in RISK_BANDS
+    )
+    return F.expr(f"CASE {cases} END")
 
 
-def risk_label(score: Column) -> Column:
+def risk_label(score: str) -> Column:
     return lookup(score, {band.score: band.label for band in RISK_BANDS})

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The standard deviation of a normal distribution, in median absolute deviations.
 MAD_TO_SIGMA = 1.4826
 
+# Just below the logarithm of the greatest double.
+MAX_LOG_LEVEL = 709.0
+
 
 def is_finite(number: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -24,6 +27,11 @@ def rounded(number: Column | str, digits: int = 2) -> Column:
     return F.round(settled(number), digits)
 
 
+def log_level(concentration: Column | str) -> Column:
+    """``ln(1 + x)``, the scale on which pollution adds up. It is finite even if a sum overflowed."""
+    return F.least(F.log1p(concentration), F.lit(MAX_LOG_LEVEL))
+
+
 def varies(number: Column | str) -> Column:
     """Aggregate: whether the group holds two different values. Exact, unlike a zero variance."""
     return F.min(number) < F.max(number)

@@ -1,6 +1,6 @@
 """Text normalization and constant lookups."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,16 +13,32 @@ WHITE_SPACE = (
 )
 
 
-def normalized(text: Column, usual: Sequence[str] = ()) -> Column:
+def literal(value: str | int | float) -> str:
+    """A constant as SQL text."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"double('{value}')" if isinstance(value, float) else str(value)
+
+
+def normalized(name: str, usual: Sequence[str]) -> Column:
     """Strip outer Unicode white space and lower-case.
 
     ``usual`` lists spellings that are normal already. They skip the trim, which costs several
     times as much as reading the column.
     """
-    cleaned = F.lower(F.btrim(text, F.lit(WHITE_SPACE)))
-    return F.when(text.isin(*usual), text).otherwise(cleaned) if usual else cleaned
+    cleaned = f"lower(btrim({name}, {literal(WHITE_SPACE)}))"
+    return F.expr(f"if({name} IN {_listed(usual)}, {name}, {cleaned})")
+
+
+def one_of(name: str, values: Iterable[str]) -> Column:
+    return F.expr(f"{name} IN {_listed(values)}")
+
+
+def lookup(name: str, values: Mapping) -> Column:
+    """The value for a column in a small constant mapping; null for any other key."""
+    cases = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in values.items())
+    return F.expr(f"CASE {name} {cases} END")
 
 
-def lookup(key: Column, values: Mapping) -> Column:
-    """The value for ``key`` in a small constant mapping; null for any other key."""
-    return F.coalesce(*(F.when(key == name, F.lit(value)) for name, value in values.items()))
+def _listed(values: Iterable[str]) -> str:
+    return f"({', '.join(map(literal, values))})"

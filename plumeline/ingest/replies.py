@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.catalog import LOOKBACK
-from plumeline.functions.clock import is_within, parse_iso_instant
+from plumeline.functions.clock import is_within, iso_instant_sql
 from plumeline.functions.numeric import is_finite
 from plumeline.operators.keyed import first_per_key
 from plumeline.operators.lineage import with_column_once
@@ -30,7 +30,8 @@ def flatten_pages(pages: DataFrame, sensors: DataFrame) -> DataFrame:
     results = pages.select(
         "sensor_id", F.col("polled_at").alias("ingested_at"), F.inline("results")
     ).where(is_finite("value"))
-    timed = with_column_once(results, "measured_at", parse_iso_instant(F.col("period.datetime_to.utc")))
+    measured_at = F.expr(iso_instant_sql("period.datetime_to.utc"))
+    timed = with_column_once(results, "measured_at", measured_at)
     wanted = F.isnull("measured_at") | is_within("measured_at", LOOKBACK, "ingested_at")
     return timed.where(wanted).join(sensors, "sensor_id").select(*RAW.names)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumeline.catalog import CITY, PARAMETERS
 from plumeline.functions.health import is_pollutant, who_threshold
 from plumeline.functions.text import lookup
-from plumeline.operators.keyed import first_per_key
+from plumeline.operators.keyed import first_per_key, join_null_safe
 
 STATION_ATTRIBUTES = ("location_name", "city", "country_code", "latitude", "longitude")
 
@@ -21,20 +21,19 @@ def location_dimension(staged: DataFrame) -> DataFrame:
     """
     described = staged.select("location_id", *STATION_ATTRIBUTES).where(F.isnotnull("location_id"))
     order = [F.asc_nulls_last(name) for name in STATION_ATTRIBUTES]
-    latitude, longitude = F.col("latitude").cast("string"), F.col("longitude").cast("string")
     stations = first_per_key(described.distinct(), ["location_id"], order)
-    return stations.withColumn("coordinates", F.concat(latitude, F.lit(", "), longitude))
+    coordinates = F.expr("string(latitude) || ', ' || string(longitude)")
+    return stations.withColumn("coordinates", coordinates)
 
 
 def pollutant_dimension(staged: DataFrame) -> DataFrame:
     """One row per parameter and unit seen. Unlisted parameters count as pollutants."""
-    parameter = F.col("parameter")
-    display_name = lookup(parameter, {p.name: p.display_name for p in PARAMETERS})
-    category = lookup(parameter, {p.name: p.category for p in PARAMETERS})
+    display_name = lookup("parameter", {p.name: p.display_name for p in PARAMETERS})
+    category = lookup("parameter", {p.name: p.category for p in PARAMETERS})
     seen = staged.select("parameter", "unit").distinct()
     return seen.withColumns(
         {
-            "display_name": F.coalesce(display_name, parameter),
+            "display_name": F.coalesce(display_name, "parameter"),
             "category": F.coalesce(category, F.lit("Other")),
             "who_threshold": who_threshold(),
             "is_pollutant": F.coalesce(is_pollutant(), F.lit(True)),
@@ -44,7 +43,8 @@ def pollutant_dimension(staged: DataFrame) -> DataFrame:
 
 def with_city(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Give rows the city of their station, in place of any that was sent with them."""
-    return rows.drop(*CITY).join(locations.select("location_id", *CITY), "location_id", "left")
+    homes = locations.select("location_id", *CITY)
+    return join_null_safe(rows.drop(*CITY), homes, ["location_id"], "left")
 
 
 def city_totals(

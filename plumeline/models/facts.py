@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.functions.health import exceedance_ratio, exceeds
+from plumeline.functions.health import exceedance_ratio, exceeds_threshold
 from plumeline.models.dimensions import STATION_ATTRIBUTES
+from plumeline.operators.keyed import join_null_safe
 
 
 def measurement_facts(
@@ -19,10 +20,8 @@ def measurement_facts(
     parameters = pollutants.drop("unit")
     if strict:
         parameters = parameters.distinct()
-    value, threshold = F.col("value"), F.col("who_threshold")
     return (
-        staged.drop(*STATION_ATTRIBUTES)
-        .join(stations, "location_id", "left")
+        join_null_safe(staged.drop(*STATION_ATTRIBUTES), stations, ["location_id"], "left")
         .join(parameters, "parameter", "left")
         .select(
             "measurement_id",
@@ -44,7 +43,7 @@ def measurement_facts(
             "is_pollutant",
             "value",
             "unit",
-            exceeds(value, threshold).alias("exceeds_who_threshold"),
-            exceedance_ratio(value, threshold).alias("who_exceedance_ratio"),
+            exceeds_threshold().alias("exceeds_who_threshold"),
+            exceedance_ratio().alias("who_exceedance_ratio"),
         )
     )

@@ -28,68 +28,62 @@ def city_daily(readings: DataFrame, locations: DataFrame, pollutants: DataFrame)
     parameter. Those copies are never made here: readings are summarized per station, the
     summaries are merged per city, and only counts and the deviation are scaled by the copies.
     """
-    value, threshold = F.col("value"), who_threshold()
     stations = (
         readings.where(is_pollutant())
+        .withColumn("who_threshold", who_threshold())
+        .withColumn("ratio", exceedance_ratio())
         .groupBy("location_id", "measured_date", "parameter")
         .agg(
-            F.count("*").alias("n"),
-            F.sum(value).alias("total"),
-            F.var_pop(value).alias("variance"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            F.sum(exceedance_ratio(value, threshold)).alias("ratios"),
-            F.count_if(value > threshold).alias("exceeding"),
+            F.expr("count(*) AS n"),
+            F.expr("sum(value) AS total"),
+            F.expr("var_pop(value) AS variance"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr("sum(ratio) AS ratios"),
+            F.expr("count_if(value > who_threshold) AS exceeding"),
         )
     )
+    # The squared deviations between stations, the sum of n * (their mean - the city's mean)², are
+    # written with covariances. Spark updates those stably, where raw squares would cancel.
+    between = "covar_pop(total, total / n) - sum(total) / sum(n) * covar_pop(n, total / n)"
     cities = (
         with_city(stations, locations)
         .groupBy(*DAILY_KEY)
         .agg(
-            *(F.sum(name).alias(name) for name in ("n", "total", "ratios", "exceeding")),
-            F.min("low").alias("low"),
-            F.max("high").alias("high"),
-            _pooled_squares(F.col("n"), F.col("total"), F.col("variance")).alias("squares"),
+            F.expr("sum(n) AS readings"),
+            F.expr("sum(total) / sum(n) AS mean"),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+            F.expr(f"sum(variance * n) + count(*) * greatest({between}, 0) AS squares"),
+            F.expr("sum(ratios) / sum(n) AS mean_ratio"),
+            F.expr("sum(exceeding) AS exceeding"),
         )
     )
     parameters = pollutants.groupBy("parameter").agg(
-        F.count("*").alias("copies"),
-        F.min("display_name").alias("parameter_display_name"),
-        F.min("category").alias("parameter_category"),
+        F.expr("count(*) AS copies"),
+        F.expr("min(display_name) AS parameter_display_name"),
+        F.expr("min(category) AS parameter_category"),
     )
-    mean, facts = F.col("total") / F.col("n"), F.col("n") * F.col("copies")
-    deviation = F.sqrt(F.try_divide(F.col("squares") * F.col("copies"), facts - 1))
+    deviation = F.expr("sqrt(try_divide(squares * copies, readings * copies - 1))")
+    measures = {
+        "who_threshold": who_threshold(),
+        "avg_value": rounded("mean"),
+        "min_value": rounded("low"),
+        "max_value": rounded("high"),
+        "stddev_value": rounded(deviation),
+        "avg_who_ratio": rounded("mean_ratio"),
+        "hours_exceeding_who": F.expr("exceeding * copies"),
+        "measurement_count": F.expr("readings * copies"),
+        "risk_score": F.when(F.col("parameter") == PM25, risk_score("mean")),
+    }
     return (
         cities.join(parameters, "parameter", "left")
-        .select(
-            *DAILY_KEY,
-            "parameter_display_name",
-            "parameter_category",
-            threshold.alias("who_threshold"),
-            rounded(mean).alias("avg_value"),
-            rounded("low").alias("min_value"),
-            rounded("high").alias("max_value"),
-            rounded(deviation).alias("stddev_value"),
-            rounded(F.col("ratios") / F.col("n")).alias("avg_who_ratio"),
-            (F.col("exceeding") * F.col("copies")).alias("hours_exceeding_who"),
-            facts.alias("measurement_count"),
-            F.when(F.col("parameter") == PM25, risk_score(mean)).alias("risk_score"),
-        )
-        .withColumn("risk_label", risk_label(F.col("risk_score")))
+        .withColumns(measures)
+        .select(*DAILY_KEY, "parameter_display_name", "parameter_category", *measures)
+        .withColumn("risk_label", risk_label("risk_score"))
     )
 
 
-def _pooled_squares(n: Column, total: Column, variance: Column) -> Column:
-    """Aggregate: the squared deviations of several groups around their common mean.
-
-    The part between the groups, the sum of n * (mean - common mean)², is written with
-    covariances. Spark updates those stably, where a difference of raw squares would cancel.
-    """
-    mean, common = total / n, F.sum(total) / F.sum(n)
-    between = F.count("*") * (F.covar_pop(total, mean) - common * F.covar_pop(n, mean))
-    return F.sum(variance * n) + F.greatest(between, F.lit(0.0))
-
-
 def pm25_days(daily: DataFrame) -> DataFrame:
     return daily.where(F.col("parameter") == PM25)
 
@@ -104,12 +98,12 @@ def risk_scores(daily: DataFrame) -> DataFrame:
     return pm25_days(daily).select("measured_date", *CITY, "avg_value", "risk_score", "risk_label")
 
 
-def rank_cities(daily: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Cities by mean daily PM2.5 since 30 days before ``as_of``; rank 1 is the most polluted.
+def city_levels(daily: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Each city's daily PM2.5 and health risk, summarized since 30 days before ``as_of``.
 
     ``current_risk_label`` is the alphabetically last label, neither the latest nor the worst.
     """
-    cities = (
+    return (
         pm25_days(daily)
         .where(F.col("measured_date") >= ranking_start(as_of))
         .groupBy(*CITY)
@@ -124,7 +118,11 @@ def rank_cities(daily: DataFrame, as_of: date | None = None) -> DataFrame:
             F.count("*").alias("days_with_data"),
         )
     )
-    return with_rank(cities, "avg_pm25_30d", "pollution_rank")
+
+
+def rank_cities(daily: DataFrame, as_of: date | None = None) -> DataFrame:
+    """The ``city_levels`` ranked by their mean; rank 1 is the most polluted, and ties share one."""
+    return with_rank(city_levels(daily, as_of), "avg_pm25_30d", "pollution_rank")
 
 
 def moving_averages(daily: DataFrame) -> DataFrame:
@@ -133,16 +131,16 @@ def moving_averages(daily: DataFrame) -> DataFrame:
     Missing days are skipped, and cities of one name in several countries form one series.
     """
     series = Window.partitionBy("city").orderBy("measured_date", F.asc_nulls_last("country_code"))
-    today, before = F.col("avg_value"), F.lag("avg_value").over(series)
-    trend = F.when(today > before, "Worsening").when(today < before, "Improving").otherwise("Stable")
+    change = F.col("avg_value") - F.lag("avg_value").over(series)
+    trend = F.when(change > 0, "Worsening").when(change < 0, "Improving").otherwise("Stable")
     return pm25_days(daily).select(
         *DAILY_KEY,
         "avg_value",
         "risk_score",
         "risk_label",
-        rounded(F.avg(today).over(series.rowsBetween(-6, 0))).alias("moving_avg_7d"),
-        rounded(F.avg(today).over(series.rowsBetween(-2, 0))).alias("moving_avg_3d"),
-        rounded(today - before).alias("day_over_day_change"),
+        rounded(F.avg("avg_value").over(series.rowsBetween(-6, 0))).alias("moving_avg_7d"),
+        rounded(F.avg("avg_value").over(series.rowsBetween(-2, 0))).alias("moving_avg_3d"),
+        rounded(change).alias("day_over_day_change"),
         trend.alias("trend"),
     )
 

@@ -11,7 +11,13 @@ from plumeline.catalog import PM25
 from plumeline.models.dimensions import location_dimension, pollutant_dimension
 from plumeline.models.facts import measurement_facts
 from plumeline.models.marts import city_daily
-from plumeline.models.staging import keyed_deliveries, latest_deliveries, stage, with_calendar
+from plumeline.models.staging import (
+    keyed_deliveries,
+    latest_deliveries,
+    of_parameters,
+    stage,
+    with_calendar,
+)
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.warehouse import Warehouse
 
@@ -24,12 +30,13 @@ class Star(ABC):
     pollutants: DataFrame
     facts: DataFrame
 
-    @abstractmethod
-    def readings(self, *parameters: str, details: Sequence[str] = ("location_id",)) -> DataFrame:
-        """Staged readings of the parameters, or of all named ones.
+    def readings(self, *parameters: str) -> DataFrame:
+        """The staged readings of the parameters, or of all named ones."""
+        return of_parameters(self.staged, parameters)
 
-        They have their key, value, date and hour, and at least the wanted ``details``.
-        """
+    def bare_readings(self, *parameters: str, details: Sequence[str] = ()) -> DataFrame:
+        """``readings`` for reports that use no dimension: key, value, date, hour and details."""
+        return self.readings(*parameters)
 
     @abstractmethod
     def daily(self, *parameters: str) -> DataFrame:
@@ -41,7 +48,11 @@ class Star(ABC):
 
 
 class DerivedStar(Star):
-    """Models as lazy plans over the raw table."""
+    """Models as lazy plans over the raw table.
+
+    The readings and both dimensions start from the same shuffle of the raw table, which Spark
+    runs once per query. Bare readings take a narrower one of just their parameters.
+    """
 
     def __init__(self, raw: DataFrame):
         self._raw = raw
@@ -62,7 +73,7 @@ class DerivedStar(Star):
     def facts(self) -> DataFrame:
         return measurement_facts(self.staged, self.locations, self.pollutants)
 
-    def readings(self, *parameters: str, details: Sequence[str] = ("location_id",)) -> DataFrame:
+    def bare_readings(self, *parameters: str, details: Sequence[str] = ()) -> DataFrame:
         return with_calendar(latest_deliveries(keyed_deliveries(self._raw, details, parameters)))
 
     def daily(self, *parameters: str) -> DataFrame:
@@ -91,21 +102,14 @@ class StoredStar(Star):
     def facts(self) -> DataFrame:
         return self._warehouse.read("fct_measurements")
 
-    def readings(self, *parameters: str, details: Sequence[str] = ("location_id",)) -> DataFrame:
-        return _of_parameters(self.staged, parameters)
-
     def daily(self, *parameters: str) -> DataFrame:
-        return _of_parameters(self._warehouse.read("agg_city_daily"), parameters)
+        return of_parameters(self._warehouse.read("agg_city_daily"), parameters)
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The stored models if they were built into ``folder``, else those of its raw table."""
     warehouse = Warehouse(spark, folder)
-    if warehouse.table("agg_city_daily").exists() and warehouse.table("dim_location").exists():
+    needed = ("stg_measurements", "dim_location", "agg_city_daily")
+    if all(warehouse.table(name).exists() for name in needed):
         return StoredStar(warehouse)
     return DerivedStar(Inputs(spark, folder).read("raw_measurements"))
-
-
-def _of_parameters(rows: DataFrame, parameters: Sequence[str]) -> DataFrame:
-    parameter = F.col("parameter")
-    return rows.where(parameter.isin(*parameters) if parameters else parameter.isNotNull())

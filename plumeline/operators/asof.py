@@ -30,7 +30,7 @@ def asof_join(
     task sees a whole key, and no pairs of rows are formed.
     """
     length = tolerance * SLICE_LENGTH
-    expiry = F.timestamp_micros(F.unix_micros(time) + micros(tolerance))
+    expiry = f"timestamp_micros(unix_micros({time}) + {micros(tolerance)})"
     known = observations.withColumn(
         "_slice", F.explode(F.sequence(period_number(time, length), period_number(expiry, length)))
     )

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.operators.kernels import lowest_connected
 from plumeline.operators.lineage import materialize
 
 
@@ -52,12 +53,8 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
             nodes, first, slots = np.unique(ends, return_index=True, return_inverse=True)
             by_draw = np.argsort(draws[first], kind="stable")
             nodes, (a, b) = nodes[by_draw], np.argsort(by_draw)[slots].reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root != root[root]).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "leader": nodes[root]})
+            leaders = nodes[lowest_connected(len(nodes), a, b)]
+            yield pa.record_batch({"node": nodes, "leader": leaders})
 
     def draw(column: str):
         return F.xxhash64(column, F.lit(seed))

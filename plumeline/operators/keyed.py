@@ -14,7 +14,7 @@ def top_per_key(
     Spark applies the limit in every map task as well, so a hot key sends ``n`` rows per task.
     """
     number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn(rank, number).where(F.col(rank) <= n)
+    return rows.withColumn(rank, number).where(f"{rank} <= {n}")
 
 
 def first_per_key(
@@ -26,9 +26,13 @@ def first_per_key(
 def join_null_safe(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on shared columns in which null matches null, as it does in groups."""
+    """An inner or left join on shared columns in which null matches null, as it does in groups.
+
+    It is also the way to join rows with an aggregate by the same key. The aggregate gets an
+    exchange of its own here, and only then can adaptive execution split the rows of a hot key.
+    """
     renamed = {name: f"_right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -21,6 +21,7 @@ from plumeline.sources.warehouse import Warehouse
 
 STAR_MODELS = ("stg_measurements", "dim_location", "dim_pollutant", "fct_measurements")
 MARTS = ("agg_city_daily", "city_ranking", "moving_average", "temperature_pm25_pairs")
+DEFAULT_MODELS = (*STAR_MODELS, *MARTS)
 TESTED_MODELS = (*STAR_MODELS, "agg_city_daily")
 
 logger = logging.getLogger(__name__)
@@ -73,7 +74,7 @@ def build_models(
     raw: DataFrame,
     warehouse: Warehouse,
     as_of: date | None = None,
-    select: Sequence[str] = (*STAR_MODELS, *MARTS),
+    select: Sequence[str] = DEFAULT_MODELS,
 ) -> DataFrame:
     """Rebuild the selected models and what they need, and return each one's ``row_count``.
 

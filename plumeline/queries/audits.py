@@ -73,7 +73,7 @@ def approx_distinct_readings(
 
 def unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The parameters that come in several units, which distorts means and multiplies facts."""
-    return sensors.mixed_units(open_star(spark, folder).readings(details=["unit"]))
+    return sensors.mixed_units(open_star(spark, folder).bare_readings(details=["unit"]))
 
 
 def sensor_outages(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,4 +101,4 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _series(spark: SparkSession, folder: str) -> DataFrame:
-    return open_star(spark, folder).readings(details=())
+    return open_star(spark, folder).bare_readings()

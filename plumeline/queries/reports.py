@@ -23,7 +23,7 @@ def dashboard_top10_cities(
     spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
 ) -> DataFrame:
     """The ten most polluted cities by mean daily PM2.5 over the last 30 days."""
-    return dashboards.most_polluted(marts.rank_cities(open_star(spark, folder).daily(PM25), as_of))
+    return dashboards.most_polluted(marts.city_levels(open_star(spark, folder).daily(PM25), as_of))
 
 
 def dashboard_city_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +117,7 @@ def true_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
 def unit_harmonized_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily city means after converting ppm and ppb to the unit of the health thresholds."""
     star = open_star(spark, folder)
-    readings = star.readings(*WHO_THRESHOLDS, details=["location_id", "unit"])
-    return city_hours.harmonized_daily_means(readings, star.locations)
+    return city_hours.harmonized_daily_means(star.readings(*WHO_THRESHOLDS), star.locations)
 
 
 def diurnal_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,22 +136,22 @@ def station_hotspots(
 
 def hourly_gap_fill(spark: SparkSession, folder: str) -> DataFrame:
     """An hourly PM2.5 series per station in which short gaps are bridged and marked."""
-    return stations.bridge_short_gaps(open_star(spark, folder).readings(PM25))
+    return stations.bridge_short_gaps(_station_readings(spark, folder, PM25))
 
 
 def station_hourly_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row per station and hour with all fourteen parameters side by side."""
-    return stations.hourly_wide(open_star(spark, folder).readings(*PARAMETER_NAMES))
+    return stations.hourly_wide(_station_readings(spark, folder, *PARAMETER_NAMES))
 
 
 def station_rolling_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling 24-hour and 8-hour means of each threshold pollutant at every station."""
-    return stations.rolling_means(open_star(spark, folder).readings(*WHO_THRESHOLDS))
+    return stations.rolling_means(_station_readings(spark, folder, *WHO_THRESHOLDS))
 
 
 def pm25_with_last_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Every PM2.5 reading with the most recent temperature and humidity at its station."""
-    return stations.with_last_weather(open_star(spark, folder).readings(PM25, *WEATHER))
+    return stations.with_last_weather(_station_readings(spark, folder, PM25, *WEATHER))
 
 
 def station_neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,3 +176,7 @@ def regional_smog_events(spark: SparkSession, folder: str) -> DataFrame:
     """Unhealthy days of neighbouring cities, joined into events that spread in space and time."""
     cities = Inputs(spark, folder).read("cities")
     return geography.smog_events(open_star(spark, folder).city_days(), cities)
+
+
+def _station_readings(spark: SparkSession, folder: str, *parameters: str) -> DataFrame:
+    return open_star(spark, folder).bare_readings(*parameters, details=["location_id"])

@@ -1,25 +1,40 @@
-"""The Spark session that the command line jobs run in."""
+"""The Spark session and its settings."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Settings that change no result, only the speed.
+TUNING = {
     # Joins carry no broadcast hints. Adaptive execution broadcasts a side after measuring it, and
     # otherwise splits the partitions of hot keys, even where that costs one more exchange.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A reading takes three or four bytes on disk, so a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python line of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return builder.getOrCreate()
+    return tune(builder.getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply each ``TUNING`` setting that the owner of the session has not chosen a value for."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
@@ -31,9 +46,6 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
-        # Readings compress so well that a file of a few megabytes is worth splitting.
-        "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -22,6 +22,11 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._path(name))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in and below everything that matches a glob."""
+        paths = (status.getPath() for status in self._matches(pattern))
+        return sum(self._files.getContentSummary(path).getLength() for path in paths)
+
     def names(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

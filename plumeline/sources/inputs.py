@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.schemas import INPUT_TABLES
+from plumeline.session import tune
 from plumeline.sources.files import Folder
 from plumeline.sources.warehouse import Warehouse
 
@@ -16,6 +17,9 @@ class Inputs:
     spark: SparkSession
     path: str
 
+    def __post_init__(self):
+        tune(self.spark)
+
     def read(self, name: str) -> DataFrame:
         if not Folder(self.spark, self.path).exists(f"{name}.parquet"):
             return Warehouse(self.spark, self.path).read(name)

@@ -104,6 +104,11 @@ class Table:
         replaced = _among(partitions)
         self._write(rows, batch, keep=lambda folder: not replaced(folder))
 
+    def compact(self) -> None:
+        """Rewrite the same rows into one folder. Tables that streams append to need this at times."""
+        partition_by = self._current().partition_by
+        Table(self.spark, self.path, partition_by).overwrite(self.read())
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for housekeeping to remove while no job runs."""
         in_use = {folder.partition("/")[0] for folder in self._current().folders}

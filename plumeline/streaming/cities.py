@@ -30,7 +30,7 @@ def maintain_city_days(raw: DataFrame, warehouse: Warehouse, live: Live | None =
             rounded(F.avg("value")).alias("avg_value"),
             F.max("value").alias("max_value"),
             F.count_if(F.col("value") > who_threshold()).alias("readings_over"),
-            F.when(F.col("parameter") == PM25, risk_score(F.avg("value"))).alias("risk_score"),
+            F.when(F.col("parameter") == PM25, risk_score("avg(value)")).alias("risk_score"),
         )
 
     deliveries = keyed_deliveries(raw, CITY).where(is_pollutant())

@@ -71,8 +71,9 @@ def run_sink(spark: SparkSession, config: SinkConfig, live: Live | None = None)
         decode_messages(open_log(spark, config.source, config.batch_size).stream(config.topics))
         .where(~F.col("reason").eqNullSafe(TOMBSTONE))
         .withColumn("table_name", F.regexp_replace("topic", "[^A-Za-z0-9]", "_"))
-        .withColumn("further", F.when(~is_broken(), further_fields(payload)))
+        .withColumn("further", F.when(~is_broken(), further_fields()))
         .withColumn("payload", F.when(is_broken() & F.lit(config.log_payloads), payload))
+        .drop("irregular")
     )
 
     def apply(messages: DataFrame, batch: Batch) -> None:

@@ -40,7 +40,7 @@ def load_raw(
     Payloads that do not decode go to ``<table>_set_aside`` with their position.
     """
     decoded = decode_messages(log.stream([topic]))
-    decoded = decoded.withColumn("payload", F.when(is_broken(), F.col("payload")))
+    decoded = decoded.withColumn("payload", F.when(is_broken(), F.col("payload"))).drop("irregular")
     raw = warehouse.table(table).create_if_missing(RAW)
     set_aside = warehouse.table(f"{table}_set_aside").create_if_missing(dead_letters(decoded).schema)
 

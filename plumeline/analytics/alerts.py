@@ -17,11 +17,6 @@ CLEAR_AT = 35.0
 IN_A_ROW = 3
 
 
-def threshold_alerts(pm25: DataFrame) -> DataFrame:
-    """One row per alert in a table of readings."""
-    return alerts_of(resolve(day_pieces(pm25)))
-
-
 def day_pieces(pm25: DataFrame) -> DataFrame:
     """Fold neighbouring readings of a sensor and day that no other day can tell apart.
 

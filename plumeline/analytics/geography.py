@@ -8,6 +8,7 @@ from plumeline.functions.geo import on_earth
 from plumeline.functions.numeric import settled
 from plumeline.ingest.coverage import city_centres, station_positions
 from plumeline.operators.components import with_component
+from plumeline.operators.keyed import join_null_safe
 from plumeline.operators.lineage import materialize
 from plumeline.operators.quantiles import sorted_groups, value_at
 from plumeline.operators.sequences import streak_number
@@ -81,7 +82,7 @@ def group_into_sites(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
     sites = members.groupBy("site").agg(
         F.min("location_id").alias("site_id"), F.count("*").alias("site_size")
     )
-    return members.join(sites, "site").drop("site")
+    return join_null_safe(members, sites, ["site"]).drop("site")
 
 
 def smog_events(

@@ -27,13 +27,12 @@ def flatten_pages(pages: DataFrame, sensors: DataFrame) -> DataFrame:
     ``sensors`` comes from ``polled_sensors``. Results outside the poll's look-back are dropped.
     Those without a readable time stay, so that staging can account for them.
     """
-    results = pages.select(
-        "sensor_id", F.col("polled_at").alias("ingested_at"), F.inline("results")
-    ).where(is_finite("value"))
+    polled = pages.withColumnRenamed("polled_at", "ingested_at").join(sensors, "sensor_id")
+    results = polled.select("*", F.inline("results")).where(is_finite("value"))
     measured_at = F.expr(iso_instant_sql("period.datetime_to.utc"))
     timed = with_column_once(results, "measured_at", measured_at)
     wanted = F.isnull("measured_at") | is_within("measured_at", LOOKBACK, "ingested_at")
-    return timed.where(wanted).join(sensors, "sensor_id").select(*RAW.names)
+    return timed.where(wanted).select(*RAW.names)
 
 
 def audit_requests(replies: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     )
     sizes = dict(ordered.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    start = F.get(F.lit(list(starts)), F.col("_range"))
+    start = F.expr(f"array({', '.join(map(str, starts))})[_range]")
     return ordered.withColumn(name, start + F.col("_place")).drop("_range", "_place")
 
 

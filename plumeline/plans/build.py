@@ -2,13 +2,11 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cache, partial
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.models import marts
@@ -16,6 +14,7 @@ from plumeline.models.dimensions import location_dimension, pollutant_dimension
 from plumeline.models.facts import measurement_facts
 from plumeline.models.staging import stage
 from plumeline.models.star import StoredStar
+from plumeline.operators.concurrent import attempt_all, run_all
 from plumeline.quality.model_checks import model_tests, row_counts
 from plumeline.sources.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ class Model:
 class BuildError(RuntimeError):
     """Some models failed. They and their dependents keep the rows of their last good build."""
 
-    def __init__(self, failed: Mapping[str, Exception], skipped: Sequence[str]):
+    def __init__(self, failed: Mapping[str, BaseException], skipped: Sequence[str]):
         super().__init__(f"failed: {', '.join(failed)}; skipped: {', '.join(skipped) or 'none'}")
         self.failed = dict(failed)
         self.skipped = list(skipped)
@@ -81,19 +80,21 @@ def build_models(
     Only staging reads the raw table, so all models reflect the same input. A model that fails
     stops its dependents and nothing else; ``BuildError`` then reports both.
     """
-    failed, skipped = {}, []
+    failed, skipped, stored = {}, [], cache(warehouse.read)
     for layer in _needed(model_layers(raw, as_of), select):
         blocked = {*failed, *skipped}
         skipped += [name for name, model in layer.items() if blocked.intersection(model.inputs)]
         jobs = {
-            name: partial(_store_model, warehouse, name, model)
+            name: partial(_store_model, warehouse, name, model, [*map(stored, model.inputs)])
             for name, model in layer.items()
             if name not in skipped
         }
-        failed |= _run_side_by_side(warehouse.spark, jobs)
+        failed |= attempt_all(warehouse.spark, jobs)
+    for name, error in failed.items():
+        logger.error("could not build %s", name, exc_info=error)
     if failed:
         raise BuildError(failed, skipped) from next(iter(failed.values()))
-    return row_counts({name: warehouse.read(name) for name in select}, "model", "row_count")
+    return row_counts({name: stored(name) for name in select}, "model", "row_count")
 
 
 def check_models(warehouse: Warehouse) -> DataFrame:
@@ -103,10 +104,9 @@ def check_models(warehouse: Warehouse) -> DataFrame:
     """
     tests = model_tests(StoredStar(warehouse))
     tables = {name: warehouse.table(f"test_failures/{name}") for name in tests}
-    jobs = {name: partial(tables[name].overwrite, rows) for name, rows in tests.items()}
-    if failed := _run_side_by_side(warehouse.spark, jobs):
-        raise BuildError(failed, []) from next(iter(failed.values()))
-    counts = row_counts({name: table.read() for name, table in tables.items()}, "test_name", "failures")
+    run_all(warehouse.spark, *(partial(tables[name].overwrite, tests[name]) for name in tests))
+    offending = {name: table.read() for name, table in tables.items()}
+    counts = row_counts(offending, "test_name", "failures")
     return counts.withColumn("passed", F.col("failures") == 0)
 
 
@@ -119,20 +119,6 @@ def _needed(layers: list[dict[str, Model]], select: Iterable[str]) -> list[dict[
     return [{name: model for name, model in layer.items() if name in wanted} for layer in layers]
 
 
-def _store_model(warehouse: Warehouse, name: str, model: Model) -> None:
-    rows = model.compute(*map(warehouse.read, model.inputs))
-    warehouse.table(name, model.partition_by).overwrite(rows)
-
-
-def _run_side_by_side(
-    spark: SparkSession, jobs: Mapping[str, Callable[[], None]]
-) -> dict[str, Exception]:
-    """Submit independent Spark jobs together, and return the errors of those that failed."""
-    with ThreadPoolExecutor() as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
-    for name, future in futures.items():
-        if future.exception() is None:
-            logger.info("%s: done", name)
-        else:
-            logger.error("%s: failed", name, exc_info=future.exception())
-    return {name: future.exception() for name, future in futures.items() if future.exception()}
+def _store_model(warehouse: Warehouse, name: str, model: Model, inputs: list[DataFrame]) -> None:
+    warehouse.table(name, model.partition_by).overwrite(model.compute(*inputs))
+    logger.info("built %s", name)

@@ -1,26 +1,48 @@
 """Audits of the message feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from plumeline.functions.json_text import member_types
+from plumeline.ingest.messages import REGULAR_PAYLOAD
+from plumeline.operators.lineage import with_column_once
 from plumeline.schemas import RAW
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields and JSON types each topic carries, how often, and from when to when."""
-    members = messages.select("topic", "sent_at", F.inline(member_types(F.col("payload"))))
+    """Which top-level fields and JSON types each topic carries, how often, and from when to when.
+
+    Regular payloads differ only in where they have nulls. They are counted by that, unparsed.
+    """
+    nulls = ",".join(f"${number}" for number in range(1, len(RAW) + 1))
+    shapes = (
+        with_column_once(messages, "shape", F.regexp_replace("payload", REGULAR_PAYLOAD, nulls))
+        .groupBy("topic", "shape", (F.col("shape") != F.col("payload")).alias("regular"))
+        .agg(F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+    )
+    members = F.when(F.col("regular"), _declared_types()).otherwise(member_types(F.col("shape")))
     return (
-        members.groupBy("topic", F.col("name").alias("field_name"), "json_type")
+        shapes.select("topic", "n", "first", "last", F.inline(members))
+        .groupBy("topic", F.col("name").alias("field_name"), "json_type")
         .agg(
-            F.count("*").alias("messages"),
-            F.min("sent_at").alias("first_sent_at"),
-            F.max("sent_at").alias("last_sent_at"),
+            F.sum("n").alias("messages"),
+            F.min("first").alias("first_sent_at"),
+            F.max("last").alias("last_sent_at"),
         )
         .withColumn("declared", F.col("field_name").isin(*RAW.names))
     )
 
 
+def _declared_types() -> Column:
+    members = []
+    for index, field in enumerate(RAW):
+        filled = "number" if isinstance(field.dataType, NumericType) else "string"
+        json_type = f"if(split(shape, ',')[{index}] = 'null', 'null', '{filled}')"
+        members.append(f"struct('{field.name}' AS name, {json_type} AS json_type)")
+    return F.expr(f"array({', '.join(members)})")
+
+
 def reconcile(published: DataFrame, raw: DataFrame) -> DataFrame:
     """Per published poll, the rows that the raw table lacks or holds too often.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plumeline.functions.clock import as_minutes, micros, micros_between
 from plumeline.functions.numeric import MAD_TO_SIGMA, settled
 from plumeline.models.staging import SERIES
+from plumeline.operators.keyed import join_null_safe
 from plumeline.operators.quantiles import with_median
 from plumeline.operators.sequences import equal_runs, fill_calendar, steps
 
@@ -23,7 +24,7 @@ def outages(readings: DataFrame, missed_steps: int = 3) -> DataFrame:
         .agg(F.min_by("gap", F.struct(-F.col("count"), "gap")).alias("usual"))
     )
     return (
-        gaps.join(rhythm, list(SERIES))
+        join_null_safe(gaps, rhythm, SERIES)
         .where(F.col("gap") > missed_steps * F.col("usual"))
         .select(
             *SERIES,

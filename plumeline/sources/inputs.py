@@ -1,7 +1,5 @@
 """The input tables of a monitoring network, read with their declared schemas."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.schemas import INPUT_TABLES
@@ -9,37 +7,44 @@ from plumeline.session import tune
 from plumeline.sources.files import Folder
 from plumeline.sources.warehouse import Warehouse
 
+# The file formats, with their reader options. A broken JSON line spoils only itself.
+_FORMATS = {"parquet": {}, "json": {"timeZone": "UTC", "mode": "PERMISSIVE"}}
+
 
-@dataclass(frozen=True)
 class Inputs:
-    """A folder in which each table is ``<name>.parquet`` (file or folder) or a warehouse table."""
+    """A folder in which each table is ``<name>.parquet``, ``<name>.json`` or a warehouse table.
 
-    spark: SparkSession
-    path: str
+    The first two can be one file or a folder of files. JSON has one object per line.
+    """
 
-    def __post_init__(self):
-        tune(self.spark)
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = tune(spark)
+        self.path = path
+        self._folder = Folder(spark, path)
 
     def read(self, name: str) -> DataFrame:
-        if not Folder(self.spark, self.path).exists(f"{name}.parquet"):
+        kind = self._format_of(name)
+        if kind is None:
             return Warehouse(self.spark, self.path).read(name)
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.path}/{name}.parquet")
+        path = f"{self.path}/{name}.{kind}"
+        return self.spark.read.load(path, kind, INPUT_TABLES[name], **_FORMATS[kind])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the files of an append-only table, oldest first.
 
         Without ``files_per_batch``, a batch takes all that has arrived. A warehouse table is
-        delivered at least once: rows come twice if their writer stopped and had to write again.
+        delivered at least once: rows come again if their writer had to redo or compact them.
         """
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        folder = Folder(self.spark, self.path)
-        if folder.is_file(f"{name}.parquet"):
-            # The file source takes a folder or a glob, but not the plain name of a file.
-            return reader.parquet(f"{self.path}/{{{name}.parquet}}")
-        if folder.exists(f"{name}.parquet"):
-            return reader.parquet(f"{self.path}/{name}.parquet")
-        if folder.exists(name):
-            return reader.parquet(f"{self.path}/{name}/write=*/*.parquet")
-        raise FileNotFoundError(f"no table {name} in {self.path}")
+        kind = self._format_of(name)
+        if kind is None:
+            return reader.parquet(Warehouse(self.spark, self.path).table(name).file_pattern())
+        file = f"{name}.{kind}"
+        # The file source takes a folder or a glob, but not the plain name of a file.
+        pattern = f"{{{file}}}" if self._folder.is_file(file) else file
+        return reader.load(f"{self.path}/{pattern}", kind, **_FORMATS[kind])
+
+    def _format_of(self, name: str) -> str | None:
+        return next((kind for kind in _FORMATS if self._folder.exists(f"{name}.{kind}")), None)

@@ -1,14 +1,14 @@
 """Parquet tables whose writes are all or nothing.
 
 Overwriting Parquet in place loses data when a job stops midway, and a job cannot overwrite what
-it is reading. So every write goes to a new folder, and then a small JSON file names the folders
-that make up the table::
+it is reading. So Spark writes every result to a new folder, and then a small JSON file names the
+folders that make up the table::
 
-    <table>/write=<id>/[<partition>=<value>/]part-*.parquet
+    <table>/write-id=<id>/[<partition>=<value>/]part-*.parquet
     <table>/_versions/0000000042.json
 
 The same file records the last batch of each writer, which makes a replayed batch a no-op. A
-table takes one writer at a time; a second one fails and leaves the table as it was.
+table takes one writer at a time.
 """
 
 import json
@@ -18,15 +18,19 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from plumeline.sources.files import Folder, OwnFolder, scratch_folder
 
 # A replaced folder stays for this many further versions, so that running readers can finish.
 GRACE_VERSIONS = 8
 
+# Spark reads this as a partition column. The hyphen keeps it apart from all real columns.
+_WRITE_PREFIX = "write-id=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Partition = date | int | None
+
 
 class Batch(NamedTuple):
     """A unit of input that must be applied once. Numbers grow for each writer."""
@@ -55,6 +59,7 @@ class Table:
         self.path = path
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._known: _Version | None = None
         self._last_used: dict[OwnFolder, int] = {}
 
     def exists(self) -> bool:
@@ -71,23 +76,30 @@ class Table:
             self._commit(_Version(1, schema.toNullable().jsonValue(), self.partition_by))
         return self
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The table as it is now, or only some partitions of it; ``None`` is a partition too."""
-        current = self._current()
-        if current.schema is None:
-            raise FileNotFoundError(f"no table at {self.path}")
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """The table as it is now, or only some partitions of it."""
+        current = self._existing()
         schema = StructType.fromJson(current.schema)
-        wanted = (lambda folder: True) if partitions is None else _among(partitions)
-        paths = [f"{self.path}/{folder}" for folder in current.folders if wanted(folder)]
-        if not paths:
+        folders = current.folders
+        if partitions is not None:
+            folders = list(filter(self._among(partitions), folders))
+        if not folders:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
 
-    def partitions_since(self, first: date) -> set[str | None]:
-        """The date partitions from ``first`` on, and the null partition."""
-        stored = {folder.rpartition("=")[2] for folder in self._current().folders}
-        return {None, *(day for day in stored - {_NULL_PARTITION} if day >= first.isoformat())}
+    def file_pattern(self) -> str:
+        """A glob for all files ever written to an unpartitioned table, for a stream to follow."""
+        self._existing()
+        return f"{self.path}/{_WRITE_PREFIX}*/*.parquet"
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        current = self._existing()
+        column = StructType.fromJson(current.schema)[current.partition_by]
+        parse = date.fromisoformat if column.dataType == DateType() else int
+        names = {folder.rpartition("=")[2] for folder in current.folders}
+        return {None if name == _NULL_PARTITION else parse(name) for name in names}
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. New columns widen the table, and earlier rows read null in them."""
@@ -98,21 +110,22 @@ class Table:
         self._write(rows, batch, keep=None)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[object], batch: Batch | None = None
+        self, rows: DataFrame, partitions: Iterable[Partition], batch: Batch | None = None
     ) -> None:
         """Replace the named partitions by ``rows``; those left without rows disappear."""
-        replaced = _among(partitions)
+        replaced = self._among(partitions)
         self._write(rows, batch, keep=lambda folder: not replaced(folder))
 
     def compact(self) -> None:
-        """Rewrite the same rows into one folder. Tables that streams append to need this at times."""
-        partition_by = self._current().partition_by
-        Table(self.spark, self.path, partition_by).overwrite(self.read())
+        """Rewrite the same rows into few files. Tables that streams append to need this at times."""
+        partition_by = self._existing().partition_by
+        rows = self.read() if partition_by else self.read().hint("rebalance")
+        Table(self.spark, self.path, partition_by).overwrite(rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, for housekeeping to remove while no job runs."""
-        in_use = {folder.partition("/")[0] for folder in self._current().folders}
-        return [f"{self.path}/{name}" for name in self._folder.names("write=*") if name not in in_use]
+        unused = set(self._folder.names(f"{_WRITE_PREFIX}*")) - _writes_in(self._current())
+        return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _write(
         self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool] | None
@@ -124,15 +137,16 @@ class Table:
         if keep is not None and current.schema is not None:
             schema = _widened(StructType.fromJson(current.schema), schema)
             partition_by = current.partition_by
-            kept = [folder for folder in current.folders if keep(folder)]
+            kept = list(filter(keep, current.folders))
 
-        target = self._folder.new_child("write=w")
+        target = self._folder.new_child(_WRITE_PREFIX)
         if partition_by is None:
             rows.write.parquet(target.path)
             written = [target.name]
         else:
             # Rebalancing gathers each partition into few files and splits the oversized ones.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(target.path)
+            gathered = rows.hint("rebalance", partition_by)
+            gathered.write.partitionBy(partition_by).parquet(target.path)
             names = self._folder.names(f"{target.name}/{partition_by}=*")
             written = [f"{target.name}/{name}" for name in names]
 
@@ -143,7 +157,7 @@ class Table:
 
     def _retire_own_folders(self, version: _Version) -> None:
         """Remove what this object wrote and has since replaced, so that a stream stays tidy."""
-        in_use = {folder.partition("/")[0] for folder in version.folders}
+        in_use = _writes_in(version)
         for folder, last_used in list(self._last_used.items()):
             if folder.name in in_use:
                 self._last_used[folder] = version.number
@@ -151,15 +165,29 @@ class Table:
                 folder.remove()
                 del self._last_used[folder]
 
+    def _among(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
+        current = self._current()
+        if current.folders and current.partition_by is None:
+            raise ValueError(f"the table at {self.path} is not partitioned")
+        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return lambda folder: folder.rpartition("=")[2] in names
+
+    def _existing(self) -> _Version:
+        current = self._current()
+        if current.schema is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        return current
+
     def _current(self) -> _Version:
-        name = self._folder.last_name("_versions/*.json")
-        if name is None:
-            return _Version()
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}")))
+        if self._known is None or self._folder.exists(_version_file(self._known.number + 1)):
+            name = self._folder.last_name("_versions/*.json")
+            stored = json.loads(self._folder.read_text(f"_versions/{name}")) if name else {}
+            self._known = _Version(**stored)
+        return self._known
 
     def _commit(self, version: _Version) -> None:
-        name = f"_versions/{version.number:010d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._known = version
 
 
 class Warehouse:
@@ -185,7 +213,8 @@ class Warehouse:
         return table.read()
 
     def table_names(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.path).names("*") if self.table(name).exists()]
+        names = Folder(self.spark, self.path).names("*")
+        return [name for name in names if self.table(name).exists()]
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.path}/stream-checkpoints/{stream}"
@@ -196,9 +225,12 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _among(partitions: Iterable[object]) -> Callable[[str], bool]:
-    values = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-    return lambda folder: folder.rpartition("=")[2] in values
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
+
+
+def _writes_in(version: _Version) -> set[str]:
+    return {folder.partition("/")[0] for folder in version.folders}
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

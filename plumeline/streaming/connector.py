@@ -4,7 +4,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from plumeline.ingest.messages import (
     further_fields,
     is_broken,
 )
+from plumeline.operators.concurrent import run_all
 from plumeline.operators.lineage import cached
 from plumeline.schemas import RAW
 from plumeline.sources.topics import open_log
@@ -25,6 +26,10 @@ from plumeline.streaming.runner import Live, run_stream
 # No topic's table can have this name, because of the hyphen.
 ERROR_TABLE = "sink-errors"
 
+_DESCRIPTION = (
+    "table_name string, column_name string, column_type string, table_rows long, filled_rows long"
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -90,21 +95,14 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         rows = warehouse.read(name)
-        columns = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(field.name).alias("column_name"),
-                F.lit(field.dataType.simpleString()).alias("column_type"),
-                F.count("*").alias("table_rows"),
-                F.count(field.name).alias("filled_rows"),
-            )
-            for field in rows.schema
+        columns = ", ".join(
+            f"struct('{name}', '{column}', '{kind}', count(*), count(`{column}`))"
+            for column, kind in rows.dtypes
         )
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return rows.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
 
-    shape = "table_name string, column_name string, column_type string, table_rows long, filled_rows long"
     tables = (describe(name) for name in warehouse.table_names() if name != ERROR_TABLE)
-    return reduce(DataFrame.unionByName, tables, no_rows(warehouse.spark, shape))
+    return reduce(DataFrame.union, tables, no_rows(warehouse.spark, _DESCRIPTION))
 
 
 def _log_errors(errors: DataFrame, warehouse: Warehouse, config: SinkConfig, batch: Batch) -> None:
@@ -119,14 +117,17 @@ def _log_errors(errors: DataFrame, warehouse: Warehouse, config: SinkConfig, bat
 
 
 def _append_rows(rows: DataFrame, warehouse: Warehouse, config: SinkConfig, batch: Batch) -> None:
-    fields = rows.select("table_name", F.explode_outer(F.map_keys("further")).alias("field"))
-    # One row per table, with the names that are about to become its columns.
-    for name, further in fields.groupBy("table_name").agg(F.collect_set("field")).collect():
+    def append(name: str, further: list[str]) -> None:
         table = warehouse.table(name)
         if not (config.auto_create_tables or table.exists()):
             raise SinkError(f"table {name} does not exist")
         table.create_if_missing(RAW)
         if not config.allow_new_fields and (new := set(further) - set(table.read().columns)):
             raise SinkError(f"table {name} has no columns {sorted(new)}")
-        added = (F.col("further")[field].alias(field) for field in sorted(further))
-        table.append(rows.where(F.col("table_name") == name).select(*RAW.names, *added), batch)
+        added = (f"further['{field}'] AS `{field}`" for field in sorted(further))
+        table.append(rows.where(F.col("table_name") == name).selectExpr(*RAW.names, *added), batch)
+
+    fields = rows.select("table_name", F.explode_outer(F.map_keys("further")).alias("field"))
+    # One row per table, with the names that are about to become its columns.
+    tables = fields.groupBy("table_name").agg(F.collect_set("field")).collect()
+    run_all(warehouse.spark, *(partial(append, name, further) for name, further in tables))

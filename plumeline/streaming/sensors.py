@@ -4,21 +4,20 @@ Both are stored under the date on which they ended. Whatever ended before the ea
 batch cannot change, and is neither read nor written.
 """
 
-import math
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.analytics.alerts import alerts_of, day_pieces, resolve
 from plumeline.catalog import PM25
-from plumeline.functions.clock import DAY, utc_date
+from plumeline.functions.clock import midnight, utc_date
 from plumeline.models.staging import keyed_deliveries
 from plumeline.operators.keyed import partition_values
 from plumeline.operators.lineage import cached
 from plumeline.operators.sequences import bursts, merge_spans
 from plumeline.plans.merge import ReadingsTable
-from plumeline.sources.warehouse import Batch, Warehouse
+from plumeline.sources.warehouse import Batch, Table, Warehouse
 from plumeline.streaming.runner import Live, run_stream
 
 MAX_SILENCE = timedelta(hours=6)
@@ -36,18 +35,19 @@ def maintain_alerts(raw: DataFrame, warehouse: Warehouse, live: Live | None = No
     readings = ReadingsTable(warehouse, "alerts_readings", deliveries.schema)
     nothing = resolve(day_pieces(readings.table.read([])))
     pieces = warehouse.table("alerts_pieces", _ENDED_ON).create_if_missing(dated(nothing).schema)
-    alerts = warehouse.table("alerts", _ENDED_ON).create_if_missing(dated(alerts_of(nothing)).schema)
+    alerts = warehouse.table("alerts", _ENDED_ON)
+    alerts.create_if_missing(dated(alerts_of(nothing)).schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         days = readings.merge(rows, batch)
         if not days:
             return
         redone = day_pieces(readings.table.read(days))
-        unsettled = pieces.partitions_since(min(days))
+        unsettled = _ended_since(pieces, min(days))
         others = pieces.read(unsettled).where(~F.col("day").isin(days)).select(*redone.columns)
         pieces.overwrite_partitions(dated(resolve(others.unionByName(redone))), unsettled, batch)
-        current = alerts_of(pieces.read(pieces.partitions_since(min(days))))
-        alerts.overwrite_partitions(dated(current), alerts.partitions_since(min(days)), batch)
+        current = alerts_of(pieces.read(_ended_since(pieces, min(days))))
+        alerts.overwrite_partitions(dated(current), _ended_since(alerts, min(days)), batch)
 
     run_stream(deliveries, apply, warehouse.checkpoint("alerts"), live)
     return alerts.read().drop(_ENDED_ON)
@@ -76,7 +76,7 @@ def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None =
         days = partition_values(rows, "day")
         if not days:
             return
-        in_reach = sessions.partitions_since(min(days) - math.ceil(MAX_SILENCE / DAY) * DAY)
+        in_reach = _ended_since(sessions, (midnight(min(days)) - MAX_SILENCE).date())
         with cached(rows.distinct().join(reports.read(days), report, "left_anti")) as new:
             spans = sessions.read(in_reach).drop(_ENDED_ON).unionByName(spans_of(new))
             merged = dated(merge_spans(spans, sensor, MAX_SILENCE))
@@ -86,3 +86,8 @@ def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None =
 
     run_stream(stream, apply, warehouse.checkpoint("sessions"), live)
     return sessions.read().drop(_ENDED_ON)
+
+
+def _ended_since(table: Table, first: date) -> set[date | None]:
+    """The partitions of what ended on or after a date, or has not ended yet."""
+    return {None, *(day for day in table.partitions() - {None} if day >= first)}

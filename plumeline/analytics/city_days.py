@@ -74,6 +74,7 @@ def monthly_rollup(daily: DataFrame) -> DataFrame:
 def episodes_over_threshold(daily: DataFrame) -> DataFrame:
     """Runs of consecutive dates on which a city's daily mean was above the health threshold."""
     series = (*CITY, "parameter")
+    peak = F.min(F.struct(-F.col("avg_value"), "measured_date"))
     return (
         daily.where(F.isnotnull("city") & (F.col("avg_value") > F.col("who_threshold")))
         .withColumn("streak", streak_number(series, "measured_date"))
@@ -83,7 +84,7 @@ def episodes_over_threshold(daily: DataFrame) -> DataFrame:
             F.max("measured_date").alias("end_date"),
             F.count("*").alias("days"),
             F.max("avg_value").alias("peak_value"),
-            F.min(F.struct(-F.col("avg_value"), "measured_date"))["measured_date"].alias("peak_date"),
+            peak["measured_date"].alias("peak_date"),
             F.avg("avg_value").alias("mean_value"),
         )
         .drop("streak")

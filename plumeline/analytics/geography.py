@@ -107,7 +107,8 @@ def smog_events(
         .join(city_centres(cities), list(CITY))
         .withColumn("spell", F.monotonically_increasing_id())
     )
-    present = spells.withColumn("date", F.explode(F.sequence("start_date", F.date_add("end_date", 1))))
+    dates = F.sequence("start_date", F.date_add("end_date", 1))
+    present = spells.withColumn("date", F.explode(dates))
     links = proximity_links(present, "spell", radius_km, layer=["date"])
     first = F.min(F.struct("start_date", *CITY))
     return (

@@ -21,6 +21,7 @@ from plumeline.plans.chains import rank_from_topic, score_polls
 from plumeline.plans.merge import StagingTable, merge_increment
 from plumeline.plans.publish import publish_polls, replay_raw
 from plumeline.plans.refresh import refresh_in_loads
+from plumeline.queries.learning import pm25_hourly_forecast, unhealthy_day_warning
 from plumeline.queries.registry import named_queries
 from plumeline.session import start_session
 from plumeline.sources.inputs import Inputs
@@ -51,7 +52,8 @@ class JobFailed(RuntimeError):
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the landed replies that are new as JSON messages."""
-    return publish_polls(Inputs(spark, args.input), _log(spark, args), _out(spark, args), args.topic)
+    inputs = Inputs(spark, args.input)
+    return publish_polls(inputs, _log(spark, args), _out(spark, args), args.topic)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -122,6 +124,12 @@ def rank(spark: SparkSession, args: Namespace) -> DataFrame:
     return ranking.orderBy("pollution_rank")
 
 
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train and store the forecast and the warning, and log their errors on the later days."""
+    for job in (pm25_hourly_forecast, unhealthy_day_warning):
+        job(spark, args.input, args.warehouse, args.test_from)
+
+
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Forecast each city's PM2.5 six hours ahead with the stored model."""
     star, warehouse = open_star(spark, args.input), _out(spark, args)
@@ -166,6 +174,7 @@ _OPTIONS = {
     "--topic": {"default": READINGS_TOPIC, "help": "default: %(default)s"},
     "--table": {"default": "raw_measurements", "help": "default: %(default)s"},
     "--as-of": {"type": date.fromisoformat, "help": "report date (default: today in UTC)"},
+    "--test-from": {"required": True, "type": date.fromisoformat, "help": "first held-out date"},
     "--select": {"nargs": "+", "default": DEFAULT_MODELS, "help": "models to build"},
     "--cutoffs": {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "load borders"},
     "--every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
@@ -188,6 +197,7 @@ _JOBS = {
     live: "live_table --input --warehouse --every --batch-size",
     score: "--input --log --warehouse --topic",
     rank: "--log --warehouse --topic --as-of",
+    train: "--input --warehouse --test-from",
     forecast: "--input --warehouse",
     warn: "--input --warehouse",
     compact: "--warehouse --table",

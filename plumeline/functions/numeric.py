@@ -28,7 +28,7 @@ def rounded(number: Column | str, digits: int = 2) -> Column:
 
 
 def log_level(concentration: Column | str) -> Column:
-    """``ln(1 + x)``, the scale on which pollution adds up. It is finite even if a sum overflowed."""
+    """``ln(1 + x)``, the scale on which pollution adds up. Finite even if a sum overflowed."""
     return F.least(F.log1p(concentration), F.lit(MAX_LOG_LEVEL))
 
 

@@ -26,7 +26,9 @@ BLOCK_CELLS = 1_000_000
 _CITY_SCHEMA = "city string, country_code string"
 
 
-def bias_factors(pm25: DataFrame, locations: DataFrame, block_cells: int = BLOCK_CELLS) -> DataFrame:
+def bias_factors(
+    pm25: DataFrame, locations: DataFrame, block_cells: int = BLOCK_CELLS
+) -> DataFrame:
     """The factor by which each station reads above the stations that it can be compared with.
 
     Those are its ``group``: the stations that chains of shared dates connect it with. The

@@ -34,7 +34,7 @@ def city_types(days: DataFrame, types: int = 4, min_days: int = 7) -> DataFrame:
     while centres:
         cluster = _nearest(centres)
         before, centres = centres, _centres(placed, cluster)
-        if all(math.dist(centre, before[number]) < _TOLERANCE for number, centre in centres.items()):
+        if all(math.dist(centres[number], before[number]) < _TOLERANCE for number in centres):
             break
     return placed.select(*CITY, "days", *SHARES, cluster.alias("cluster"))
 

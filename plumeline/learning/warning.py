@@ -40,7 +40,8 @@ def describe_days(pm25: DataFrame, locations: DataFrame) -> DataFrame:
         totals[f"n_{part}"] = F.expr(f"count_if(measured_hour >= {first_hour})")
     mean = "whole_day / n_whole_day"
     levels = {
-        part: log_level(F.expr(f"coalesce(try_divide({part}, n_{part}), {mean})")) for part in _PARTS
+        part: log_level(F.expr(f"coalesce(try_divide({part}, n_{part}), {mean})"))
+        for part in _PARTS
     }
     history = so_far(Window.partitionBy(*CITY).orderBy(F.unix_date("measured_date")))
     return (
@@ -69,7 +70,8 @@ def train_and_test(days: DataFrame, warehouse: Warehouse, test_from: date) -> Da
     days = materialize(days)
     examples, day = days.where(F.isnotnull("unhealthy")), F.col("measured_date")
     logistic = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    model = LinearModel.fit(logistic, examples.where(day < test_from), _FEATURES, F.col("unhealthy"))
+    training = examples.where(day < test_from)
+    model = LinearModel.fit(logistic, training, _FEATURES, F.col("unhealthy"))
     model.save(warehouse.table(MODEL_TABLE))
 
     shown = (*CITY, "measured_date", "unhealthy", "unhealthy_before")

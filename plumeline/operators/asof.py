@@ -44,6 +44,7 @@ def asof_join(
         fresh = micros_between(seen_at, time) <= micros(tolerance)
         found.append(F.when(fresh, seen_at).alias(f"{name}_at"))
         found.append(F.when(fresh, F.last(name, ignorenulls=True).over(timeline)).alias(name))
-    answers = known.unionByName(asked, allowMissingColumns=True).select(*key, time, "_asked", *found)
-    joined = rows.join(answers.where("_asked").drop("_asked"), [*key, time], "left")
+    events = known.unionByName(asked, allowMissingColumns=True)
+    answers = events.select(*key, time, "_asked", *found).where("_asked").drop("_asked")
+    joined = rows.join(answers, [*key, time], "left")
     return joined.select(*rows.columns, *joined.columns[len(rows.columns) :])

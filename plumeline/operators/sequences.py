@@ -86,7 +86,9 @@ def equal_runs(
 def bursts(rows: DataFrame, series: Sequence[str], time: str, gap: timedelta) -> DataFrame:
     """Fold rows into spans (``first_seen``, ``last_seen``, ``reports``) no longer than ``gap``."""
     spans = rows.groupBy(*series, period_number(time, gap).alias("_period")).agg(
-        F.min(time).alias("first_seen"), F.max(time).alias("last_seen"), F.count("*").alias("reports")
+        F.min(time).alias("first_seen"),
+        F.max(time).alias("last_seen"),
+        F.count("*").alias("reports"),
     )
     return spans.drop("_period")
 
@@ -112,7 +114,8 @@ def fill_calendar(days: DataFrame, series: Sequence[str], day: str, overhang: in
     """Add a row of nulls for each date that a daily series skips, and for some after its end."""
     following = F.lead(day).over(Window.partitionBy(*series).orderBy(day))
     until = F.coalesce(F.date_sub(following, 1), F.date_add(day, overhang))
-    dates = days.withColumn("_until", until).withColumn("_date", F.explode(F.sequence(day, "_until")))
+    spans = days.withColumn("_until", until)
+    dates = spans.withColumn("_date", F.explode(F.sequence(day, "_until")))
     values = [
         F.when(F.col("_date") == F.col(day), F.col(name)).alias(name)
         for name in days.columns

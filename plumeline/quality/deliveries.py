@@ -1,4 +1,4 @@
-"""What the raw table says about polling: repeats, delays, revisions, rejects and station changes."""
+"""What the raw table says about polling: repeats, delays, revisions, rejects and renamings."""
 
 from datetime import timedelta
 from functools import reduce
@@ -25,7 +25,7 @@ from plumeline.schemas import RAW
 
 
 def yield_per_poll(raw: DataFrame) -> DataFrame:
-    """How many readings each poll delivered, how many were new, and how many were off its window."""
+    """How many readings each poll delivered, how many were new, and how many off its window."""
     deliveries = keyed_deliveries(raw, ["city"]).where(F.isnotnull("ingested_at"))
     outside = ~is_within("measured_at", LOOKBACK, "ingested_at")
     volume = (

@@ -19,7 +19,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     shapes = (
         with_column_once(messages, "shape", F.regexp_replace("payload", REGULAR_PAYLOAD, nulls))
         .groupBy("topic", "shape", (F.col("shape") != F.col("payload")).alias("regular"))
-        .agg(F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last"))
+        .agg(
+            F.count("*").alias("n"), F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
+        )
     )
     members = F.when(F.col("regular"), _declared_types()).otherwise(member_types(F.col("shape")))
     return (

@@ -1,12 +1,15 @@
 """Audits of the feed, the raw table and the sensors."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.analytics import distributions
 from plumeline.catalog import READINGS_TOPIC
 from plumeline.ingest.messages import decode_messages, loadable_rows
 from plumeline.models.star import open_star
-from plumeline.quality import deliveries, feed, sensors
+from plumeline.quality import deliveries, feed, network, sensors
+from plumeline.queries import REPORT_DATE
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
 from plumeline.sources.warehouse import Warehouse
@@ -71,6 +74,25 @@ def approx_distinct_readings(
     return distributions.estimated_distinct_counts(stored)
 
 
+def city_feed_freshness(
+    spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
+) -> DataFrame:
+    """How far behind each listed city's feed is, and whether polls can still fill the gap."""
+    return network.feed_freshness(_raw(spark, folder), Inputs(spark, folder).read("cities"), as_of)
+
+
+def contested_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The stations polled under several cities, and which city the marts credit them to."""
+    star = open_star(spark, folder)
+    return network.shared_stations(star.readings(), star.locations)
+
+
+def station_registry_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting stations that the registry lacks, places elsewhere or names differently."""
+    registry = Inputs(spark, folder).read("stations")
+    return network.registry_differences(open_star(spark, folder).locations, registry)
+
+
 def unit_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The parameters that come in several units, which distorts means and multiplies facts."""
     return sensors.mixed_units(open_star(spark, folder).bare_readings(details=["unit"]))

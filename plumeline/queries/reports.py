@@ -9,6 +9,7 @@ from plumeline.analytics import (
     city_hours,
     dashboards,
     distributions,
+    frost,
     geography,
     stations,
 )
@@ -72,6 +73,11 @@ def temperature_pm25_coefficient(spark: SparkSession, folder: str) -> DataFrame:
     return city_hours.temperature_correlation(pairs)
 
 
+def temperature_pm25_pairs_celsius(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly temperature and PM2.5 pairs, in Celsius and with frost included."""
+    return frost.celsius_pairs(Inputs(spark, folder).read("raw_measurements"))
+
+
 def parameter_correlations(spark: SparkSession, folder: str) -> DataFrame:
     """The correlation of every two parameters in each city, over the hours that they share."""
     star = open_star(spark, folder)

@@ -117,7 +117,7 @@ class Table:
         self._write(rows, batch, keep=lambda folder: not replaced(folder))
 
     def compact(self) -> None:
-        """Rewrite the same rows into few files. Tables that streams append to need this at times."""
+        """Rewrite the same rows into few files, as tables that streams append to need at times."""
         partition_by = self._existing().partition_by
         rows = self.read() if partition_by else self.read().hint("rebalance")
         Table(self.spark, self.path, partition_by).overwrite(rows)
@@ -144,9 +144,7 @@ class Table:
             rows.write.parquet(target.path)
             written = [target.name]
         else:
-            # Rebalancing gathers each partition into few files and splits the oversized ones.
-            gathered = rows.hint("rebalance", partition_by)
-            gathered.write.partitionBy(partition_by).parquet(target.path)
+            _gathered(rows, partition_by).write.partitionBy(partition_by).parquet(target.path)
             names = self._folder.names(f"{target.name}/{partition_by}=*")
             written = [f"{target.name}/{name}" for name in names]
 
@@ -225,6 +223,15 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together for few files, and split the oversized ones.
+
+    A few dates hash unevenly onto a few reducers, so there are enough for Spark to merge evenly.
+    """
+    reducers = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 64)
+    return rows.hint("rebalance", reducers, partition_by)
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

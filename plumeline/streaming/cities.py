@@ -43,7 +43,8 @@ def maintain_hourly_pairs(
     """Keep hourly temperature beside hourly PM2.5, whichever of the two arrives first."""
 
     def summarize(readings: DataFrame) -> DataFrame:
-        hours = readings.groupBy(KEY_DATE, *CITY, hour_start("measured_at").alias("hour_start")).agg(
+        hour = hour_start("measured_at").alias("hour_start")
+        hours = readings.groupBy(KEY_DATE, *CITY, hour).agg(
             F.avg(value_of("temperature")).alias("temperature"),
             F.avg(value_of(PM25)).alias("pm25_value"),
             F.count(value_of("temperature")).alias("temperature_readings"),
@@ -65,10 +66,13 @@ def maintain_sliding_pm25(
         quarters = (
             readings.where(F.isnotnull("city"))
             .groupBy(*CITY, F.window("measured_at", "6 hours").start.alias("quarter"))
-            .agg(F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak"))
+            .agg(
+                F.count("*").alias("n"), F.sum("value").alias("total"), F.max("value").alias("peak")
+            )
         )
         windows = quarters.withColumn("span", F.window("quarter", "24 hours", "6 hours"))
-        start, end = F.col("span.start").alias("window_start"), F.col("span.end").alias("window_end")
+        start = F.col("span.start").alias("window_start")
+        end = F.col("span.end").alias("window_end")
         mean = F.sum("total") / F.sum("n")
         return windows.groupBy(utc_date("span.start").alias(KEY_DATE), *CITY, start, end).agg(
             F.sum("n").alias("readings"),

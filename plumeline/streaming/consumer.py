@@ -42,7 +42,8 @@ def load_raw(
     decoded = decode_messages(log.stream([topic]))
     decoded = decoded.withColumn("payload", F.when(is_broken(), F.col("payload"))).drop("irregular")
     raw = warehouse.table(table).create_if_missing(RAW)
-    set_aside = warehouse.table(f"{table}_set_aside").create_if_missing(dead_letters(decoded).schema)
+    set_aside = warehouse.table(f"{table}_set_aside")
+    set_aside.create_if_missing(dead_letters(decoded).schema)
 
     def apply(messages: DataFrame, batch: Batch) -> None:
         with cached(messages):
@@ -95,6 +96,7 @@ def track_feed_health(log: MessageLog, warehouse: Warehouse, live: Live | None =
     This is a streaming aggregate without a watermark, so late messages count. Its state is one
     row per topic and hour.
     """
+    reason = F.col("reason")
     reasons = {
         "good": None,
         "tombstones": TOMBSTONE,
@@ -107,7 +109,7 @@ def track_feed_health(log: MessageLog, warehouse: Warehouse, live: Live | None =
         .groupBy("topic", hour_start("sent_at").alias("hour_start"))
         .agg(
             F.count("*").alias("messages"),
-            *(F.count_if(F.col("reason").eqNullSafe(why)).alias(name) for name, why in reasons.items()),
+            *(F.count_if(reason.eqNullSafe(why)).alias(name) for name, why in reasons.items()),
             F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),
         )
     )

@@ -54,7 +54,7 @@ def maintain_alerts(raw: DataFrame, warehouse: Warehouse, live: Live | None = No
 
 
 def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None = None) -> DataFrame:
-    """Keep the stretches in which each sensor reported anything, valid or not, without long silence.
+    """Keep the stretches in which each sensor sent anything, valid or not, without long silence.
 
     Reports are only ever added, so sessions only grow or join. The stored ones are merged with
     the reports that are new, and never rebuilt.

@@ -16,6 +16,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # The tables are tiny, so time goes into compiling code and creating files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.shuffle.sort.bypassMergeThreshold": "0",
     }
     session = start_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

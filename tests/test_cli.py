@@ -55,3 +55,12 @@ def test_a_replay_feeds_the_other_consumers(run, warehouse, tmp_path):
     assert values(warehouse.read("a_b"), "value") == [10.0]
     assert values(warehouse.read("feed_health"), "good") == [1]
     assert values(warehouse.read("corrections_set_aside"), "reason") == ["no_key"]
+
+
+def test_trained_models_predict_ahead(run, warehouse, tmp_path):
+    rows = [delivery(measured_at=at(hour), value=hour % 70) for hour in range(120)]
+    folders = f"--input {land(tmp_path, 'raw_measurements', rows)} --warehouse {warehouse.path}"
+    for job in ("train --test-from 2025-02-14", "forecast", "warn"):
+        assert run(f"{job} {folders}") == 0
+    assert values(warehouse.read("pm25_forecasts"), "hour_start") == [at(125)]
+    assert values(warehouse.read("unhealthy_day_warnings"), "measured_date") == [at(120).date()]

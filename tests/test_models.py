@@ -6,6 +6,9 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
+
+from plumeline.analytics.frost import celsius_pairs
 from plumeline.models import marts
 from plumeline.models.facts import measurement_facts
 from plumeline.models.staging import stage
@@ -189,6 +192,16 @@ def test_an_hour_is_paired_only_with_both_parameters(spark):
     assert values(pairs, "measured_hour", "temperature", "pm25_value") == [(7, 4.0, 30.0)]
 
 
+def test_celsius_pairs_keep_frost_and_drop_error_codes(spark):
+    temperatures = [(-4.0, "c"), (14.0, " F"), (-999.0, "c"), (-999.0, "f"), (50.0, None)]
+    rows = [
+        delivery(parameter="Temperature", sensor_id=number, value=value, unit=unit)
+        for number, (value, unit) in enumerate(temperatures)
+    ]
+    pairs = celsius_pairs(frame(spark, [*rows, delivery(), delivery(value=-1.0, sensor_id=9)]))
+    assert values(pairs, "temperature", "pm25_value") == [(pytest.approx(-7.0), 10.0)]
+
+
 def test_compacting_the_raw_table_changes_no_reading(spark, odd_network):
     folded = compact(Inputs(spark, odd_network).read("raw_measurements"))
     raw = folded.withColumnRenamed("last_ingested_at", "ingested_at").select(*RAW.names)

@@ -32,6 +32,9 @@ SYMPTOMS = {"drift": 0.05, "stuck": 0.08, "noise": 0.15}
 # A series is taken to be well calibrated on most of its first days.
 CALIBRATED_DAYS = 14
 
+# Temperatures are compared from this many degrees below zero, or each step near zero looks huge.
+TEMPERATURE_OFFSET = 10
+
 # The score, in robust standard deviations, from which a day counts as faulty.
 FAULTY_FROM = 5.0
 
@@ -71,9 +74,11 @@ def fault_scores(
 def _symptoms(readings: DataFrame, min_readings: int) -> DataFrame:
     day = (*SERIES, "measured_date")
     before = F.lag("value").over(Window.partitionBy(*day).orderBy("measured_at"))
+    offset = F.when(F.col("parameter") == "temperature", TEMPERATURE_OFFSET).otherwise(0)
     jump = "if(value = before, 0, abs(value - before) / greatest(value, before))"
     return (
-        readings.withColumn("before", before)
+        readings.withColumn("value", F.col("value") + offset)
+        .withColumn("before", before)
         .groupBy(*day)
         .agg(
             F.expr("min(location_id) AS location_id"),
@@ -107,12 +112,15 @@ def _with_drift(days: DataFrame) -> DataFrame:
         .agg(F.when(F.count(level) > 1, _median(level)).alias("weather"))
     )
     series = Window.partitionBy(*SERIES)
+    # Drift lasts. A single odd day, such as one with readings only at night, is not drift.
+    five_days = series.orderBy("measured_date").rowsBetween(-2, 2)
+    lasting = F.percentile_approx("offset", 0.5).over(five_days)
     is_early = F.count("offset").over(series.orderBy("measured_date")) <= CALIBRATED_DAYS
     return (
         join_null_safe(days, weather, place, "left")
         .withColumn("offset", level - F.col("weather"))
         .withColumn("early", F.when(is_early, F.col("offset")))
-        .withColumn("drift", F.col("offset") - F.median("early").over(series))
+        .withColumn("drift", F.when(F.isnotnull("offset"), lasting - F.median("early").over(series)))
         .drop("level", "weather", "offset", "early")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plumeline.catalog import CITY, PM25
 from plumeline.functions.clock import hour_start
 from plumeline.functions.numeric import settled, varies
+from plumeline.models.dimensions import city_totals
 from plumeline.models.marts import value_of
 from plumeline.operators.keyed import join_null_safe
 from plumeline.operators.lineage import materialize
@@ -19,16 +20,18 @@ from plumeline.operators.quantiles import exact_quantiles
 MAX_COLLINEARITY = 0.999999
 
 
-def weather_fits(means: DataFrame, min_hours: int = 48) -> DataFrame:
+def weather_fits(readings: DataFrame, locations: DataFrame, min_hours: int = 48) -> DataFrame:
     """Per city, hourly PM2.5 as a linear function of temperature and humidity.
 
     The fit is null where one of the three is constant, or where the weather moves as one.
     """
     variables = {"p": PM25, "t": "temperature", "h": "humidity"}
+    sums = {x: F.sum(value_of(name)) for x, name in variables.items()}
+    counts = {f"n_{x}": F.count(value_of(name)) for x, name in variables.items()}
     moments = (
-        means.groupBy(*CITY, "hour_start")
-        .agg(*(settled(F.max(value_of(name))).alias(x) for x, name in variables.items()))
+        city_totals(readings, locations, ["measured_date", "measured_hour"], **sums, **counts)
         .dropna(subset=list(variables))
+        .withColumns({x: settled(F.try_divide(x, f"n_{x}")) for x in variables})
         .groupBy(*CITY)
         .agg(
             F.count("*").alias("hours"),

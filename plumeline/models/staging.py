@@ -122,10 +122,13 @@ def with_calendar(readings: DataFrame) -> DataFrame:
     )
 
 
+def measurement_id() -> Column:
+    """The MD5 of ``sensor_id|time|parameter``; null without a parameter."""
+    before, after = F.expr("string(sensor_id) || '|'"), F.expr("'|' || parameter")
+    return F.md5(F.concat(before, utc_text("measured_at"), after))
+
+
 def as_staged(winners: DataFrame) -> DataFrame:
     """Add the derived columns. Doing so last keeps them out of the shuffle."""
-    identity = F.concat(
-        F.expr("string(sensor_id) || '|'"), utc_text("measured_at"), F.expr("'|' || parameter")
-    )
-    staged = with_calendar(winners).withColumn("measurement_id", F.md5(identity))
+    staged = with_calendar(winners).withColumn("measurement_id", measurement_id())
     return staged.selectExpr(*STAGED_COLUMNS)

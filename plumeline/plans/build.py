@@ -15,7 +15,8 @@ from plumeline.models.facts import measurement_facts
 from plumeline.models.staging import stage
 from plumeline.models.star import StoredStar
 from plumeline.operators.concurrent import attempt_all, run_all
-from plumeline.quality.model_checks import model_tests, row_counts
+from plumeline.plans.layout import model_table
+from plumeline.quality.model_checks import MODEL_TESTS, row_counts
 from plumeline.sources.warehouse import Warehouse
 
 STAR_MODELS = ("stg_measurements", "dim_location", "dim_pollutant", "fct_measurements")
@@ -32,7 +33,6 @@ class Model:
 
     compute: Callable[..., DataFrame]
     inputs: Sequence[str] = ()
-    partition_by: str | None = None
 
 
 class BuildError(RuntimeError):
@@ -50,14 +50,14 @@ def model_layers(raw: DataFrame, as_of: date | None) -> list[dict[str, Model]]:
     star = [*staged, "dim_location", "dim_pollutant"]
     strict_facts = partial(measurement_facts, strict=True)
     return [
-        {"stg_measurements": Model(partial(stage, raw), partition_by="measured_date")},
+        {"stg_measurements": Model(partial(stage, raw))},
         {
             "dim_location": Model(location_dimension, staged),
             "dim_pollutant": Model(pollutant_dimension, staged),
         },
         {
-            "fct_measurements": Model(measurement_facts, star, "measured_date"),
-            "fct_measurements_strict": Model(strict_facts, star, "measured_date"),
+            "fct_measurements": Model(measurement_facts, star),
+            "fct_measurements_strict": Model(strict_facts, star),
             "agg_city_daily": Model(marts.city_daily, star),
             "temperature_pm25_pairs": Model(marts.hourly_pairs, [*staged, "dim_location"]),
         },
@@ -102,9 +102,13 @@ def check_models(warehouse: Warehouse) -> DataFrame:
 
     The offending rows of each test are stored as ``test_failures/<test>``.
     """
-    tests = model_tests(StoredStar(warehouse))
-    tables = {name: warehouse.table(f"test_failures/{name}") for name in tests}
-    run_all(warehouse.spark, *(partial(tables[name].overwrite, tests[name]) for name in tests))
+    star = StoredStar(warehouse)
+    tables = {name: warehouse.table(f"test_failures/{name}") for name in MODEL_TESTS}
+
+    def run(name: str) -> None:
+        tables[name].overwrite(MODEL_TESTS[name](star))
+
+    run_all(warehouse.spark, *(partial(run, name) for name in MODEL_TESTS))
     offending = {name: table.read() for name, table in tables.items()}
     counts = row_counts(offending, "test_name", "failures")
     return counts.withColumn("passed", F.col("failures") == 0)
@@ -120,5 +124,5 @@ def _needed(layers: list[dict[str, Model]], select: Iterable[str]) -> list[dict[
 
 
 def _store_model(warehouse: Warehouse, name: str, model: Model, inputs: list[DataFrame]) -> None:
-    warehouse.table(name, model.partition_by).overwrite(model.compute(*inputs))
+    model_table(warehouse, name).overwrite(model.compute(*inputs))
     logger.info("built %s", name)

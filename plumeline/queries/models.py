@@ -11,6 +11,7 @@ from plumeline.models import marts
 from plumeline.models.facts import measurement_facts
 from plumeline.models.star import DerivedStar
 from plumeline.plans.build import TESTED_MODELS, build_models, check_models
+from plumeline.plans.layout import store_model
 from plumeline.plans.merge import StagingTable, merge_increment
 from plumeline.plans.refresh import refresh_in_loads
 from plumeline.queries import REPORT_DATE
@@ -25,23 +26,23 @@ LOAD_CUTOFFS = (date(2025, 2, 22), date(2025, 2, 28))
 def stg_measurements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Valid, normalized readings, each with a surrogate key and in its latest delivery."""
     staged = _star(spark, folder).staged
-    return Warehouse(spark, output).store("stg_measurements", staged, "measured_date")
+    return store_model(Warehouse(spark, output), "stg_measurements", staged)
 
 
 def dim_location(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One row per monitoring station, with its city, country and position."""
-    return Warehouse(spark, output).store("dim_location", _star(spark, folder).locations)
+    return store_model(Warehouse(spark, output), "dim_location", _star(spark, folder).locations)
 
 
 def dim_pollutant(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Display name, category and health threshold of every parameter and unit seen."""
-    return Warehouse(spark, output).store("dim_pollutant", _star(spark, folder).pollutants)
+    return store_model(Warehouse(spark, output), "dim_pollutant", _star(spark, folder).pollutants)
 
 
 def fct_measurements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Readings with their station and threshold, once for each unit of their parameter."""
     facts = _star(spark, folder).facts
-    return Warehouse(spark, output).store("fct_measurements", facts, "measured_date")
+    return store_model(Warehouse(spark, output), "fct_measurements", facts)
 
 
 def fct_measurements_strict(
@@ -50,18 +51,18 @@ def fct_measurements_strict(
     """The fact table with every reading exactly once."""
     star = _star(spark, folder)
     facts = measurement_facts(star.staged, star.locations, star.pollutants, strict=True)
-    return Warehouse(spark, output).store("fct_measurements_strict", facts, "measured_date")
+    return store_model(Warehouse(spark, output), "fct_measurements_strict", facts)
 
 
 def agg_city_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Daily statistics, exceedances and PM2.5 health risk per city and pollutant."""
-    return Warehouse(spark, output).store("agg_city_daily", _star(spark, folder).daily())
+    return store_model(Warehouse(spark, output), "agg_city_daily", _star(spark, folder).daily())
 
 
 def exposure_risk_score(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A health risk from 1 to 6, with its label, for each city's daily mean PM2.5."""
     scores = marts.risk_scores(_star(spark, folder).daily(PM25))
-    return Warehouse(spark, output).store("exposure_risk_score", scores)
+    return store_model(Warehouse(spark, output), "exposure_risk_score", scores)
 
 
 def city_ranking(
@@ -69,13 +70,13 @@ def city_ranking(
 ) -> DataFrame:
     """Cities ranked by mean daily PM2.5 over the last 30 days."""
     ranking = marts.rank_cities(_star(spark, folder).daily(PM25), as_of)
-    return Warehouse(spark, output).store("city_ranking", ranking)
+    return store_model(Warehouse(spark, output), "city_ranking", ranking)
 
 
 def moving_average(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Means of daily PM2.5 over the last 7 and 3 days with data, and each day's trend."""
     averages = marts.moving_averages(_star(spark, folder).daily(PM25))
-    return Warehouse(spark, output).store("moving_average", averages)
+    return store_model(Warehouse(spark, output), "moving_average", averages)
 
 
 def temperature_pm25_pairs(
@@ -84,7 +85,7 @@ def temperature_pm25_pairs(
     """Hourly mean temperature beside hourly mean PM2.5 for each city."""
     star = _star(spark, folder)
     pairs = marts.hourly_pairs(star.readings("temperature", PM25), star.locations)
-    return Warehouse(spark, output).store("temperature_pm25_pairs", pairs)
+    return store_model(Warehouse(spark, output), "temperature_pm25_pairs", pairs)
 
 
 def build_all_models(

@@ -12,12 +12,13 @@ table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from plumeline.sources.files import Folder, OwnFolder, scratch_folder
@@ -28,6 +29,7 @@ GRACE_VERSIONS = 8
 # Spark reads this as a partition column. The hyphen keeps it apart from all real columns.
 _WRITE_PREFIX = "write-id=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MIN_REDUCERS = 64
 
 Partition = date | int | None
 
@@ -52,12 +54,22 @@ class _Version:
 
 
 class Table:
-    """One stored table, optionally partitioned by a date or integer column."""
+    """One stored table, optionally partitioned by a date or integer column.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    ``generated`` columns follow from the others, and are computed only as the rows are written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        generated: Mapping[str, Column] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._generated = dict(generated or {})
         self._folder = Folder(spark, path)
         self._known: _Version | None = None
         self._last_used: dict[OwnFolder, int] = {}
@@ -140,11 +152,13 @@ class Table:
             kept = list(filter(keep, current.folders))
 
         target = self._folder.new_child(_WRITE_PREFIX)
+        laid_out = rows if partition_by is None else _gathered(rows, partition_by)
+        writer = laid_out.withColumns(self._generated).write
         if partition_by is None:
-            rows.write.parquet(target.path)
+            writer.parquet(target.path)
             written = [target.name]
         else:
-            _gathered(rows, partition_by).write.partitionBy(partition_by).parquet(target.path)
+            writer.partitionBy(partition_by).parquet(target.path)
             names = self._folder.names(f"{target.name}/{partition_by}=*")
             written = [f"{target.name}/{name}" for name in names]
 
@@ -198,8 +212,13 @@ class Warehouse:
         self.spark = spark
         self.path = path or scratch_folder(spark, "warehouse").path
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_by)
+    def table(
+        self,
+        name: str,
+        partition_by: str | None = None,
+        generated: Mapping[str, Column] | None = None,
+    ) -> Table:
+        return Table(self.spark, f"{self.path}/{name}", partition_by, generated)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -227,9 +246,15 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     """Bring each partition's rows together for few files, and split the oversized ones.
 
     A few dates hash unevenly onto a few reducers, so there are enough for Spark to merge evenly.
+    On a large cluster a date is divided by sensor. Each file then holds whole sensor days, and
+    later aggregates shrink them before their shuffle.
     """
-    reducers = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 64)
-    return rows.hint("rebalance", reducers, partition_by)
+    reducers = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_REDUCERS)
+    buckets = reducers // _MIN_REDUCERS
+    if buckets == 1 or "sensor_id" not in rows.columns:
+        return rows.hint("rebalance", reducers, partition_by)
+    divided = rows.withColumn("_bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(buckets)))
+    return divided.hint("rebalance", reducers, partition_by, "_bucket").drop("_bucket")
 
 
 def _version_file(number: int) -> str:

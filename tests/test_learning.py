@@ -151,7 +151,7 @@ def test_city_types_are_stable_and_no_worse_than_an_even_split(spark, cities):
     assert cost(found["cluster"]) <= cost(even_split) + 1e-12
 
 
-def test_planted_faults_rank_first_and_weather_is_no_fault(spark, tmp_path):
+def test_planted_faults_rank_first_and_weather_or_one_smoky_day_is_no_fault(spark, tmp_path):
     draw, rows = random.Random(0), []
     weather = [draw.choice([10, 30, 120]) for _ in range(30)]
     planted = {(0, day): "drift" for day in range(25, 30)}
@@ -160,6 +160,7 @@ def test_planted_faults_rank_first_and_weather_is_no_fault(spark, tmp_path):
         for hour in range(24 * 30):
             day = hour // 24
             true = weather[day] * (1 + sensor / 10) * draw.lognormvariate(0, 0.05)
+            true *= 3 if (sensor, day) == (4, 18) else 1
             value = {
                 None: true,
                 "drift": true * (day - 21) / 2,

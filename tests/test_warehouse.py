@@ -37,6 +37,15 @@ def test_partitions_are_replaced_one_by_one_and_can_disappear(spark, warehouse):
     assert values(table.read([3]), "id") == [3]
 
 
+def test_a_large_cluster_divides_a_partition_by_sensor(spark, warehouse, configure):
+    configure("spark.sql.shuffle.partitions", 256)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    rows = spark.range(1000).selectExpr("id % 50 AS sensor_id", "1 AS part")
+    stored = warehouse.store("readings", rows, "part")
+    assert stored.columns == rows.columns and len(stored.inputFiles()) > 1
+    assert stored.selectExpr("sensor_id", "input_file_name()").distinct().count() == 50
+
+
 def test_appending_widens_the_schema_but_changes_no_type(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.range(1))

@@ -114,13 +114,13 @@ def _with_drift(days: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES)
     # Drift lasts. A single odd day, such as one with readings only at night, is not drift.
     five_days = series.orderBy("measured_date").rowsBetween(-2, 2)
-    lasting = F.percentile_approx("offset", 0.5).over(five_days)
+    lasting = F.when(F.isnotnull("offset"), F.percentile_approx("offset", 0.5).over(five_days))
     is_early = F.count("offset").over(series.orderBy("measured_date")) <= CALIBRATED_DAYS
     return (
         join_null_safe(days, weather, place, "left")
         .withColumn("offset", level - F.col("weather"))
         .withColumn("early", F.when(is_early, F.col("offset")))
-        .withColumn("drift", F.when(F.isnotnull("offset"), lasting - F.median("early").over(series)))
+        .withColumn("drift", lasting - F.median("early").over(series))
         .drop("level", "weather", "offset", "early")
     )
 

@@ -36,6 +36,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def row_bytes(rows: DataFrame) -> int:
+    """An upper bound for the size of flat rows in memory. Spark only knows their size on disk."""
+    texts = [f"coalesce(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    per_row = " + ".join([f"{24 * len(rows.columns)}L", *texts])
+    return rows.selectExpr(f"coalesce(sum({per_row}), 0)").first()[0]
+
+
 def partition_values(rows: DataFrame, column: Column | str) -> set:
     """The distinct values of a partition column: dates or bucket numbers, so always few."""
     return {row[0] for row in rows.select(column).distinct().collect()}

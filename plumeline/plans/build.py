@@ -15,7 +15,7 @@ from plumeline.models.facts import measurement_facts
 from plumeline.models.staging import stage
 from plumeline.models.star import StoredStar
 from plumeline.operators.concurrent import attempt_all, run_all
-from plumeline.plans.layout import model_table
+from plumeline.plans.layout import FACT_MODELS, model_table, store_facts
 from plumeline.quality.model_checks import MODEL_TESTS, row_counts
 from plumeline.sources.warehouse import Warehouse
 
@@ -124,5 +124,8 @@ def _needed(layers: list[dict[str, Model]], select: Iterable[str]) -> list[dict[
 
 
 def _store_model(warehouse: Warehouse, name: str, model: Model, inputs: list[DataFrame]) -> None:
-    model_table(warehouse, name).overwrite(model.compute(*inputs))
+    if name in FACT_MODELS:
+        store_facts(warehouse, name, model.compute, *inputs)
+    else:
+        model_table(warehouse, name).overwrite(model.compute(*inputs))
     logger.info("built %s", name)

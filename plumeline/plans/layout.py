@@ -1,12 +1,21 @@
 """How the models are laid out in a warehouse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumeline.models.staging import measurement_id
+from plumeline.operators.keyed import row_bytes
 from plumeline.sources.warehouse import Table, Warehouse
 
+FACT_MODELS = ("fct_measurements", "fct_measurements_strict")
+
+# Dimensions that take no more memory than this are sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
 # The models with a row per reading. They are large, so they are partitioned by date.
-_PER_READING = ("stg_measurements", "fct_measurements", "fct_measurements_strict")
+_PER_READING = ("stg_measurements", *FACT_MODELS)
 
 
 def model_table(warehouse: Warehouse, name: str) -> Table:
@@ -21,3 +30,22 @@ def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     table = model_table(warehouse, name)
     table.overwrite(rows)
     return table.read()
+
+
+def store_facts(
+    warehouse: Warehouse,
+    name: str,
+    join: Callable[..., DataFrame],
+    staged: DataFrame,
+    *dimensions: DataFrame,
+) -> None:
+    """Replace a fact table by the ``join`` of the stored staging table with its dimensions.
+
+    If they measure small, the facts are written as the staged files lie, without any shuffle.
+    Otherwise the readings are shuffled to the join, and then gathered by date again.
+    """
+    if sum(map(row_bytes, dimensions)) <= BROADCAST_BYTES:
+        facts = join(staged, *map(F.broadcast, dimensions))
+        warehouse.table(name, "measured_date").overwrite(facts, gather=False)
+    else:
+        model_table(warehouse, name).overwrite(join(staged, *dimensions))

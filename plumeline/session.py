@@ -6,8 +6,7 @@ from pyspark.sql import SparkSession
 
 # Settings that change no result, only the speed.
 TUNING = {
-    # Joins carry no broadcast hints. Adaptive execution broadcasts a side after measuring it, and
-    # otherwise splits the partitions of hot keys, even where that costs one more exchange.
+    # Split the join partitions of hot keys, even where that costs one more exchange.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A reading takes three or four bytes on disk, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",

@@ -117,9 +117,12 @@ class Table:
         """Add rows. New columns widen the table, and earlier rows read null in them."""
         self._write(rows, batch, keep=lambda folder: True)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Replace all rows, and the schema with them."""
-        self._write(rows, batch, keep=None)
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> None:
+        """Replace all rows, and the schema with them.
+
+        Rows that already come partition by partition need not be shuffled to ``gather`` them.
+        """
+        self._write(rows, batch, keep=None, gather=gather)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], batch: Batch | None = None
@@ -140,7 +143,11 @@ class Table:
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _write(
-        self, rows: DataFrame, batch: Batch | None, keep: Callable[[str], bool] | None
+        self,
+        rows: DataFrame,
+        batch: Batch | None,
+        keep: Callable[[str], bool] | None,
+        gather: bool = True,
     ) -> None:
         current = self._current()
         if current.has_applied(batch):
@@ -152,7 +159,7 @@ class Table:
             kept = list(filter(keep, current.folders))
 
         target = self._folder.new_child(_WRITE_PREFIX)
-        laid_out = rows if partition_by is None else _gathered(rows, partition_by)
+        laid_out = _gathered(rows, partition_by) if partition_by and gather else rows
         writer = laid_out.withColumns(self._generated).write
         if partition_by is None:
             writer.parquet(target.path)

@@ -8,10 +8,12 @@ import pytest
 from plumeline.models import marts
 from plumeline.models.staging import stage
 from plumeline.models.star import DerivedStar, StoredStar, open_star
+from plumeline.plans import layout
 from plumeline.plans.build import DEFAULT_MODELS, BuildError, build_models, check_models
 from plumeline.plans.merge import StagingTable, merge_increment
 from plumeline.plans.refresh import DailyRefresh
 from plumeline.queries import audits, models, reports
+from plumeline.sources.inputs import Inputs
 from tests.compare import assert_same, expected
 from tests.rows import at, delivery, frame, values
 from tests.stops import run_with_stops
@@ -28,6 +30,18 @@ def test_a_second_build_replaces_the_models_and_reports_read_them(spark, odd_net
         assert_same(report(spark, warehouse.path), expected(odd_network, report.__name__))
 
 
+def test_facts_are_the_same_with_dimensions_too_large_to_broadcast(
+    spark, odd_network, warehouse, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(layout, "BROADCAST_BYTES", 1000)
+    raw = Inputs(spark, odd_network).read("raw_measurements")
+    with patch("pyspark.sql.functions.broadcast") as broadcast:
+        build_models(raw, warehouse, select=["fct_measurements"])
+    broadcast.assert_not_called()
+    assert_same(warehouse.read("fct_measurements"), expected(odd_network, "fct_measurements"))
+
+
 def test_a_failed_model_stops_only_its_dependents(spark, warehouse):
     failing = patch.object(marts, "city_daily", side_effect=OSError("disk full"))
     with failing, pytest.raises(BuildError) as caught:

@@ -28,6 +28,11 @@ def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, small_network
     assert "row_number(), 1, Partial" in plan.split("Exchange")[1]
 
 
+def test_the_top_ten_are_cut_in_every_task_before_they_are_ranked(spark, small_network):
+    plan = final_plan(reports.dashboard_top10_cities(spark, small_network))
+    assert ", 10, Partial" in plan.split("Exchange")[1]
+
+
 def test_sensor_audits_read_no_station_columns(spark, small_network):
     scan = final_plan(audits.stuck_sensor_runs(spark, small_network)).split("FileScan")[1]
     assert "value" in scan and "location_name" not in scan and "city" not in scan

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.catalog import CITY, PM25, WHO_THRESHOLDS
-from plumeline.functions.clock import DAY, hour_start, utc_date
+from plumeline.functions.clock import add_days, falls_on, hour_start, utc_date
 from plumeline.functions.health import is_pollutant, risk_score, who_threshold
 from plumeline.functions.numeric import rounded, settled
 from plumeline.models.marts import value_of
@@ -102,12 +102,12 @@ def _maintain(
     summary.create_if_missing(summarize(readings.table.read([])).schema)
 
     def shifted(days: set[date], direction: int) -> set[date]:
-        return {day + direction * step * DAY for day in days for step in range(days_ahead + 1)}
+        return {add_days(day, direction * step) for day in days for step in range(days_ahead + 1)}
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         stale = shifted(readings.merge(rows, batch), -1)
         fresh = summarize(readings.table.read(shifted(stale, +1)))
-        summary.overwrite_partitions(fresh.where(F.col(KEY_DATE).isin(stale)), stale, batch)
+        summary.overwrite_partitions(fresh.where(falls_on(KEY_DATE, stale)), stale, batch)
 
     run_stream(deliveries, apply, warehouse.checkpoint(name), live)
     return summary.read().drop(KEY_DATE)

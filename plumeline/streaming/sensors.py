@@ -7,11 +7,10 @@ batch cannot change, and is neither read nor written.
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumeline.analytics.alerts import alerts_of, day_pieces, resolve
 from plumeline.catalog import PM25
-from plumeline.functions.clock import midnight, utc_date
+from plumeline.functions.clock import add_days, falls_on, utc_date
 from plumeline.models.staging import keyed_deliveries
 from plumeline.operators.keyed import partition_values
 from plumeline.operators.lineage import cached
@@ -44,7 +43,7 @@ def maintain_alerts(raw: DataFrame, warehouse: Warehouse, live: Live | None = No
             return
         redone = day_pieces(readings.table.read(days))
         unsettled = _ended_since(pieces, min(days))
-        others = pieces.read(unsettled).where(~F.col("day").isin(days)).select(*redone.columns)
+        others = pieces.read(unsettled).where(~falls_on("day", days)).select(*redone.columns)
         pieces.overwrite_partitions(dated(resolve(others.unionByName(redone))), unsettled, batch)
         current = alerts_of(pieces.read(_ended_since(pieces, min(days))))
         alerts.overwrite_partitions(dated(current), _ended_since(alerts, min(days)), batch)
@@ -76,7 +75,7 @@ def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None =
         days = partition_values(rows, "day")
         if not days:
             return
-        in_reach = _ended_since(sessions, (midnight(min(days)) - MAX_SILENCE).date())
+        in_reach = _ended_since(sessions, add_days(min(days), -MAX_SILENCE.days - 1))
         with cached(rows.distinct().join(reports.read(days), report, "left_anti")) as new:
             spans = sessions.read(in_reach).drop(_ENDED_ON).unionByName(spans_of(new))
             merged = dated(merge_spans(spans, sensor, MAX_SILENCE))

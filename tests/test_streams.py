@@ -1,7 +1,7 @@
 """Live tables end up like their batch results, whatever the batches, their order and the stops."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
@@ -50,6 +50,17 @@ def test_late_rows_and_stops_change_nothing(spark, late_batches, warehouse, name
     assert_same(table, expected(late_batches, name))
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_sliding_pm25", "stream_threshold_alerts", "stream_sensor_sessions"]
+)
+def test_times_at_the_ends_of_the_calendar_stall_no_stream(spark, tmp_path, warehouse, name):
+    ends = [datetime(1, 1, 1, 20, tzinfo=UTC), datetime(9999, 12, 31, 1, tzinfo=UTC)]
+    for times in (ends, [at(0), at(1)], ends):
+        rows = [delivery(measured_at=time, value=80.0) for time in times]
+        folder = land(tmp_path, "raw_measurements", rows)
+    assert_same(LIVE_TABLES[name](stream_of(spark, folder), warehouse), expected(folder, name))
+
+
 def test_first_arrivals_pass_once_and_are_forgotten(spark, tmp_path, warehouse):
     future = [delivery(measured_at=at(days=400), ingested_at=at(days=day)) for day in (0, 8)]
     rows = as_arrow("raw_measurements", odd_deliveries() + future)

@@ -5,60 +5,82 @@ Leaders are drawn by hash, so the graph shrinks by a constant factor whatever th
 ids (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.operators.kernels import lowest_connected
-from plumeline.operators.lineage import materialize
+from plumeline.operators.kernels import lowest_connected, regrouped
+from plumeline.operators.lineage import materialize, temporary_steps
 
+EDGES_PER_BLOCK = 500_000
 
-def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Label each row with one node of its component. ``links`` has bigint ``src`` and ``dst``."""
-    passes = []
-    edges = _simplified(links)
-    while not edges.isEmpty():
-        passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges = _simplified(_relabelled(_relabelled(edges, "src", passes[-1]), "dst", passes[-1]))
-
-    labelled = rows.withColumn(name, F.col(node))
-    if not passes:
-        return labelled
-    # Going from the last pass to the first joins the small mappings before the large ones.
-    final = passes.pop()
-    while passes:
-        final = _relabelled(passes.pop(), "leader", final)
-    return _relabelled(labelled, name, final)
 
+def components(links: DataFrame, block_edges: int = EDGES_PER_BLOCK) -> DataFrame:
+    """Each linked ``node`` with its ``leader``, the smallest node that it is connected with.
+
+    ``links`` has bigint ``src`` and ``dst``. Tasks contract blocks of about ``block_edges`` edges,
+    until what is left of the graph is one such block.
+    """
+    with temporary_steps() as store:
+        passes = []
+        edges = store(_simplified(links))
+        while edges.count() > block_edges:
+            passes.append(store(_drawn_leaders(edges, len(passes), block_edges)))
+            moved = relabelled(relabelled(edges, "src", passes[-1]), "dst", passes[-1])
+            edges = store(_simplified(moved))
+
+        last_block = edges.withColumns({"src_draw": F.col("src"), "dst_draw": F.col("dst")})
+        leaders = _contracted(last_block.coalesce(1), block_edges)
+        if not passes:
+            return materialize(leaders)
+        # Going from the last pass to the first joins the small mappings before the large ones.
+        while passes:
+            leaders = relabelled(passes.pop(), "leader", leaders)
+        leaders = store(leaders)
+        smallest = leaders.groupBy("leader").agg(F.min("node")).toDF("node", "leader")
+        return materialize(relabelled(leaders, "leader", store(smallest)))
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return materialize(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
+
+def with_component(rows: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
+    """Label each row with the smallest node of its component."""
+    return relabelled(rows.withColumn(name, F.col(node)), name, components(links))
 
 
-def _relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def relabelled(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders. A node without one stays."""
     mapping = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
     joined = rows.join(mapping, column, "left")
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the lowest draw that some batch of edges connects it with."""
+def _simplified(edges: DataFrame) -> DataFrame:
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
-    def contract(batches):
-        for batch in batches:
-            ends = np.concatenate([batch["src"], batch["dst"]])
-            draws = np.concatenate([batch["src_draw"], batch["dst_draw"]])
-            nodes, first, slots = np.unique(ends, return_index=True, return_inverse=True)
-            by_draw = np.argsort(draws[first], kind="stable")
-            nodes, (a, b) = nodes[by_draw], np.argsort(by_draw)[slots].reshape(2, -1)
-            leaders = nodes[lowest_connected(len(nodes), a, b)]
-            yield pa.record_batch({"node": nodes, "leader": leaders})
 
+def _drawn_leaders(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
     def draw(column: str):
         return F.xxhash64(column, F.lit(seed))
 
     drawn = edges.withColumns({"src_draw": draw("src"), "dst_draw": draw("dst")})
-    offers = drawn.sortWithinPartitions("src").mapInArrow(contract, "node long, leader long")
+    offers = _contracted(drawn.sortWithinPartitions("src"), block_edges)
     return offers.groupBy("node").agg(F.min_by("leader", draw("leader")).alias("leader"))
+
+
+def _contracted(edges: DataFrame, block_edges: int) -> DataFrame:
+    """For each node of each block, the node with the lowest draw that the block links it with."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in regrouped(batches, block_edges):
+            ends = np.concatenate([block["src"], block["dst"]])
+            draws = np.concatenate([block["src_draw"], block["dst_draw"]])
+            nodes, first, slots = np.unique(ends, return_index=True, return_inverse=True)
+            by_draw = np.argsort(draws[first], kind="stable")
+            nodes, (a, b) = nodes[by_draw], np.argsort(by_draw)[slots].reshape(2, -1)
+            leaders = nodes[lowest_connected(len(nodes), a, b)]
+            yield pa.record_batch({"node": nodes, "leader": leaders})
+
+    return edges.mapInArrow(contract, "node long, leader long")

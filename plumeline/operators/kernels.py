@@ -1,8 +1,10 @@
 """Array routines that run inside tasks, on blocks of bounded size."""
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # The routines travel with the tasks, so executors need not have this package installed.
@@ -17,3 +19,21 @@ def lowest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (root != root[root]).any():
             root = root[root]
     return root
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts[i]`` consecutive numbers from each ``starts[i]``, laid end to end."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches into tables, each closed as soon as it has ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)

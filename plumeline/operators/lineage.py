@@ -1,12 +1,20 @@
 """Computing things once, in ways that survive the loss of executors."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.sources.files import scratch_folder
+from plumeline.session import setting
+from plumeline.sources.files import OwnFolder, scratch_folder
+
+Store = Callable[[DataFrame], DataFrame]
+
+# The most rows of one or two numbers each that are sent to every executor: about 64 MB.
+BROADCAST_ROWS = 4_000_000
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -15,11 +23,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used in place of ``checkpoint()`` because it gives later joins a measured size.
     A checkpoint inherits estimates, and those grow without bound in loops.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder.path)
+    folder = scratch_folder(rows.sparkSession, "step")
+    stored = _written(rows, folder)
     folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return stored
+
+
+@contextmanager
+def temporary_steps() -> Iterator[Store]:
+    """Give a ``materialize`` for results that are needed only inside the block.
+
+    The shuffle files of a step are released as soon as it is written, and the step itself when
+    the block ends. A long job so needs disk for its largest step, not for the sum of them.
+    """
+    with ExitStack() as cleanup:
+
+        def store(rows: DataFrame) -> DataFrame:
+            folder = scratch_folder(rows.sparkSession, "step")
+            cleanup.callback(folder.remove)
+            with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+                return _written(rows, folder)
+
+        yield store
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark stored numeric keys for broadcast if they are counted to be few. Else they shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 @contextmanager
@@ -38,3 +68,10 @@ def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     generator, so the column is generated from an array of one.
     """
     return rows.withColumn(name, F.explode(F.array(costly)))
+
+
+def _written(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(
+        folder.path, compression="zstd"
+    )
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

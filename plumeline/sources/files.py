@@ -16,6 +16,13 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._root)
+
     def exists(self, name: str) -> bool:
         return self._files.exists(self._path(name))
 
@@ -77,6 +84,8 @@ class OwnFolder:
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
+        # Only a folder that exists can be marked.
+        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
 

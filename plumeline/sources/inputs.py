@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.schemas import INPUT_TABLES
-from plumeline.session import tune
 from plumeline.sources.files import Folder
 from plumeline.sources.warehouse import Warehouse
 
@@ -18,7 +17,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.path = path
         self._folder = Folder(spark, path)
 

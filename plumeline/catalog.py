@@ -62,6 +62,9 @@ STATIONS_PER_CITY = 10
 LOOKBACK = timedelta(hours=20)
 READINGS_TOPIC = "readings_raw"
 
+# The keyed topic on which single readings are set or deleted by hand.
+CORRECTIONS_TOPIC = "readings.corrections"
+
 # Rankings look this many days back from their report date, both ends included.
 RANKING_DAYS = 30
 

@@ -1,8 +1,8 @@
 """UTC calendar arithmetic. It works on epoch numbers, so the session time zone plays no role."""
 
-from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +27,9 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
-def add_days(day: date, days: int) -> date:
-    """Move a date, but not beyond the calendar's ends, which broken clocks do report."""
-    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+def day_number(day: date | str) -> int:
+    """The days since 1970. Unlike a ``date``, it holds the years 0 and 10000 of bad clocks."""
+    return int(np.datetime64(str(day).removeprefix("+"), "D").astype(int))
 
 
 def today() -> date:
@@ -53,12 +53,6 @@ def hour_start(instant: str) -> Column:
     return F.expr(f"timestamp_micros({_periods(instant, HOUR)} * {micros(HOUR)})")
 
 
-def falls_on(day: str, dates: Iterable[date]) -> Column:
-    """Whether a date column is one of the dates. ``isin`` fails for those before the year 1000."""
-    listed = ", ".join(f"DATE '{one.isoformat()}'" for one in sorted(dates))
-    return F.expr(f"{day} IN ({listed})" if listed else "false")
-
-
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_sub(day, F.weekday(day))

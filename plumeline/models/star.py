@@ -47,19 +47,11 @@ class Star(ABC):
         return self.daily(PM25).where(F.isnotnull("city"))
 
 
-class DerivedStar(Star):
-    """Models as lazy plans over the raw table.
-
-    The readings and both dimensions start from the same shuffle of the raw table, which Spark
-    runs once per query. Bare readings take a narrower one of just their parameters.
-    """
-
-    def __init__(self, raw: DataFrame):
-        self._raw = raw
+class StagedStar(Star):
+    """Models as lazy plans over staged readings."""
 
-    @cached_property
-    def staged(self) -> DataFrame:
-        return stage(self._raw)
+    def __init__(self, staged: DataFrame):
+        self.staged = staged
 
     @cached_property
     def locations(self) -> DataFrame:
@@ -73,13 +65,25 @@ class DerivedStar(Star):
     def facts(self) -> DataFrame:
         return measurement_facts(self.staged, self.locations, self.pollutants)
 
-    def bare_readings(self, *parameters: str, details: Sequence[str] = ()) -> DataFrame:
-        return with_calendar(latest_deliveries(keyed_deliveries(self._raw, details, parameters)))
-
     def daily(self, *parameters: str) -> DataFrame:
         return city_daily(self.readings(*parameters), self.locations, self.pollutants)
 
 
+class DerivedStar(StagedStar):
+    """Models as lazy plans over the raw table.
+
+    The readings and both dimensions start from the same shuffle of the raw table, which Spark
+    runs once per query. Bare readings take a narrower one of just their parameters.
+    """
+
+    def __init__(self, raw: DataFrame):
+        super().__init__(stage(raw))
+        self._raw = raw
+
+    def bare_readings(self, *parameters: str, details: Sequence[str] = ()) -> DataFrame:
+        return with_calendar(latest_deliveries(keyed_deliveries(self._raw, details, parameters)))
+
+
 class StoredStar(Star):
     """Models as the last build left them in a warehouse."""
 
@@ -107,9 +111,14 @@ class StoredStar(Star):
 
 
 def open_star(spark: SparkSession, folder: str) -> Star:
-    """The stored models if they were built into ``folder``, else those of its raw table."""
+    """The stored models if they were built into ``folder``, else those of its raw table.
+
+    If rows were merged into staging after the build, the other models are derived from it anew.
+    """
     warehouse = Warehouse(spark, folder)
-    needed = ("stg_measurements", "dim_location", "agg_city_daily")
-    if all(warehouse.table(name).exists() for name in needed):
+    staging, *built = map(warehouse.table, ("stg_measurements", "dim_location", "agg_city_daily"))
+    if not all(table.exists() for table in (staging, *built)):
+        return DerivedStar(Inputs(spark, folder).read("raw_measurements"))
+    if all(table.has_applied(staging.progress()) for table in built):
         return StoredStar(warehouse)
-    return DerivedStar(Inputs(spark, folder).read("raw_measurements"))
+    return StagedStar(staging.read())

@@ -1,9 +1,13 @@
 """Selection and joins by key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
+
+# A value of a partition column: an integer, or the number of a day since 1970.
+Partition = int | None
 
 
 def top_per_key(
@@ -43,6 +47,17 @@ def row_bytes(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({per_row}), 0)").first()[0]
 
 
-def partition_values(rows: DataFrame, column: Column | str) -> set:
-    """The distinct values of a partition column: dates or bucket numbers, so always few."""
-    return {row[0] for row in rows.select(column).distinct().collect()}
+def partition_values(rows: DataFrame, column: str) -> set[Partition]:
+    """The distinct values of a partition column: days or bucket numbers, so always few."""
+    return {row[0] for row in rows.selectExpr(_numbered(rows, column)).distinct().collect()}
+
+
+def in_partitions(rows: DataFrame, column: str, partitions: Collection[Partition]) -> DataFrame:
+    """The rows that fall into the given ``partition_values``."""
+    listed = ", ".join(str(number) for number in partitions if number is not None) or "NULL"
+    or_null = f" OR {column} IS NULL" if None in partitions else ""
+    return rows.where(f"{_numbered(rows, column)} IN ({listed}){or_null}")
+
+
+def _numbered(rows: DataFrame, column: str) -> str:
+    return f"unix_date({column})" if rows.schema[column].dataType == DateType() else column

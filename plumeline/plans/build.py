@@ -9,6 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumeline.analytics.distributions import daily_quantiles
 from plumeline.models import marts
 from plumeline.models.dimensions import location_dimension, pollutant_dimension
 from plumeline.models.facts import measurement_facts
@@ -60,6 +61,7 @@ def model_layers(raw: DataFrame, as_of: date | None) -> list[dict[str, Model]]:
             "fct_measurements_strict": Model(strict_facts, star),
             "agg_city_daily": Model(marts.city_daily, star),
             "temperature_pm25_pairs": Model(marts.hourly_pairs, [*staged, "dim_location"]),
+            "daily_percentiles": Model(daily_quantiles, [*staged, "dim_location"]),
         },
         {
             "city_ranking": Model(partial(marts.rank_cities, as_of=as_of), daily),
@@ -124,8 +126,10 @@ def _needed(layers: list[dict[str, Model]], select: Iterable[str]) -> list[dict[
 
 
 def _store_model(warehouse: Warehouse, name: str, model: Model, inputs: list[DataFrame]) -> None:
+    """Each model records the version of staging that it was built from."""
+    source = None if name == "stg_measurements" else warehouse.table("stg_measurements").progress()
     if name in FACT_MODELS:
-        store_facts(warehouse, name, model.compute, *inputs)
+        store_facts(warehouse, name, source, model.compute, *inputs)
     else:
-        model_table(warehouse, name).overwrite(model.compute(*inputs))
+        model_table(warehouse, name).overwrite(model.compute(*inputs), source)
     logger.info("built %s", name)

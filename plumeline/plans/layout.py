@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.models.staging import measurement_id
 from plumeline.operators.keyed import row_bytes
-from plumeline.sources.warehouse import Table, Warehouse
+from plumeline.sources.warehouse import Batch, Table, Warehouse
 
 FACT_MODELS = ("fct_measurements", "fct_measurements_strict")
 
@@ -15,7 +15,15 @@ FACT_MODELS = ("fct_measurements", "fct_measurements_strict")
 BROADCAST_BYTES = 64 << 20
 
 # The models with a row per reading. They are large, so they are partitioned by date.
-_PER_READING = ("stg_measurements", *FACT_MODELS)
+_PER_READING = ("stg_measurements", "corrected_readings", *FACT_MODELS)
+
+# Live tables with a few rows per sensor are split this many ways, so that a batch of few sensors
+# rewrites a small part of them.
+SENSOR_BUCKETS = 16
+
+
+def sensor_bucket() -> Column:
+    return F.pmod(F.hash("sensor_id"), F.lit(SENSOR_BUCKETS))
 
 
 def model_table(warehouse: Warehouse, name: str) -> Table:
@@ -35,6 +43,7 @@ def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 def store_facts(
     warehouse: Warehouse,
     name: str,
+    source: Batch,
     join: Callable[..., DataFrame],
     staged: DataFrame,
     *dimensions: DataFrame,
@@ -46,6 +55,6 @@ def store_facts(
     """
     if sum(map(row_bytes, dimensions)) <= BROADCAST_BYTES:
         facts = join(staged, *map(F.broadcast, dimensions))
-        warehouse.table(name, "measured_date").overwrite(facts, gather=False)
+        warehouse.table(name, "measured_date").overwrite(facts, source, gather=False)
     else:
-        model_table(warehouse, name).overwrite(join(staged, *dimensions))
+        model_table(warehouse, name).overwrite(join(staged, *dimensions), source)

@@ -1,8 +1,10 @@
 """Small file operations on any file system that Spark can reach, and shared scratch space."""
 
+import copy
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,63 +18,79 @@ class Folder:
         self._root = self._new_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def path(self) -> str:
+        return self._root.toString()
+
     @property
     def uri(self) -> str:
         return self._files.makeQualified(self._root).toUri().toASCIIString()
 
+    def child(self, name: str) -> "Folder":
+        child = copy.copy(self)
+        child._root = self._path(name)
+        return child
+
+    def new_child(self, prefix: str) -> "OwnFolder":
+        return OwnFolder(self, f"{prefix}{uuid.uuid4().hex}")
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
     def is_file(self, name: str) -> bool:
         return self._files.isFile(self._path(name))
 
-    def size(self, pattern: str) -> int:
-        """The bytes in and below everything that matches a glob."""
-        paths = (status.getPath() for status in self._matches(pattern))
-        return sum(self._files.getContentSummary(path).getLength() for path in paths)
+    def size(self) -> int:
+        """The bytes in and below the folder."""
+        return self._files.getContentSummary(self._root).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The last path segment of everything that matches a glob, sorted."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._files.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, name: str) -> str:
+        """The content of a small file. Empty if it is missing, or its writer did not finish."""
+        if not self.exists(name):
+            return ""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return ""
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Fails if the name is taken."""
-        draft = self._path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._path(name)):
-            raise FileExistsError(self._path(name).toString())
 
-    def new_child(self, prefix: str) -> "OwnFolder":
-        return OwnFolder(self, f"{prefix}{uuid.uuid4().hex}")
+    def move_into(self, target: "Folder") -> None:
+        """Add the data in this folder to ``target``. After a stop, a second call moves the rest."""
+        if not self.exists():
+            return
+        if target.exists():
+            for name in self.names("[^_.]*"):
+                self.child(name).move_into(target.child(name))
+            return
+        self._files.mkdirs(target._root.getParent())
+        if not self._files.rename(self._root, target._root):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def _path(self, name: str):
-        return self._new_path(self._root, name)
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._path(pattern)) or []
+        return self._new_path(self._root, name) if name else self._root
 
 
 class OwnFolder:
-    """A folder under a fresh random name. These are the only folders that jobs ever remove."""
+    """A folder that this run has made itself. These are the only folders that jobs ever remove."""
 
     def __init__(self, parent: Folder, name: str):
         self.name = name

@@ -31,8 +31,8 @@ class Inputs:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the files of an append-only table, oldest first.
 
-        Without ``files_per_batch``, a batch takes all that has arrived. A warehouse table is
-        delivered at least once: rows come again if their writer had to redo or compact them.
+        Without ``files_per_batch``, a batch takes all that has arrived. Rows of a warehouse table
+        come again after it was compacted, which no live table minds.
         """
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         if files_per_batch:

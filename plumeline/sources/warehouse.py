@@ -1,37 +1,41 @@
-"""Parquet tables whose writes are all or nothing.
+"""Plain Parquet tables that jobs can replace, append to and rerun safely.
 
-Overwriting Parquet in place loses data when a job stops midway, and a job cannot overwrite what
-it is reading. So Spark writes every result to a new folder, and then a small JSON file names the
-folders that make up the table::
+A table is an ordinary folder, which any tool can read and which holds each current row once::
 
-    <table>/write-id=<id>/[<partition>=<value>/]part-*.parquet
-    <table>/_versions/0000000042.json
+    <table>/[<partition>=<value>/]part-*.parquet
+    table-state/<table>/
 
-The same file records the last batch of each writer, which makes a replayed batch a no-op. A
-table takes one writer at a time.
+Spark writes beside the table first, so a failed job changes nothing and a job can read what it
+replaces. The write is then noted in the table's state and moved into place; if the job stops in
+between, the next one finishes the move. The state also names the last batch of each writer, which
+makes a replayed batch a no-op. Its size follows the partitions, not the number of writes.
+
+Replaced files are removed if this run wrote them. Those of earlier runs are kept under
+``table-state/<table>/replaced``. A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
+from plumeline.functions.clock import day_number, today
+from plumeline.operators.keyed import Partition, in_partitions
 from plumeline.sources.files import Folder, OwnFolder, scratch_folder
 
-# A replaced folder stays for this many further versions, so that running readers can finish.
-GRACE_VERSIONS = 8
-
-# Spark reads this as a partition column. The hyphen keeps it apart from all real columns.
-_WRITE_PREFIX = "write-id=w"
+# Appends without a partition column are laid out by day. The hyphen keeps it from real columns.
+_ARRIVAL = "appended-on"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MIN_REDUCERS = 64
-
-Partition = date | int | None
+_SMALL_FILE_BYTES = 8 << 20
+_THIS_RUN = uuid.uuid4().hex
 
 
 class Batch(NamedTuple):
@@ -42,182 +46,246 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int = 0
+class _State:
+    """Folders are partition folders, or "" for an unpartitioned table.
+
+    ``folders`` gives the run that wrote all files of each, and ``changed`` the version that last
+    changed or emptied it. While a write is being moved, ``staged`` and ``retired`` describe it.
+    """
+
+    serial: int = 0
+    version: int = 0
     schema: dict | None = None
     partition_by: str | None = None
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, str | None] = field(default_factory=dict)
+    changed: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    staged: str | None = None
+    retired: list[str] = field(default_factory=list)
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
 
+    def folders_of(self, partitions: Iterable[Partition]) -> list[str]:
+        wanted = set(partitions)
+        return [folder for folder in self.folders if _partition_of(folder) in wanted]
+
 
 class Table:
     """One stored table, optionally partitioned by a date or integer column.
 
-    ``generated`` columns follow from the others, and are computed only as the rows are written.
+    Partitions are named by integers, a date by its ``day_number``. ``generated`` columns follow
+    from the others, and are computed only as the rows are written.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        warehouse: "Warehouse",
+        name: str,
         partition_by: str | None = None,
         generated: Mapping[str, Column] | None = None,
     ):
-        self.spark = spark
-        self.path = path
+        self.spark = warehouse.spark
+        self.name = name
+        self.path = f"{warehouse.path}/{name}"
         self.partition_by = partition_by
         self._generated = dict(generated or {})
-        self._folder = Folder(spark, path)
-        self._known: _Version | None = None
-        self._last_used: dict[OwnFolder, int] = {}
+        self._data = warehouse.folder.child(name)
+        self._side = warehouse.folder.child(f"table-state/{name}")
 
     def exists(self) -> bool:
         return self.version() > 0
 
     def version(self) -> int:
-        return self._current().number
+        return self._state().version
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return self._current().has_applied(batch)
+        return batch is not None and self._state().has_applied(batch)
+
+    def progress(self) -> Batch:
+        """This table's version, as the batch that a table derived from it records."""
+        return Batch(self.name, self.version())
+
+    def changed_for(self, derived: "Table") -> set[Partition]:
+        """The partitions that changed after the last ``progress`` that ``derived`` recorded."""
+        seen = derived._state().batches.get(self.name, 0)
+        changed = self._existing().changed
+        return {_partition_of(folder) for folder, version in changed.items() if version > seen}
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return set(map(_partition_of, self._existing().folders))
 
     def create_if_missing(self, schema: StructType) -> "Table":
-        if not self.exists():
-            self._commit(_Version(1, schema.toNullable().jsonValue(), self.partition_by))
+        if not self._writable().version:
+            self._commit(_State(0, 1, schema.toNullable().jsonValue(), self.partition_by))
         return self
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
-        """The table as it is now, or only some partitions of it."""
-        current = self._existing()
-        schema = StructType.fromJson(current.schema)
-        folders = current.folders
-        if partitions is not None:
-            folders = list(filter(self._among(partitions), folders))
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).to(schema)
+        """The table as it is now, or only some partitions. Valid until those are replaced."""
+        state = self._existing()
+        folders = state.folders if partitions is None else state.folders_of(partitions)
+        return self._read(state, list(folders))
 
     def file_pattern(self) -> str:
-        """A glob for all files ever written to an unpartitioned table, for a stream to follow."""
+        """A glob for a stream to follow. Only the files of finished writes ever match it."""
         self._existing()
-        return f"{self.path}/{_WRITE_PREFIX}*/*.parquet"
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that hold rows."""
-        current = self._existing()
-        column = StructType.fromJson(current.schema)[current.partition_by]
-        parse = date.fromisoformat if column.dataType == DateType() else int
-        names = {folder.rpartition("=")[2] for folder in current.folders}
-        return {None if name == _NULL_PARTITION else parse(name) for name in names}
+        return f"{self.path}/{{*,*/*}}.parquet"
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. New columns widen the table, and earlier rows read null in them."""
-        self._write(rows, batch, keep=lambda folder: True)
+        state = self._writable()
+        if not state.folders:
+            state = replace(state, partition_by=self.partition_by or state.partition_by or _ARRIVAL)
+        self._write(state, rows, [], batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, gather: bool = True) -> None:
         """Replace all rows, and the schema with them.
 
         Rows that already come partition by partition need not be shuffled to ``gather`` them.
         """
-        self._write(rows, batch, keep=None, gather=gather)
+        state = replace(self._writable(), schema=None, partition_by=self.partition_by)
+        state = state if batch else replace(state, batches={})
+        self._write(state, rows, list(state.folders), batch, gather)
 
     def overwrite_partitions(
         self, rows: DataFrame, partitions: Iterable[Partition], batch: Batch | None = None
     ) -> None:
-        """Replace the named partitions by ``rows``; those left without rows disappear."""
-        replaced = self._among(partitions)
-        self._write(rows, batch, keep=lambda folder: not replaced(folder))
+        """Replace the named partitions by their ``rows``; those left without rows disappear."""
+        state, partitions = self._writable(), set(partitions)
+        if partitions or not state.version:
+            state = replace(state, partition_by=state.partition_by or self.partition_by)
+            rows = in_partitions(rows, state.partition_by, partitions)
+            self._write(state, rows, state.folders_of(partitions), batch)
+        elif batch and not state.has_applied(batch):
+            self._commit(replace(state, batches=state.batches | dict([batch])))
 
     def compact(self) -> None:
-        """Rewrite the same rows into few files, as tables that streams append to need at times."""
-        partition_by = self._existing().partition_by
-        rows = self.read() if partition_by else self.read().hint("rebalance")
-        Table(self.spark, self.path, partition_by).overwrite(rows)
+        """Rewrite, one by one, the partitions that appends have left with many small files."""
+        for folder in filter(None, self._writable().folders):
+            files = self._data.child(folder)
+            if len(files.names("*.parquet")) > 1 + files.size() // _SMALL_FILE_BYTES:
+                state = self._existing()
+                rows = self._read(state, [folder]).hint("rebalance")
+                self._write(state, rows, [folder], None, False, folder.partition("=")[2])
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, for housekeeping to remove while no job runs."""
-        unused = set(self._folder.names(f"{_WRITE_PREFIX}*")) - _writes_in(self._current())
-        return [f"{self.path}/{name}" for name in sorted(unused)]
+        """What earlier runs wrote and the table no longer holds. No job reads or removes it."""
+        stopped = set(self._side.names("staged-*")) - {self._state().staged}
+        replaced = (f"replaced/{version}" for version in self._side.names("replaced/*"))
+        return [self._side.child(name).path for name in (*replaced, *sorted(stopped))]
+
+    def _read(self, state: _State, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        places = {self._data: folders}
+        if state.staged:
+            staged, aside = self._side.child(state.staged), self._aside(state)
+            outdated = {name for name in state.retired if not aside.exists(name)}
+            places[self._data] = list(filter(self._data.exists, set(folders) - outdated))
+            places[staged] = list(filter(staged.exists, folders))
+
+        def load(root: str, names: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema).option("basePath", root)
+            return reader.parquet(*(f"{root}/{name}" for name in names)).to(schema)
+
+        parts = [load(root.path, names) for root, names in places.items() if names]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, schema)
 
     def _write(
         self,
+        state: _State,
         rows: DataFrame,
+        retired: list[str],
         batch: Batch | None,
-        keep: Callable[[str], bool] | None,
         gather: bool = True,
+        arrival: str | None = None,
     ) -> None:
-        current = self._current()
-        if current.has_applied(batch):
+        if state.has_applied(batch):
             return
-        schema, partition_by, kept = rows.schema.toNullable(), self.partition_by, []
-        if keep is not None and current.schema is not None:
-            schema = _widened(StructType.fromJson(current.schema), schema)
-            partition_by = current.partition_by
-            kept = list(filter(keep, current.folders))
-
-        target = self._folder.new_child(_WRITE_PREFIX)
-        laid_out = _gathered(rows, partition_by) if partition_by and gather else rows
-        writer = laid_out.withColumns(self._generated).write
-        if partition_by is None:
-            writer.parquet(target.path)
-            written = [target.name]
-        else:
-            writer.partitionBy(partition_by).parquet(target.path)
-            names = self._folder.names(f"{target.name}/{partition_by}=*")
-            written = [f"{target.name}/{name}" for name in names]
-
-        version = _Version(current.number + 1, schema.jsonValue(), partition_by, kept + written)
-        self._commit(replace(version, batches=current.batches | dict([batch] if batch else [])))
-        self._last_used[target] = version.number
-        self._retire_own_folders(version)
-
-    def _retire_own_folders(self, version: _Version) -> None:
-        """Remove what this object wrote and has since replaced, so that a stream stays tidy."""
-        in_use = _writes_in(version)
-        for folder, last_used in list(self._last_used.items()):
-            if folder.name in in_use:
-                self._last_used[folder] = version.number
-            elif version.number - last_used > GRACE_VERSIONS:
-                folder.remove()
-                del self._last_used[folder]
-
-    def _among(self, partitions: Iterable[Partition]) -> Callable[[str], bool]:
-        current = self._current()
-        if current.folders and current.partition_by is None:
-            raise ValueError(f"the table at {self.path} is not partitioned")
-        names = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return lambda folder: folder.rpartition("=")[2] in names
-
-    def _existing(self) -> _Version:
-        current = self._current()
-        if current.schema is None:
+        schema = rows.schema.toNullable()
+        if state.schema:
+            schema = _widened(StructType.fromJson(state.schema), schema)
+        if state.partition_by == _ARRIVAL:
+            rows = rows.withColumn(_ARRIVAL, F.lit(arrival or today().isoformat()))
+        elif state.partition_by and gather:
+            rows = _gathered(rows, state.partition_by)
+        staged = self._side.new_child("staged-")
+        try:
+            rows.withColumns(self._generated).write.parquet(staged.path, None, state.partition_by)
+        except Exception:
+            staged.remove()
+            raise
+
+        written = self._side.names(f"{staged.name}/*=*") if state.partition_by else [""]
+        kept = {name: run for name, run in state.folders.items() if name not in retired}
+        mixed = {name: None for name in written if kept.get(name, _THIS_RUN) != _THIS_RUN}
+        noted = replace(
+            state,
+            version=state.version + 1,
+            schema=schema.jsonValue(),
+            folders=kept | dict.fromkeys(written, _THIS_RUN) | mixed,
+            changed=state.changed | dict.fromkeys([*retired, *written], state.version + 1),
+            batches=state.batches | dict([batch] if batch else []),
+            staged=staged.name,
+            retired=retired,
+        )
+        self._move_into_place(self._commit(noted))
+        staged.remove()
+        own = [name for name in retired if state.folders[name] == _THIS_RUN]
+        for name in [""] if own and own == retired else own:
+            OwnFolder(self._aside(noted), name).remove()
+
+    def _move_into_place(self, state: _State) -> _State:
+        aside = self._aside(state)
+        for name in state.retired:
+            if not aside.exists(name):
+                self._data.child(name).move_into(aside.child(name))
+        self._side.child(state.staged).move_into(self._data)
+        return self._commit(replace(state, staged=None, retired=[]))
+
+    def _aside(self, state: _State) -> Folder:
+        return self._side.child(f"replaced/{state.version}")
+
+    def _writable(self) -> _State:
+        state = self._state()
+        if not state.version and self._data.names("*"):
+            raise FileExistsError(f"{self.path} holds files that are not a table of this warehouse")
+        return self._move_into_place(state) if state.staged else state
+
+    def _existing(self) -> _State:
+        if not (state := self._state()).version:
             raise FileNotFoundError(f"no table at {self.path}")
-        return current
+        return state
 
-    def _current(self) -> _Version:
-        if self._known is None or self._folder.exists(_version_file(self._known.number + 1)):
-            name = self._folder.last_name("_versions/*.json")
-            stored = json.loads(self._folder.read_text(f"_versions/{name}")) if name else {}
-            self._known = _Version(**stored)
-        return self._known
+    def _state(self) -> _State:
+        """Two files take turns, so one of them is whole even if a job stopped while writing."""
+        states = [_State()]
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                states.append(_State(**json.loads(self._side.read_text(f"state-{turn}.json"))))
+        return max(states, key=lambda state: state.serial)
 
-    def _commit(self, version: _Version) -> None:
-        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        self._known = version
+    def _commit(self, state: _State) -> _State:
+        state = replace(state, serial=state.serial + 1)
+        self._side.write_text(f"state-{state.serial % 2}.json", json.dumps(asdict(state)))
+        return state
 
 
 class Warehouse:
     """A folder of tables, with the checkpoints of the streams that write them.
 
-    Without a path it is a new folder in the cluster's shared scratch space.
+    Without a path it is a new folder in the cluster's shared scratch space, which is cleared when
+    the application ends.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
+        if not path:
+            scratch = scratch_folder(spark, "warehouse")
+            scratch.remove_at_exit()
+            path = scratch.path
         self.spark = spark
-        self.path = path or scratch_folder(spark, "warehouse").path
+        self.path = path
+        self.folder = Folder(spark, path)
 
     def table(
         self,
@@ -225,7 +293,7 @@ class Warehouse:
         partition_by: str | None = None,
         generated: Mapping[str, Column] | None = None,
     ) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", partition_by, generated)
+        return Table(self, name, partition_by, generated)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -237,8 +305,7 @@ class Warehouse:
         return table.read()
 
     def table_names(self) -> list[str]:
-        names = Folder(self.spark, self.path).names("*")
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in self.folder.names("table-state/*") if self.table(name).exists()]
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.path}/stream-checkpoints/{stream}"
@@ -264,12 +331,13 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
     return divided.hint("rebalance", reducers, partition_by, "_bucket").drop("_bucket")
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
-def _writes_in(version: _Version) -> set[str]:
-    return {folder.partition("/")[0] for folder in version.folders}
+def _partition_of(folder: str) -> Partition:
+    if not folder:
+        raise ValueError("the table is not partitioned")
+    value = folder.partition("=")[2]
+    if value == _NULL_PARTITION:
+        return None
+    return day_number(value) if "-" in value[1:] else int(value)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

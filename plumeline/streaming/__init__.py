@@ -2,5 +2,5 @@
 
 Readings arrive days late and get revised, and neither may be lost. A watermark would drop them,
 and Spark's state store would have to hold every reading ever seen. So these jobs keep their
-state in date-partitioned tables, and each batch redoes only the dates that it touches.
+state in date-partitioned tables, and each batch redoes only the dates that it changes.
 """

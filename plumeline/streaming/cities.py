@@ -4,13 +4,12 @@ A reading counts once, under the city that was sent with its latest delivery.
 """
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.catalog import CITY, PM25, WHO_THRESHOLDS
-from plumeline.functions.clock import add_days, falls_on, hour_start, utc_date
+from plumeline.functions.clock import hour_start, utc_date
 from plumeline.functions.health import is_pollutant, risk_score, who_threshold
 from plumeline.functions.numeric import rounded, settled
 from plumeline.models.marts import value_of
@@ -93,7 +92,7 @@ def _maintain(
     live: Live | None,
     days_ahead: int = 0,
 ) -> DataFrame:
-    """Merge each batch into stored readings, and summarize again the dates that it can change.
+    """Merge each batch into stored readings, and summarize again the dates that it changed.
 
     A summary row has a ``KEY_DATE``, and covers readings from then to ``days_ahead`` days later.
     """
@@ -101,13 +100,14 @@ def _maintain(
     summary = warehouse.table(name, KEY_DATE)
     summary.create_if_missing(summarize(readings.table.read([])).schema)
 
-    def shifted(days: set[date], direction: int) -> set[date]:
-        return {add_days(day, direction * step) for day in days for step in range(days_ahead + 1)}
+    def shifted(days: set[int], direction: int) -> set[int]:
+        return {day + direction * step for day in days for step in range(days_ahead + 1)}
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        stale = shifted(readings.merge(rows, batch), -1)
+        readings.merge(rows, batch)
+        stale = shifted(readings.table.changed_for(summary), -1)
         fresh = summarize(readings.table.read(shifted(stale, +1)))
-        summary.overwrite_partitions(fresh.where(falls_on(KEY_DATE, stale)), stale, batch)
+        summary.overwrite_partitions(fresh, stale, readings.table.progress())
 
     run_stream(deliveries, apply, warehouse.checkpoint(name), live)
     return summary.read().drop(KEY_DATE)

@@ -1,10 +1,12 @@
 """Consumers of the message log: the raw table load, keyed corrections and feed health."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumeline.catalog import READINGS_TOPIC
-from plumeline.functions.clock import hour_start
+from plumeline.catalog import CORRECTIONS_TOPIC, READINGS_TOPIC
+from plumeline.functions.clock import hour_start, utc_date
 from plumeline.ingest.messages import (
     BAD_TYPE,
     MALFORMED,
@@ -15,6 +17,7 @@ from plumeline.ingest.messages import (
     is_broken,
     loadable_rows,
 )
+from plumeline.operators.keyed import partition_values
 from plumeline.operators.lineage import cached
 from plumeline.operators.upsert import upsert
 from plumeline.schemas import MESSAGES, RAW
@@ -22,8 +25,6 @@ from plumeline.sources.topics import MessageLog
 from plumeline.sources.warehouse import Batch, Warehouse
 from plumeline.streaming.runner import Live, run_stream
 
-CORRECTIONS_TOPIC = "readings.corrections"
-
 _CORRECTED = ("sensor_id", "parameter", "measured_at", "value", "unit")
 _UNDATED_SHARDS = 64
 
@@ -39,7 +40,20 @@ def load_raw(
 
     Payloads that do not decode go to ``<table>_set_aside`` with their position.
     """
-    decoded = decode_messages(log.stream([topic]))
+    append_readings(log.stream([topic]), warehouse, table, f"{table}/{topic}", live)
+    return warehouse.read(table)
+
+
+def append_readings(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    name: str,
+    live: Live | None = None,
+    after_batch: Callable[[DataFrame, Batch], None] | None = None,
+) -> None:
+    """Run a named stream of messages into a raw table. ``after_batch`` gets them decoded."""
+    decoded = decode_messages(stream)
     decoded = decoded.withColumn("payload", F.when(is_broken(), F.col("payload"))).drop("irregular")
     raw = warehouse.table(table).create_if_missing(RAW)
     set_aside = warehouse.table(f"{table}_set_aside")
@@ -49,9 +63,10 @@ def load_raw(
         with cached(messages):
             raw.append(loadable_rows(messages), batch)
             set_aside.append(dead_letters(messages.where(is_broken())), batch)
+            if after_batch:
+                after_batch(messages, batch)
 
-    run_stream(decoded, apply, warehouse.checkpoint(f"{table}/{topic}"), live)
-    return raw.read()
+    run_stream(decoded, apply, warehouse.checkpoint(name), live)
 
 
 def apply_corrections(
@@ -93,8 +108,8 @@ def apply_corrections(
 def track_feed_health(log: MessageLog, warehouse: Warehouse, live: Live | None = None) -> DataFrame:
     """Keep hourly counts of good and bad messages per topic.
 
-    This is a streaming aggregate without a watermark, so late messages count. Its state is one
-    row per topic and hour.
+    Each batch is added to the stored counts of the days that it has, so late messages count and
+    nothing is held in memory between batches.
     """
     reason = F.col("reason")
     reasons = {
@@ -104,24 +119,28 @@ def track_feed_health(log: MessageLog, warehouse: Warehouse, live: Live | None =
         "bad_type": BAD_TYPE,
         "no_value": NO_VALUE,
     }
-    counts = (
-        decode_messages(log.stream())
-        .groupBy("topic", hour_start("sent_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("messages"),
-            *(F.count_if(reason.eqNullSafe(why)).alias(name) for name, why in reasons.items()),
-            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),
-        )
+    hour = ("topic", "hour_start", "day")
+    tallies = decode_messages(log.stream()).select(
+        "topic",
+        hour_start("sent_at").alias("hour_start"),
+        utc_date("sent_at").alias("day"),
+        F.lit(1).cast("long").alias("messages"),
+        *(reason.eqNullSafe(why).cast("long").alias(name) for name, why in reasons.items()),
+        F.zeroifnull(F.octet_length("payload")).cast("long").alias("payload_bytes"),
     )
-    table = warehouse.table("feed_health").create_if_missing(counts.schema)
+    table = warehouse.table("feed_health", "day").create_if_missing(tallies.schema)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in hour)
+        return rows.groupBy(*hour).agg(*sums)
 
-    def apply(updated: DataFrame, batch: Batch) -> None:
-        # No batch is skipped here: Spark only commits its state if the rows are consumed, and
-        # since counts only grow, writing them again does no harm.
-        upsert(table, updated, ["topic", "hour_start"], [F.desc("messages")])
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        with cached(summed(rows)) as counts:
+            days = partition_values(counts, "day")
+            table.overwrite_partitions(summed(table.read(days).union(counts)), days, batch)
 
-    run_stream(counts, apply, warehouse.checkpoint("feed_health"), live, output_mode="update")
-    return table.read()
+    run_stream(tallies, apply, warehouse.checkpoint("feed_health"), live)
+    return table.read().drop("day")
 
 
 def _shard(key: Column) -> Column:

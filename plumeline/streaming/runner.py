@@ -22,7 +22,6 @@ def run_stream(
     apply: Callable[[DataFrame, Batch], None],
     checkpoint: str,
     live: Live | None = None,
-    output_mode: str = "append",
 ) -> None:
     """Pass each batch to ``apply``, and return when all input that has arrived is applied.
 
@@ -35,7 +34,7 @@ def run_stream(
     def apply_numbered(rows: DataFrame, number: int) -> None:
         apply(rows, Batch(context.getLocalProperty("sql.streaming.queryId"), number))
 
-    writer = stream.writeStream.foreachBatch(apply_numbered).outputMode(output_mode)
+    writer = stream.writeStream.foreachBatch(apply_numbered)
     writer = writer.option("checkpointLocation", checkpoint)
     if live is not None:
         query = writer.trigger(processingTime=live.every).start()

@@ -1,55 +1,80 @@
 """Live state per sensor: alerts and online sessions.
 
-Both are stored under the date on which they ended. Whatever ended before the earliest date in a
-batch cannot change, and is neither read nor written.
+A batch redoes only its own sensors, each from the earliest time that the batch has for it:
+whatever ended before that cannot change. The tables are sharded by when a row ended and by
+sensor, and only the shards in which a row differs are written again.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from plumeline.analytics.alerts import alerts_of, day_pieces, resolve
 from plumeline.catalog import PM25
-from plumeline.functions.clock import add_days, falls_on, utc_date
+from plumeline.functions.clock import micros, micros_between, period_number, utc_date
 from plumeline.models.staging import keyed_deliveries
-from plumeline.operators.keyed import partition_values
-from plumeline.operators.lineage import cached
+from plumeline.operators.keyed import in_partitions, partition_values
+from plumeline.operators.lineage import temporary_steps
 from plumeline.operators.sequences import bursts, merge_spans
+from plumeline.operators.upsert import replace_rows
+from plumeline.plans.layout import SENSOR_BUCKETS, sensor_bucket
 from plumeline.plans.merge import ReadingsTable
 from plumeline.sources.warehouse import Batch, Table, Warehouse
 from plumeline.streaming.runner import Live, run_stream
 
 MAX_SILENCE = timedelta(hours=6)
 
-_ENDED_ON = "ended_on"
+_SHARD_PERIOD = timedelta(days=28)
+# The period of what has not ended yet. It lies beyond every timestamp.
+_OPEN_PERIOD = 10**7
 
 
 def maintain_alerts(raw: DataFrame, warehouse: Warehouse, live: Live | None = None) -> DataFrame:
     """Keep the PM2.5 alerts. Late readings and revisions correct or withdraw earlier ones."""
 
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_ENDED_ON, utc_date("closed_at"))
+    def resolved(rows: DataFrame) -> DataFrame:
+        return resolve(rows).withColumn("ended_on", utc_date("closed_at"))
+
+    def raised(rows: DataFrame) -> DataFrame:
+        return alerts_of(rows).withColumn("shard", _shard("closed_at"))
 
     deliveries = keyed_deliveries(raw, ["location_id"], [PM25])
     readings = ReadingsTable(warehouse, "alerts_readings", deliveries.schema)
-    nothing = resolve(day_pieces(readings.table.read([])))
-    pieces = warehouse.table("alerts_pieces", _ENDED_ON).create_if_missing(dated(nothing).schema)
-    alerts = warehouse.table("alerts", _ENDED_ON)
-    alerts.create_if_missing(dated(alerts_of(nothing)).schema)
+    nothing = resolved(day_pieces(readings.table.read([])))
+    pieces = warehouse.table("alerts_pieces", "ended_on").create_if_missing(nothing.schema)
+    alerts = warehouse.table("alerts", "shard").create_if_missing(raised(nothing).schema)
+    sensor_day = ["sensor_id", "day"]
+
+    def redo(touched: DataFrame, days: set[int], progress: Batch) -> None:
+        since = touched.groupBy("sensor_id").agg(F.min("day").alias("since"))
+
+        def unsettled(rows: DataFrame) -> DataFrame:
+            in_reach = F.isnull("closed_at") | (utc_date("closed_at") >= F.col("since"))
+            return rows.join(since, "sensor_id").where(in_reach).select(*rows.columns)
+
+        def unsettled_pieces() -> DataFrame:
+            ends = [day for day in pieces.partitions() if day is None or day >= min(days)]
+            return unsettled(pieces.read(ends))
+
+        revised = readings.table.read(days).withColumn("day", utc_date("measured_at"))
+        redone = day_pieces(revised.join(touched, sensor_day, "semi"))
+        old = unsettled_pieces()
+        others = old.join(touched, sensor_day, "anti").select(*redone.columns)
+        replace_rows(pieces, old, resolved(others.union(redone)), progress)
+        earlier = unsettled(_ended_since(alerts, min(days)))
+        replace_rows(alerts, earlier, raised(unsettled_pieces()), progress)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        days = readings.merge(rows, batch)
-        if not days:
-            return
-        redone = day_pieces(readings.table.read(days))
-        unsettled = _ended_since(pieces, min(days))
-        others = pieces.read(unsettled).where(~falls_on("day", days)).select(*redone.columns)
-        pieces.overwrite_partitions(dated(resolve(others.unionByName(redone))), unsettled, batch)
-        current = alerts_of(pieces.read(_ended_since(pieces, min(days))))
-        alerts.overwrite_partitions(dated(current), _ended_since(alerts, min(days)), batch)
+        readings.merge(rows, batch)
+        if days := readings.table.changed_for(alerts):
+            delivered = rows.select("sensor_id", utc_date("measured_at").alias("day"))
+            with temporary_steps() as store:
+                touched = store(in_partitions(delivered, "day", days).distinct())
+                redo(touched, days, readings.table.progress())
 
     run_stream(deliveries, apply, warehouse.checkpoint("alerts"), live)
-    return alerts.read().drop(_ENDED_ON)
+    return alerts.read().drop("shard")
 
 
 def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None = None) -> DataFrame:
@@ -63,30 +88,41 @@ def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None =
     def spans_of(rows: DataFrame) -> DataFrame:
         return bursts(rows, sensor, "measured_at", MAX_SILENCE)
 
-    def dated(rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_ENDED_ON, utc_date("last_seen"))
+    def sharded(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", _shard("last_seen"))
 
     stream = raw.select(*report).dropna().withColumn("day", utc_date("measured_at"))
     reports = warehouse.table("sessions_reports", "day").create_if_missing(stream.schema)
-    sessions = warehouse.table("sessions", _ENDED_ON)
-    sessions.create_if_missing(dated(spans_of(reports.read([]))).schema)
+    sessions = warehouse.table("sessions", "shard")
+    sessions.create_if_missing(sharded(spans_of(reports.read([]))).schema)
+
+    def extend(new: DataFrame, first_day: int, batch: Batch) -> None:
+        since = new.groupBy("sensor_id").agg(F.min("measured_at").alias("since"))
+        stored = _ended_since(sessions, first_day - MAX_SILENCE.days - 1)
+        in_reach = micros_between("last_seen", "since") <= micros(MAX_SILENCE)
+        old = stored.join(since, "sensor_id").where(in_reach).select(*stored.columns)
+        merged = merge_spans(old.drop("shard").unionByName(spans_of(new)), sensor, MAX_SILENCE)
+        replace_rows(sessions, old, sharded(merged), batch)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        days = partition_values(rows, "day")
-        if not days:
-            return
-        in_reach = _ended_since(sessions, add_days(min(days), -MAX_SILENCE.days - 1))
-        with cached(rows.distinct().join(reports.read(days), report, "left_anti")) as new:
-            spans = sessions.read(in_reach).drop(_ENDED_ON).unionByName(spans_of(new))
-            merged = dated(merge_spans(spans, sensor, MAX_SILENCE))
-            # In this order, a replay after a stop between the two finds the same reports new.
-            sessions.overwrite_partitions(merged, in_reach, batch)
-            reports.append(new, batch)
+        known = reports.read(partition_values(rows, "day"))
+        with temporary_steps() as store:
+            new = store(rows.distinct().join(known, report, "anti"))
+            if days := partition_values(new, "day"):
+                # In this order, a replay after a stop between the two finds the same reports new.
+                extend(new, min(days), batch)
+                reports.append(new, batch)
 
     run_stream(stream, apply, warehouse.checkpoint("sessions"), live)
-    return sessions.read().drop(_ENDED_ON)
+    return sessions.read().drop("shard")
+
+
+def _shard(ended_at: str) -> Column:
+    period = F.coalesce(period_number(ended_at, _SHARD_PERIOD), F.lit(_OPEN_PERIOD))
+    return period * SENSOR_BUCKETS + sensor_bucket()
 
 
-def _ended_since(table: Table, first: date) -> set[date | None]:
-    """The partitions of what ended on or after a date, or has not ended yet."""
-    return {None, *(day for day in table.partitions() - {None} if day >= first)}
+def _ended_since(table: Table, day: int) -> DataFrame:
+    """The shards with what ended on or after a day, or has not ended yet."""
+    first = day // _SHARD_PERIOD.days * SENSOR_BUCKETS
+    return table.read(shard for shard in table.partitions() if shard >= first)

@@ -14,6 +14,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         **local_settings(4),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
         # The tables are tiny, so time goes into compiling code and creating files.

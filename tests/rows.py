@@ -87,7 +87,13 @@ def records(rows: DataFrame) -> list[dict]:
 
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """The sorted values of one column, or tuples of several. Nulls come first."""
+    """The sorted values of one column, or tuples of several or of all. Nulls come first."""
+    columns = columns or rows.columns
     found = [tuple(row.values()) for row in records(rows.select(*columns))]
     found.sort(key=lambda row: [(cell is not None, cell) for cell in row])
     return found if len(columns) > 1 else [cell for (cell,) in found]
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files in and below a folder. A file that is written again gets a new name."""
+    return set(Path(folder).rglob("*.parquet"))

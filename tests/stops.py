@@ -1,5 +1,6 @@
-"""Stopping jobs at the worst moments: after they wrote files, and before a table took them."""
+"""Stopping jobs at the worst moments: before a table notes a write, and while it moves one."""
 
+from collections import Counter
 from collections.abc import Callable
 from typing import TypeVar
 from unittest.mock import patch
@@ -12,19 +13,29 @@ _STOP = "stopped for the test"
 
 
 def run_with_stops(job: Callable[[], Result], at_write: int = 2) -> Result:
-    """Rerun the job until it ends, stopping it once at the given write of each of its tables."""
-    writes: dict[str, int] = {}
+    """Rerun the job until it ends, stopping it twice at the given write of each of its tables.
+
+    The first stop comes when the files are written. The second comes when the write is noted, and
+    one of the folders that it replaces has been moved away.
+    """
+    writes: Counter[str] = Counter()
     commit = Table._commit
 
-    def commit_or_stop(table: Table, version) -> None:
-        if version.folders:
-            writes[table.path] = writes.get(table.path, 0) + 1
-            if writes[table.path] == at_write:
-                raise OSError(_STOP)
-        commit(table, version)
+    def commit_or_stop(table: Table, state):
+        if not state.staged:
+            return commit(table, state)
+        writes[table.path] += 1
+        if writes[table.path] == at_write:
+            raise OSError(_STOP)
+        noted = commit(table, state)
+        if writes[table.path] == at_write + 1:
+            for name in state.retired[:1]:
+                table._data.child(name).move_into(table._aside(state).child(name))
+            raise OSError(_STOP)
+        return noted
 
     with patch.object(Table, "_commit", commit_or_stop):
-        for stops in range(20):
+        for stops in range(40):
             try:
                 result = job()
             except Exception as error:

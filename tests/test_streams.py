@@ -1,17 +1,22 @@
 """Live tables end up like their batch results, whatever the batches, their order and the stops."""
 
 import random
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from plumeline.functions.clock import day_number
+from plumeline.queries import models
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
+from plumeline.sources.warehouse import Table
 from plumeline.streaming import cities, readings, sensors
 from plumeline.streaming.consumer import load_raw
 from tests.compare import assert_same, expected
 from tests.odd_network import odd_deliveries
-from tests.rows import as_arrow, at, delivery, land, message, payload, values
+from tests.rows import as_arrow, at, data_files, delivery, land, message, payload, values
 from tests.stops import run_with_stops
 
 LIVE_TABLES = {
@@ -50,15 +55,64 @@ def test_late_rows_and_stops_change_nothing(spark, late_batches, warehouse, name
     assert_same(table, expected(late_batches, name))
 
 
-@pytest.mark.parametrize(
-    "name", ["stream_sliding_pm25", "stream_threshold_alerts", "stream_sensor_sessions"]
-)
-def test_times_at_the_ends_of_the_calendar_stall_no_stream(spark, tmp_path, warehouse, name):
-    ends = [datetime(1, 1, 1, 20, tzinfo=UTC), datetime(9999, 12, 31, 1, tzinfo=UTC)]
-    for times in (ends, [at(0), at(1)], ends):
-        rows = [delivery(measured_at=time, value=80.0) for time in times]
-        folder = land(tmp_path, "raw_measurements", rows)
-    assert_same(LIVE_TABLES[name](stream_of(spark, folder), warehouse), expected(folder, name))
+def ends_of_the_calendar(poll: int) -> list[dict]:
+    """Hourly readings from late in the year 0 into the year 1, and from 9999 into 10000."""
+    year_1, year_10000 = (day_number(day) * 24 for day in ("0001-01-01", "10000-01-01"))
+    hours = [*range(year_1 - 4, year_1 + 21), *range(year_10000 - 23, year_10000 + 4)]
+    sent = {"ingested_at": at(poll), "value": 80.0 + poll}
+    return [
+        delivery(measured_at=hour * 3_600_000_000, parameter=parameter, **sent)
+        for hour in hours
+        for parameter in ("pm25", "temperature")
+    ]
+
+
+@pytest.fixture(scope="module")
+def broken_clocks(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("clocks")
+    land(folder, "raw_measurements", ends_of_the_calendar(0))
+    return land(folder, "raw_measurements", [*ends_of_the_calendar(1), delivery(value=80.0)])
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_times_beyond_the_ends_of_the_calendar_stall_no_stream(spark, broken_clocks, warehouse, name):
+    found = LIVE_TABLES[name](stream_of(spark, broken_clocks), warehouse)
+    # The two engines spell such years differently, and so hash them differently.
+    found = found.drop("measurement_id")
+    assert_same(found, expected(broken_clocks, name).select(found.columns))
+
+
+def test_messages_from_beyond_the_calendar_are_merged(spark, tmp_path, warehouse):
+    land(tmp_path, "raw_measurements", ends_of_the_calendar(0))
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-05:00"]
+    sent = [message(offset, payload(measured_at=time)) for offset, time in enumerate(times)]
+    merged = models.incremental_staging_merge(spark, land(tmp_path, "topic_messages", sent))
+    assert values(merged.where("change != 'kept'"), "change") == ["inserted", "updated"]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_repeats_write_nothing_and_a_late_row_writes_little(spark, tmp_path, warehouse, name):
+    def files_after(rows: list[dict]) -> set:
+        LIVE_TABLES[name](stream_of(spark, land(tmp_path, "raw_measurements", rows)), warehouse)
+        return data_files(warehouse.path)
+
+    def row_count(files: set) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    levels = {1: 60.0, 2: 70.0, 3: 80.0, 4: 10.0}
+    rows = [
+        delivery(sensor_id=sensor, measured_at=at(hour, day), value=value, ingested_at=at(poll, day))
+        for sensor in range(64)
+        for day in range(12)
+        for hour, value in levels.items()
+        for poll in (5, 6)
+    ]
+    files = files_after(rows)
+    assert files_after(rows) == files
+    late = [delivery(sensor_id=5, measured_at=at(3.5, 1), value=99.0)]
+    if name == "stream_latest_readings":
+        late = [delivery(sensor_id=5, measured_at=at(5, 11))]
+    assert 0 < row_count(files_after(late) - files) < row_count(files) / 8
 
 
 def test_first_arrivals_pass_once_and_are_forgotten(spark, tmp_path, warehouse):
@@ -75,7 +129,27 @@ def test_first_arrivals_pass_once_and_are_forgotten(spark, tmp_path, warehouse):
     polled = expected(str(tmp_path), "polled_deliveries").to_pylist()
     late = [row for row in polled if row["ingested_at"] - row["measured_at"] > timedelta(hours=20)]
     assert warehouse.read("late_arrivals").count() == len(late) > 0
-    assert values(warehouse.read("first_arrivals_recent"), "measured_at")[0] > at(days=8)
+
+    land(tmp_path, "raw_measurements", [delivery(measured_at=at(days=9), ingested_at=at(9, 9))])
+    with patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        readings.pass_on_first_arrivals(stream_of(spark, tmp_path), warehouse)
+    looked_up = set().union(*(call.args[1] for call in read.call_args_list[:-1]))
+    assert looked_up == {day_number(at(days=9).date())}
+
+
+def test_compacting_the_raw_table_repeats_nothing_downstream(spark, tmp_path, warehouse):
+    def passed_on() -> tuple[list, list]:
+        firsts = readings.pass_on_first_arrivals(stream_of(spark, warehouse.path), warehouse)
+        return values(firsts, "value"), values(warehouse.read("late_arrivals"), "value")
+
+    for offset, (measured, polled) in enumerate([(0, 1), (0, 50), (99, 100)]):
+        sent = payload(value=offset, measured_at=at(measured), ingested_at=at(polled))
+        log = FolderLog(spark, land(tmp_path, "topic_messages", [message(offset, sent)]))
+        load_raw(log, warehouse)
+    assert passed_on() == ([0, 2], [1])
+    warehouse.table("raw_measurements").compact()
+    assert len(warehouse.read("raw_measurements").inputFiles()) == 1
+    assert passed_on() == ([0, 2], [1])
 
 
 def test_alerts_follow_a_reading_by_reading_walk_through_revisions(spark, tmp_path, warehouse):

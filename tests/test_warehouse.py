@@ -1,20 +1,24 @@
 """Stored tables: all-or-nothing writes, replays, and what may be removed."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from plumeline.operators.lineage import materialize
-from plumeline.sources.warehouse import GRACE_VERSIONS, Batch
-from tests.rows import values
+from plumeline.sources.warehouse import Batch, Table
+from tests.rows import data_files, values
+from tests.stops import run_with_stops
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.store("numbers", spark.range(3))
+    files = data_files(warehouse.table("numbers").path)
     failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) AS id")
     with pytest.raises(Exception, match="broken"):
         warehouse.store("numbers", failing)
     assert values(warehouse.read("numbers"), "id") == [0, 1, 2]
+    assert data_files(warehouse.table("numbers").path) == files
 
 
 def test_a_table_can_be_replaced_from_itself(spark, warehouse):
@@ -55,13 +59,63 @@ def test_appending_widens_the_schema_but_changes_no_type(spark, warehouse):
         table.append(spark.range(1).selectExpr("string(id) AS id"))
 
 
-def test_only_folders_of_the_same_run_are_removed(spark, warehouse):
-    earlier = warehouse.store("numbers", spark.range(1))
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_rebuilds_leave_each_row_once_and_remove_only_files_of_the_same_run(
+    spark, warehouse, partition_by
+):
+    def rebuild(rows: int) -> None:
+        warehouse.store("numbers", spark.range(rows).selectExpr("*", "id AS part"), partition_by)
+
+    with patch("plumeline.sources.warehouse._THIS_RUN", "an earlier run"):
+        rebuild(3)
+    earlier = {file.name for file in data_files(warehouse.path)}
+    for _ in range(3):
+        rebuild(2)
     table = warehouse.table("numbers")
-    for _ in range(GRACE_VERSIONS + 4):
-        table.overwrite(spark.range(2))
-    assert earlier.count() == 1
-    assert len(table.unused_folders()) == 1 + GRACE_VERSIONS
+    assert values(spark.read.parquet(table.path), "id") == [0, 1]
+    (kept,) = table.unused_folders()
+    assert {file.name for file in data_files(kept)} == earlier
+    assert data_files(warehouse.path) == data_files(kept) | data_files(table.path)
+
+
+def test_a_folder_of_other_files_is_never_taken_over(spark, warehouse):
+    spark.range(3).write.parquet(f"{warehouse.path}/numbers")
+    with pytest.raises(FileExistsError):
+        warehouse.store("numbers", spark.range(1))
+
+
+def test_a_write_that_stopped_while_moving_reads_whole_and_is_finished(spark, warehouse):
+    table, seen = warehouse.table("numbers", "part"), []
+    table.overwrite(spark.range(3).selectExpr("id", "id AS part"))
+
+    def add_ten() -> None:
+        seen.append(values(table.read(), "id"))
+        more = table.read().selectExpr("id + 10 AS id", "part")
+        table.overwrite_partitions(more, [0, 1], Batch("a", 0))
+
+    run_with_stops(add_ten, at_write=1)
+    assert seen == [[0, 1, 2], [0, 1, 2], [2, 10, 11]]
+    assert values(spark.read.parquet(table.path), "id") == [2, 10, 11]
+
+
+def test_appends_do_not_grow_the_state_and_empty_ones_add_no_file(spark, warehouse):
+    def state_bytes() -> int:
+        return sum(file.stat().st_size for file in Path(warehouse.path).rglob("*.json"))
+
+    table, sizes = warehouse.table("numbers"), []
+    for number in range(12):
+        table.append(spark.range(number % 2, numPartitions=1), Batch("a", number))
+        sizes.append(state_bytes())
+    assert len(data_files(warehouse.path)) == 6
+    assert sizes[-1] < sizes[1] + 20
+
+
+def test_a_half_written_state_file_is_passed_over(spark, warehouse):
+    warehouse.store("numbers", spark.range(2))
+    newest = Path(warehouse.path, "table-state", "numbers", "state-0.json")
+    newest.write_text(newest.read_text()[:30])
+    warehouse.table("numbers").append(spark.range(2, 3))
+    assert values(warehouse.read("numbers"), "id") == [0, 1, 2]
 
 
 def test_compacting_keeps_rows_partitions_and_applied_batches(spark, warehouse):

@@ -1,14 +1,17 @@
 """Ranking sensor days for maintenance, by how far they are from normal behaviour.
 
-Three symptoms are measured on every day of a series, all of them free of the unit:
+Three symptoms are measured on every day of every series, all of them free of the unit:
 
-* ``drift``: how far its level has moved since its first days, against the sensors that measure
-  the same in its city. Weather moves them all, and so cancels. Unknown without such peers.
+* ``drift``: how far its level has moved from the level of its whole record. It is taken against
+  the sensors that measure the same in its city, since weather moves them all and so cancels.
+  Without such peers it is taken as it is, and judged by the wider spread that weather then adds.
 * ``stuck``: the share of readings that repeat the one before.
 * ``noise``: the logarithm of the mean relative jump between readings.
 
-What is normal is learnt with medians, which faulty days hardly move: the usual value of a symptom
-from the series itself, and its usual spread from all series of the parameter.
+A day with few readings makes up what it lacks from the days around it, so a sensor that reports
+once a day is judged too. What is normal is learnt with medians, which faulty days hardly move: the
+usual value of a symptom from the series itself, and its usual spread from all series of the same
+parameter and pace. Scores count such spreads, which makes them comparable in one ranking.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,12 +28,15 @@ from plumeline.sources.warehouse import Warehouse
 
 MODEL_TABLE = "normal_sensor_behaviour"
 
-# The symptoms, with the least spread that is assumed. It keeps very regular parameters from
-# turning trifles into alarms.
-SYMPTOMS = {"drift": 0.05, "stuck": 0.08, "noise": 0.15}
+# The least spread that is assumed for each measure. It keeps very regular parameters from turning
+# trifles into alarms.
+LEAST_SPREADS = {"peer_drift": 0.05, "own_drift": 0.1, "stuck": 0.08, "noise": 0.15}
 
-# A series is taken to be well calibrated on most of its first days.
-CALIBRATED_DAYS = 14
+# The steps from one reading to the next on which a day is judged, its own or borrowed ones.
+STEPS_NEEDED = 6
+
+# A sensor that repeats this share of its readings is stuck, however many others do the same.
+STUCK_SHARE = 0.5
 
 # Temperatures are compared from this many degrees below zero, or each step near zero looks huge.
 TEMPERATURE_OFFSET = 10
@@ -38,32 +44,43 @@ TEMPERATURE_OFFSET = 10
 # The score, in robust standard deviations, from which a day counts as faulty.
 FAULTY_FROM = 5.0
 
+_KIND = ("parameter", "is_sparse")
+
+
+def fault_scores(readings: DataFrame, locations: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Score and rank every sensor day, and store what was learnt as normal.
 
-def fault_scores(
-    readings: DataFrame, locations: DataFrame, warehouse: Warehouse, min_readings: int = 6
-) -> DataFrame:
-    """Score and rank every sensor day with enough readings, and store what was learnt as normal."""
-    days = materialize(with_city(_symptoms(readings, min_readings), locations))
-    days = materialize(_with_drift(_with_habits(days)))
+    A symptom of which a series shows nothing, as when it has a single reading, scores 0.
+    """
+    days = materialize(_with_habits(with_city(_symptoms(readings), locations)))
+    days = materialize(_with_drift(days))
     normal = warehouse.store(MODEL_TABLE, _normal_behaviour(days))
 
-    def deviations(symptom: str) -> Column:
-        if symptom == "drift":
-            return F.abs(symptom) / F.col("drift_spread")
+    def in_spreads(deviation: Column, measure: str) -> Column:
+        return deviation / F.col(f"{measure}_spread")
+
+    def excess(symptom: str) -> Column:
         # A sensor that has always been faulty must not set its own standard.
         usual = F.least(f"usual_{symptom}", f"{symptom}_limit")
-        return F.greatest(F.col(symptom) - usual, F.lit(0.0)) / F.col(f"{symptom}_spread")
+        return in_spreads(F.greatest(F.col(symptom) - usual, F.lit(0.0)), symptom)
 
-    scores = {f"{symptom}_score": rounded(deviations(symptom), 3) for symptom in SYMPTOMS}
+    drifts = (in_spreads(F.abs(measure), measure) for measure in ("peer_drift", "own_drift"))
+    symptoms = {
+        "drift": F.coalesce(*drifts, F.lit(0.0)),
+        "stuck": excess("stuck"),
+        "noise": excess("noise"),
+    }
+    scores = {f"{name}_score": rounded(score, 3) for name, score in symptoms.items()}
     worst = F.greatest(*scores)
-    cause = F.coalesce(*(F.when(F.col(f"{name}_score") == worst, name) for name in SYMPTOMS))
-    scored = join_null_safe(days, normal, ["parameter"]).withColumns(scores)
+    cause = F.coalesce(*(F.when(F.col(f"{name}_score") == worst, name) for name in symptoms))
+    scored = join_null_safe(days, normal, _KIND).withColumns(scores)
     report = scored.select(
         *SERIES,
         "measured_date",
         "location_id",
         *CITY,
         "readings",
+        F.isnotnull("peer_drift").alias("has_peers"),
         *scores,
         worst.alias("fault_score"),
         F.when(worst >= FAULTY_FROM, cause).alias("likely_fault"),
@@ -71,76 +88,118 @@ def fault_scores(
     return with_rank(report, "fault_score", "fault_rank")
 
 
-def _symptoms(readings: DataFrame, min_readings: int) -> DataFrame:
+def _symptoms(readings: DataFrame) -> DataFrame:
+    def repeat(value: Column, before: Column) -> Column:
+        return (value == before).cast("int")
+
+    def jump(value: Column, before: Column) -> Column:
+        relative = F.abs(value - before) / F.greatest(value, before)
+        return F.when(value == before, 0.0).when(value != before, relative)
+
     day = (*SERIES, "measured_date")
-    before = F.lag("value").over(Window.partitionBy(*day).orderBy("measured_at"))
     offset = F.when(F.col("parameter") == "temperature", TEMPERATURE_OFFSET).otherwise(0)
-    jump = "if(value = before, 0, abs(value - before) / greatest(value, before))"
-    return (
-        readings.withColumn("value", F.col("value") + offset)
-        .withColumn("before", before)
+    value, before = F.col("value"), F.col("before")
+    series = Window.partitionBy(*SERIES).orderBy("measured_date")
+    days = (
+        readings.withColumn("value", value + offset)
+        .withColumn("before", F.lag(value).over(Window.partitionBy(*day).orderBy("measured_at")))
         .groupBy(*day)
         .agg(
-            F.expr("min(location_id) AS location_id"),
-            F.expr("count(*) AS readings"),
-            F.expr("avg(ln(value)) AS level"),
-            F.expr("avg(int(value = before)) AS stuck"),
-            F.expr(f"ln(avg({jump}) + 0.01) AS noise"),
+            F.min("location_id").alias("location_id"),
+            F.count("*").alias("readings"),
+            F.avg(F.ln(value)).alias("level"),
+            F.min_by(value, "measured_at").alias("first"),
+            F.max_by(value, "measured_at").alias("last"),
+            F.count(before).alias("steps"),
+            F.zeroifnull(F.sum(repeat(value, before))).alias("repeats"),
+            F.zeroifnull(F.sum(jump(value, before))).alias("jumps"),
         )
-        .where(F.col("readings") >= min_readings)
+        .withColumn("before", F.lag("last").over(series))
+    )
+
+    def in_week(total: str, overnight: Column) -> Column:
+        return F.sum(F.col(total) + F.zeroifnull(overnight)).over(series.rowsBetween(-3, 3))
+
+    def per_step(total: str, borrowed: Column) -> Column:
+        lacking = F.greatest(STEPS_NEEDED - F.col("steps"), F.lit(0))
+        return (F.col(total) + lacking * borrowed) / (F.col("steps") + lacking)
+
+    steps, first = in_week("steps", before.isNotNull().cast("int")), F.col("first")
+    # One or two equal readings in a whole record are not yet a habit.
+    repeats = in_week("repeats", repeat(first, before)) / F.greatest(steps, F.lit(3))
+    jumps = F.try_divide(in_week("jumps", jump(first, before)), steps)
+    return days.select(
+        *day,
+        "location_id",
+        "readings",
+        "level",
+        per_step("repeats", repeats).alias("stuck"),
+        F.ln(per_step("jumps", jumps) + 0.01).alias("noise"),
     )
 
 
 def _with_habits(days: DataFrame) -> DataFrame:
     series = Window.partitionBy(*SERIES)
+    # A stuck sensor does not follow the weather, so its level says nothing about drift.
+    level = F.when(F.col("stuck") < STUCK_SHARE, F.col("level"))
     return days.withColumns(
         {
-            "level": F.col("level") - F.median("level").over(series),
+            "level": level - F.median(level).over(series),
             "usual_stuck": F.median("stuck").over(series),
             "usual_noise": F.median("noise").over(series),
+            "is_sparse": F.median("readings").over(series) <= STEPS_NEEDED,
         }
     )
 
 
 def _with_drift(days: DataFrame) -> DataFrame:
     place = (*CITY, "parameter", "measured_date")
-    # A stuck sensor does not follow the weather, so its level says nothing about drift.
-    level = F.when(F.col("stuck") < 0.5, F.col("level"))
     weather = (
         days.where(F.isnotnull("city"))
         .groupBy(*place)
-        .agg(F.when(F.count(level) > 1, _median(level)).alias("weather"))
+        .agg(F.when(F.count("level") > 1, _median(F.col("level"))).alias("weather"))
     )
     series = Window.partitionBy(*SERIES)
-    # Drift lasts. A single odd day, such as one with readings only at night, is not drift.
-    five_days = series.orderBy("measured_date").rowsBetween(-2, 2)
-    lasting = F.when(F.isnotnull("offset"), F.percentile_approx("offset", 0.5).over(five_days))
-    is_early = F.count("offset").over(series.orderBy("measured_date")) <= CALIBRATED_DAYS
+
+    def lasting(offset: str) -> Column:
+        """Drift lasts. A single odd day, such as one with readings only at night, is not drift."""
+        five_days = series.orderBy("measured_date").rowsBetween(-2, 2)
+        return F.when(F.isnotnull(offset), F.percentile_approx(offset, 0.5).over(five_days))
+
+    drifts = {
+        "peer_drift": lasting("offset") - F.median("offset").over(series),
+        "own_drift": lasting("level"),
+    }
     return (
         join_null_safe(days, weather, place, "left")
-        .withColumn("offset", level - F.col("weather"))
-        .withColumn("early", F.when(is_early, F.col("offset")))
-        .withColumn("drift", lasting - F.median("early").over(series))
-        .drop("level", "weather", "offset", "early")
+        .withColumn("offset", F.col("level") - F.col("weather"))
+        .withColumns(drifts)
+        .drop("level", "weather", "offset")
     )
 
 
 def _normal_behaviour(days: DataFrame) -> DataFrame:
-    """Per parameter, the spread of each symptom, and the worst habits that still pass as normal."""
+    """Per kind of series, the spread of each measure and the worst habits that pass as normal."""
     swings = {
-        # The middle one of a city's sensors has no drift by construction, which says nothing.
-        "drift": F.nullif("drift", F.lit(0.0)),
+        # The middle sensor of a city and the middle day of a series have no drift by construction.
+        "peer_drift": F.nullif("peer_drift", F.lit(0.0)),
+        "own_drift": F.nullif("own_drift", F.lit(0.0)),
         "stuck": F.col("stuck") - F.col("usual_stuck"),
         "noise": F.col("noise") - F.col("usual_noise"),
     }
-    learnt = {
-        f"{name}_spread": F.greatest(MAD_TO_SIGMA * _median(F.abs(swing)), F.lit(SYMPTOMS[name]))
-        for name, swing in swings.items()
-    }
-    for name in ("stuck", "noise"):
-        quartiles = F.percentile_approx(f"usual_{name}", [0.25, 0.75])
-        learnt[f"{name}_limit"] = quartiles[1] + 1.5 * (quartiles[1] - quartiles[0])
-    return days.groupBy("parameter").agg(*(value.alias(name) for name, value in learnt.items()))
+
+    def upper_fence(habit: str) -> Column:
+        quartiles = F.percentile_approx(habit, [0.25, 0.75])
+        return quartiles[1] + 1.5 * (quartiles[1] - quartiles[0])
+
+    def spread(name: str) -> Column:
+        return F.greatest(MAD_TO_SIGMA * _median(F.abs(swings[name])), F.lit(LEAST_SPREADS[name]))
+
+    return days.groupBy(*_KIND).agg(
+        *(spread(name).alias(f"{name}_spread") for name in swings),
+        F.least(upper_fence("usual_stuck"), F.lit(STUCK_SHARE)).alias("stuck_limit"),
+        upper_fence("usual_noise").alias("noise_limit"),
+    )
 
 
 def _median(number: Column) -> Column:

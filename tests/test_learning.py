@@ -177,6 +177,37 @@ def test_planted_faults_rank_first_and_weather_or_one_smoky_day_is_no_fault(spar
     assert {day for day, row in days.items() if row["fault_rank"] <= len(planted)} == set(planted)
 
 
+def test_sparse_lone_and_repaired_sensors_are_judged_on_every_day(spark, tmp_path):
+    draw, rows = random.Random(0), []
+
+    def add(sensor: int, city: str, step: int, level) -> None:
+        for hour in range(0, 24 * 40, step):
+            place = {"location_id": sensor, "sensor_id": sensor, "city": city}
+            true = 20 * draw.lognormvariate(0, 0.05)
+            rows.append(delivery(**place, measured_at=at(hour), value=level(hour // 24, true)))
+
+    for sensor in range(4):
+        add(sensor, "Alder", 1, lambda day, true: true)
+    add(10, "Daily", 24, lambda day, true: true)
+    add(11, "Stuck daily", 24, lambda day, true: 17.0)
+    add(12, "Lone", 1, lambda day, true: true * (3 if day >= 32 else 1))
+    add(13, "Alder", 1, lambda day, true: true * (3 if day < 14 else 1))
+    rows.append(delivery(sensor_id=14))
+
+    scores = learning.sensor_fault_scores(spark, land(tmp_path, "raw_measurements", rows))
+    assert scores.dropna(subset=["drift_score", "stuck_score", "noise_score"]).count() == 321
+    faulty = values(scores.dropna(), "sensor_id", "measured_date", "likely_fault")
+    assert faulty == [
+        (sensor, at(days=day).date(), fault)
+        for sensor, days, fault in [
+            (11, range(40), "stuck"),
+            (12, range(32, 40), "drift"),
+            (13, range(14), "drift"),
+        ]
+        for day in days
+    ]
+
+
 def test_fault_scores_are_finite_on_odd_tables(spark, odd_network):
     scores = values(learning.sensor_fault_scores(spark, odd_network), "fault_score")
     assert scores and all(0 <= score < math.inf for score in scores)

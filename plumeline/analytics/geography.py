@@ -10,9 +10,8 @@ from plumeline.ingest.coverage import city_centres, station_positions
 from plumeline.operators.components import with_component
 from plumeline.operators.keyed import join_null_safe
 from plumeline.operators.lineage import materialize
-from plumeline.operators.quantiles import sorted_groups, value_at
 from plumeline.operators.sequences import streak_number
-from plumeline.operators.spatial import SPOT, grid_points_near, proximity_links, within_radius
+from plumeline.operators.spatial import SPOT, grid_points_near, middles_nearby, proximity_links
 
 
 def station_days(pm25: DataFrame, locations: DataFrame) -> DataFrame:
@@ -31,24 +30,15 @@ def compare_with_neighbours(
     per spot, and each station's median follows from the three in the middle: leaving out its own
     value moves every position from there on up by one.
     """
-    days = materialize(days)
-    spots = days.select(*SPOT).distinct()
-    around = days.select(*SPOT, "measured_date", "avg_pm25").toDF(
-        "other_lat", "other_lon", "measured_date", "value"
-    )
-    seen = within_radius(spots, spots, radius_km).join(around, ["other_lat", "other_lon"])
-    place = (*SPOT, "measured_date")
-    lower_middle = F.floor((F.col("n") - 2) / 2)
-    middles = sorted_groups(seen, place, "value", [0.5]).agg(
-        F.array(*(value_at("value", lower_middle + step) for step in range(3))).alias("middle")
-    )
+    days = materialize(days.withColumn("day", F.unix_date("measured_date")))
+    middles = middles_nearby(days, "avg_pm25", "day", radius_km)
 
     own, middle, neighbours = F.col("avg_pm25"), F.col("middle"), F.col("n") - 1
     low, high = (F.when(middle[i] < own, middle[i]).otherwise(middle[i + 1]) for i in (0, 1))
     median = F.when(neighbours % 2 == 1, low).otherwise((low + high) / 2)
     ratio = F.try_divide(own, median)
     is_suspect = F.coalesce(~settled(ratio).between(1 / max_ratio, max_ratio), F.lit(False))
-    return days.join(middles.where(neighbours >= 2), list(place)).select(
+    return days.join(middles.where(neighbours >= 2), [*SPOT, "day"]).select(
         "location_id",
         "measured_date",
         own,
@@ -78,11 +68,9 @@ def grid_surface(days: DataFrame, radius_km: float = 15.0, per_degree: int = 10)
 def group_into_sites(stations: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """Group registered stations that chains of close neighbours connect, under the smallest id."""
     links = proximity_links(station_positions(stations), "location_id", radius_km)
-    members = with_component(stations.select("location_id"), "location_id", links, "site")
-    sites = members.groupBy("site").agg(
-        F.min("location_id").alias("site_id"), F.count("*").alias("site_size")
-    )
-    return join_null_safe(members, sites, ["site"]).drop("site")
+    members = with_component(stations.select("location_id"), "location_id", links, "site_id")
+    sizes = members.groupBy("site_id").agg(F.count("*").alias("site_size"))
+    return join_null_safe(members, sizes, ["site_id"])
 
 
 def smog_events(

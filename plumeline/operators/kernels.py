@@ -37,3 +37,59 @@ def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
             held, size = [], 0
     if size:
         yield pa.Table.from_batches(held)
+
+
+def slope_statistics(
+    times: np.ndarray, values: np.ndarray, budget: int = 1 << 22
+) -> tuple[float | None, int]:
+    """The exact median slope over all pairs of points, and the rising less the falling pairs.
+
+    About ``budget`` slopes are held at a time. More are narrowed down as by quickselect.
+    """
+
+    def slopes(low: float = -np.inf, high: float = np.inf) -> Iterator[np.ndarray]:
+        for lag in range(1, len(times)):
+            later, earlier = values[lag:], values[:-lag]
+            rises = np.subtract(later, earlier, out=np.zeros(len(later)), where=later != earlier)
+            found = rises / (times[lag:] - times[:-lag])
+            yield found[(found >= low) & (found <= high)]
+
+    def at_rank(rank: int) -> float:
+        low, high, first, end = -np.inf, np.inf, 0, pairs
+        while end - first > budget:
+            stride = (end - first) // budget + 1
+            sample = np.concatenate([part[::stride].copy() for part in slopes(low, high)])
+            pivot = np.quantile(sample, 0.5, method="lower")
+            below, through = sum(np.array([(s < pivot).sum(), (s <= pivot).sum()]) for s in slopes())
+            if rank < below:
+                high, end = np.nextafter(pivot, -np.inf), below
+            elif rank >= through:
+                low, first = np.nextafter(pivot, np.inf), through
+            else:
+                return pivot
+        return np.partition(np.concatenate(list(slopes(low, high))), rank - first)[rank - first]
+
+    pairs = len(times) * (len(times) - 1) // 2
+    if not pairs:
+        return None, 0
+    median = np.mean([at_rank(rank) for rank in {(pairs - 1) // 2, pairs // 2}])
+    return median, int(sum(np.sign(part).sum() for part in slopes()))
+
+
+def middles_in_range(
+    askers: np.ndarray, points: np.ndarray, values: np.ndarray, least_product: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per asker, how many points are in range, and their three values from position n // 2 - 1.
+
+    Askers and points lie on a sphere, where the dot product falls with the distance.
+    """
+    order = np.argsort(values)
+    points, values = points[order], values[order]
+    counts, middles = [], []
+    step = max(1, (1 << 22) // len(values))
+    for first in range(0, len(askers), step):
+        seen = np.cumsum(askers[first : first + step] @ points.T >= least_product, 1, np.int32)
+        wanted = np.clip(seen[:, -1:] // 2 + np.arange(3), 1, seen[:, -1:])
+        counts.append(seen[:, -1].astype(np.int64))
+        middles.append(values[(seen[:, None, :] < wanted[:, :, None]).sum(2)])
+    return np.concatenate(counts), np.concatenate(middles)

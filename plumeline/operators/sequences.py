@@ -83,12 +83,15 @@ def equal_runs(
     )
 
 
-def bursts(rows: DataFrame, series: Sequence[str], time: str, gap: timedelta) -> DataFrame:
+def bursts(
+    rows: DataFrame, series: Sequence[str], time: str, gap: timedelta, *aggregates: Column
+) -> DataFrame:
     """Fold rows into spans (``first_seen``, ``last_seen``, ``reports``) no longer than ``gap``."""
     spans = rows.groupBy(*series, period_number(time, gap).alias("_period")).agg(
         F.min(time).alias("first_seen"),
         F.max(time).alias("last_seen"),
         F.count("*").alias("reports"),
+        *aggregates,
     )
     return spans.drop("_period")
 
@@ -115,7 +118,13 @@ def fill_calendar(days: DataFrame, series: Sequence[str], day: str, overhang: in
     following = F.lead(day).over(Window.partitionBy(*series).orderBy(day))
     until = F.coalesce(F.date_sub(following, 1), F.date_add(day, overhang))
     spans = days.withColumn("_until", until)
-    dates = spans.withColumn("_date", F.explode(F.sequence(day, "_until")))
+    # A gap is filled a year at a time, since a broken clock can leave one of millions of days.
+    first, last = F.unix_date(day), F.unix_date("_until")
+    dates = (
+        spans.withColumn("_from", F.explode(F.sequence(first, last, F.lit(365))))
+        .withColumn("_date", F.explode(F.sequence("_from", F.least(F.col("_from") + 364, last))))
+        .withColumn("_date", F.date_from_unix_date("_date"))
+    )
     values = [
         F.when(F.col("_date") == F.col(day), F.col(name)).alias(name)
         for name in days.columns

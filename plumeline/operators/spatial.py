@@ -5,14 +5,18 @@ candidates, at the poles and across the 180th meridian too. Points have ``lat``
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import count, groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.geo import EARTH_RADIUS_KM, cartesian, distance_km
+from plumeline.operators.kernels import middles_in_range, regrouped
+from plumeline.operators.keyed import join_null_safe
 from plumeline.operators.lineage import materialize
 
 SPOT = ("lat", "lon")
@@ -22,6 +26,10 @@ _AXES = ("x", "y", "z")
 # Distances are rounded to the millimetre, so a slightly longer one can still be in range.
 _SLACK_KM = 1e-6
 
+# The points that ask, and that are offered, in one packed row.
+_ASKING_BLOCK = 256
+_OFFERED_BLOCK = 16_384
+
 
 def within_radius(
     left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[str] = ()
@@ -47,6 +55,69 @@ def within_radius(
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
+def middles_nearby(points: DataFrame, value: str, layer: str, radius_km: float) -> DataFrame:
+    """Per spot and layer: the count ``n`` of points in range, and the ``middle`` of their values.
+
+    Those are the three sorted values from position ``n // 2 - 1`` on. ``layer`` is an integer
+    column. No pair of points is ever a row: the spots of a grid cell are dealt into blocks, each
+    block gets the points around the cell as packed arrays, and a task compares the two.
+
+    ``points`` is read more than once, so it should be stored or cheap to compute.
+    """
+    reach = radius_km + _SLACK_KM
+    least_product = EARTH_RADIUS_KM**2 * math.cos((radius_km + _SLACK_KM / 2) / EARTH_RADIUS_KM)
+    offered = points.select(layer, *SPOT, value).withColumns(cartesian(*SPOT))
+    asking = offered.drop(value).distinct()
+    for axis in _AXES:
+        low, own, high = (F.floor((F.col(axis) + by * reach) / (2 * reach)) for by in (-1, 0, 1))
+        offered = offered.withColumn(f"cell_{axis}", F.explode(F.sequence(low, high)))
+        asking = asking.withColumn(f"cell_{axis}", own)
+    cell = [layer, *(f"cell_{axis}" for axis in _AXES)]
+
+    def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy(*cell).agg(F.ceil(F.count("*") / size).alias(name))
+
+    def packed(rows: DataFrame, among: str, *columns: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*columns), among).alias("block")
+        numbers = F.flatten(F.collect_list(F.array(*_AXES, *columns))).alias("numbers")
+        return join_null_safe(rows, sizes, cell).groupBy(*cell, "asking", block).agg(numbers)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            row
+            for batch in batches
+            for row in zip(*(column.tolist() for column in batch.columns[:-1]), batch["numbers"])
+        )
+        for (number, *_), block in groupby(rows, lambda row: row[:-1]):
+            spots, *around = (row[-1].values.to_numpy() for row in block)
+            spots, around = spots.reshape(-1, 5), np.concatenate(around).reshape(-1, 4)
+            n, middle = middles_in_range(spots[:, :3], around[:, :3], around[:, 3], least_product)
+            columns = np.full(len(n), number), *spots[:, 3:].T.copy(), n, *middle.T.copy()
+            yield pa.record_batch(list(columns), [layer, *SPOT, "n", "a", "b", "c"])
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in regrouped(compare(batches), 4096):
+            yield from found.combine_chunks().to_batches()
+
+    sizes = blocks(asking, _ASKING_BLOCK, "asking").join(
+        blocks(offered, _OFFERED_BLOCK, "offered"), cell
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("asking") - 1))
+    questions = packed(asking, "asking", *SPOT).withColumn("is_offer", F.lit(False))
+    offers = packed(offered, "offered", value).withColumn("block", every_block)
+    # The rows are few and their work is large, so the number of tasks is not left to their size.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    result = f"{layer} long, lat double, lon double, n long, a double, b double, c double"
+    return (
+        questions.union(offers.withColumn("is_offer", F.lit(True)))
+        .repartition(tasks, *cell, "block")
+        .sortWithinPartitions(*cell, "block", "is_offer")
+        .select(*cell, "block", "numbers")
+        .mapInArrow(compare_all, result)
+        .select(layer, *SPOT, "n", F.array("a", "b", "c").alias("middle"))
+    )
+
+
 def grid_points_near(spots: DataFrame, radius_km: float, per_degree: int) -> DataFrame:
     """Each spot with the ``lat_index``, ``lon_index`` and ``distance_km`` of grid points in range.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from plumeline.operators.asof import asof_join
-from plumeline.operators.components import with_component
+from plumeline.operators.components import components, with_component
 from plumeline.operators.quantiles import exact_quantiles
 from plumeline.operators.ranking import with_rank
 from plumeline.operators.sequences import equal_runs, steps
@@ -104,6 +104,10 @@ def test_components_follow_long_chains_and_large_stars(spark):
     rows = table(spark, "id", zip(nodes))
     labelled = with_component(rows, "id", table(spark, "src dst", links), "label")
     assert labelled_sets(labelled) == connected_sets(nodes, links)
+    in_small_blocks = components(table(spark, "src dst", links), block_edges=20)
+    assert values(in_small_blocks) == sorted(
+        (node, min(part)) for part in (nodes[:400], nodes[400:650]) for node in part
+    )
 
 
 def test_a_radius_join_finds_every_pair_once(spark):

@@ -2,8 +2,8 @@
 
 import json
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from plumeline.ingest.messages import (
     is_broken,
 )
 from plumeline.operators.concurrent import run_all
+from plumeline.operators.keyed import top_per_key
 from plumeline.operators.lineage import cached
 from plumeline.schemas import RAW
 from plumeline.sources.topics import open_log
@@ -49,6 +50,8 @@ class SinkConfig:
     :param allow_new_fields: add a column for a new field, or else fail
     :param tolerate_errors: log a broken message and go on, or else fail
     :param log_payloads: keep the content of broken messages in the log
+    :param max_added_columns: fail rather than let invented field names widen a table beyond this
+    :param client_options: further Kafka client settings, such as ``security.protocol``
     """
 
     source: str
@@ -59,6 +62,8 @@ class SinkConfig:
     allow_new_fields: bool = True
     tolerate_errors: bool = True
     log_payloads: bool = True
+    max_added_columns: int = 10_000
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_json(cls, text: str) -> "SinkConfig":
@@ -72,8 +77,9 @@ def run_sink(spark: SparkSession, config: SinkConfig, live: Live | None = None)
     """
     warehouse = Warehouse(spark, config.target)
     payload = F.col("payload")
+    log = open_log(spark, config.source, config.batch_size, config.client_options)
     decoded = (
-        decode_messages(open_log(spark, config.source, config.batch_size).stream(config.topics))
+        decode_messages(log.stream(config.topics))
         .where(~F.col("reason").eqNullSafe(TOMBSTONE))
         .withColumn("table_name", F.regexp_replace("topic", "[^A-Za-z0-9]", "_"))
         .withColumn("further", F.when(~is_broken(), further_fields()))
@@ -122,12 +128,17 @@ def _append_rows(rows: DataFrame, warehouse: Warehouse, config: SinkConfig, batc
         if not (config.auto_create_tables or table.exists()):
             raise SinkError(f"table {name} does not exist")
         table.create_if_missing(RAW)
-        if not config.allow_new_fields and (new := set(further) - set(table.read().columns)):
+        present = set(table.read().columns) - set(RAW.names)
+        if not config.allow_new_fields and (new := set(further) - present):
             raise SinkError(f"table {name} has no columns {sorted(new)}")
-        added = (f"further['{field}'] AS `{field}`" for field in sorted(further))
+        if len(present.union(further)) > config.max_added_columns:
+            raise SinkError(f"table {name} would gain over {config.max_added_columns} columns")
+        added = (f"further['{column}'] AS `{column}`" for column in sorted(further))
         table.append(rows.where(F.col("table_name") == name).selectExpr(*RAW.names, *added), batch)
 
     fields = rows.select("table_name", F.explode_outer(F.map_keys("further")).alias("field"))
-    # One row per table, with the names that are about to become its columns.
-    tables = fields.groupBy("table_name").agg(F.collect_set("field")).collect()
+    # One name more than a table may have is enough to refuse the batch.
+    enough = config.max_added_columns + 1
+    names = top_per_key(fields.distinct(), ["table_name"], [F.desc("field")], enough, "place")
+    tables = names.groupBy("table_name").agg(F.collect_list("field")).collect()
     run_all(warehouse.spark, *(partial(append, name, further) for name, further in tables))

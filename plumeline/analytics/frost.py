@@ -1,25 +1,56 @@
 """Temperature and PM2.5 pairs that hold in winter, when pollution is at its worst."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.functions.text import normalized
-from plumeline.models.dimensions import location_dimension
 from plumeline.models.marts import hourly_pairs
-from plumeline.models.staging import normal_parameter, stage
+from plumeline.models.staging import (
+    latest_deliveries,
+    of_parameters,
+    valid_deliveries,
+    with_calendar,
+)
+from plumeline.operators.asof import asof_join
+from plumeline.operators.lineage import materialize
 
 ZERO_CELSIUS = 273.15
 
+# Sensors send this value for an error, but it is also a real temperature. It is believed if it
+# lies within so many degrees of the span between the sensor's readings just before and after it.
+ERROR_CODE = -1.0
+PLAUSIBLE_DEGREES = 3.0
+NEIGHBOUR_REACH = timedelta(hours=24)
+
+
+def celsius_pairs(raw: DataFrame, pm25: DataFrame, locations: DataFrame) -> DataFrame:
+    """The hourly pairs with sub-zero temperatures kept, and Fahrenheit turned into Celsius."""
+    readings = with_calendar(_kelvin_readings(raw)).unionByName(pm25, allowMissingColumns=True)
+    pairs = hourly_pairs(readings, locations)
+    return pairs.withColumn("temperature", F.col("temperature") - ZERO_CELSIUS)
 
-def celsius_pairs(raw: DataFrame) -> DataFrame:
-    """The hourly pairs with sub-zero temperatures kept, and Fahrenheit turned into Celsius.
 
-    Temperatures pass through staging in kelvin. Its rule against negative values then drops the
-    error code -999 and nothing real. Temperatures in any other unit are left out.
+def _kelvin_readings(raw: DataFrame) -> DataFrame:
+    """The latest believable delivery of each temperature in Celsius or Fahrenheit.
+
+    In kelvin, the staging rule against negative values drops the error code -999 and nothing
+    real. The other code is judged before the latest delivery is picked, so it revises no reading.
     """
     unit, value = normalized("unit", ["c", "f"]), F.col("value")
     celsius = F.when(unit == "c", value).when(unit == "f", (value - 32) / 1.8)
-    absolute = F.when(normal_parameter() == "temperature", celsius + ZERO_CELSIUS).otherwise(value)
-    staged = stage(raw.withColumn("value", absolute))
-    pairs = hourly_pairs(staged, location_dimension(staged))
-    return pairs.withColumn("temperature", F.col("temperature") - ZERO_CELSIUS)
+    converted = raw.withColumns({"value": celsius + ZERO_CELSIUS, "doubtful": value == ERROR_CODE})
+    deliveries = materialize(of_parameters(valid_deliveries(converted), ["temperature"]))
+
+    certain, doubtful = deliveries.where("NOT doubtful"), deliveries.where("doubtful")
+    known = latest_deliveries(certain)
+    neighbours = {"before": 1, "after": -1}
+    for name, direction in neighbours.items():
+        time = F.timestamp_micros(direction * F.unix_micros("measured_at")).alias("time")
+        observed = known.select("sensor_id", time, value.alias(name))
+        asking = doubtful.withColumn("time", time)
+        doubtful = asof_join(asking, observed, ["sensor_id"], "time", [name], NEIGHBOUR_REACH)
+    low, high = F.least(*neighbours), F.greatest(*neighbours)
+    believed = doubtful.where(value.between(low - PLAUSIBLE_DEGREES, high + PLAUSIBLE_DEGREES))
+    return latest_deliveries(known.unionByName(believed.select(*known.columns)))

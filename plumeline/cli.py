@@ -6,21 +6,23 @@ import logging
 import signal
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumeline.analytics.city_hours import hourly_means
-from plumeline.catalog import PM25, READINGS_TOPIC
+from plumeline.catalog import CORRECTIONS_TOPIC, PM25, READINGS_TOPIC
 from plumeline.learning.forecast import forecast_ahead
 from plumeline.learning.warning import describe_days, warn_ahead
 from plumeline.models.star import open_star
 from plumeline.plans.build import DEFAULT_MODELS, BuildError, build_models, check_models
 from plumeline.plans.chains import rank_from_topic, score_polls
+from plumeline.plans.dashboard import publish_marts
 from plumeline.plans.merge import StagingTable, merge_increment
 from plumeline.plans.publish import publish_polls, replay_raw
 from plumeline.plans.refresh import refresh_in_loads
+from plumeline.plans.restate import restate_risk
 from plumeline.queries.learning import pm25_hourly_forecast, unhealthy_day_warning
 from plumeline.queries.registry import named_queries
 from plumeline.session import start_session
@@ -29,6 +31,7 @@ from plumeline.sources.topics import MessageLog, open_log
 from plumeline.sources.warehouse import Warehouse
 from plumeline.streaming import cities, consumer, readings, sensors
 from plumeline.streaming.connector import SinkConfig, describe_tables, run_sink
+from plumeline.streaming.groups import ConsumerGroup
 from plumeline.streaming.runner import Live
 
 LIVE_TABLES = {
@@ -66,6 +69,13 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     consumer.load_raw(_log(spark, args), _out(spark, args), args.topic, args.table, _live(args))
 
 
+def consume_as(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Stream a topic into the raw table of a consumer group, and report its progress and lag."""
+    log, warehouse = _log(spark, args), _out(spark, args)
+    group = ConsumerGroup(log, warehouse, args.group_id, args.topic, args.table)
+    return group.run(args.until, _live(args))
+
+
 def correct(spark: SparkSession, args: Namespace) -> None:
     """Stream a keyed topic of corrections into a table."""
     log, warehouse = _log(spark, args), _out(spark, args)
@@ -88,6 +98,16 @@ def build(spark: SparkSession, args: Namespace) -> DataFrame:
     return build_models(_raw(spark, args), _out(spark, args), args.as_of, args.select)
 
 
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the marts, and publish them as tables of a database in the catalog."""
+    publish_marts(_raw(spark, args), _out(spark, args), args.database, args.as_of)
+
+
+def restate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a topic of corrections to the readings, and restate the daily health risk."""
+    return restate_risk(_raw(spark, args), _log(spark, args).read([args.topic]), _out(spark, args))
+
+
 def test(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the data tests on the built models, and fail if any does."""
     results = check_models(_out(spark, args))
@@ -145,7 +165,7 @@ def warn(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a table into few files, and list the folders that it no longer uses."""
+    """Rewrite the partitions of a table that have many small files, and list unused folders."""
     table = _out(spark, args).table(args.table)
     table.compact()
     print(*table.unused_folders(), sep="\n")
@@ -163,14 +183,30 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant.replace(tzinfo=instant.tzinfo or UTC)
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+_SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
+
 _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "live_table": {"choices": list(LIVE_TABLES)},
     "config": {"type": Path, "help": "JSON file with the settings of the sink"},
+    "group_id": {"help": "name of the consumer group"},
     "--input": {"required": True, "help": "folder of input tables"},
     "--warehouse": {"required": True, "help": "folder of stored tables"},
     "--output": {"help": "folder for what the query stores (default: scratch space)"},
     "--log": {"required": True, "help": "kafka://host:port, or a folder"},
+    "--client": {**_SETTINGS, "help": "a setting of the Kafka client, such as sasl.mechanism"},
+    "--until": {"type": _instant, "help": "stop before the first message sent from then on"},
+    "--database": {"required": True, "help": "database in the catalog"},
     "--topic": {"default": READINGS_TOPIC, "help": "default: %(default)s"},
     "--table": {"default": "raw_measurements", "help": "default: %(default)s"},
     "--as-of": {"type": date.fromisoformat, "help": "report date (default: today in UTC)"},
@@ -184,19 +220,22 @@ _OPTIONS = {
 }
 
 _JOBS = {
-    publish: "--input --log --warehouse --topic",
-    replay: "--input --log --topic",
-    consume: "--log --warehouse --topic --table --every --batch-size",
-    correct: "--log --warehouse --topic --table --every --batch-size",
-    watch_feed: "--log --warehouse --every --batch-size",
+    publish: "--input --log --client --warehouse --topic",
+    replay: "--input --log --client --topic",
+    consume: "--log --client --warehouse --topic --table --every --batch-size",
+    consume_as: "group_id --log --client --warehouse --topic --table --until --every --batch-size",
+    correct: "--log --client --warehouse --topic --table --every --batch-size",
+    watch_feed: "--log --client --warehouse --every --batch-size",
     sink: "config --every",
     build: "--input --warehouse --as-of --select",
+    dashboard: "--input --warehouse --database --as-of",
+    restate: "--input --log --client --warehouse --topic",
     test: "--warehouse",
     merge: "--input --warehouse",
     refresh: "--input --warehouse --cutoffs",
     live: "live_table --input --warehouse --every --batch-size",
-    score: "--input --log --warehouse --topic",
-    rank: "--log --warehouse --topic --as-of",
+    score: "--input --log --client --warehouse --topic",
+    rank: "--log --client --warehouse --topic --as-of",
     train: "--input --warehouse --test-from",
     forecast: "--input --warehouse",
     warn: "--input --warehouse",
@@ -210,8 +249,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("plumeline").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
-    spark = start_session(f"plumeline {args.job.__name__}", settings)
+    spark = start_session(f"plumeline {args.job.__name__}", dict(args.conf))
     try:
         rows = args.job(spark, args)
     except (BuildError, JobFailed) as failure:
@@ -224,9 +262,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plumeline", description="Air quality jobs on Spark.")
-    parser.add_argument(
-        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
-    )
+    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job, options in _JOBS.items():
         name = job.__name__.replace("_", "-")
@@ -234,7 +270,8 @@ def _parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
         command.set_defaults(job=job, batch_size=None)
-    commands.choices["correct"].set_defaults(topic=consumer.CORRECTIONS_TOPIC, table="corrections")
+    commands.choices["correct"].set_defaults(topic=CORRECTIONS_TOPIC, table="corrections")
+    commands.choices["restate"].set_defaults(topic=CORRECTIONS_TOPIC)
     return parser
 
 
@@ -243,7 +280,7 @@ def _raw(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _log(spark: SparkSession, args: Namespace) -> MessageLog:
-    return open_log(spark, args.log, args.batch_size)
+    return open_log(spark, args.log, args.batch_size, dict(args.client))
 
 
 def _out(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -2,12 +2,6 @@
 
 Each takes ``(spark, folder)`` and returns a DataFrame. Those that store something also take an
 ``output`` folder; calling one again with the same output replaces or resumes what is there.
-Without it they write to a new folder under ``spark.checkpoint.dir``.
+Without it they write to a new folder under ``spark.checkpoint.dir``. Dated reports take ``as_of``,
+which defaults to today in UTC.
 """
-
-from datetime import date
-
-# The report dates that named queries default to, so that they give the same result on any day.
-# The topic runs two days ahead of the raw table. ``as_of=None`` means today in UTC.
-REPORT_DATE = date(2025, 3, 1)
-TOPIC_REPORT_DATE = date(2025, 3, 3)

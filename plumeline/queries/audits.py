@@ -9,7 +9,6 @@ from plumeline.catalog import READINGS_TOPIC
 from plumeline.ingest.messages import decode_messages, loadable_rows
 from plumeline.models.star import open_star
 from plumeline.quality import deliveries, feed, network, sensors
-from plumeline.queries import REPORT_DATE
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
 from plumeline.sources.warehouse import Warehouse
@@ -74,17 +73,14 @@ def approx_distinct_readings(
     return distributions.estimated_distinct_counts(stored)
 
 
-def city_feed_freshness(
-    spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
-    """How far behind each listed city's feed is, and whether polls can still fill the gap."""
+def city_feed_freshness(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """How far behind each listed city's feed is, and the gaps that polls can no longer fill."""
     return network.feed_freshness(_raw(spark, folder), Inputs(spark, folder).read("cities"), as_of)
 
 
 def contested_stations(spark: SparkSession, folder: str) -> DataFrame:
     """The stations polled under several cities, and which city the marts credit them to."""
-    star = open_star(spark, folder)
-    return network.shared_stations(star.readings(), star.locations)
+    return network.shared_stations(_raw(spark, folder), open_star(spark, folder).locations)
 
 
 def station_registry_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,21 +1,27 @@
 """From landed replies to messages, and from messages to tables."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumeline.catalog import READINGS_TOPIC
+from plumeline.catalog import CORRECTIONS_TOPIC, READINGS_TOPIC
 from plumeline.ingest.coverage import nearest_stations, sensor_coverage
 from plumeline.ingest.messages import dead_letters, decode_messages, loadable_rows
 from plumeline.ingest.replies import audit_requests
 from plumeline.plans.chains import rank_from_topic, score_polls
 from plumeline.plans.publish import publish_polls, replay_raw
-from plumeline.queries import TOPIC_REPORT_DATE
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
 from plumeline.sources.warehouse import Warehouse
 from plumeline.streaming.connector import SinkConfig, describe_tables, run_sink
-from plumeline.streaming.consumer import CORRECTIONS_TOPIC, apply_corrections, load_raw
+from plumeline.streaming.consumer import apply_corrections, load_raw
+from plumeline.streaming.groups import ConsumerGroup
+
+# Each run's group and end: the loader pauses at the turn of the month while its table is rebuilt.
+GROUP_RUNS = (("loader", datetime(2025, 3, 1, tzinfo=UTC)), ("rebuild", None), ("loader", None))
 
 
 def stations_within_radius(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +68,24 @@ def consume_load_raw(
     return load_raw(FolderLog(spark, folder), Warehouse(spark, output), topic)
 
 
+def consumer_group_loads(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    topic: str = READINGS_TOPIC,
+    runs: Sequence[tuple[str, datetime | None]] = GROUP_RUNS,
+) -> DataFrame:
+    """Run the consumer under named groups, and report each run's progress and lag per partition."""
+    log, warehouse = FolderLog(spark, folder), Warehouse(spark, output)
+    reports = (
+        ConsumerGroup(log, warehouse, group_id, topic)
+        .run(until)
+        .select(F.lit(number).alias("run_no"), F.lit(group_id).alias("group_id"), "*")
+        for number, (group_id, until) in enumerate(runs, start=1)
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def connector_sink_topics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream every topic into a table that widens with its messages, and list the columns."""
     config = SinkConfig(source=folder, target=Warehouse(spark, output).path)
@@ -91,7 +115,7 @@ def topic_to_city_ranking(
     spark: SparkSession,
     folder: str,
     output: str | None = None,
-    as_of: date | None = TOPIC_REPORT_DATE,
+    as_of: date | None = None,
 ) -> DataFrame:
     """The whole chain from the message stream to the ranking of polluted cities."""
     return rank_from_topic(FolderLog(spark, folder), Warehouse(spark, output), as_of)

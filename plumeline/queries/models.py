@@ -4,17 +4,19 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumeline.catalog import PM25, READINGS_TOPIC
+from plumeline.catalog import CORRECTIONS_TOPIC, PM25, READINGS_TOPIC
+from plumeline.functions.clock import midnight
 from plumeline.ingest.messages import decode_messages, loadable_rows
 from plumeline.models import marts
-from plumeline.models.facts import measurement_facts
 from plumeline.models.star import DerivedStar
 from plumeline.plans.build import TESTED_MODELS, build_models, check_models
+from plumeline.plans.dashboard import publish_marts
 from plumeline.plans.layout import store_model
 from plumeline.plans.merge import StagingTable, merge_increment
 from plumeline.plans.refresh import refresh_in_loads
-from plumeline.queries import REPORT_DATE
+from plumeline.plans.restate import restate_risk
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
 from plumeline.sources.warehouse import Warehouse
@@ -41,17 +43,14 @@ def dim_pollutant(spark: SparkSession, folder: str, output: str | None = None) -
 
 def fct_measurements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Readings with their station and threshold, once for each unit of their parameter."""
-    facts = _star(spark, folder).facts
-    return store_model(Warehouse(spark, output), "fct_measurements", facts)
+    return _built("fct_measurements", _raw(spark, folder), Warehouse(spark, output))
 
 
 def fct_measurements_strict(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The fact table with every reading exactly once."""
-    star = _star(spark, folder)
-    facts = measurement_facts(star.staged, star.locations, star.pollutants, strict=True)
-    return store_model(Warehouse(spark, output), "fct_measurements_strict", facts)
+    return _built("fct_measurements_strict", _raw(spark, folder), Warehouse(spark, output))
 
 
 def agg_city_daily(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -66,7 +65,7 @@ def exposure_risk_score(spark: SparkSession, folder: str, output: str | None = N
 
 
 def city_ranking(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = REPORT_DATE
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Cities ranked by mean daily PM2.5 over the last 30 days."""
     ranking = marts.rank_cities(_star(spark, folder).daily(PM25), as_of)
@@ -89,7 +88,7 @@ def temperature_pm25_pairs(
 
 
 def build_all_models(
-    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = REPORT_DATE
+    spark: SparkSession, folder: str, output: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild staging, both dimensions, the facts and the four marts, and count their rows."""
     return build_models(_raw(spark, folder), Warehouse(spark, output), as_of)
@@ -123,6 +122,39 @@ def incremental_daily_refresh(
     return refresh_in_loads(_raw(spark, folder), Warehouse(spark, output), cutoffs)
 
 
+def publish_dashboard_marts(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    as_of: date | None = None,
+    database: str = "dashboard",
+    cutoffs: Sequence[date] = (),
+) -> DataFrame:
+    """Publish the marts as catalog tables, and read the daily one back by its name.
+
+    With ``cutoffs``, they are first published as they stood before each of those days' polls.
+    """
+    raw, target, polled = _raw(spark, folder), Warehouse(spark, output), F.col("ingested_at")
+    for cutoff in sorted(cutoffs):
+        so_far = raw.where(polled.isNull() | (polled < midnight(cutoff)))
+        publish_marts(so_far, target, database, as_of)
+    publish_marts(raw, target, database, as_of)
+    return spark.table(f"{database}.agg_city_daily")
+
+
+def corrections_to_risk_scores(
+    spark: SparkSession, folder: str, output: str | None = None, topic: str = CORRECTIONS_TOPIC
+) -> DataFrame:
+    """Apply a topic of corrections to the readings, and restate each city day's PM2.5 risk."""
+    messages = FolderLog(spark, folder).read([topic])
+    return restate_risk(_raw(spark, folder), messages, Warehouse(spark, output))
+
+
+def _built(model: str, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    build_models(raw, warehouse, select=[model])
+    return warehouse.read(model)
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).read("raw_measurements")
 

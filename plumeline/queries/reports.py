@@ -11,17 +11,18 @@ from plumeline.analytics import (
     distributions,
     frost,
     geography,
+    risk_history,
     stations,
+    trends,
 )
 from plumeline.catalog import PARAMETER_NAMES, PM25, WEATHER, WHO_THRESHOLDS
 from plumeline.models import marts
 from plumeline.models.star import open_star
-from plumeline.queries import REPORT_DATE
 from plumeline.sources.inputs import Inputs
 
 
 def dashboard_top10_cities(
-    spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
+    spark: SparkSession, folder: str, as_of: date | None = None
 ) -> DataFrame:
     """The ten most polluted cities by mean daily PM2.5 over the last 30 days."""
     return dashboards.most_polluted(marts.city_levels(open_star(spark, folder).daily(PM25), as_of))
@@ -32,17 +33,13 @@ def dashboard_city_trend(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.weekly_trend(marts.moving_averages(open_star(spark, folder).daily(PM25)))
 
 
-def dashboard_kpi_7d(
-    spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def dashboard_kpi_7d(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Each city's latest 7-day average, against the health threshold and a week earlier."""
     averages = marts.moving_averages(open_star(spark, folder).daily(PM25))
     return dashboards.latest_kpis(averages, as_of)
 
 
-def dashboard_station_map(
-    spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def dashboard_station_map(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Every positioned station with its latest PM2.5 reading and risk band."""
     star = open_star(spark, folder)
     return dashboards.station_map(star.readings(PM25), star.locations, as_of)
@@ -75,7 +72,8 @@ def temperature_pm25_coefficient(spark: SparkSession, folder: str) -> DataFrame:
 
 def temperature_pm25_pairs_celsius(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly temperature and PM2.5 pairs, in Celsius and with frost included."""
-    return frost.celsius_pairs(Inputs(spark, folder).read("raw_measurements"))
+    raw, star = Inputs(spark, folder).read("raw_measurements"), open_star(spark, folder)
+    return frost.celsius_pairs(raw, star.readings(PM25), star.locations)
 
 
 def parameter_correlations(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +112,17 @@ def risk_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return city_days.band_transitions(open_star(spark, folder).city_days())
 
 
+def risk_score_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city day's PM2.5 risk score from poll to poll, as late and revised readings moved it."""
+    raw = Inputs(spark, folder).read("raw_measurements")
+    return risk_history.risk_versions(raw, open_star(spark, folder).locations)
+
+
+def city_long_term_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each pollutant is rising or falling in each city over its whole record."""
+    return trends.long_term_trends(open_star(spark, folder).daily())
+
+
 def true_exceedance_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The clock hours per day that a city spent above each health threshold."""
     star = open_star(spark, folder)
@@ -132,9 +141,7 @@ def diurnal_profile(spark: SparkSession, folder: str) -> DataFrame:
     return city_hours.course_of_day(star.readings(), star.locations)
 
 
-def station_hotspots(
-    spark: SparkSession, folder: str, as_of: date | None = REPORT_DATE
-) -> DataFrame:
+def station_hotspots(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The three most polluted stations of each city over the last 30 days."""
     star = open_star(spark, folder)
     return stations.hotspots(star.readings(PM25), star.locations, as_of)

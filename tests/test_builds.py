@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from plumeline.functions.clock import day_number
 from plumeline.models import marts
 from plumeline.models.staging import stage
 from plumeline.models.star import DerivedStar, StoredStar, open_star
@@ -12,7 +13,7 @@ from plumeline.plans import layout
 from plumeline.plans.build import DEFAULT_MODELS, BuildError, build_models, check_models
 from plumeline.plans.merge import StagingTable, merge_increment
 from plumeline.plans.refresh import DailyRefresh
-from plumeline.queries import audits, models, reports
+from plumeline.queries import audits, models, reports, snapshots
 from plumeline.sources.inputs import Inputs
 from tests.compare import assert_same, expected
 from tests.rows import at, delivery, frame, values
@@ -21,12 +22,13 @@ from tests.stops import run_with_stops
 
 def test_a_second_build_replaces_the_models_and_reports_read_them(spark, odd_network, warehouse):
     build_models(frame(spark, [delivery(measured_at=at(days=-99))]), warehouse)
-    models.build_all_models(spark, odd_network, warehouse.path)
+    models.build_all_models(spark, odd_network, warehouse.path, snapshots.REPORT_DATE)
     for name in DEFAULT_MODELS:
         assert_same(warehouse.read(name), expected(odd_network, name))
 
     assert isinstance(open_star(spark, warehouse.path), StoredStar)
-    for report in (reports.dashboard_top10_cities, reports.diurnal_profile, audits.unit_conflicts):
+    checked = snapshots.dashboard_top10_cities, reports.diurnal_profile, audits.unit_conflicts
+    for report in checked:
         assert_same(report(spark, warehouse.path), expected(odd_network, report.__name__))
 
 
@@ -60,6 +62,20 @@ def test_a_selection_builds_what_it_needs(spark, warehouse):
         build_models(raw, warehouse, select=["dim_weather"])
 
 
+def test_the_daily_percentiles_can_be_built_and_stored(spark, warehouse):
+    raw = frame(spark, [delivery(sensor_id=n, value=n * 10.0) for n in range(3)])
+    build_models(raw, warehouse, select=["daily_percentiles"])
+    assert values(warehouse.read("daily_percentiles"), "median_value", "p95_value") == [(10, 19)]
+
+
+def test_reports_do_not_mix_merged_readings_with_older_dimensions(spark, warehouse):
+    build_models(frame(spark, [delivery()]), warehouse, select=["agg_city_daily"])
+    new_station = delivery(location_id=2, sensor_id=2, city="Birch")
+    merge_increment(StagingTable(warehouse), frame(spark, [new_station]))
+    assert values(reports.daily_percentiles(spark, warehouse.path), "city") == ["Alder", "Birch"]
+    assert values(open_star(spark, warehouse.path).daily(), "city") == ["Alder", "Birch"]
+
+
 def test_data_tests_keep_their_offending_rows(spark, warehouse):
     rows = [delivery(), delivery(sensor_id=2, location_id=None, parameter="ufp")]
     build_models(frame(spark, rows), warehouse)
@@ -87,7 +103,7 @@ def test_a_merge_can_stop_and_be_repeated_and_leaves_other_dates_alone(spark, wa
     ]
     build_models(frame(spark, old), warehouse, select=["stg_measurements"])
     table = warehouse.table("stg_measurements")
-    untouched = table.read([at(days=-3).date()]).inputFiles()
+    untouched = table.read([day_number(at(days=-3).date())]).inputFiles()
 
     def merge():
         return merge_increment(StagingTable(warehouse), frame(spark, new))
@@ -96,7 +112,7 @@ def test_a_merge_can_stop_and_be_repeated_and_leaves_other_dates_alone(spark, wa
     assert changes == [(1.0, "updated"), (3.0, "inserted"), (10.0, "kept"), (10.0, "kept")]
     assert values(merge(), "change") == ["kept"] * 4
     assert_same(table.read(), stage(frame(spark, old + new)))
-    assert table.read([at(days=-3).date()]).inputFiles() == untouched
+    assert table.read([day_number(at(days=-3).date())]).inputFiles() == untouched != []
 
 
 def test_a_refresh_rewrites_exactly_the_dates_that_a_load_affects(spark, warehouse):
@@ -110,13 +126,15 @@ def test_a_refresh_rewrites_exactly_the_dates_that_a_load_affects(spark, warehou
         "station moves to another city": ([reading(4, city="Acacia")], {0, 1, 4}),
         "new unit": ([reading(5, **ozone, unit="ppm")], {2, 3, 5}),
         "the move is taken back": ([reading(4, ingested_at=at(days=6))], {0, 1, 4}),
+        "exact repeats": ([reading(0), reading(1)], set()),
         "nothing valid": ([reading(0, value=-1.0)], set()),
     }
     so_far = []
     for name, (rows, days) in loads.items():
         so_far += rows
         refresh = DailyRefresh(warehouse)
-        assert refresh.apply(frame(spark, rows)) == {at(days=day).date() for day in days}, name
+        rewritten = refresh.apply(frame(spark, rows))
+        assert rewritten == {day_number(at(days=day).date()) for day in days}, name
         assert_same(refresh.daily.read(), DerivedStar(frame(spark, so_far)).daily())
 
 

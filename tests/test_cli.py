@@ -52,7 +52,13 @@ def test_a_replay_feeds_the_other_consumers(run, warehouse, tmp_path):
     assert run(f"compact --warehouse {warehouse.path} --table a_b") == 0
     assert run(f"watch-feed --log {log} --warehouse {warehouse.path}") == 0
     assert run(f"correct --log {log} --warehouse {warehouse.path} --topic a.b") == 0
+    on_log = f"--log {log} --client client.id=test --warehouse {warehouse.path} --topic a.b"
+    assert run(f"consume-as audit {on_log} --until 9000-01-01") == 0
+    assert run(f"restate --input {folder} {on_log}") == 0
+    assert run(f"dashboard --input {folder} --warehouse {tmp_path / 'marts'} --database cli") == 0
     assert values(warehouse.read("a_b"), "value") == [10.0]
+    assert values(warehouse.read("restated_risk_scores"), "avg_after") == [10.0]
+    assert values(warehouse.spark.table("cli.agg_city_daily"), "median_value") == [10.0]
     assert values(warehouse.read("feed_health"), "good") == [1]
     assert values(warehouse.read("corrections_set_aside"), "reason") == ["no_key"]
 

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 import pytest
 
 from plumeline.plans.publish import publish_polls
-from plumeline.queries import REPORT_DATE, ingestion
+from plumeline.queries import ingestion
+from plumeline.queries.snapshots import REPORT_DATE
 from plumeline.schemas import RAW
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
@@ -135,7 +136,22 @@ def test_the_sink_widens_tables_and_loses_no_value(spark, tmp_path, warehouse):
     ]
 
 
-@pytest.mark.parametrize("option", ["auto_create_tables", "allow_new_fields", "tolerate_errors"])
+def test_the_sink_keeps_numbers_as_they_were_sent(spark, tmp_path, warehouse):
+    members = {
+        "clock": "1740700800.123456789",
+        "huge": "1e999",
+        "list": '[1.10,-0.0,"7",[1E+400]]',
+        "nested": '{"1":0.1000000000000000000001,"b":"say \\"2.50\\" #1#"}',
+    }
+    further = "".join(f', "{name}": {text}' for name, text in members.items())
+    folder = land(tmp_path, "topic_messages", [message(0, f"{payload()[:-1]}{further}}}")])
+    stored = run_sink(spark, SinkConfig(folder, warehouse.path)).read("readings_raw")
+    assert values(stored, *members) == [tuple(members.values())]
+
+
+@pytest.mark.parametrize(
+    "option", ["auto_create_tables", "allow_new_fields", "tolerate_errors", "max_added_columns"]
+)
 def test_a_strict_sink_stops_and_can_be_resumed(spark, tmp_path, warehouse, option):
     folder = land(tmp_path, "topic_messages", [message(0, payload(note=1)), message(1, "{")])
     config = SinkConfig(folder, warehouse.path)

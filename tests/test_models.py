@@ -198,7 +198,8 @@ def test_celsius_pairs_keep_frost_and_drop_error_codes(spark):
         delivery(parameter="Temperature", sensor_id=number, value=value, unit=unit)
         for number, (value, unit) in enumerate(temperatures)
     ]
-    pairs = celsius_pairs(frame(spark, [*rows, delivery(), delivery(value=-1.0, sensor_id=9)]))
+    raw = frame(spark, [*rows, delivery(), delivery(value=-1.0, sensor_id=9)])
+    pairs = celsius_pairs(raw, DerivedStar(raw).readings("pm25"), DerivedStar(raw).locations)
     assert values(pairs, "temperature", "pm25_value") == [(pytest.approx(-7.0), 10.0)]
 
 

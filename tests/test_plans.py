@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether jobs scale."""
 
+from unittest.mock import patch
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from plumeline.ingest.messages import decode_messages, loadable_rows
 from plumeline.models.star import open_star
-from plumeline.queries import audits, ingestion, reports
+from plumeline.queries import audits, ingestion, models, reports, snapshots
 from plumeline.sources.topics import FolderLog
 from tests.rows import at, delivery, land
 
@@ -29,7 +31,7 @@ def test_repeated_deliveries_are_dropped_before_the_shuffle(spark, small_network
 
 
 def test_the_top_ten_are_cut_in_every_task_before_they_are_ranked(spark, small_network):
-    plan = final_plan(reports.dashboard_top10_cities(spark, small_network))
+    plan = final_plan(snapshots.dashboard_top10_cities(spark, small_network))
     assert ", 10, Partial" in plan.split("Exchange")[1]
 
 
@@ -54,7 +56,7 @@ def test_filters_do_not_decode_messages_again(spark, small_network):
         reports.ranking_history,
     ],
 )
-def test_no_cross_join_single_task_or_python(spark, small_network, query):
+def test_no_cross_join_single_task_or_row_by_row_python(spark, small_network, query):
     plan = final_plan(query(spark, small_network))
     for step in ("CartesianProduct", "NestedLoop", "SinglePartition", "Python"):
         assert step not in plan
@@ -75,3 +77,13 @@ def test_a_hot_station_is_split_when_the_dimension_is_too_large_to_broadcast(
     plan = final_plan(open_star(spark, land(tmp_path, "raw_measurements", rows)).facts)
     joins = [line for line in plan.splitlines() if "Join" in line]
     assert len(joins) == 2 and all("skew=true" in join for join in joins)
+
+
+@pytest.mark.parametrize("query", [models.fct_measurements, models.fct_measurements_strict])
+def test_facts_are_written_without_shuffling_the_readings(spark, small_network, configure, query):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        query(spark, small_network)
+    readings_side = final_plan(writes.call_args.args[0]._df).split("BroadcastQueryStage")[0]
+    assert readings_side.count("BroadcastHashJoin") == 2 and "Exchange" not in readings_side

@@ -90,6 +90,10 @@ class Words:
         hashes = span_hashes(values, starts, ends)
         return cls(points, hashes, starts, ends, first_point, np.searchsorted(starts, first_point))
 
+    def shingle_sets(self, size: int) -> "ShingleSets":
+        """The shingles of each whole text."""
+        return ShingleSets.of(self.hashes, self.first_word[:-1], self.first_word[1:], size)
+
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text in which each of these words lies."""
         return np.searchsorted(self.first_word, positions, side="right") - 1

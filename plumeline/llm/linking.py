@@ -5,8 +5,8 @@ already connected are not compared, so a tile of near copies costs one compariso
 
 A group too heavy for one tile is dealt into blocks, and its most typical member, the pivot, joins
 every block. What reaches the pivot within its block is settled: copies that make up a third of
-the corpus cost a linear amount of work. Only the blocks of the loose rest then meet the others,
-so no connection is lost.
+the corpus cost a linear amount of work. The loose rest is narrowed down to those that could still
+be linked, and only their blocks then meet the others, so no connection is lost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -34,51 +34,42 @@ def spanning_links(
     judge_of: Callable[..., Judge],
     block_weight: int,
     store: Store,
+    narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Links (``src``, ``dst``) that connect the same ids as all linked pairs of all groups do.
 
     ``members`` is stored and has bigint ``group``, ``id``, ``weight`` and ``typical``. ``items``
     has ``id`` and the columns that ``judge_of`` receives, one sequence each, for a tile.
+    ``narrowed`` may leave out members of whole groups that it proves to have no link there.
     """
-    payload = [name for name in items.columns if name != "id"]
-
-    def linked(placed: DataFrame) -> DataFrame:
-        return _link_tiles(placed.join(items, "id"), payload, judge_of)
-
-    def links_of(rows: DataFrame) -> DataFrame:
-        return rows.where("label != root").selectExpr("label AS src", "root AS dst")
-
-    within = store(linked(_blocks(members, block_weight, store)))
+    within = store(_link_tiles(_blocks(members, block_weight, store), items, judge_of))
+    unsettled = within.where("blocks > 1 AND root != pivot").select("group")
+    if unsettled.count() == 0:
+        return _links_of(within)
     split = within.where("blocks > 1").withColumn("label", F.col("root")).drop("root")
-    if split.where("label != pivot").count() == 0:
-        return links_of(within)
-    across = store(links_of(linked(_loose_tiles(split, block_weight, store))))
-    return links_of(within).union(across)
+    open_groups = store(split.join(store(unsettled.distinct()), "group", "semi").distinct())
+    tiles = _loose_tiles(narrowed(open_groups), block_weight, store)
+    return _links_of(within).union(store(_links_of(_link_tiles(tiles, items, judge_of))))
 
 
-def jaccard_judge(texts: Sequence[bytes], shingle_words: int, percent: int) -> Judge:
-    """Links texts by the exact Jaccard similarity of their sets of word shingles.
+def covering_links(
+    members: DataFrame,
+    items: DataFrame,
+    judge_of: Callable[..., Judge],
+    block_weight: int,
+    store: Store,
+) -> DataFrame:
+    """Links that connect at least what ``spanning_links`` does, in linear time.
 
-    Each set is held as its difference from the first. That leaves all differences between sets
-    as they are, and makes those of near copies quick to count.
+    A group of several blocks is simply tied together, for a later, stricter step to sort out.
     """
-    sizes, edits, base = [], [], None
-    for text in texts:
-        words = text.lower().split()
-        shingles = set(zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
-        base = shingles if base is None else base
-        sizes.append(len(shingles))
-        edits.append(shingles ^ base)
-    sizes, edited = np.array(sizes), np.array([len(edit) for edit in edits])
+    placed = _blocks(members, block_weight, store)
+    tied = placed.where("blocks > 1").selectExpr("id AS src", "pivot AS dst")
+    return _links_of(_link_tiles(placed.where("blocks = 1"), items, judge_of)).union(tied)
 
-    def judge(row: int, others: np.ndarray) -> np.ndarray:
-        own = edits[row]
-        alike = np.array([len(own & edits[other]) for other in others.tolist()], np.int64)
-        differing = edited[row] + edited[others] - 2 * alike
-        total = sizes[row] + sizes[others]
-        return 100 * (total - differing) >= percent * (total + differing)
 
-    return judge
+def _links_of(rows: DataFrame) -> DataFrame:
+    return rows.where("label != root").selectExpr("label AS src", "root AS dst")
 
 
 def _block_count(weight: Column, block_weight: int) -> Column:
@@ -128,9 +119,10 @@ def _loose_tiles(split: DataFrame, block_weight: int, store: Store) -> DataFrame
     )
 
 
-def _link_tiles(placed: DataFrame, payload: list[str], judge_of: Callable[..., Judge]) -> DataFrame:
+def _link_tiles(placed: DataFrame, items: DataFrame, judge_of: Callable[..., Judge]) -> DataFrame:
     """Give each row the ``root`` of its tree in the tile: the label of the tree's first row."""
     names = [*_CARRIED, "root"]
+    payload = [name for name in items.columns if name != "id"]
 
     def as_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(np.array(rows, np.int64).T.copy()), names)
@@ -143,7 +135,8 @@ def _link_tiles(placed: DataFrame, payload: list[str], judge_of: Callable[..., J
         )
         done = []
         for _, tile in groupby(rows, itemgetter(0, 1, 2)):
-            _, _, *carried, asks = (columns := list(zip(*tile)))[: -len(payload)]
+            columns = list(zip(*tile))
+            _, _, *carried, asks = columns[: -len(payload)]
             roots = _forest(carried[-1], sum(asks), judge_of(*columns[-len(payload) :]))
             done.extend(zip(*carried, roots))
             if len(done) >= _OUTPUT_ROWS:
@@ -153,7 +146,8 @@ def _link_tiles(placed: DataFrame, payload: list[str], judge_of: Callable[..., J
             yield as_batch(done)
 
     return (
-        placed.select("low", "high", *_CARRIED, "asks", *payload)
+        placed.join(items, "id")
+        .select("low", "high", *_CARRIED, "asks", *payload)
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, F.desc("asks"), F.col("id") != F.col("pivot"))
         .mapInArrow(link, ", ".join(f"`{name}` long" for name in names))

@@ -9,7 +9,8 @@
    document whose values are mostly its own drops out here.
 4. Documents that meet in a prefix list have their collisions in all other lists counted from
    their signatures. Pairs at the match threshold tie documents into neighbourhoods.
-5. Each text is sent to its neighbourhood once, where those pairs are confirmed on full sets.
+5. Each text is sent to its neighbourhood, where the pairs at that threshold are confirmed on
+   full sets. See ``linking`` for how both steps stay bounded in large groups.
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,14 +30,14 @@ from plumeline.llm.corpus import (
     one_row_per_id,
     unique_texts,
 )
-from plumeline.llm.hashing import ShingleSets, Words, odd_numbers
-from plumeline.llm.linking import Judge, jaccard_judge, spanning_links
+from plumeline.llm.hashing import Words, odd_numbers
+from plumeline.llm.jaccard import jaccard_judge, linkable
+from plumeline.llm.linking import Judge, covering_links, spanning_links
 from plumeline.operators.components import components, relabelled
 from plumeline.operators.lineage import Store, broadcast_if_few, materialize, temporary_steps
 
-# What a signature, and at least a text, weighs in a block, in shingles.
-_SIGNATURE_WEIGHT = 128
-_LEAST_TEXT_WEIGHT = 512
+# What a signature or a short text counts for in a block, in shingles.
+_LEAST_WEIGHT = 512
 
 
 def near_duplicate_classes(
@@ -61,10 +62,11 @@ def near_duplicate_classes(
     """
     needed = match_threshold(coordinates, percent / 100, miss_rate)
     texts = unique_texts(docs).toDF("id", "text")
+    similarity = {"shingle_words": shingle_words, "percent": percent}
 
     def confirming(sketches: Sequence[bytes], bodies: Sequence[bytes]) -> Judge:
         collides = _collision_judge(sketches, needed)
-        similar = jaccard_judge(bodies, shingle_words, percent)
+        similar = jaccard_judge(bodies, **similarity)
 
         def judge(row: int, others: np.ndarray) -> np.ndarray:
             passed = collides(row, others)
@@ -75,30 +77,20 @@ def near_duplicate_classes(
 
     with temporary_steps() as store:
         signed = store(_signatures(texts, shingle_words, coordinates))
-        filled = signed.where("n_shingles > 0")
-        twins = filled.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-        folded = materialize(
-            signed.join(store(twins.where("n > 1")), "digest", "left").select(
-                "id", "n_shingles", F.coalesce("first", "id").alias("component_id")
-            )
-        )
+        folded = materialize(_folded(signed, store))
         copies = broadcast_if_few(folded.where("id != component_id").select("id"))
-        prefixes = store(_prefix_postings(filled.join(copies, "id", "anti"), needed, store))
-
-        sketches = signed.select("id", "sketch")
-        colliding = partial(_collision_judge, needed=needed)
-        retained = spanning_links(prefixes, sketches, colliding, block_shingles, store)
-        neighbours = store(
-            components(retained)
-            .toDF("id", "group")
-            .join(prefixes.where("place = 0").select("id", "typical"), "id")
-            .join(signed.select("id", "n_shingles", "sketch"), "id")
-            .withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_TEXT_WEIGHT)))
+        distinct = signed.where("n_shingles > 0").join(copies, "id", "anti")
+        prefixes = store(_prefix_postings(distinct, needed, store))
+        members = store(_neighbourhoods(prefixes, signed, needed, block_shingles, store))
+
+        wanted = texts.join(broadcast_if_few(members.select("id")), "id", "semi")
+        body = F.col("text").cast("binary")
+        items = store(members.join(wanted, "id").select("id", "sketch", body))
+        narrowed = partial(linkable, texts=items, store=store, **similarity)
+        links = spanning_links(
+            members.drop("sketch"), items, confirming, block_shingles, store, narrowed
         )
-        bodies = texts.join(broadcast_if_few(neighbours.select("id")), "id", "semi")
-        items = neighbours.join(bodies, "id").select("id", "sketch", F.col("text").cast("binary"))
-        members = neighbours.drop("sketch")
-        leaders = components(spanning_links(members, items, confirming, block_shingles, store))
+        leaders = components(links)
 
     classes = relabelled(folded, "component_id", leaders).withColumnRenamed("id", "doc_id")
     return classes.withColumn("kept", F.col("doc_id") == F.col("component_id"))
@@ -126,9 +118,7 @@ def _signatures(texts: DataFrame, shingle_words: int, coordinates: int) -> DataF
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches):
-            words = Words.of(chunk)
-            bounds = words.first_word
-            sets = ShingleSets.of(words.hashes, bounds[:-1], bounds[1:], shingle_words)
+            sets = Words.of(chunk).shingle_sets(shingle_words)
             keys = sets.minhashes(coordinates) ^ odd_numbers(coordinates)
             yield pa.record_batch(
                 {
@@ -144,6 +134,18 @@ def _signatures(texts: DataFrame, shingle_words: int, coordinates: int) -> DataF
     return texts.mapInArrow(sign, columns)
 
 
+def _folded(signed: DataFrame, store: Store) -> DataFrame:
+    """Every document, with the first one that has the same shingles as its ``component_id``."""
+    twins = (
+        signed.where("n_shingles > 0")
+        .groupBy("digest")
+        .agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    )
+    return signed.join(store(twins.where("n > 1")), "digest", "left").select(
+        "id", "n_shingles", F.coalesce("first", "id").alias("component_id")
+    )
+
+
 def _prefix_postings(signed: DataFrame, needed: int, store: Store) -> DataFrame:
     """The shared lists of each document, shortest first, without the ``needed - 1`` longest.
 
@@ -162,11 +164,26 @@ def _prefix_postings(signed: DataFrame, needed: int, store: Store) -> DataFrame:
     return shared.select(
         "id",
         F.posexplode(prefix).alias("place", "group"),
-        F.lit(_SIGNATURE_WEIGHT).cast("long").alias("weight"),
+        F.lit(_LEAST_WEIGHT).cast("long").alias("weight"),
         F.col("sum").alias("typical"),
     )
 
 
+def _neighbourhoods(
+    prefixes: DataFrame, signed: DataFrame, needed: int, block_shingles: int, store: Store
+) -> DataFrame:
+    """The documents that may match another, in groups that no matching pair crosses."""
+    colliding = partial(_collision_judge, needed=needed)
+    sketches = signed.select("id", "sketch")
+    return (
+        components(covering_links(prefixes, sketches, colliding, block_shingles, store))
+        .toDF("id", "group")
+        .join(prefixes.where("place = 0").select("id", "typical"), "id")
+        .join(signed.select("id", "n_shingles", "sketch"), "id")
+        .withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+    )
+
+
 def _collision_judge(sketches: Sequence[bytes], needed: int) -> Judge:
     """Bytes that agree by chance can only raise a count, so no matching pair is lost."""
     values = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sketches), -1)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from plumeline.llm.corpus import binary_rows, document_chunks, list_rows, unique_texts
 from plumeline.llm.hashing import ShingleSets, Words, odd_numbers
-from plumeline.llm.linking import jaccard_judge, spanning_links
+from plumeline.llm.jaccard import jaccard_judge, linkable
+from plumeline.llm.linking import spanning_links
 from plumeline.llm.passages import pasted_passages
 from plumeline.operators.components import components, relabelled
 from plumeline.operators.lineage import Store, broadcast_if_few, materialize, temporary_steps
@@ -55,12 +56,13 @@ def remove_repeated_text(
     if min_words < 2:
         raise ValueError("min_words must be at least 2")
     bands, rows = tune_bands(percent / 100, recall, max_hashes)
-    judge_of = partial(jaccard_judge, shingle_words=shingle_words, percent=percent)
     texts = unique_texts(docs)
     with temporary_steps() as store:
         with temporary_steps() as store_briefly:
             paragraphs = store_briefly(_paragraphs(texts, min_words, shingle_words, bands, rows))
-            repeats = store(_clustered(paragraphs, judge_of, block_shingles, store_briefly))
+            repeats = store(
+                _clustered(paragraphs, shingle_words, percent, block_shingles, store_briefly)
+            )
         if pasted:
             repeats = repeats.unionByName(pasted_passages(texts, min_words, store))
         stretches = F.collect_set(F.array("first", "end", "kept_in"))
@@ -102,15 +104,17 @@ def _paragraphs(
                     "end": ends - words.first_word[owners],
                     "digest": binary_rows(sets.digests()),
                     "bands": list_rows(keyed.reshape(-1, bands, rows).sum(2)),
-                    "body": pa.array([joined[a:b].encode() for a, b in bounds], pa.binary()),
+                    "text": pa.array([joined[a:b].encode() for a, b in bounds], pa.binary()),
                 }
             )
 
-    columns = "doc_id long, first long, end long, digest binary, bands array<long>, body binary"
+    columns = "doc_id long, first long, end long, digest binary, bands array<long>, text binary"
     return texts.mapInArrow(split, columns).withColumn("id", F.monotonically_increasing_id())
 
 
-def _clustered(paragraphs: DataFrame, judge_of, block_shingles: int, store: Store) -> DataFrame:
+def _clustered(
+    paragraphs: DataFrame, shingle_words: int, percent: int, block_shingles: int, store: Store
+) -> DataFrame:
     """The paragraphs whose component spans several documents, with the first as ``kept_in``."""
     twins = paragraphs.groupBy("digest").agg(F.min("id").alias("twin"), F.count("*").alias("n"))
     folded = store(
@@ -128,8 +132,11 @@ def _clustered(paragraphs: DataFrame, judge_of, block_shingles: int, store: Stor
     )
     members = store(postings.join(buckets, "group").join(traits, "id"))
     colliding = broadcast_if_few(store(members.select("id").distinct()))
-    bodies = paragraphs.select("id", "body").join(colliding, "id", "semi")
-    links = spanning_links(members, bodies, judge_of, block_shingles, store)
+    bodies = paragraphs.select("id", "text").join(colliding, "id", "semi")
+    similarity = {"shingle_words": shingle_words, "percent": percent}
+    judge_of = partial(jaccard_judge, **similarity)
+    narrowed = partial(linkable, texts=bodies, store=store, **similarity)
+    links = spanning_links(members, bodies, judge_of, block_shingles, store, narrowed)
 
     labelled = store(relabelled(folded.drop("id", "n"), "component", components(links)))
     holders = labelled.groupBy("component").agg(

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plumeline.llm.hashing import ShingleSets, Words
+from plumeline.llm.jaccard import linkable
 from plumeline.llm.linking import spanning_links
 from plumeline.llm.near_duplicates import (
     drop_near_duplicates,
@@ -91,7 +92,7 @@ def test_dropping_keeps_one_whole_row_of_each_group(spark):
     text = prose(5, 200)
     docs = documents(spark, [text, text, edited(text, 0, 1), None], [7, 7, 9, 8])
     docs = with_clashing_columns(docs).select("kept", "text", "doc_id", "id")
-    assert values(drop_near_duplicates(docs), "*", "doc_id") == [
+    assert values(drop_near_duplicates(docs)) == [
         ("extra", None, 8, "extra"),
         ("extra", text, 7, "extra"),
     ]
@@ -112,3 +113,12 @@ def test_a_large_group_of_near_copies_takes_one_comparison_per_member(spark):
     leaders = components(spanning_links(members, items, judge_of, 500, materialize))
     assert leaders.groupBy("leader").count().collect() == [(0, 20_000)]
     assert compared.value == 19_999
+
+
+def test_pages_that_only_share_a_template_are_ruled_out_without_pairs(spark):
+    template = prose(0, 104)
+    own_words = [5, 20, 21, *[30] * 200]
+    pages = (f"{template} {prose(seed + 1, words)}" for seed, words in enumerate(own_words))
+    texts = documents(spark, pages).toDF("id", "text")
+    members = texts.selectExpr("1 AS group", "id")
+    assert values(linkable(members, texts, 5, 80, materialize), "id") == [0, 1]

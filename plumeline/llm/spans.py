@@ -3,6 +3,8 @@
 Positions count code points from 0, and the spans of a text are sorted by start.
 """
 
+from codecs import BOM_UTF32_BE
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,19 +20,20 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str) -> Column:
-    """The text with one ``mark`` in place of each group of overlapping spans."""
-
-    def step(done: Column, span: Column) -> Column:
-        between = text.substr(done.end.cast("int") + 1, (span.start - done.end).cast("int"))
-        longer = F.when(span.start >= done.end, F.concat(done.text, between, F.lit(mark)))
-        return _progress(longer.otherwise(done.text), F.greatest(done.end, span.end))
+    """The text with one ``mark`` in place of each group of overlapping spans.
 
-    def finish(done: Column) -> Column:
-        return F.concat(done.text, F.substr(text, done.end.cast("int") + 1))
+    What stays lies between the n-th end and the next start. It is sliced from UTF-32, where a
+    position is found without a scan, so the cost is linear however many spans there are.
+    """
 
-    replaced = F.aggregate(spans, _progress(F.lit(""), F.lit(0)), step, finish)
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
+    def kept(wide: Column) -> Column:
+        def between(end: Column, start: Column) -> Column:
+            piece = wide.substr((4 * end + 1).cast("int"), (4 * (start - end)).cast("int"))
+            return F.when(end <= start, F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
 
+        ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
+        starts = F.array_append(spans["start"], F.floor(F.length(wide) / 4))
+        return F.array_join(F.zip_with(ends, starts, between), mark)
 
-def _progress(text: Column, end: Column) -> Column:
-    return F.struct(text.alias("text"), end.cast("long").alias("end"))
+    replaced = F.transform(F.array(F.encode(text, "UTF-32")), kept)[0]
+    return F.when(F.size(spans) > 0, replaced).otherwise(text)

@@ -86,3 +86,9 @@ def test_redacting_merges_overlaps_and_spares_examples(spark):
     assert values(cleaned, "doc_id", "text") == list(
         enumerate(["😀 [SECRET] and é [SECRET].", *texts[1:]])
     )
+
+
+def test_a_long_text_full_of_secrets_is_redacted(spark):
+    text = "".join(f"\ufeffé token=a{number:08}\n" for number in range(20_000))
+    cleaned = redact_secrets(documents(spark, [text], source="a"), mark="_")
+    assert values(cleaned, "text") == ["\ufeffé _\n" * 20_000]

@@ -5,10 +5,11 @@ object store. Every executor must be able to reach it.
 """
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -80,13 +81,13 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
+        files, root = _opened(uri)
         records = (
             encode_record(*_page_record(date, **page), compress)
             for batch in batches
             for page in batch.to_pylist()
         )
-        for number, first in zip(count(), records):
+        for number, first in enumerate(records):
             name = f"pages-{TaskContext.get().partitionId():06}-{number:04}{suffix}"
             draft, written, size = f"{root}/_{uuid.uuid4().hex}", 0, 0
             with files.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
@@ -111,6 +112,8 @@ def write_archives(
         copies = digests.join(store(groups.where("pages > 1")), "digest")
         revisits = store(copies.where("page_id != original").select("page_id", "original"))
         planned = typed.join(broadcast_if_few(revisits), "page_id", "left")
+        # In a fixed order, every attempt of a task writes the same files.
+        planned = planned.sortWithinPartitions("page_id")
         return materialize(planned.mapInArrow(write, "file string, records long, bytes long"))
 
 
@@ -127,7 +130,7 @@ def read_archives(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            files, path = FileSystem.from_uri(uri)
+            files, path = _opened(uri)
             rows, held = [], 0
             with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
                 for entry in salvage(file, max_record_bytes):
@@ -169,6 +172,11 @@ def page_id_of(record_id: Column | str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
 
+def _opened(uri: str) -> tuple[FileSystem, str]:
+    """PyArrow's file system and path for a Hadoop URI."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _page_record(
     date: str, page_id: int, url: bytes, payload: bytes, original: int | None
 ) -> tuple[dict[str, str], bytes]:
@@ -186,7 +194,8 @@ def _page_record(
     ).encode()
     if original is None:
         return fields, head + payload
-    return fields | {"WARC-Refers-To": f"<urn:page:{original}>", "WARC-Profile": _SAME_PAYLOAD}, head
+    pointer = {"WARC-Refers-To": f"<urn:page:{original}>", "WARC-Profile": _SAME_PAYLOAD}
+    return fields | pointer, head
 
 
 def _entry_row(entry: Record | Gap) -> dict:

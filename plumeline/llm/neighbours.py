@@ -28,15 +28,15 @@ def nearest_neighbours(
     tables: int = 16,
     projections: int = 10,
     sample_rows: int = 4096,
-    shard_values: int = 1 << 19,
+    shard_values: int = 1 << 22,
 ) -> DataFrame:
     """The ``k`` nearest rows found per query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have ``vec_id`` and ``embedding``. A query never finds its own id. ``score`` is the
     exact distance in double precision, and ties go to the smaller id. Every row is indexed; only
     the slot width and number of probes are fitted, on ``sample_rows`` rows, to reach ``recall``.
-    A query whose probes find fewer than ``k`` rows visits all buckets. A task holds a shard of
-    about ``shard_values`` numbers and a block of queries eight times as large.
+    A query whose probes find fewer than ``k`` rows visits all buckets. A task holds a shard and a
+    block of queries of up to about ``shard_values`` numbers each, which changes no result.
 
     Vectors that are null, empty or zero, hold a null or non-finite number, or differ from the
     most common length take no part. Rows without an id are left out, a repeated id counts once
@@ -53,8 +53,9 @@ def nearest_neighbours(
     family = fit_family(_matrix(sample, dimension), k, recall, tables, projections)
 
     def search(some: DataFrame, count: int, family: HashFamily | None) -> DataFrame:
-        shards = ceil(row_count * dimension / shard_values)
-        blocks = max(1, ceil(count * dimension / (8 * shard_values)))
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        shards = max(cores, ceil(row_count * dimension / shard_values))
+        blocks = max(1, ceil(count * dimension / shard_values))
         shard_side = _dealt(rows, "shard", shards, "block", blocks)
         query_side = _dealt(some, "block", blocks, "shard", shards)
         found = shard_side.cogroup(query_side).applyInArrow(

@@ -67,13 +67,14 @@ def train_crf(
     features: np.ndarray,
     labels: np.ndarray,
     lengths: np.ndarray,
-    feature_count: int,
+    penalties: np.ndarray,
     label_count: int,
     rounds: int = 80,
-    penalty: float = 0.02,
     rate: float = 0.3,
 ) -> Crf:
-    """Maximize the conditional likelihood less a square penalty, by full-batch Adam."""
+    """Maximize the conditional likelihood less a square penalty per feature, by Adam."""
+    feature_count = len(penalties)
+    penalty = np.pad(penalties, (0, label_count), "minimum")[:, None]
     values = np.zeros((feature_count + label_count, label_count))
     model = Crf(values[:feature_count], values[feature_count:])
     followed = np.setdiff1d(np.arange(len(labels)), np.cumsum(lengths) - 1)

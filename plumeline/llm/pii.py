@@ -18,7 +18,7 @@ from plumeline.llm.crf import Crf, train_crf
 from plumeline.llm.hashing import offsets_of
 from plumeline.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from plumeline.llm.spans import redacted
-from plumeline.llm.word_shapes import FEATURE_COUNT, Tokens
+from plumeline.llm.word_shapes import PENALTIES, Tokens
 
 # Label 0 is ordinary text.
 LABELS = ("other", *PATTERN_KINDS, "id", "name", "address")
@@ -31,9 +31,14 @@ _EXCERPT_WORDS = 8
 
 
 def written_examples(spark: SparkSession) -> DataFrame:
-    """The hand-labelled lines that come with the library, as ``text`` and ``spans``."""
+    """The hand-labelled lines that come with the library, as ``text`` and ``spans``.
+
+    Each comes once on its own, and once as running text with another line after it.
+    """
+    lines = files(__package__).joinpath("pii_examples.txt").read_text("utf-8").splitlines()[1:]
+    running = [f"{line} {lines[place - len(lines) // 2]}" for place, line in enumerate(lines)]
     texts, labels = [], []
-    for line in files(__package__).joinpath("pii_examples.txt").read_text("utf-8").splitlines()[1:]:
+    for line in lines + running:
         text, *marked = re.split(r"\{(\w+)\|(.*?)\}", line)
         spans = []
         for kind, value, after in zip(marked[::3], marked[1::3], marked[2::3]):
@@ -55,7 +60,7 @@ def corpus_examples(docs: DataFrame, rows_per_kind: int = 200) -> DataFrame:
         for _, chunk in document_chunks(batches):
             texts = [excerpt for text in chunk for excerpt in _excerpts(text)]
             spans = [list(pattern_spans(text, checksums=False)) for text in texts]
-            yield pa.record_batch([pa.array(texts), pa.array(spans, _ARROW_SPANS)], ["text", "spans"])
+            yield pa.record_batch({"text": texts, "spans": pa.array(spans, _ARROW_SPANS)})
 
     texts = docs.select(F.col("text").cast("string"))
     likely = F.col("text").rlike("[0-9@]")
@@ -81,7 +86,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 2000) -> Crf:
             first = np.searchsorted(tokens.ends, origin + span.start, side="right")
             end = np.searchsorted(tokens.starts, origin + span.end)
             labels[first:end] = LABELS.index(span.kind)
-    return train_crf(tokens.features, labels, tokens.line_lengths, FEATURE_COUNT, len(LABELS))
+    return train_crf(tokens.features, labels, tokens.line_lengths, PENALTIES, len(LABELS))
 
 
 def personal_data(text: Column | str, tagger: Crf) -> Column:

@@ -26,7 +26,10 @@ _LONGEST = 23
 _MARK_SHAPES = 129
 _WORD_SHAPES = 16 * (_LONGEST + 1)
 _SHAPES = 2 * (_MARK_SHAPES + _WORD_SHAPES + 2 * len(CUES))
-FEATURE_COUNT = (2 * REACH + 1) * _SHAPES
+
+# The penalty on each feature's weights. It grows with the distance from the token, so that a small
+# training table teaches shapes first, and surroundings only where it must.
+PENALTIES = np.repeat(0.03 + 0.6 * np.abs(np.arange(-REACH, REACH + 1)), _SHAPES)
 
 
 @dataclass(frozen=True)

@@ -17,13 +17,10 @@ BROADCAST_BYTES = 64 << 20
 # The models with a row per reading. They are large, so they are partitioned by date.
 _PER_READING = ("stg_measurements", "corrected_readings", *FACT_MODELS)
 
-# Live tables with a few rows per sensor are split this many ways, so that a batch of few sensors
-# rewrites a small part of them.
-SENSOR_BUCKETS = 16
 
-
-def sensor_bucket() -> Column:
-    return F.pmod(F.hash("sensor_id"), F.lit(SENSOR_BUCKETS))
+def sensor_bucket(buckets: int) -> Column:
+    """Splits a live table, so that a batch of few sensors rewrites a small part of it."""
+    return F.pmod(F.hash("sensor_id"), F.lit(buckets))
 
 
 def model_table(warehouse: Warehouse, name: str) -> Table:

@@ -18,13 +18,14 @@ from plumeline.operators.keyed import in_partitions, partition_values
 from plumeline.operators.lineage import temporary_steps
 from plumeline.operators.sequences import bursts, merge_spans
 from plumeline.operators.upsert import replace_rows
-from plumeline.plans.layout import SENSOR_BUCKETS, sensor_bucket
+from plumeline.plans.layout import sensor_bucket
 from plumeline.plans.merge import ReadingsTable
 from plumeline.sources.warehouse import Batch, Table, Warehouse
 from plumeline.streaming.runner import Live, run_stream
 
 MAX_SILENCE = timedelta(hours=6)
 
+_BUCKETS = 16
 _SHARD_PERIOD = timedelta(days=28)
 # The period of what has not ended yet. It lies beyond every timestamp.
 _OPEN_PERIOD = 10**7
@@ -119,10 +120,10 @@ def maintain_sessions(raw: DataFrame, warehouse: Warehouse, live: Live | None =
 
 def _shard(ended_at: str) -> Column:
     period = F.coalesce(period_number(ended_at, _SHARD_PERIOD), F.lit(_OPEN_PERIOD))
-    return period * SENSOR_BUCKETS + sensor_bucket()
+    return period * _BUCKETS + sensor_bucket(_BUCKETS)
 
 
 def _ended_since(table: Table, day: int) -> DataFrame:
     """The shards with what ended on or after a day, or has not ended yet."""
-    first = day // _SHARD_PERIOD.days * SENSOR_BUCKETS
+    first = day // _SHARD_PERIOD.days * _BUCKETS
     return table.read(shard for shard in table.partitions() if shard >= first)

@@ -1,7 +1,9 @@
 """Stopping jobs at the worst moments: before a table notes a write, and while it moves one."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import TypeVar
 from unittest.mock import patch
 
@@ -13,7 +15,12 @@ _STOP = "stopped for the test"
 
 
 def run_with_stops(job: Callable[[], Result], at_write: int = 2) -> Result:
-    """Rerun the job until it ends, stopping it twice at the given write of each of its tables.
+    with stopping(at_write):
+        return until_done(job)
+
+
+def stopping(at_write: int = 2) -> AbstractContextManager:
+    """Stop jobs twice at the given write of each of their tables.
 
     The first stop comes when the files are written. The second comes when the write is noted, and
     one of the folders that it replaces has been moved away.
@@ -34,14 +41,26 @@ def run_with_stops(job: Callable[[], Result], at_write: int = 2) -> Result:
             raise OSError(_STOP)
         return noted
 
-    with patch.object(Table, "_commit", commit_or_stop):
-        for stops in range(40):
-            try:
-                result = job()
-            except Exception as error:
-                if _STOP not in f"{error} {error.__cause__}":
-                    raise
-            else:
-                assert stops, "the job was never stopped"
-                return result
+    return patch.object(Table, "_commit", commit_or_stop)
+
+
+def until_done(job: Callable[[], Result]) -> Result:
+    """Rerun a job after each stop."""
+    for stops in range(40):
+        try:
+            result = job()
+        except Exception as error:
+            if _STOP not in f"{error} {error.__cause__}":
+                raise
+        else:
+            assert stops, "the job was never stopped"
+            return result
     raise AssertionError("the job makes no progress")
+
+
+def each_at_once(check: Callable[[str], None], names: Iterable[str]) -> None:
+    """Run a check per name side by side, since each keeps less than one core busy."""
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(check, name) for name in names}
+    if failed := {name: run.exception() for name, run in runs.items() if run.exception()}:
+        raise ExceptionGroup(", ".join(failed), list(failed.values()))

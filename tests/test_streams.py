@@ -11,13 +11,13 @@ from plumeline.functions.clock import day_number
 from plumeline.queries import models
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.topics import FolderLog
-from plumeline.sources.warehouse import Table
+from plumeline.sources.warehouse import Table, Warehouse
 from plumeline.streaming import cities, readings, sensors
 from plumeline.streaming.consumer import load_raw
 from tests.compare import assert_same, expected
 from tests.odd_network import odd_deliveries
 from tests.rows import as_arrow, at, data_files, delivery, land, message, payload, values
-from tests.stops import run_with_stops
+from tests.stops import each_at_once, run_with_stops, stopping, until_done
 
 LIVE_TABLES = {
     "stream_staging_upsert": readings.maintain_staging,
@@ -49,10 +49,14 @@ def late_batches(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("name", LIVE_TABLES)
-def test_late_rows_and_stops_change_nothing(spark, late_batches, warehouse, name):
-    table = run_with_stops(lambda: LIVE_TABLES[name](stream_of(spark, late_batches), warehouse))
-    assert_same(table, expected(late_batches, name))
+def test_late_rows_and_stops_change_nothing(spark, late_batches):
+    def check(name: str) -> None:
+        warehouse = Warehouse(spark)
+        table = until_done(lambda: LIVE_TABLES[name](stream_of(spark, late_batches), warehouse))
+        assert_same(table, expected(late_batches, name))
+
+    with stopping():
+        each_at_once(check, LIVE_TABLES)
 
 
 def ends_of_the_calendar(poll: int) -> list[dict]:
@@ -74,12 +78,14 @@ def broken_clocks(tmp_path_factory) -> str:
     return land(folder, "raw_measurements", [*ends_of_the_calendar(1), delivery(value=80.0)])
 
 
-@pytest.mark.parametrize("name", LIVE_TABLES)
-def test_times_beyond_the_ends_of_the_calendar_stall_no_stream(spark, broken_clocks, warehouse, name):
-    found = LIVE_TABLES[name](stream_of(spark, broken_clocks), warehouse)
-    # The two engines spell such years differently, and so hash them differently.
-    found = found.drop("measurement_id")
-    assert_same(found, expected(broken_clocks, name).select(found.columns))
+def test_times_beyond_the_ends_of_the_calendar_stall_no_stream(spark, broken_clocks):
+    def check(name: str) -> None:
+        found = LIVE_TABLES[name](stream_of(spark, broken_clocks), Warehouse(spark))
+        # The two engines spell such years differently, and so hash them differently.
+        found = found.drop("measurement_id")
+        assert_same(found, expected(broken_clocks, name).select(found.columns))
+
+    each_at_once(check, LIVE_TABLES)
 
 
 def test_messages_from_beyond_the_calendar_are_merged(spark, tmp_path, warehouse):
@@ -90,29 +96,31 @@ def test_messages_from_beyond_the_calendar_are_merged(spark, tmp_path, warehouse
     assert values(merged.where("change != 'kept'"), "change") == ["inserted", "updated"]
 
 
-@pytest.mark.parametrize("name", LIVE_TABLES)
-def test_repeats_write_nothing_and_a_late_row_writes_little(spark, tmp_path, warehouse, name):
-    def files_after(rows: list[dict]) -> set:
-        LIVE_TABLES[name](stream_of(spark, land(tmp_path, "raw_measurements", rows)), warehouse)
-        return data_files(warehouse.path)
-
-    def row_count(files: set) -> int:
-        return sum(pq.read_metadata(file).num_rows for file in files)
-
+def test_repeats_write_nothing_and_a_late_row_writes_little(spark, tmp_path):
     levels = {1: 60.0, 2: 70.0, 3: 80.0, 4: 10.0}
-    rows = [
-        delivery(sensor_id=sensor, measured_at=at(hour, day), value=value, ingested_at=at(poll, day))
+    history = [
+        delivery(sensor_id=sensor, measured_at=at(hour, day), value=v, ingested_at=at(poll, day))
         for sensor in range(64)
         for day in range(12)
-        for hour, value in levels.items()
+        for hour, v in levels.items()
         for poll in (5, 6)
     ]
-    files = files_after(rows)
-    assert files_after(rows) == files
-    late = [delivery(sensor_id=5, measured_at=at(3.5, 1), value=99.0)]
-    if name == "stream_latest_readings":
-        late = [delivery(sensor_id=5, measured_at=at(5, 11))]
-    assert 0 < row_count(files_after(late) - files) < row_count(files) / 8
+
+    def check(name: str) -> None:
+        warehouse = Warehouse(spark)
+
+        def file_rows_after(rows: list[dict]) -> dict:
+            folder = land(tmp_path / name, "raw_measurements", rows)
+            LIVE_TABLES[name](stream_of(spark, folder), warehouse)
+            return {file: pq.read_metadata(file).num_rows for file in data_files(warehouse.path)}
+
+        before = file_rows_after(history)
+        assert file_rows_after(history) == before
+        time = at(5, 11) if name == "stream_latest_readings" else at(3.5, 1)
+        after = file_rows_after([delivery(sensor_id=5, measured_at=time, value=99.0)])
+        assert 0 < sum(after[file] for file in after.keys() - before) < sum(before.values()) / 8
+
+    each_at_once(check, LIVE_TABLES)
 
 
 def test_first_arrivals_pass_once_and_are_forgotten(spark, tmp_path, warehouse):

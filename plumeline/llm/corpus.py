@@ -39,6 +39,16 @@ def unique_texts(docs: DataFrame) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
 
 
+def drawn(rows: DataFrame, key: str, row_count: int, size: int) -> DataFrame:
+    """At most ``size`` of ``row_count`` rows, by a hash of their id and so the same in every run.
+
+    The rows are thinned out first. A plain top-k would gather ``size`` rows from every task.
+    """
+    draw = F.xxhash64(key)
+    thinned = rows.where(F.pmod(draw, F.lit(row_count // (2 * size) + 1)) == 0)
+    return thinned.orderBy(draw).limit(size)
+
+
 def text_chunks(
     column: pa.Array, chunk_bytes: int = CHUNK_BYTES, chunk_rows: int = 4096
 ) -> Iterator[tuple[slice, list[str]]]:

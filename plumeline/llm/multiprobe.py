@@ -7,15 +7,15 @@ others, "Multi-probe LSH", 2007).
 """
 
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 
 from plumeline.llm.hashing import mix, odd_numbers
 from plumeline.operators.kernels import ranges
 
-# The width of a slot in distances to a k-th neighbour, and the buckets on offer per table.
-_WIDTH = 3.0
+# The least width of a slot in distances to a k-th neighbour, and the buckets on offer per table.
+_WIDTH = 2.0
 _PERTURBATIONS = 256
 
 
@@ -99,17 +99,18 @@ def fit_family(
     queries = sample[:trials]
     apart = np.array([distances(sample, query) for query in queries])
     truth = np.argsort(apart, axis=1)[:, 1 : k + 1]
-    reach = np.median(np.take_along_axis(apart, truth, 1)[:, -1]) if truth.size else 1.0
-    directions = random.standard_normal((sample.shape[1], tables, projections)) / (_WIDTH * reach)
-    crossings = _likely_crossings(projections)
-    shifts = random.random((tables, projections))
-    family = HashFamily(directions, shifts, crossings, tables * crossings.shape[1])
-    if not truth.size:
-        return family
-    index = Tables(family, sample)
-    needed = [index.first_probes(query)[rows] + 1 for query, rows in zip(queries, truth)]
-    probes = np.quantile(needed, recall, method="higher")
-    return replace(family, probes=int(np.clip(probes, tables, family.probes)))
+    reach = np.median(np.take_along_axis(apart, truth, 1)[:, -1]) if truth.size else 0.0
+    directions = random.standard_normal((sample.shape[1], tables, projections))
+    shifts, crossings = random.random((tables, projections)), _likely_crossings(projections)
+    for widening in count():
+        width = _WIDTH * (reach or 1.0) * 1.25**widening
+        family = HashFamily(directions / width, shifts, crossings, tables * crossings.shape[1])
+        if not truth.size:
+            return family
+        index = Tables(family, sample)
+        needed = [index.first_probes(query)[rows] + 1 for query, rows in zip(queries, truth)]
+        if (probes := int(np.quantile(needed, recall, method="higher"))) <= family.probes:
+            return replace(family, probes=max(probes, tables))
 
 
 def _likely_crossings(projections: int) -> np.ndarray:

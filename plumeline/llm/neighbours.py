@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumeline.llm.corpus import one_row_per_id
+from plumeline.llm.corpus import drawn, one_row_per_id
 from plumeline.llm.multiprobe import HashFamily, Tables, distances, fit_family
 from plumeline.operators.lineage import materialize
 
@@ -24,7 +24,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    recall: float = 0.95,
+    recall: float = 0.99,
     tables: int = 16,
     projections: int = 10,
     sample_rows: int = 4096,
@@ -49,7 +49,7 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], _RESULT)
     dimension, row_count = common
     rows, asking = (side.where(F.size("embedding") == dimension) for side in (rows, asking))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()
+    sample = drawn(rows, "vec_id", row_count, sample_rows).toArrow()
     family = fit_family(_matrix(sample, dimension), k, recall, tables, projections)
 
     def search(some: DataFrame, count: int, family: HashFamily | None) -> DataFrame:
@@ -85,6 +85,7 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
     return rows.select(
         F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))).alias(other),
+        # Both sides can come from one table. The aliases keep their columns apart in the cogroup.
         F.col("vec_id").alias("vec_id"),
         F.col("embedding").alias("embedding"),
     ).groupBy("shard", "block")

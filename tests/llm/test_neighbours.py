@@ -38,6 +38,17 @@ def test_probes_start_at_home_and_find_neighbours_among_few_candidates():
     assert np.mean([len(probing.candidates(query)) for query in vectors[:100]]) < 200
 
 
+def test_slots_widen_until_the_sparse_part_of_the_data_is_reached_too():
+    random = np.random.default_rng(2)
+    vectors = np.vstack([random.normal(size=(300, 24)), 9 + random.normal(size=(700, 24)) / 20])
+    index = Tables(fit_family(vectors, k=10, recall=0.99, tables=16, projections=10), vectors)
+    found = [
+        np.isin(np.argsort(distances(vectors, query))[1:11], index.candidates(query))
+        for query in vectors[:100]
+    ]
+    assert np.mean(found) >= 0.9
+
+
 def test_recall_over_many_shards_with_a_third_of_the_rows_alike(spark):
     vectors = clustered(6000)
     vectors[::3] = vectors[0]

@@ -69,7 +69,7 @@ def train_crf(
     lengths: np.ndarray,
     penalties: np.ndarray,
     label_count: int,
-    rounds: int = 80,
+    rounds: int = 120,
     rate: float = 0.3,
 ) -> Crf:
     """Maximize the conditional likelihood less a square penalty per feature, by Adam."""

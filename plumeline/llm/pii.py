@@ -13,12 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumeline.llm.corpus import document_chunks, text_function
+from plumeline.llm.corpus import document_chunks, drawn, text_function
 from plumeline.llm.crf import Crf, train_crf
 from plumeline.llm.hashing import offsets_of
 from plumeline.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from plumeline.llm.spans import redacted
-from plumeline.llm.word_shapes import PENALTIES, Tokens
+from plumeline.llm.word_shapes import Tokens, feature_penalties
+from plumeline.operators.keyed import top_per_key
 
 # Label 0 is ordinary text.
 LABELS = ("other", *PATTERN_KINDS, "id", "name", "address")
@@ -49,11 +50,12 @@ def written_examples(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"text": texts, "spans": pa.array(labels, _ARROW_SPANS)}))
 
 
-def corpus_examples(docs: DataFrame, rows_per_kind: int = 200) -> DataFrame:
+def corpus_examples(docs: DataFrame, pool_rows: int = 4000, rows_each: int = 200) -> DataFrame:
     """Excerpts of a corpus labelled by the patterns, which show a tagger the corpus's own prose.
 
-    Of documents with and without a digit or @, ``rows_per_kind`` are drawn each. They give the
-    words around their first match of each kind, or else their first words. Checksums are ignored.
+    From a sample of ``pool_rows`` documents, ``rows_each`` with and without a digit or @ are
+    taken. They give the words around their first match of each kind, or else their first words.
+    Checksums are ignored, so that the tagger learns the shape of a card number.
     """
 
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,13 +64,11 @@ def corpus_examples(docs: DataFrame, rows_per_kind: int = 200) -> DataFrame:
             spans = [list(pattern_spans(text, checksums=False)) for text in texts]
             yield pa.record_batch({"text": texts, "spans": pa.array(spans, _ARROW_SPANS)})
 
-    texts = docs.select(F.col("text").cast("string"))
+    texts = docs.select("doc_id", F.col("text").cast("string"))
+    pool = drawn(texts, "doc_id", docs.count(), pool_rows).dropna(subset="text")
     likely = F.col("text").rlike("[0-9@]")
-    marked, plain = (
-        texts.where(condition).orderBy(F.xxhash64("text")).limit(rows_per_kind)
-        for condition in (likely, ~likely)
-    )
-    return marked.union(plain).mapInArrow(excerpts, f"text string, spans {_SPANS}")
+    chosen = top_per_key(pool, [likely], [F.xxhash64("doc_id", "text")], rows_each, "place")
+    return chosen.mapInArrow(excerpts, f"text string, spans {_SPANS}")
 
 
 def train_tagger(labelled: DataFrame, max_rows: int = 2000) -> Crf:
@@ -77,8 +77,8 @@ def train_tagger(labelled: DataFrame, max_rows: int = 2000) -> Crf:
     At most ``max_rows`` rows are used, drawn by hash. Null texts are skipped, null spans mean
     none, and a table without tokens gives a tagger that finds nothing.
     """
-    drawn = labelled.select("text", "spans").dropna(subset="text")
-    rows = drawn.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
+    usable = labelled.select("text", "spans").dropna(subset="text")
+    rows = usable.orderBy(F.xxhash64("text", "spans")).limit(max_rows).collect()
     tokens = Tokens.of([row.text for row in rows] or [""])
     labels = np.zeros(len(tokens.starts), np.intp)
     for row, origin in zip(rows, tokens.first_point):
@@ -86,7 +86,7 @@ def train_tagger(labelled: DataFrame, max_rows: int = 2000) -> Crf:
             first = np.searchsorted(tokens.ends, origin + span.start, side="right")
             end = np.searchsorted(tokens.starts, origin + span.end)
             labels[first:end] = LABELS.index(span.kind)
-    return train_crf(tokens.features, labels, tokens.line_lengths, PENALTIES, len(LABELS))
+    return train_crf(tokens.features, labels, tokens.line_lengths, feature_penalties(), len(LABELS))
 
 
 def personal_data(text: Column | str, tagger: Crf) -> Column:

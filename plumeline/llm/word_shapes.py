@@ -22,15 +22,12 @@ CUES = (
 REACH = 4
 
 _SPACE, _LOWER, _UPPER, _DIGIT, _MARK = 0, 1, 2, 4, 8
+_CUE_HINT, _DIGIT_HINT, _AT_HINT = 1, 2, 4
 _LONGEST = 23
 _MARK_SHAPES = 129
 _WORD_SHAPES = 16 * (_LONGEST + 1)
 _SHAPES = 2 * (_MARK_SHAPES + _WORD_SHAPES + 2 * len(CUES))
 
-# The penalty on each feature's weights. It grows with the distance from the token, so that a small
-# training table teaches shapes first, and surroundings only where it must.
-PENALTIES = np.repeat(0.03 + 0.6 * np.abs(np.arange(-REACH, REACH + 1)), _SHAPES)
-
 
 @dataclass(frozen=True)
 class Tokens:
@@ -56,6 +53,16 @@ class Tokens:
         return cls(starts, ends, first_point, lines, _in_context(shapes, lines))
 
 
+def feature_penalties() -> np.ndarray:
+    """The penalty on each feature's weights.
+
+    Except for cues, it grows with the distance from the token. A small training table so teaches
+    shapes and cues first, and other surroundings only where it must.
+    """
+    distances = np.abs([*range(-REACH, REACH + 1), 0])
+    return 0.03 + 0.6 * np.outer(distances, _hints() != _CUE_HINT).ravel()
+
+
 def _kind(character: str) -> int:
     if character.isalpha():
         return _UPPER if character.isupper() else _LOWER
@@ -87,8 +94,23 @@ def _shapes(
 
 
 def _in_context(shapes: np.ndarray, lines: np.ndarray) -> np.ndarray:
-    """A row per place around a token. Shape 0 stands for what lies beyond its line."""
+    """A row per place around a token, and one for whether a cue, a digit or an @ is in any.
+
+    Shape 0 stands for what lies beyond the token's line.
+    """
     places = np.arange(len(shapes)) + np.repeat(np.arange(len(lines)) * REACH, lines)
-    spaced = np.zeros(len(shapes) + (len(lines) + 1) * REACH, np.int16)
+    spaced = np.zeros(len(shapes) + (len(lines) + 2) * REACH, np.int16)
     spaced[places + REACH] = shapes
-    return np.array([spaced[slot:].take(places) + slot * _SHAPES for slot in range(2 * REACH + 1)])
+    hints = _hints().take(spaced)
+    nearby = np.bitwise_or.reduce([np.roll(hints, -slot) for slot in range(2 * REACH + 1)])
+    rows = [*(spaced[slot:] for slot in range(2 * REACH + 1)), nearby]
+    return np.array([row.take(places) + slot * _SHAPES for slot, row in enumerate(rows)])
+
+
+def _hints() -> np.ndarray:
+    """For each shape, one bit each for a cue, a word with a digit, and an @."""
+    word = np.arange(_SHAPES) // 2 - _MARK_SHAPES
+    is_cue = word >= _WORD_SHAPES
+    has_digit = (word >= 2 * _DIGIT * (_LONGEST + 1)) & ~is_cue
+    is_at = word + _MARK_SHAPES == ord("@") + 1
+    return (_CUE_HINT * is_cue + _DIGIT_HINT * has_digit + _AT_HINT * is_at).astype(np.int16)

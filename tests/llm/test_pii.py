@@ -70,6 +70,16 @@ def test_decoding_and_marginals_equal_a_sum_over_all_paths():
     assert np.allclose(found_chances, chances) and np.allclose(found_moves, moves)
 
 
+@pytest.fixture(scope="module")
+def corpus_tagger(spark, medium_network):
+    docs = spark.read.parquet(f"{medium_network}/documents.parquet")
+    return pii.train_tagger(pii.written_examples(spark).union(pii.corpus_examples(docs)))
+
+
+def test_excerpts_of_a_corpus_do_not_crowd_out_the_written_examples(corpus_tagger):
+    test_the_tagger_finds_unseen_values_in_unseen_sentences(corpus_tagger)
+
+
 def test_the_tagger_finds_unseen_values_in_unseen_sentences(tagger):
     draw = random.Random(0)
 
@@ -111,7 +121,8 @@ def test_odd_rows(spark, tagger):
     ]
     cleaned = pii.redact_personal_data(docs, tagger, "_")
     assert cleaned.columns == docs.columns
-    assert values(cleaned.where("doc_id = 4 OR doc_id IS NULL"), "text") == [None, *["Call _ now."] * 2]
+    shown = cleaned.where("doc_id = 4 OR doc_id IS NULL")
+    assert values(shown, "text") == [None, *["Call _ now."] * 2]
 
 
 def test_without_examples_only_the_patterns_remain(spark):

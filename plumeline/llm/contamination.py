@@ -101,10 +101,9 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, min_words: int) ->
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches):
             words = Words.of(chunk, letters_and_digits)
-            bounds = words.first_word
-            sets = ShingleSets.of(words.hashes, bounds[:-1], bounds[1:], shingle_words)
+            sets = words.shingle_sets(shingle_words)
             keys = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
-            yield rows.append_column("keys", keys).filter(np.diff(bounds) >= min_words)
+            yield rows.append_column("keys", keys).filter(np.diff(words.first_word) >= min_words)
 
     items = (
         benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))

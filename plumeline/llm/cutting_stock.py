@@ -92,7 +92,9 @@ def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> i
     return leaving
 
 
-def _priced_patterns(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Iterator[np.ndarray]:
+def _priced_patterns(
+    lengths: np.ndarray, values: np.ndarray, capacity: int
+) -> Iterator[np.ndarray]:
     """For each length, the most valuable pattern that holds it, from one unbounded knapsack."""
     best = np.zeros(capacity + 1)
     last = np.full(capacity + 1, -1)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.corpus import document_chunks
-from plumeline.llm.hashing import ShingleSets, Words
+from plumeline.llm.hashing import Words
 from plumeline.llm.linking import Judge
 from plumeline.operators.lineage import Store
 

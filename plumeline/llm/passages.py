@@ -55,10 +55,11 @@ def pasted_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, other = (
-                np.frombuffer(b"".join(batch[name].to_numpy(False)), np.uint16).reshape(-1, 2, reach)
+                np.frombuffer(b"".join(batch[name].to_numpy(False)), np.uint16)
                 for name in ("sides", "kept_sides")
             )
-            left, right = np.logical_and.accumulate((own == other) & (own != 0), axis=2).sum(2).T
+            alike = ((own == other) & (own != 0)).reshape(-1, 2, reach)
+            left, right = np.logical_and.accumulate(alike, axis=2).sum(2).T
             for doc, place in (("doc_id", "place"), ("kept_in", "kept_place")):
                 at = batch[place].to_numpy()
                 stretches = [batch[doc], at - left, at + anchor_words + right, batch["kept_in"]]

@@ -28,13 +28,14 @@ def splits_at_words(definition: str) -> bool:
     """Whether this is a byte-level tokenizer whose tokens never reach across ``_word_starts``."""
     config = json.loads(definition)
     splitter = config.get("pre_tokenizer") or {}
+    cut_at = set(f" \n{_CLOSING_MARKS}")
     return (
         config.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["lstrip"] or token["rstrip"] or set(token["content"]) & set(f" \n{_CLOSING_MARKS}")
+            token["lstrip"] or token["rstrip"] or cut_at & set(token["content"])
             for token in config.get("added_tokens", [])
         )
     )

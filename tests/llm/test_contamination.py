@@ -23,7 +23,8 @@ def leaks_of(docs, items, **options) -> list[list[tuple]]:
 
 def test_a_fingerprint_is_the_weighted_majority_of_its_window():
     draw = np.random.default_rng(0)
-    hashes, weights = draw.integers(2**64, size=90_000, dtype=np.uint64), draw.integers(1, 8, 90_000)
+    hashes = draw.integers(2**64, size=90_000, dtype=np.uint64)
+    weights = draw.integers(1, 8, 90_000)
     starts = np.array([0, 17, 40_000, 89_970])
     for start, found in zip(starts, WindowHasher(hashes, weights).fingerprints(starts, 30)):
         window = list(zip(hashes[start:][:30].tolist(), weights[start:][:30].tolist()))
@@ -71,13 +72,15 @@ def test_light_edits_are_found_and_heavy_ones_and_templates_are_not(spark):
     bodies = [*light, *inserted, *heavy, f"{template} {prose(999, 8)}"]
     docs = documents(spark, (f"{prose(200 + n, n)} {body} end" for n, body in enumerate(bodies)))
     found = leaks_of(docs, benchmark(spark, items + templated))
-    assert [[leak[0] for leak in leaks] for leaks in found] == [[n % 40] for n in range(80)] + [[]] * 41
+    wanted = [[number % 40] for number in range(80)] + [[]] * 41
+    assert [[leak[0] for leak in leaks] for leaks in found] == wanted
     assert all(0.9 < leaks[0][3] < 1 for leaks in found[:80])
 
 
 def test_odd_rows(spark):
     item, long = prose(0, 20), prose(1, 120_000)
-    items = benchmark(spark, [item, item, None, "", "too short", prose(2, 20)], [1, 1, 2, 3, 4, None])
+    listed = [item, item, None, "", "too short", prose(2, 20)]
+    items = benchmark(spark, listed, [1, 1, 2, 3, 4, None])
     texts = [None, "", "too short", prose(2, 20), f"{long} {item}", *[f"{item} and {item}"] * 2]
     docs = with_clashing_columns(documents(spark, texts, [None, 1, 2, 3, 4, 5, 5]))
     assert leaks_of(docs, with_clashing_columns(items)) == [

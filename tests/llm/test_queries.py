@@ -3,6 +3,7 @@
 import hashlib
 import re
 import zlib
+from collections import defaultdict
 
 import duckdb
 import numpy as np
@@ -15,7 +16,7 @@ from plumeline.llm import queries
 from plumeline.llm.statements import ARCHIVED_PAGES_SQL, NEAR_DUPLICATES_SQL
 from tests.compare import assert_same
 from tests.llm import test_packing, test_pii, test_secret_scan
-from tests.llm.texts import documents, edited, prose, with_clashing_columns
+from tests.llm.texts import documents, edited, prose, shingles, with_clashing_columns
 from tests.rows import records, values
 
 TABLES = ("documents", "embeddings", "pages", "benchmark", "conversations")
@@ -47,6 +48,35 @@ def test_equals_its_sql(spark, folder, query, sql):
         assert_same(query(spark, folder), connection.sql(sql).to_arrow_table())
 
 
+def test_every_repeat_of_fifty_words_is_reported_and_stays_in_one_document(spark, folder, texts):
+    def sharing(corpus: dict[int, str], size: int) -> set[int]:
+        holders = defaultdict(set)
+        for doc, text in corpus.items():
+            for shingle in shingles(text, size):
+                if len(shingle) == size:
+                    holders[hash(shingle)].add(doc)
+        return set().union(*(docs for docs in holders.values() if len(docs) > 1))
+
+    found = records(queries.repeated_text(spark, folder))
+    reported = {row["doc_id"] for row in found if row["has_repeats"]}
+    assert set() < sharing(texts, 50) <= reported <= sharing(texts, 20)
+    assert sharing({row["doc_id"]: row["text"] for row in found}, 50) == set()
+    assert all(row["text"] == texts[row["doc_id"]] for row in found if not row["removed_words"])
+
+
+def test_the_masks_of_all_views_give_back_every_spoken_turn(spark, folder):
+    trained = [
+        (view["conv_id"], view["perspective"], view["text"][slice(*map(int, span.split(":")))])
+        for view in records(queries.chat_perspectives(spark, folder))
+        for span in view["mask"].split(",")
+    ]
+    assert sorted(trained) == sorted(
+        (turn["conv_id"], turn["role"], f"{turn['text']}<|im_end|>")
+        for turn in rows_of(folder, "conversations")
+        if turn["role"] != "system"
+    )
+
+
 def test_held_out_languages_are_recognized(spark, folder):
     labels = {row["doc_id"]: row["lang"] for row in rows_of(folder, "documents")}
     found = records(queries.document_languages(spark, folder))

@@ -7,8 +7,9 @@ from plumeline.llm.secret_scan import redact_secrets, scan_secrets
 from tests.llm.texts import documents, prose, with_clashing_columns
 from tests.rows import records, values
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
@@ -33,7 +34,8 @@ def secrets_of(docs, *fields: str, **options) -> dict[int, list[tuple]]:
 
 def test_certain_spans_equal_plain_searches_also_in_odd_rows(spark):
     draw = random.Random(0)
-    parts = [*" =:'\"\n😀éſ", "token", "PassWd", "api_key", "ſecret", "AKIA", "Q7" * 4, "0f" * 6, "ab"]
+    parts = [*" =:'\"\n😀éſ", "token", "PassWd", "api_key", "ſecret"]
+    parts += ["AKIA", "Q7" * 4, "0f" * 6, "ab"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(1500)]
     texts += [None, "", "token: token: abcdefg", f"{prose(0, 100_000)} secret={'a1' * 40_000}"]
     docs = documents(spark, [*texts, texts[5], "x"], [*range(len(texts)), 5, None])

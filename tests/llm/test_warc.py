@@ -95,7 +95,8 @@ def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path,
         (None, "u", "no id"),
     )
     folder = str(tmp_path / "new archives")
-    files = warc.write_archives(with_clashing_columns(rows), folder, compress=compress, file_bytes=1)
+    rows = with_clashing_columns(rows)
+    files = warc.write_archives(rows, folder, compress=compress, file_bytes=1)
     assert values(files, "records") == [1] * 5
     found = warc.resolve_revisits(warc.read_archives(spark, folder), "payload")
     found = found.withColumns({name: warc.page_id_of(name) for name in ("record_id", "refers_to")})

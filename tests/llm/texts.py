@@ -27,7 +27,9 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
-def documents(spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more
+) -> DataFrame:
     texts = list(texts)
     columns = {
         "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()),

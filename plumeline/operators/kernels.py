@@ -60,7 +60,8 @@ def slope_statistics(
             stride = (end - first) // budget + 1
             sample = np.concatenate([part[::stride].copy() for part in slopes(low, high)])
             pivot = np.quantile(sample, 0.5, method="lower")
-            below, through = sum(np.array([(s < pivot).sum(), (s <= pivot).sum()]) for s in slopes())
+            counts = [((part < pivot).sum(), (part <= pivot).sum()) for part in slopes()]
+            below, through = np.sum(counts, axis=0)
             if rank < below:
                 high, end = np.nextafter(pivot, -np.inf), below
             elif rank >= through:

@@ -11,8 +11,8 @@ from plumeline.sources.files import OwnFolder, scratch_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# The most rows of one or two numbers each that are sent to every executor: about 64 MB.
-BROADCAST_ROWS = 4_000_000
+# The most rows of one or two numbers each that are sent to every executor: about 100 MB.
+BROADCAST_ROWS = 2_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

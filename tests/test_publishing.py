@@ -45,7 +45,8 @@ def test_groups_keep_their_own_positions_across_stops(spark, tmp_path, warehouse
         text = payload(value=offset) if text == "" else text
         return message(offset, text, partition_id=partition, sent_at=at(hour))
 
-    land(tmp_path, "topic_messages", [sent(0, 9, 3), sent(0, 12, 1), sent(1, 4, 5), sent(0, 7, 1, None)])
+    out_of_order = [sent(0, 9, 3), sent(0, 12, 1), sent(1, 4, 5), sent(0, 7, 1, None)]
+    land(tmp_path, "topic_messages", out_of_order)
     land(tmp_path, "topic_messages", [sent(0, 5, 0), sent(2, 1, 0, "{"), sent(2, 2, 0)])
     log = FolderLog(spark, str(tmp_path), files_per_batch=1)
     loader, rebuild = (ConsumerGroup(log, warehouse, name) for name in ("loader", "rebuild"))

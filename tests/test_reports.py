@@ -42,8 +42,8 @@ def test_a_station_sent_under_two_cities_in_one_poll_is_contested(spark, landed)
 
 
 def test_a_gap_is_reported_after_the_feed_has_resumed(spark, landed, tmp_path):
-    cities = [{"city": name, "lat": 0.0, "lon": 0.0, "country": "XA"} for name in ("Alder", "Birch")]
-    land(tmp_path, "cities", cities)
+    place = {"lat": 0.0, "lon": 0.0, "country": "XA"}
+    land(tmp_path, "cities", [{"city": name, **place} for name in ("Alder", "Birch")])
     times = [at(0), at(20), at(20, days=18)]
     folder = landed(*(delivery(measured_at=time, ingested_at=time) for time in times))
     found = audits.city_feed_freshness(spark, folder, date(2025, 3, 1))
@@ -162,7 +162,8 @@ def test_a_dense_area_is_compared_in_many_tasks_and_equals_all_pairs(spark, monk
         [other[2] for other in rows if other != own and kilometres(own[3:], other[3:]) <= 25]
         for own in rows
     ]
-    assert values(compare_with_neighbours(days), "location_id", "neighbours", "neighbour_median") == [
+    found = compare_with_neighbours(days)
+    assert values(found, "location_id", "neighbours", "neighbour_median") == [
         (number, len(levels), median(levels)) for number, levels in enumerate(around)
     ]
     middles = spatial.middles_nearby(days.selectExpr("*", "0 AS day"), "avg_pm25", "day", 25)
@@ -210,5 +211,6 @@ def test_one_smog_day_does_not_turn_a_falling_trend(spark, landed):
 def test_the_median_slope_is_exact_when_few_slopes_fit_in_memory(points, levels):
     draw = np.random.default_rng(points)
     times, means = np.cumsum(draw.integers(1, 4, points)), draw.integers(levels, size=points) / 4
-    slopes = [(means[b] - means[a]) / (times[b] - times[a]) for a, b in combinations(range(points), 2)]
+    pairs = combinations(range(points), 2)
+    slopes = [(means[b] - means[a]) / (times[b] - times[a]) for a, b in pairs]
     assert slope_statistics(times, means, budget=50) == (median(slopes), np.sign(slopes).sum())

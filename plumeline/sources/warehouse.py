@@ -244,7 +244,7 @@ class Table:
         return self._commit(replace(state, staged=None, retired=[]))
 
     def _aside(self, state: _State) -> Folder:
-        return self._side.child(f"replaced/{state.version}")
+        return self._side.child(f"replaced/{state.version}{state.staged.removeprefix('staged')}")
 
     def _writable(self) -> _State:
         state = self._state()

@@ -14,16 +14,16 @@ Result = TypeVar("Result")
 _STOP = "stopped for the test"
 
 
-def run_with_stops(job: Callable[[], Result], at_write: int = 2) -> Result:
-    with stopping(at_write):
+def run_with_stops(job: Callable[[], Result], **moments) -> Result:
+    with stopping(**moments):
         return until_done(job)
 
 
-def stopping(at_write: int = 2) -> AbstractContextManager:
-    """Stop jobs twice at the given write of each of their tables.
+def stopping(at_write: int = 2, while_moving: bool = True) -> AbstractContextManager:
+    """Stop jobs at the given write of each of their tables.
 
-    The first stop comes when the files are written. The second comes when the write is noted, and
-    one of the folders that it replaces has been moved away.
+    One stop comes when the files are written. Another comes ``while_moving``: the write is noted,
+    and one of the folders that it replaces has been moved away.
     """
     writes: Counter[str] = Counter()
     commit = Table._commit
@@ -35,7 +35,7 @@ def stopping(at_write: int = 2) -> AbstractContextManager:
         if writes[table.path] == at_write:
             raise OSError(_STOP)
         noted = commit(table, state)
-        if writes[table.path] == at_write + 1:
+        if while_moving and writes[table.path] == at_write + 1:
             for name in state.retired[:1]:
                 table._data.child(name).move_into(table._aside(state).child(name))
             raise OSError(_STOP)

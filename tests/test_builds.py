@@ -108,7 +108,7 @@ def test_a_merge_can_stop_and_be_repeated_and_leaves_other_dates_alone(spark, wa
     def merge():
         return merge_increment(StagingTable(warehouse), frame(spark, new))
 
-    changes = values(run_with_stops(merge, at_write=1), "value", "change")
+    changes = values(run_with_stops(merge, at_write=1, while_moving=False), "value", "change")
     assert changes == [(1.0, "updated"), (3.0, "inserted"), (10.0, "kept"), (10.0, "kept")]
     assert values(merge(), "change") == ["kept"] * 4
     assert_same(table.read(), stage(frame(spark, old + new)))

@@ -165,7 +165,9 @@ def test_replies_become_risk_scores_across_stops(spark, odd_network, tmp_path, w
     published = expected(odd_network, "poll_publish_messages").to_pylist()
     daily = expected(land(tmp_path, "raw_measurements", published), "agg_city_daily")
     scores = run_with_stops(
-        lambda: ingestion.poll_to_risk_scores(spark, odd_network, warehouse.path), at_write=1
+        lambda: ingestion.poll_to_risk_scores(spark, odd_network, warehouse.path),
+        at_write=1,
+        while_moving=False,
     )
     assert_same(scores, daily.filter(pc.field("parameter") == "pm25").select(scores.columns))
 

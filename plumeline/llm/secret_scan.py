@@ -58,8 +58,12 @@ def redact_secrets(
     repository: str = "doc_id",
     example_owners: int = 5,
     mark: str = "[SECRET]",
+    length_column: str | None = None,
 ) -> DataFrame:
-    """``docs`` with ``mark`` in place of all that ``scan_secrets`` finds, except examples."""
+    """``docs`` with ``mark`` in place of all that ``scan_secrets`` finds, except examples.
+
+    Changed rows get their new number of characters in ``length_column``. Others stay as they are.
+    """
     judged = _judged(_owned_texts(docs, owner, repository), example_owners)
     unsafe = F.filter("secrets", lambda secret: secret.verdict != "example")
     found = materialize(judged.select("doc_id", unsafe.alias("spans")))
@@ -68,7 +72,10 @@ def redact_secrets(
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("doc"))
     cleaned = F.col("doc").withField("text", redacted(F.col("doc.text"), F.col("spans"), mark))
     changed = rows.join(ids, "doc_id", "semi").join(found, "doc_id").select(cleaned.alias("doc"))
-    return changed.select("doc.*").union(rows.join(ids, "doc_id", "anti").select("doc.*"))
+    changed = changed.select("doc.*")
+    if length_column in docs.columns:
+        changed = changed.withColumn(length_column, F.length("text"))
+    return changed.union(rows.join(ids, "doc_id", "anti").select("doc.*"))
 
 
 def _owned_texts(docs: DataFrame, owner: str, repository: str) -> DataFrame:

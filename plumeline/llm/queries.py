@@ -10,6 +10,7 @@ from plumeline.llm.paragraphs import remove_repeated_text
 from plumeline.llm.pii_patterns import PATTERN_KINDS
 from plumeline.llm.spans import listed, of_kinds
 from plumeline.llm.tokens import read_tokenizer
+from plumeline.operators.lineage import materialize
 from plumeline.sources.files import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -110,20 +111,19 @@ def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Archive all pages in ``output`` or in scratch space, and list what reading them gives."""
+    """Archive all pages in ``output`` or in scratch space, and list what reading them gives.
+
+    Bytes that could not be read back are logged in ``_quarantine`` beside the archives.
+    """
     if output is None:
         scratch = scratch_folder(spark, "archives")
         scratch.remove_at_exit()
         output = scratch.path
     warc.write_archives(read_table(spark, folder, "pages"), output)
-    entries = warc.read_archives(spark, output).select(
-        "damage",
-        "record_id",
-        "record_type",
-        "refers_to",
-        "payload_digest",
-        F.length("payload").cast("long").alias("payload_bytes"),
-    )
+    size = F.length("payload").cast("long")
+    read = warc.read_archives(spark, output).withColumn("payload_bytes", size)
+    entries = materialize(read.drop("payload", "fields", "url"))
+    warc.quarantined(entries).write.parquet(f"{output}/_quarantine")
     return warc.resolve_revisits(entries, "payload_bytes").select(
         warc.page_id_of("record_id").alias("page_id"),
         "payload_bytes",

@@ -154,10 +154,10 @@ def quarantined(entries: DataFrame) -> DataFrame:
 def resolve_revisits(entries: DataFrame, *columns: str) -> DataFrame:
     """The records, with ``columns`` of each revisit taken from the record that it refers to.
 
-    They are null where that record was lost. The entries are stored first, so pass only the
-    columns that are needed. Only revisits and the records they name are joined.
+    They are null where that record was lost. Only revisits and the records that they name are
+    joined. ``entries`` is read more than once, so it should be stored.
     """
-    records = materialize(entries.where(F.col("damage").isNull()))
+    records = entries.where(F.col("damage").isNull())
     is_revisit = F.col("record_type") == "revisit"
     revisits, others = records.where(is_revisit).drop(*columns), records.where(~is_revisit)
     named = others.select(F.col("record_id").alias("refers_to"), *columns).join(

@@ -69,7 +69,7 @@ def train_crf(
     lengths: np.ndarray,
     penalties: np.ndarray,
     label_count: int,
-    rounds: int = 120,
+    epochs: int = 120,
     rate: float = 0.3,
 ) -> Crf:
     """Maximize the conditional likelihood less a square penalty per feature, by Adam."""
@@ -82,7 +82,7 @@ def train_crf(
     np.add.at(seen_moves, (labels[followed], labels[followed + 1]), 1)
     used = features.ravel().astype(np.intp)
     mean, square = np.zeros_like(values), np.zeros_like(values)
-    for number in range(1, rounds + 1):
+    for number in range(1, epochs + 1):
         errors, moves = model.marginals(features, lengths)
         errors[np.arange(len(labels)), labels] -= 1
         by_label = [np.bincount(used, np.tile(e, len(features)), feature_count) for e in errors.T]
@@ -90,7 +90,7 @@ def train_crf(
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
         warm = 1 - 0.9**number
-        values -= rate * (1 - number / (rounds + 1)) * mean / warm / (np.sqrt(square / warm) + 1e-8)
+        values -= rate * (1 - number / (epochs + 1)) * mean / warm / (np.sqrt(square / warm) + 1e-8)
     return Crf(model.weights.astype(np.float32), model.transitions.astype(np.float32))
 
 

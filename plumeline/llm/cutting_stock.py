@@ -49,18 +49,18 @@ def plan_patterns(
 
 
 def solve_relaxation(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_rounds: int = 50
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int = 50
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and fractional amounts of them that meet the demand in fewest sequences.
 
     This is the revised simplex method. The duals of the basis value the lengths, and a knapsack
     finds the patterns that are worth more than the one sequence they cost. It ends within ``gap``
-    of a lower bound, or after ``max_rounds`` knapsacks; every basis on the way is feasible.
+    of a lower bound, or after ``max_pricings`` knapsacks; every basis on the way is feasible.
     """
     basis, amounts = _starting_basis(lengths, demand, capacity)
     inverse = np.linalg.inv(basis.T.astype(float))
     bound = lengths @ demand / capacity
-    for _ in range(max_rounds):
+    for _ in range(max_pricings):
         duals = inverse.sum(0)
         columns = np.array(list(_priced_patterns(lengths, duals, capacity)))
         owners, held = np.nonzero(columns)

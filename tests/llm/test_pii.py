@@ -76,11 +76,9 @@ def corpus_tagger(spark, medium_network):
     return pii.train_tagger(pii.written_examples(spark).union(pii.corpus_examples(docs)))
 
 
-def test_excerpts_of_a_corpus_do_not_crowd_out_the_written_examples(corpus_tagger):
-    test_the_tagger_finds_unseen_values_in_unseen_sentences(corpus_tagger)
-
-
-def test_the_tagger_finds_unseen_values_in_unseen_sentences(tagger):
+@pytest.mark.parametrize("trained", ["tagger", "corpus_tagger"])
+def test_the_tagger_finds_unseen_values_in_unseen_sentences(request, trained):
+    tagger = request.getfixturevalue(trained)
     draw = random.Random(0)
 
     def filled(form: str) -> str:

@@ -1,12 +1,16 @@
 """Passages that were pasted into the middle of a paragraph, or across several short ones.
 
 Paragraphs around such a passage are not similar as wholes, so its bounds have to be found from
-the words themselves. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks anchor shingles so
-that every long enough passage holds one, and the same one wherever it stands. Where documents
-share an anchor, the words on both sides are compared with those at its first place.
+the words themselves. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of words
+an anchor shingle, the same one wherever the window stands, and about sixteen windows share one.
+
+Where documents share an anchor, its windows are compared with those at its first place. That
+settles copies at one row per anchor. Only windows that differ from the first place are posted one
+by one, to meet their equals in other documents.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,57 +19,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumeline.llm.corpus import binary_rows, document_chunks
-from plumeline.llm.hashing import Words, span_hashes
+from plumeline.llm.hashing import Words, mix, span_hashes
 from plumeline.operators.kernels import ranges
 from plumeline.operators.lineage import Store, broadcast_if_few
 
+# A stretch of words has either the document that keeps it, or the hash by which to look for one.
+_STRETCH = pa.schema(dict.fromkeys(["doc_id", "first", "end", "kept_in", "window"], pa.int64()))
+
 
 def pasted_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Stretches of ``min_words`` or more that documents share word for word. They may overlap.
+    """Stretches that cover every ``min_words`` words in a row which several documents hold.
 
     Rows have ``doc_id``, the word range ``first`` to ``end``, and ``kept_in``, the smallest
-    document that holds the stretch's anchor.
+    document that holds those words. Stretches may overlap. Every place in a later document is
+    covered, and at least one in the keeping document. A word beside an anchor is taken for another
+    with a chance of 1 in 65,535.
     """
     anchor_words = max(1, 2 * min_words // 5)
-    reach = min_words - anchor_words
+    anchors = store(_shared_anchors(texts, anchor_words, min_words, store))
+    firsts = (
+        anchors.groupBy("key")
+        .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "place", "sides")).alias("at"))
+        .select("key", "places", "at.*")
+        .toDF("key", "places", "kept_in", "kept_place", "kept_sides")
+    )
+    later = anchors.join(store(firsts), "key").where("doc_id != kept_in OR place != kept_place")
+    compare = partial(_compared, anchor_words=anchor_words, reach=min_words - anchor_words)
+    found = store(later.mapInArrow(compare, ", ".join(f"{name} long" for name in _STRETCH.names)))
+
+    unsettled = found.where("window IS NOT NULL").drop("kept_in")
+    holders = unsettled.groupBy("window").agg(
+        F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")
+    )
+    met = unsettled.join(store(holders.where("kept_in != last")), "window")
+    settled = found.where("window IS NULL").drop("window")
+    return settled.union(met.select(*settled.columns))
+
+
+def _shared_anchors(texts: DataFrame, anchor_words: int, min_words: int, store: Store) -> DataFrame:
+    """Each place of an anchor that several documents hold, with the ``sides`` of its windows."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches):
             words = Words.of(chunk)
-            places, keys = _anchors(words, anchor_words, min_words)
-            posted = pa.table({"key": keys, "doc_id": rows["doc_id"].take(words.text_of(places))})
+            anchors = _Anchors(words, anchor_words, min_words)
+            ids = rows["doc_id"].take(words.text_of(anchors.places))
+            posted = pa.table({"key": anchors.keys, "doc_id": ids})
             distinct = posted.group_by(posted.column_names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
 
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches):
             words = Words.of(chunk)
-            places, keys = _anchors(words, anchor_words, min_words)
-            wanted = np.isin(keys, rows["keys"].flatten().to_numpy())
-            places, owners = places[wanted], words.text_of(places[wanted])
+            anchors = _Anchors(words, anchor_words, min_words)
+            wanted = np.isin(anchors.keys, rows["keys"].flatten().to_numpy())
+            owners = words.text_of(anchors.places[wanted])
             yield pa.record_batch(
                 {
-                    "key": keys[wanted],
+                    "key": anchors.keys[wanted],
                     "doc_id": rows["doc_id"].take(owners),
-                    "place": places - words.first_word[owners],
-                    "sides": binary_rows(_sides(words, places, anchor_words, reach)),
+                    "place": anchors.places[wanted] - words.first_word[owners],
+                    "sides": binary_rows(anchors.sides(wanted)),
                 }
             )
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, other = (
-                np.frombuffer(b"".join(batch[name].to_numpy(False)), np.uint16)
-                for name in ("sides", "kept_sides")
-            )
-            alike = ((own == other) & (own != 0)).reshape(-1, 2, reach)
-            left, right = np.logical_and.accumulate(alike, axis=2).sum(2).T
-            for doc, place in (("doc_id", "place"), ("kept_in", "kept_place")):
-                at = batch[place].to_numpy()
-                stretches = [batch[doc], at - left, at + anchor_words + right, batch["kept_in"]]
-                named = pa.record_batch(stretches, ["doc_id", "first", "end", "kept_in"])
-                yield named.filter(left + right >= reach)
-
     postings = store(texts.mapInArrow(post, "key long, doc_id long"))
     shared = store(postings.groupBy("key").count().where("count > 1").select("key"))
     wanted = store(
@@ -73,29 +90,76 @@ def pasted_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame
     )
     holders = texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "semi")
     columns = "key long, doc_id long, place long, sides binary"
-    anchors = store(holders.join(wanted, "doc_id").mapInArrow(surround, columns))
-    firsts = (
-        anchors.groupBy("key")
-        .agg(F.min(F.struct("doc_id", "place", "sides")).alias("first"))
-        .select("key", "first.*")
-        .toDF("key", "kept_in", "kept_place", "kept_sides")
-    )
-    later = anchors.join(store(firsts), "key").where("doc_id != kept_in")
-    return later.mapInArrow(extend, "doc_id long, first long, end long, kept_in long")
+    return holders.join(wanted, "doc_id").mapInArrow(surround, columns)
 
 
-def _anchors(words: Words, size: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the shingles that are the least in some ``window`` words of a text."""
-    windows = ranges(words.first_word[:-1], np.maximum(np.diff(words.first_word) - window + 1, 0))
-    if not len(windows):
-        return windows, windows
-    starts = np.arange(len(words.hashes) - size + 1)
-    shingles = span_hashes(words.hashes, starts, starts + size)
-    choices = window - size + 1
-    least = np.zeros(len(shingles) + choices - 1, np.uint64)
-    least[windows + choices - 1] = _sliding(np.minimum, shingles, choices)[windows]
-    places = np.flatnonzero(_sliding(np.maximum, least, choices) == shingles)
-    return places, shingles[places].view(np.int64)
+def _compared(
+    batches: Iterator[pa.RecordBatch], anchor_words: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """What each place of an anchor shares with the first one, and the hashes of its other windows.
+
+    Window ``n`` of an anchor has ``n`` words after it, and ``reach - n`` before it.
+    """
+    for batch in batches:
+        own, other = (
+            np.frombuffer(b"".join(batch[name].to_numpy(False)), np.uint16).reshape(-1, 2 * reach)
+            for name in ("sides", "kept_sides")
+        )
+        lowest, highest = _whole_windows((own == other) & (own != 0))
+        elsewhere = batch["doc_id"].to_numpy() != batch["kept_in"].to_numpy()
+        for doc, place in (("doc_id", "place"), ("kept_in", "kept_place")):
+            at = batch[place].to_numpy()
+            bounds = at - reach + lowest, at + anchor_words + highest
+            columns = [batch[doc], *bounds, batch["kept_in"], pa.nulls(len(at), pa.int64())]
+            yield pa.record_batch(columns, _STRETCH.names).filter(elsewhere & (lowest <= highest))
+
+        numbers = np.arange(reach + 1)[:, None]
+        first, last = _whole_windows(own != 0)
+        anchored = (first <= numbers) & (numbers <= last)
+        differs = anchored & ((numbers < lowest) | (highest < numbers))
+        # Such a window can have an equal only at a third place.
+        rows, after = np.nonzero((differs & (batch["places"].to_numpy() > 2)).T)
+        starts = rows * 2 * reach + after
+        placed = mix((batch["key"].to_numpy()[rows] + after).view(np.uint64))
+        hashes = (span_hashes(own.ravel(), starts, starts + reach) ^ placed).view(np.int64)
+        at = batch["place"].to_numpy()[rows] + after
+        bounds = at - reach, at + anchor_words
+        columns = [batch["doc_id"].take(rows), *bounds, pa.nulls(len(at), pa.int64()), hashes]
+        yield pa.record_batch(columns, _STRETCH.names)
+
+
+def _whole_windows(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per anchor, the first and last window whose sides are all good. They cross if none is."""
+    before, after = np.hsplit(good, 2)
+    runs = [np.logical_and.accumulate(side, axis=1).sum(1) for side in (before[:, ::-1], after)]
+    return before.shape[1] - runs[0], runs[1]
+
+
+class _Anchors:
+    """The shingles of ``size`` words that are the least in some ``window`` words of a text."""
+
+    def __init__(self, words: Words, size: int, window: int):
+        self._words, self._size, self._reach = words, size, window - size
+        counts = np.maximum(np.diff(words.first_word) - window + 1, 0)
+        windows = ranges(words.first_word[:-1], counts)
+        starts = np.arange(max(len(words.hashes) - size + 1, 0))
+        shingles = span_hashes(words.hashes, starts, starts + size)
+        self._least = np.zeros(len(shingles) + self._reach + 1, np.uint64)
+        least = _sliding(np.minimum, shingles, self._reach + 1)
+        self._least[windows + self._reach] = least[windows]
+        chosen = _sliding(np.maximum, self._least, self._reach + 1)[:-1] == shingles
+        self.places = np.flatnonzero(chosen)
+        self.keys = shingles[chosen].view(np.int64)
+
+    def sides(self, wanted: np.ndarray) -> np.ndarray:
+        """16-bit marks of the words before and after some anchors. 0 is outside their windows."""
+        places, keys, reach = self.places[wanted], self.keys[wanted].view(np.uint64), self._reach
+        anchored = sliding_window_view(self._least, reach + 1)[places] == keys[:, None]
+        begun = np.logical_or.accumulate(anchored[:, :-1], axis=1)
+        unfinished = np.logical_or.accumulate(anchored[:, :0:-1], axis=1)[:, ::-1]
+        marks = np.pad(np.maximum(self._words.hashes.astype(np.uint16), 1), reach)
+        runs = sliding_window_view(marks, reach)
+        return np.hstack([runs[places] * begun, runs[places + reach + self._size] * unfinished])
 
 
 def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -105,12 +169,3 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
         values = extreme(values[:-step], values[step:])
         covered += step
     return values
-
-
-def _sides(words: Words, places: np.ndarray, size: int, reach: int) -> np.ndarray:
-    """16-bit marks of the words before and after each anchor, outwards. 0 is outside the text."""
-    marks = np.maximum(words.hashes.astype(np.uint16), 1)
-    spaced = np.insert(marks, np.repeat(words.first_word, reach), 0)
-    at = places + (words.text_of(places) + 1) * reach
-    stretches = sliding_window_view(spaced, reach)
-    return np.hstack([stretches[at - reach][:, ::-1], stretches[at + size]])

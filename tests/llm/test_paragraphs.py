@@ -1,10 +1,13 @@
 """Repeated paragraphs and passages against brute force."""
 
 import random
+from collections import defaultdict
 
 import pytest
 
 from plumeline.llm.paragraphs import remove_repeated_text, tune_bands
+from plumeline.llm.passages import pasted_passages
+from plumeline.operators.lineage import materialize
 from tests.llm.texts import (
     brute_force_classes,
     documents,
@@ -57,6 +60,37 @@ def test_pasted_passages_are_cut_to_the_word_from_fifty_words_on(spark):
     assert [tuple(row.values()) for row in found] == wanted
 
 
+def test_a_passage_is_found_although_an_earlier_document_quotes_all_its_parts(spark):
+    passage = prose(0, 70)
+    quotes = " … ".join(" ".join(passage.split()[first : first + 40]) for first in (0, 15, 30))
+    docs = documents(spark, [quotes, f"{prose(1, 90)} {passage}", f"{passage} {prose(2, 90)}"])
+    found = values(remove_repeated_text(docs), "doc_id", "repeated_words", "removed_words")
+    assert found == [(0, 0, 0), (1, 70, 0), (2, 70, 70)]
+
+
+@pytest.mark.parametrize("size, vocabulary", [(2, 90), (11, 2), (50, 1000)])
+def test_pasted_passages_equal_a_comparison_of_all_windows(spark, size, vocabulary):
+    draw = random.Random(size)
+    source = [f"w{draw.randrange(vocabulary)}" for _ in range(300)] + ["la"] * 2 * size
+    texts = [[] for _ in range(60)]
+    for words in texts:
+        for first in draw.sample(range(len(source)), draw.randrange(5)):
+            words += source[first : first + draw.randrange(2 * size)]
+
+    holders = defaultdict(list)
+    for doc, words in enumerate(texts):
+        for first in range(len(words) - size + 1):
+            holders[tuple(words[first : first + size])].append((doc, first))
+    shared = [places for places in holders.values() if places[0][0] != places[-1][0]]
+    wanted = [(doc, at, at + size, places[0][0]) for places in shared for doc, at in places]
+
+    def by_word(stretches) -> set[tuple]:
+        return {(doc, at, kept) for doc, first, end, kept in stretches for at in range(first, end)}
+
+    found = pasted_passages(documents(spark, map(" ".join, texts)), size, materialize)
+    assert by_word(values(found, "doc_id", "first", "end", "kept_in")) == by_word(wanted) != set()
+
+
 def test_odd_rows(spark):
     twice, shared, long = f"{prose(0, 60)}\n{prose(0, 60)}", prose(1, 60), prose(2, 120_000)
     texts = [None, "", "short", "short", twice, shared, f"{long}\n{shared.upper()}"]

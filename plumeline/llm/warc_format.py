@@ -2,7 +2,8 @@
 
 Records may be plain or gzip members, also mixed in one file. Where a check fails, the reader
 searches for the next gzip member or version line that passes all checks, and reports the bytes in
-between as a gap.
+between as a gap. A member may hold many records, as in a file that was compressed as a whole; the
+same search then runs within its content.
 """
 
 import base64
@@ -12,7 +13,9 @@ import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
+from math import inf
 from typing import BinaryIO
 
 MAX_RECORD_BYTES = 1 << 28
@@ -22,7 +25,9 @@ _GZIP_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(_GZIP_START + b"|" + _VERSION_LINE.pattern)
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 22
+_HELD_MEMBER_BYTES = 1 << 23
 _READ_BYTES = 1 << 13
 
 
@@ -49,6 +54,37 @@ class _Damaged(Exception):
     pass
 
 
+class _Content(io.RawIOBase):
+    """The pieces of a member as a file, which holds only what has not been released."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._held, self._released, self._position = pieces, bytearray(), 0, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (self._position if whence == io.SEEK_CUR else 0)
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        first = self._position - self._released
+        with suppress(StopIteration, _Damaged):
+            while len(self._held) < first + len(buffer):
+                self._held += next(self._pieces)
+        data = self._held[first : first + len(buffer)]
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def release_before(self, position: int) -> None:
+        del self._held[: position - self._released]
+        self._released = position
+
+
 def sha1_base32(content: bytes) -> str:
     return base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -64,21 +100,30 @@ def encode_record(fields: Mapping[str, str], block: bytes, compress: bool = True
 def salvage(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
     """All valid records of a seekable file and the gaps between them. Together they cover it.
 
-    One record or member is in memory at a time. One of over ``max_record_bytes`` becomes a gap.
+    One record is in memory at a time. One of over ``max_record_bytes`` becomes a gap.
+
+    A member that loses any record is a gap as a whole, and its other records still come back. If
+    the member itself is broken, they need a block digest, and they start and end at its start.
     """
     size = file.seek(0, io.SEEK_END)
-    position, damage = 0, None
+    position, damage, rescued = 0, None, set()
     while position < size:
+        names = set()
         try:
-            records, end = _read_at(file, position, max_record_bytes)
+            for record in _records_at(file, position, max_record_bytes):
+                # The search after a damaged member meets the parts that it left uncompressed.
+                if record.fields["warc-record-id"] in rescued:
+                    raise _Damaged("repeated record")
+                if damage:
+                    yield Gap(damage[0], position, damage[1])
+                yield record
+                names.add(record.fields["warc-record-id"])
+                damage = None
+            position = record.end
         except _Damaged as error:
+            rescued |= names
             damage = damage or (position, str(error))
             position = _next_start(file, position + 1)
-            continue
-        if damage:
-            yield Gap(damage[0], position, damage[1])
-        yield from (Record(position, end, *record) for record in records)
-        position, damage = end, None
     if damage:
         yield Gap(damage[0], size, damage[1])
 
@@ -95,34 +140,62 @@ def _next_start(file: BinaryIO, position: int) -> int:
         position += _READ_BYTES - overlap
 
 
-def _read_at(file: BinaryIO, position: int, limit: int) -> tuple[list[tuple], int]:
+def _records_at(file: BinaryIO, position: int, limit: int) -> Iterator[Record]:
+    """The plain record or the records of the member here. Raises at the end if any was lost."""
     file.seek(position)
-    compressed = file.read(len(_GZIP_START)) == _GZIP_START
+    if file.read(len(_GZIP_START)) == _GZIP_START:
+        yield from _read_member(file, position, limit)
+    else:
+        file.seek(position)
+        fields, payload = _read_plain(file, limit)
+        yield Record(position, file.tell(), fields, payload)
+
+
+def _read_member(file: BinaryIO, start: int, limit: int) -> Iterator[Record]:
+    pieces, end, damage = _checked_member(file, start)
+    content, position, intact = io.BufferedReader(_Content(pieces)), 0, damage is None
+    while not position or content.peek(1):
+        content.raw.release_before(position)
+        try:
+            fields, payload = _read_plain(content, limit)
+        except _Damaged as error:
+            damage = damage or str(error)
+            position = content.seek(_next_start(content, position + 1))
+            continue
+        position = content.tell()
+        # If a broken member ends with a whole block, the damage may well be in that header.
+        if intact or (_stated_digest(fields, "block")[0] in _DIGESTS and content.peek(1)):
+            yield Record(start, end, fields, payload)
+    if damage:
+        raise _Damaged(damage)
+
+
+def _checked_member(file: BinaryIO, start: int) -> tuple[Iterator[bytes], int, str | None]:
+    """A member's content, end and damage. A large or broken one is inflated a second time."""
+    pieces, size = [], 0
+    try:
+        for piece in _inflated(file, start):
+            if (size := size + len(piece)) <= _HELD_MEMBER_BYTES:
+                pieces.append(piece)
+    except _Damaged as error:
+        return _inflated(file, start, bytewise_from=file.tell()), start, str(error)
+    return iter(pieces) if size <= _HELD_MEMBER_BYTES else _inflated(file, start), file.tell(), None
+
+
+def _inflated(file: BinaryIO, position: int, bytewise_from: float = inf) -> Iterator[bytes]:
+    """A member's content. Leaves the file at the member's end, or before the bytes that failed."""
+    inflater = zlib.decompressobj(wbits=31)
     file.seek(position)
-    if not compressed:
-        return [_read_plain(file, limit)], file.tell()
-    content = _inflate(file, limit)
-    member = io.BytesIO(content)
-    records = [_read_plain(member, limit)]
-    while member.tell() < len(content):
-        records.append(_read_plain(member, limit))
-    return records, file.tell()
-
-
-def _inflate(file: BinaryIO, limit: int) -> bytes:
-    """The content of one gzip member. Leaves the file at the member's end."""
-    inflater, content = zlib.decompressobj(wbits=31), bytearray()
     while not inflater.eof:
-        if not (chunk := file.read(_READ_BYTES)):
+        if not (chunk := file.read(_READ_BYTES if position < bytewise_from else 1)):
             raise _Damaged("truncated member")
         try:
-            content += inflater.decompress(chunk)
+            yield inflater.decompress(chunk)
         except zlib.error:
+            file.seek(position)
             raise _Damaged("corrupt member") from None
-        if len(content) > limit:
-            raise _Damaged("oversized record")
-    file.seek(file.tell() - len(inflater.unused_data))
-    return bytes(content)
+        position += len(chunk)
+    file.seek(position - len(inflater.unused_data))
 
 
 def _read_plain(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
@@ -169,9 +242,14 @@ def _read_fields(file: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _check_digest(fields: Mapping[str, str], part: str, content: bytes) -> None:
+def _stated_digest(fields: Mapping[str, str], part: str) -> tuple[str, str]:
     algorithm, _, stated = fields.get(f"warc-{part}-digest", "").lower().partition(":")
-    if algorithm in ("md5", "sha1", "sha256", "sha512"):
+    return algorithm, stated
+
+
+def _check_digest(fields: Mapping[str, str], part: str, content: bytes) -> None:
+    algorithm, stated = _stated_digest(fields, part)
+    if algorithm in _DIGESTS:
         digest = hashlib.new(algorithm, content).digest()
         accepted = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
         if stated.rstrip("=") not in accepted:

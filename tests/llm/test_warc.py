@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+import tracemalloc
 from itertools import accumulate
 
 import pytest
@@ -81,6 +82,39 @@ def test_nested_shared_and_oversized_records():
     assert salvaged(b"") == []
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_cut_member_of_many_records_gives_those_before_the_cut_once(level):
+    blocks = [prose(number, 200).encode() for number in range(21)]
+    member = gzip.compress(b"".join(record(*entry, False) for entry in enumerate(blocks)), level)
+    cut = len(member) // 2
+    *before, gap, after = salvaged(member[:cut] + record(21, b"next", True))
+    assert [entry.payload for entry in before] == blocks[:10]
+    assert (gap.start, gap.end, after.payload) == (0, cut, b"next")
+
+
+def test_records_without_a_digest_count_only_in_an_intact_member():
+    content = b"".join(record(number, b"text", False) for number in range(3))
+    member = gzip.compress(content.replace(b"WARC-Block-Digest", b"Remark"))
+    assert [entry.payload for entry in salvaged(member)] == [b"text"] * 3
+    assert salvaged(member[:-8] + bytes(8)) == [Gap(0, len(member), "corrupt member")]
+    assert salvaged(gzip.compress(b"")) == [Gap(0, 20, "no version line")]
+
+
+def test_a_large_member_is_read_in_little_memory_and_past_a_bad_record():
+    parts = [record(number, b"ab" * 50_000, False) for number in range(500)]
+    parts[7] = parts[7].replace(b"abab", b"aaaa")
+    member = gzip.compress(b"".join(parts), 1)
+    tracemalloc.start()
+    *names, gap = (
+        entry.fields["warc-record-id"] if isinstance(entry, Record) else entry
+        for entry in salvage(io.BytesIO(member), max_record_bytes=200_000)
+    )
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert names == [f"<urn:n:{number}>" for number in range(500) if number != 7]
+    assert gap == Gap(0, len(member), "wrong block digest") and peak < 20_000_000
+
+
 @pytest.mark.parametrize("compress", [False, True])
 def test_odd_pages_come_back_and_copies_revisit_the_largest_id(spark, tmp_path, compress):
     long, tricky = "é" * 2_000_000, "<p>\r\n\r\nWARC/1.1\r\n</p>"

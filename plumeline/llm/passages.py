@@ -2,58 +2,64 @@
 
 Paragraphs around such a passage are not similar as wholes, so its bounds have to be found from
 the words themselves. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of words
-an anchor shingle, the same one wherever the window stands, and about sixteen windows share one.
+an anchor shingle, the same one wherever the window stands. One row per place of an anchor carries
+all its windows: window ``n`` has ``n`` words after the anchor, and ``reach - n`` before it.
 
-Where documents share an anchor, its windows are compared with those at its first place. That
-settles copies at one row per anchor. Only windows that differ from the first place are posted one
-by one, to meet their equals in other documents.
+The places of an anchor meet in a task, which finds their equal windows. Those of a crowded anchor
+are compared with its first place instead. Windows that differ there are regrouped by the nearest
+word in which they do, which keeps equal ones together, until no group is crowded.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from plumeline.llm.corpus import binary_rows, document_chunks
 from plumeline.llm.hashing import Words, mix, span_hashes
 from plumeline.operators.kernels import ranges
 from plumeline.operators.lineage import Store, broadcast_if_few
 
-# A stretch of words has either the document that keeps it, or the hash by which to look for one.
-_STRETCH = pa.schema(dict.fromkeys(["doc_id", "first", "end", "kept_in", "window"], pa.int64()))
+_STRETCH = pa.schema(dict.fromkeys(["doc_id", "first", "end", "kept_in"], pa.int64()))
+_PLACE = pa.schema(dict.fromkeys(["key", "doc_id", "place"], pa.int64()) | {"sides": pa.binary()})
+_STRETCH_OR_PLACE = pa.unify_schemas([_STRETCH, _PLACE])
 
 
-def pasted_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+def pasted_passages(
+    texts: DataFrame, min_words: int, store: Store, group_rows: int = 2048
+) -> DataFrame:
     """Stretches that cover every ``min_words`` words in a row which several documents hold.
 
     Rows have ``doc_id``, the word range ``first`` to ``end``, and ``kept_in``, the smallest
     document that holds those words. Stretches may overlap. Every place in a later document is
     covered, and at least one in the keeping document. A word beside an anchor is taken for another
-    with a chance of 1 in 65,535.
+    with a chance of 1 in 65,535. A group of over ``group_rows`` places is crowded.
     """
     anchor_words = max(1, 2 * min_words // 5)
-    anchors = store(_shared_anchors(texts, anchor_words, min_words, store))
-    firsts = (
-        anchors.groupBy("key")
-        .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "place", "sides")).alias("at"))
-        .select("key", "places", "at.*")
-        .toDF("key", "places", "kept_in", "kept_place", "kept_sides")
-    )
-    later = anchors.join(store(firsts), "key").where("doc_id != kept_in OR place != kept_place")
-    compare = partial(_compared, anchor_words=anchor_words, reach=min_words - anchor_words)
-    found = store(later.mapInArrow(compare, ", ".join(f"{name} long" for name in _STRETCH.names)))
-
-    unsettled = found.where("window IS NOT NULL").drop("kept_in")
-    holders = unsettled.groupBy("window").agg(
-        F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")
-    )
-    met = unsettled.join(store(holders.where("kept_in != last")), "window")
-    settled = found.where("window IS NULL").drop("window")
-    return settled.union(met.select(*settled.columns))
+    shape = {"anchor_words": anchor_words, "reach": min_words - anchor_words}
+    places = store(_shared_anchors(texts, anchor_words, min_words, store))
+    quiet, settled = [], []
+    # Each pass fixes one more word of a group's windows, so their length bounds the passes.
+    while True:
+        sizes = places.groupBy("key").count()
+        crowded = broadcast_if_few(store(sizes.where(F.col("count") > group_rows).select("key")))
+        quiet.append(places.join(crowded, "key", "anti"))
+        if crowded.count() == 0:
+            break
+        paired = _with_first_place(places.join(crowded, "key", "semi"), store)
+        columns = from_arrow_schema(_STRETCH_OR_PLACE)
+        split = store(paired.mapInArrow(partial(_split, **shape), columns))
+        settled.append(split.where("key IS NULL").select(*_STRETCH.names))
+        places = split.where("key IS NOT NULL").select(*_PLACE.names)
+
+    grouped = reduce(DataFrame.union, quiet).repartition("key").sortWithinPartitions("key")
+    met = grouped.mapInArrow(partial(_equal_windows, **shape), from_arrow_schema(_STRETCH))
+    return reduce(DataFrame.union, settled, met)
 
 
 def _shared_anchors(texts: DataFrame, anchor_words: int, min_words: int, store: Store) -> DataFrame:
@@ -89,43 +95,91 @@ def _shared_anchors(texts: DataFrame, anchor_words: int, min_words: int, store:
         postings.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     )
     holders = texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "semi")
-    columns = "key long, doc_id long, place long, sides binary"
-    return holders.join(wanted, "doc_id").mapInArrow(surround, columns)
+    return holders.join(wanted, "doc_id").mapInArrow(surround, from_arrow_schema(_PLACE))
 
 
-def _compared(
+def _with_first_place(places: DataFrame, store: Store) -> DataFrame:
+    firsts = (
+        places.groupBy("key")
+        .agg(F.min(F.struct("doc_id", "place", "sides")).alias("first"))
+        .select("key", "first.*")
+        .toDF("key", "kept_in", "kept_place", "kept_sides")
+    )
+    return places.join(store(firsts), "key")
+
+
+def _split(
     batches: Iterator[pa.RecordBatch], anchor_words: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """What each place of an anchor shares with the first one, and the hashes of its other windows.
+    """The stretch that each place shares with the first, and new places for its other windows."""
+
+    def rows_where(wanted: np.ndarray, **columns) -> pa.RecordBatch:
+        absent = {field.name: pa.nulls(len(wanted), field.type) for field in _STRETCH_OR_PLACE}
+        return pa.record_batch(absent | columns).filter(wanted)
 
-    Window ``n`` of an anchor has ``n`` words after it, and ``reach - n`` before it.
-    """
     for batch in batches:
-        own, other = (
-            np.frombuffer(b"".join(batch[name].to_numpy(False)), np.uint16).reshape(-1, 2 * reach)
-            for name in ("sides", "kept_sides")
-        )
+        own, other = (_marks(batch[name], reach) for name in ("sides", "kept_sides"))
         lowest, highest = _whole_windows((own == other) & (own != 0))
-        elsewhere = batch["doc_id"].to_numpy() != batch["kept_in"].to_numpy()
+        shared = (lowest <= highest) & (batch["doc_id"].to_numpy() != batch["kept_in"].to_numpy())
         for doc, place in (("doc_id", "place"), ("kept_in", "kept_place")):
             at = batch[place].to_numpy()
-            bounds = at - reach + lowest, at + anchor_words + highest
-            columns = [batch[doc], *bounds, batch["kept_in"], pa.nulls(len(at), pa.int64())]
-            yield pa.record_batch(columns, _STRETCH.names).filter(elsewhere & (lowest <= highest))
+            bounds = {"first": at - reach + lowest, "end": at + anchor_words + highest}
+            yield rows_where(shared, doc_id=batch[doc], kept_in=batch["kept_in"], **bounds)
 
-        numbers = np.arange(reach + 1)[:, None]
         first, last = _whole_windows(own != 0)
-        anchored = (first <= numbers) & (numbers <= last)
-        differs = anchored & ((numbers < lowest) | (highest < numbers))
-        # Such a window can have an equal only at a third place.
-        rows, after = np.nonzero((differs & (batch["places"].to_numpy() > 2)).T)
+        differ_before = lowest - 1, first, np.minimum(lowest - 1, last)
+        differ_after = reach + highest, np.maximum(highest + 1, lowest), last
+        slots = np.arange(2 * reach)
+        for slot, low, high in (differ_before, differ_after):
+            word = own[np.arange(len(own)), slot % len(slots)]
+            keys = mix((batch["key"].to_numpy() + (slot << 16) + word).view(np.uint64))
+            sides = own * ((low[:, None] <= slots) & (slots < reach + high[:, None]))
+            moved = {"key": keys.view(np.int64), "sides": binary_rows(sides)}
+            yield rows_where(low <= high, doc_id=batch["doc_id"], place=batch["place"], **moved)
+
+
+def _equal_windows(
+    batches: Iterator[pa.RecordBatch], anchor_words: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """The windows that several documents of a group hold, with neighbours joined to stretches."""
+    for batch in _whole_groups(batches):
+        marks = _marks(batch["sides"], reach)
+        first, last = _whole_windows(marks != 0)
+        counts = last - first + 1
+        rows, after = np.repeat(np.arange(len(marks)), counts), ranges(first, counts)
         starts = rows * 2 * reach + after
         placed = mix((batch["key"].to_numpy()[rows] + after).view(np.uint64))
-        hashes = (span_hashes(own.ravel(), starts, starts + reach) ^ placed).view(np.int64)
+        hashes = pa.array(span_hashes(marks.ravel(), starts, starts + reach) ^ placed)
+        windows = hashes.dictionary_encode().indices.to_numpy()
+
+        docs = batch["doc_id"].to_numpy()[rows]
+        keepers, shared = np.full(len(docs), docs.max()), np.zeros(len(docs), bool)
+        np.minimum.at(keepers, windows, docs)
+        shared[windows[docs != keepers[windows]]] = True
         at = batch["place"].to_numpy()[rows] + after
-        bounds = at - reach, at + anchor_words
-        columns = [batch["doc_id"].take(rows), *bounds, pa.nulls(len(at), pa.int64()), hashes]
-        yield pa.record_batch(columns, _STRETCH.names)
+        docs, at, kept = (column[shared[windows]] for column in (docs, at, keepers[windows]))
+
+        border = np.ones(len(docs) + 1, bool)
+        border[1:-1] = (np.diff(docs) != 0) | (np.diff(at) != 1) | (np.diff(kept) != 0)
+        opens, closes = border[:-1], border[1:]
+        columns = [docs[opens], at[opens] - reach, at[closes] + anchor_words, kept[opens]]
+        yield pa.record_batch(columns, _STRETCH)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut anew so that no key lies in two of them."""
+    rest = []
+    for batch in batches:
+        batch = pa.concat_batches([*rest, batch])
+        keys = batch["key"].to_numpy()
+        if cut := int(np.searchsorted(keys, keys[-1])):
+            yield batch[:cut]
+        rest = [batch[cut:]]
+    yield from rest
+
+
+def _marks(sides: pa.Array, reach: int) -> np.ndarray:
+    return np.frombuffer(b"".join(sides.to_numpy(False)), np.uint16).reshape(-1, 2 * reach)
 
 
 def _whole_windows(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,25 +190,33 @@ def _whole_windows(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Anchors:
-    """The shingles of ``size`` words that are the least in some ``window`` words of a text."""
+    """The shingles of ``size`` words that are the least in some ``window`` words of a text.
+
+    Of equal shingles a window takes the first, so all places in periodic text look alike.
+    """
 
     def __init__(self, words: Words, size: int, window: int):
-        self._words, self._size, self._reach = words, size, window - size
+        self._words, self._size, reach = words, size, window - size
         counts = np.maximum(np.diff(words.first_word) - window + 1, 0)
         windows = ranges(words.first_word[:-1], counts)
         starts = np.arange(max(len(words.hashes) - size + 1, 0))
         shingles = span_hashes(words.hashes, starts, starts + size)
-        self._least = np.zeros(len(shingles) + self._reach + 1, np.uint64)
-        least = _sliding(np.minimum, shingles, self._reach + 1)
-        self._least[windows + self._reach] = least[windows]
-        chosen = _sliding(np.maximum, self._least, self._reach + 1)[:-1] == shingles
-        self.places = np.flatnonzero(chosen)
-        self.keys = shingles[chosen].view(np.int64)
+        least = np.zeros(len(shingles) + reach + 1, np.uint64)
+        least[windows + reach] = _sliding(np.minimum, shingles, reach + 1)[windows]
+        places = np.flatnonzero(_sliding(np.maximum, least, reach + 1)[:-1] == shingles)
+        keys = shingles[places]
+
+        anchored = sliding_window_view(least, reach + 1)[places] == keys[:, None]
+        tied = np.flatnonzero(keys[1:] == keys[:-1])
+        anchored[tied + 1] &= np.arange(reach + 1) > reach - np.diff(places)[tied, None]
+        used = anchored.any(1)
+        self.places, self.keys = places[used], keys[used].view(np.int64)
+        self._anchored = anchored[used]
 
     def sides(self, wanted: np.ndarray) -> np.ndarray:
         """16-bit marks of the words before and after some anchors. 0 is outside their windows."""
-        places, keys, reach = self.places[wanted], self.keys[wanted].view(np.uint64), self._reach
-        anchored = sliding_window_view(self._least, reach + 1)[places] == keys[:, None]
+        places, anchored = self.places[wanted], self._anchored[wanted]
+        reach = anchored.shape[1] - 1
         begun = np.logical_or.accumulate(anchored[:, :-1], axis=1)
         unfinished = np.logical_or.accumulate(anchored[:, :0:-1], axis=1)[:, ::-1]
         marks = np.pad(np.maximum(self._words.hashes.astype(np.uint16), 1), reach)

@@ -69,7 +69,8 @@ def test_a_passage_is_found_although_an_earlier_document_quotes_all_its_parts(sp
 
 
 @pytest.mark.parametrize("size, vocabulary", [(2, 90), (11, 2), (50, 1000)])
-def test_pasted_passages_equal_a_comparison_of_all_windows(spark, size, vocabulary):
+def test_pasted_passages_equal_a_comparison_of_all_windows(spark, configure, size, vocabulary):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     draw = random.Random(size)
     source = [f"w{draw.randrange(vocabulary)}" for _ in range(300)] + ["la"] * 2 * size
     texts = [[] for _ in range(60)]
@@ -87,8 +88,24 @@ def test_pasted_passages_equal_a_comparison_of_all_windows(spark, size, vocabula
     def by_word(stretches) -> set[tuple]:
         return {(doc, at, kept) for doc, first, end, kept in stretches for at in range(first, end)}
 
-    found = pasted_passages(documents(spark, map(" ".join, texts)), size, materialize)
-    assert by_word(values(found, "doc_id", "first", "end", "kept_in")) == by_word(wanted) != set()
+    docs = documents(spark, map(" ".join, texts))
+    assert by_word(values(pasted_passages(docs, size, materialize))) == by_word(wanted) != set()
+
+    crowded = by_word(values(pasted_passages(docs, size, materialize, group_rows=8)))
+    assert {word for word in by_word(wanted) if word[0] != word[2]} <= crowded <= by_word(wanted)
+    assert {doc for doc, _, kept in crowded if doc == kept} == {kept for *_, kept in wanted}
+
+
+def test_a_word_pair_that_fills_many_documents_takes_few_passes(spark):
+    steps = []
+
+    def store(rows):
+        steps.append(materialize(rows))
+        return steps[-1]
+
+    found = values(pasted_passages(documents(spark, ["tick tock " * 50] * 20), 50, store, 8))
+    cut = {(doc, at) for doc, first, end, _ in found for at in range(first, end) if doc}
+    assert len(cut) == 19 * 100 and len(steps) <= 11
 
 
 def test_odd_rows(spark):

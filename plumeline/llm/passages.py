@@ -113,9 +113,9 @@ def _split(
 ) -> Iterator[pa.RecordBatch]:
     """The stretch that each place shares with the first, and new places for its other windows."""
 
-    def rows_where(wanted: np.ndarray, **columns) -> pa.RecordBatch:
-        absent = {field.name: pa.nulls(len(wanted), field.type) for field in _STRETCH_OR_PLACE}
-        return pa.record_batch(absent | columns).filter(wanted)
+    def widened(rows: pa.RecordBatch) -> pa.RecordBatch:
+        absent = {field.name: pa.nulls(len(rows), field.type) for field in _STRETCH_OR_PLACE}
+        return pa.record_batch(absent | dict(zip(rows.column_names, rows.columns)))
 
     for batch in batches:
         own, other = (_marks(batch[name], reach) for name in ("sides", "kept_sides"))
@@ -123,8 +123,9 @@ def _split(
         shared = (lowest <= highest) & (batch["doc_id"].to_numpy() != batch["kept_in"].to_numpy())
         for doc, place in (("doc_id", "place"), ("kept_in", "kept_place")):
             at = batch[place].to_numpy()
-            bounds = {"first": at - reach + lowest, "end": at + anchor_words + highest}
-            yield rows_where(shared, doc_id=batch[doc], kept_in=batch["kept_in"], **bounds)
+            bounds = at - reach + lowest, at + anchor_words + highest
+            stretches = pa.record_batch([batch[doc], *bounds, batch["kept_in"]], _STRETCH.names)
+            yield widened(_joined(stretches.filter(shared)))
 
         first, last = _whole_windows(own != 0)
         differ_before = lowest - 1, first, np.minimum(lowest - 1, last)
@@ -134,8 +135,20 @@ def _split(
             word = own[np.arange(len(own)), slot % len(slots)]
             keys = mix((batch["key"].to_numpy() + (slot << 16) + word).view(np.uint64))
             sides = own * ((low[:, None] <= slots) & (slots < reach + high[:, None]))
-            moved = {"key": keys.view(np.int64), "sides": binary_rows(sides)}
-            yield rows_where(low <= high, doc_id=batch["doc_id"], place=batch["place"], **moved)
+            moved = [keys.view(np.int64), batch["doc_id"], batch["place"], binary_rows(sides)]
+            yield widened(pa.record_batch(moved, _PLACE.names).filter(low <= high))
+
+
+def _joined(stretches: pa.RecordBatch) -> pa.RecordBatch:
+    """One stretch for those of a document that overlap and are kept in the same one."""
+    ordered = stretches.sort_by([(name, "ascending") for name in ("doc_id", "kept_in", "first")])
+    docs, firsts, ends, kept = (column.to_numpy() for column in ordered.columns)
+    # With the ends sorted too, a gap lies wherever a start comes after the end before it.
+    ends = ends[np.lexsort((ends, kept, docs))]
+    border = np.ones(len(docs) + 1, bool)
+    border[1:-1] = (np.diff(docs) != 0) | (np.diff(kept) != 0) | (firsts[1:] > ends[:-1])
+    opens, closes = border[:-1], border[1:]
+    return pa.record_batch([docs[opens], firsts[opens], ends[closes], kept[opens]], _STRETCH.names)
 
 
 def _equal_windows(

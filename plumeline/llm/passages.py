@@ -2,11 +2,12 @@
 
 Paragraphs around such a passage are not similar as wholes, so its bounds have to be found from
 the words themselves. Winnowing (Schleimer, Wilkerson and Aiken, 2003) gives every window of words
-an anchor shingle, the same one wherever the window stands, and about sixteen windows share one.
+an anchor shingle, the same one wherever the window stands. One row carries an anchor with the
+words on both sides, and so all its windows: window ``n`` has ``n`` words after the anchor, and
+``reach - n`` before it. The places of a document that look alike share a row.
 
-Where documents share an anchor, its windows are compared with those at its first place. That
-settles copies at one row per anchor. Only windows that differ from the first place are posted one
-by one, to meet their equals in other documents.
+The rows of an anchor meet in a task, which finds their equal windows. Those of a crowded anchor
+never meet. They are folded by their sides, and only the distinct ones post their windows by hash.
 """
 
 from collections.abc import Iterator
@@ -23,41 +24,34 @@ from plumeline.llm.hashing import Words, mix, span_hashes
 from plumeline.operators.kernels import ranges
 from plumeline.operators.lineage import Store, broadcast_if_few
 
-# A stretch of words has either the document that keeps it, or the hash by which to look for one.
-_STRETCH = pa.schema(dict.fromkeys(["doc_id", "first", "end", "kept_in", "window"], pa.int64()))
+_STRETCH = "doc_id long, first long, end long, kept_in long"
+_WINDOW = "variant long, after long, window long, kept_in long, last long"
 
 
-def pasted_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+def pasted_passages(
+    texts: DataFrame, min_words: int, store: Store, group_rows: int = 2048
+) -> DataFrame:
     """Stretches that cover every ``min_words`` words in a row which several documents hold.
 
     Rows have ``doc_id``, the word range ``first`` to ``end``, and ``kept_in``, the smallest
-    document that holds those words. Stretches may overlap. Every place in a later document is
-    covered, and at least one in the keeping document. A word beside an anchor is taken for another
-    with a chance of 1 in 65,535.
+    document that holds those words. Stretches may overlap. A word beside an anchor is taken for
+    another with a chance of 1 in 65,535. An anchor of over ``group_rows`` rows is crowded, which
+    changes no result.
     """
     anchor_words = max(1, 2 * min_words // 5)
+    reach = min_words - anchor_words
     anchors = store(_shared_anchors(texts, anchor_words, min_words, store))
-    firsts = (
-        anchors.groupBy("key")
-        .agg(F.count("*").alias("places"), F.min(F.struct("doc_id", "place", "sides")).alias("at"))
-        .select("key", "places", "at.*")
-        .toDF("key", "places", "kept_in", "kept_place", "kept_sides")
-    )
-    later = anchors.join(store(firsts), "key").where("doc_id != kept_in OR place != kept_place")
-    compare = partial(_compared, anchor_words=anchor_words, reach=min_words - anchor_words)
-    found = store(later.mapInArrow(compare, ", ".join(f"{name} long" for name in _STRETCH.names)))
+    sizes = anchors.groupBy("key").count()
+    crowded = broadcast_if_few(store(sizes.where(F.col("count") > group_rows).select("key")))
 
-    unsettled = found.where("window IS NOT NULL").drop("kept_in")
-    holders = unsettled.groupBy("window").agg(
-        F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")
-    )
-    met = unsettled.join(store(holders.where("kept_in != last")), "window")
-    settled = found.where("window IS NULL").drop("window")
-    return settled.union(met.select(*settled.columns))
+    quiet = anchors.join(crowded, "key", "anti").repartition("key").sortWithinPartitions("key")
+    matched = partial(_equal_windows, anchor_words=anchor_words, reach=reach)
+    posted = _posted_windows(anchors.join(crowded, "key", "semi"), anchor_words, reach, store)
+    return quiet.mapInArrow(matched, _STRETCH).union(posted)
 
 
 def _shared_anchors(texts: DataFrame, anchor_words: int, min_words: int, store: Store) -> DataFrame:
-    """Each place of an anchor that several documents hold, with the ``sides`` of its windows."""
+    """The anchors that several documents hold: per document and ``sides``, their ``places``."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in document_chunks(batches):
@@ -74,14 +68,14 @@ def _shared_anchors(texts: DataFrame, anchor_words: int, min_words: int, store:
             anchors = _Anchors(words, anchor_words, min_words)
             wanted = np.isin(anchors.keys, rows["keys"].flatten().to_numpy())
             owners = words.text_of(anchors.places[wanted])
-            yield pa.record_batch(
-                {
-                    "key": anchors.keys[wanted],
-                    "doc_id": rows["doc_id"].take(owners),
-                    "place": anchors.places[wanted] - words.first_word[owners],
-                    "sides": binary_rows(anchors.sides(wanted)),
-                }
-            )
+            alike = {
+                "key": anchors.keys[wanted],
+                "doc_id": rows["doc_id"].take(owners),
+                "sides": binary_rows(anchors.sides(wanted)),
+            }
+            found = pa.table(alike | {"place": anchors.places[wanted] - words.first_word[owners]})
+            folded = found.group_by(list(alike), use_threads=False).aggregate([("place", "list")])
+            yield from folded.rename_columns({"place_list": "places"}).to_batches()
 
     postings = store(texts.mapInArrow(post, "key long, doc_id long"))
     shared = store(postings.groupBy("key").count().where("count > 1").select("key"))
@@ -89,72 +83,136 @@ def _shared_anchors(texts: DataFrame, anchor_words: int, min_words: int, store:
         postings.join(shared, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     )
     holders = texts.join(broadcast_if_few(wanted.select("doc_id")), "doc_id", "semi")
-    columns = "key long, doc_id long, place long, sides binary"
+    columns = "key long, doc_id long, sides binary, places array<long>"
     return holders.join(wanted, "doc_id").mapInArrow(surround, columns)
 
 
-def _compared(
+def _equal_windows(
     batches: Iterator[pa.RecordBatch], anchor_words: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """What each place of an anchor shares with the first one, and the hashes of its other windows.
+    """The stretches of the windows that several documents hold, from rows sorted by anchor."""
+    for batch in _whole_groups(batches):
+        rows, after, hashes = _windows(batch, reach)
+        windows = pa.array(hashes).dictionary_encode().indices.to_numpy()
+        docs = batch["doc_id"].to_numpy()[rows]
+        keepers, shared = np.full(len(docs), docs.max()), np.zeros(len(docs), bool)
+        np.minimum.at(keepers, windows, docs)
+        shared[windows[docs != keepers[windows]]] = True
 
-    Window ``n`` of an anchor has ``n`` words after it, and ``reach - n`` before it.
-    """
+        rows, after, kept = (column[shared[windows]] for column in (rows, after, keepers[windows]))
+        opens, closes = _runs(len(rows), (np.diff(rows) != 0) | (kept[1:] != kept[:-1]))
+        holders = batch.select(["doc_id", "places"]).take(rows[opens])
+        yield _stretches(holders, after[opens] - reach, after[closes] + anchor_words, kept[opens])
+
+
+def _posted_windows(anchors: DataFrame, anchor_words: int, reach: int, store: Store) -> DataFrame:
+    """The stretches of ``_equal_windows``, by aggregates that any number of rows may enter."""
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, after, hashes = _windows(batch, reach)
+            own = {"variant": batch["variant"].take(rows), "after": after, "window": hashes}
+            yield pa.record_batch(own | {end: batch[end].take(rows) for end in ("kept_in", "last")})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, high, kept = (batch[name].to_numpy() for name in ("low", "high", "kept_in"))
+            yield _stretches(batch, low - reach, high + anchor_words, kept)
+
+    anchors = anchors.withColumn("variant", F.xxhash64("key", "sides"))
+    variants = anchors.groupBy("variant", "key", "sides").agg(
+        F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("last")
+    )
+    windows = store(variants.mapInArrow(post, _WINDOW))
+    holders = windows.groupBy("window").agg(
+        F.min("kept_in").alias("kept_in"), F.max("last").alias("last")
+    )
+    # All windows of a variant overlap at its anchor, so the outermost two bound their words.
+    shared = (
+        windows.drop("kept_in", "last")
+        .join(store(holders.where("kept_in != last")), "window")
+        .groupBy("variant", "kept_in")
+        .agg(F.min("after").alias("low"), F.max("after").alias("high"))
+    )
+    return anchors.drop("key", "sides").join(store(shared), "variant").mapInArrow(place, _STRETCH)
+
+
+def _windows(anchors: pa.RecordBatch, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every window of some anchors: its row, its words after the anchor, and its hash."""
+    marks = np.frombuffer(b"".join(anchors["sides"].to_numpy(False)), np.uint16)
+    before, behind = np.count_nonzero(marks.reshape(-1, 2, reach), axis=2).T
+    counts = before + behind - reach + 1
+    rows, after = np.repeat(np.arange(len(counts)), counts), ranges(reach - before, counts)
+    starts = rows * 2 * reach + after
+    placed = mix((anchors["key"].to_numpy()[rows] + after).view(np.uint64))
+    return rows, after, (span_hashes(marks, starts, starts + reach) ^ placed).view(np.int64)
+
+
+def _stretches(
+    holders: pa.RecordBatch, first: np.ndarray, end: np.ndarray, kept_in: np.ndarray
+) -> pa.RecordBatch:
+    """The words ``first`` to ``end`` from each of a row's ``places``, joined where they overlap."""
+    rows = np.repeat(np.arange(len(holders)), holders["places"].value_lengths().to_numpy())
+    places = holders["places"].flatten().to_numpy()
+    firsts, ends = places + first[rows], places + end[rows]
+    opens, closes = _runs(len(rows), (np.diff(rows) != 0) | (firsts[1:] > ends[:-1]))
+    return pa.record_batch(
+        {
+            "doc_id": holders["doc_id"].take(rows[opens]),
+            "first": firsts[opens],
+            "end": ends[closes],
+            "kept_in": kept_in[rows[opens]],
+        }
+    )
+
+
+def _runs(size: int, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the first and the last row of each run, given the breaks between neighbours."""
+    border = np.ones(size + 1, bool)
+    border[1:-1] = breaks
+    return border[:-1], border[1:]
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by ``key``, cut anew so that no key lies in two of them."""
+    rest = []
     for batch in batches:
-        own, other = (
-            np.frombuffer(b"".join(batch[name].to_numpy(False)), np.uint16).reshape(-1, 2 * reach)
-            for name in ("sides", "kept_sides")
-        )
-        lowest, highest = _whole_windows((own == other) & (own != 0))
-        elsewhere = batch["doc_id"].to_numpy() != batch["kept_in"].to_numpy()
-        for doc, place in (("doc_id", "place"), ("kept_in", "kept_place")):
-            at = batch[place].to_numpy()
-            bounds = at - reach + lowest, at + anchor_words + highest
-            columns = [batch[doc], *bounds, batch["kept_in"], pa.nulls(len(at), pa.int64())]
-            yield pa.record_batch(columns, _STRETCH.names).filter(elsewhere & (lowest <= highest))
-
-        numbers = np.arange(reach + 1)[:, None]
-        first, last = _whole_windows(own != 0)
-        anchored = (first <= numbers) & (numbers <= last)
-        differs = anchored & ((numbers < lowest) | (highest < numbers))
-        # Such a window can have an equal only at a third place.
-        rows, after = np.nonzero((differs & (batch["places"].to_numpy() > 2)).T)
-        starts = rows * 2 * reach + after
-        placed = mix((batch["key"].to_numpy()[rows] + after).view(np.uint64))
-        hashes = (span_hashes(own.ravel(), starts, starts + reach) ^ placed).view(np.int64)
-        at = batch["place"].to_numpy()[rows] + after
-        bounds = at - reach, at + anchor_words
-        columns = [batch["doc_id"].take(rows), *bounds, pa.nulls(len(at), pa.int64()), hashes]
-        yield pa.record_batch(columns, _STRETCH.names)
-
-
-def _whole_windows(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per anchor, the first and last window whose sides are all good. They cross if none is."""
-    before, after = np.hsplit(good, 2)
-    runs = [np.logical_and.accumulate(side, axis=1).sum(1) for side in (before[:, ::-1], after)]
-    return before.shape[1] - runs[0], runs[1]
+        batch = pa.concat_batches([*rest, batch])
+        keys = batch["key"].to_numpy()
+        if cut := int(np.searchsorted(keys, keys[-1])):
+            yield batch[:cut]
+        rest = [batch[cut:]]
+    yield from rest
 
 
 class _Anchors:
-    """The shingles of ``size`` words that are the least in some ``window`` words of a text."""
+    """The shingles of ``size`` words that are the least in some ``window`` words of a text.
+
+    Of equal shingles a window takes the first, so all places in periodic text look alike.
+    """
 
     def __init__(self, words: Words, size: int, window: int):
-        self._words, self._size, self._reach = words, size, window - size
+        self._words, self._size, reach = words, size, window - size
         counts = np.maximum(np.diff(words.first_word) - window + 1, 0)
         windows = ranges(words.first_word[:-1], counts)
         starts = np.arange(max(len(words.hashes) - size + 1, 0))
         shingles = span_hashes(words.hashes, starts, starts + size)
-        self._least = np.zeros(len(shingles) + self._reach + 1, np.uint64)
-        least = _sliding(np.minimum, shingles, self._reach + 1)
-        self._least[windows + self._reach] = least[windows]
-        chosen = _sliding(np.maximum, self._least, self._reach + 1)[:-1] == shingles
-        self.places = np.flatnonzero(chosen)
-        self.keys = shingles[chosen].view(np.int64)
+        least = np.zeros(len(shingles) + reach + 1, np.uint64)
+        least[windows + reach] = _sliding(np.minimum, shingles, reach + 1)[windows]
+        places = np.flatnonzero(_sliding(np.maximum, least, reach + 1)[:-1] == shingles)
+        keys = shingles[places]
+
+        anchored = sliding_window_view(least, reach + 1)[places] == keys[:, None]
+        tied = np.flatnonzero(keys[1:] == keys[:-1])
+        anchored[tied + 1] &= np.arange(reach + 1) > reach - np.diff(places)[tied, None]
+        used = anchored.any(1)
+        self.places, self.keys = places[used], keys[used].view(np.int64)
+        self._anchored = anchored[used]
 
     def sides(self, wanted: np.ndarray) -> np.ndarray:
         """16-bit marks of the words before and after some anchors. 0 is outside their windows."""
-        places, keys, reach = self.places[wanted], self.keys[wanted].view(np.uint64), self._reach
-        anchored = sliding_window_view(self._least, reach + 1)[places] == keys[:, None]
+        places, anchored = self.places[wanted], self._anchored[wanted]
+        reach = anchored.shape[1] - 1
         begun = np.logical_or.accumulate(anchored[:, :-1], axis=1)
         unfinished = np.logical_or.accumulate(anchored[:, :0:-1], axis=1)[:, ::-1]
         marks = np.pad(np.maximum(self._words.hashes.astype(np.uint16), 1), reach)

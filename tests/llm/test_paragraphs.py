@@ -68,8 +68,12 @@ def test_a_passage_is_found_although_an_earlier_document_quotes_all_its_parts(sp
     assert found == [(0, 0, 0), (1, 70, 0), (2, 70, 70)]
 
 
+@pytest.mark.parametrize("group_rows", [8, 2048], ids=["crowded", "quiet"])
 @pytest.mark.parametrize("size, vocabulary", [(2, 90), (11, 2), (50, 1000)])
-def test_pasted_passages_equal_a_comparison_of_all_windows(spark, size, vocabulary):
+def test_pasted_passages_equal_a_comparison_of_all_windows(
+    spark, configure, size, vocabulary, group_rows
+):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     draw = random.Random(size)
     source = [f"w{draw.randrange(vocabulary)}" for _ in range(300)] + ["la"] * 2 * size
     texts = [[] for _ in range(60)]
@@ -87,10 +91,25 @@ def test_pasted_passages_equal_a_comparison_of_all_windows(spark, size, vocabula
     def by_word(stretches) -> set[tuple]:
         return {(doc, at, kept) for doc, first, end, kept in stretches for at in range(first, end)}
 
-    found = pasted_passages(documents(spark, map(" ".join, texts)), size, materialize)
+    found = pasted_passages(documents(spark, map(" ".join, texts)), size, materialize, group_rows)
     assert by_word(values(found, "doc_id", "first", "end", "kept_in")) == by_word(wanted) != set()
 
 
+@pytest.mark.parametrize("group_rows", [8, 2048], ids=["crowded", "quiet"])
+def test_the_rows_of_a_periodic_text_do_not_grow_with_its_length(spark, group_rows):
+    steps = []
+
+    def store(rows):
+        steps.append(materialize(rows))
+        return steps[-1]
+
+    docs = documents(spark, ["tick tock " * 2000] * 20)
+    found = values(store(pasted_passages(docs, 50, store, group_rows)))
+    covered = {(doc, at, kept) for doc, first, end, kept in found for at in range(first, end)}
+    assert covered == {(doc, at, 0) for doc in range(20) for at in range(4000)}
+    assert max(step.count() for step in steps) <= 3 * 20
+
+
 def test_odd_rows(spark):
     twice, shared, long = f"{prose(0, 60)}\n{prose(0, 60)}", prose(1, 60), prose(2, 120_000)
     texts = [None, "", "short", "short", twice, shared, f"{long}\n{shared.upper()}"]

@@ -35,8 +35,8 @@ def pasted_passages(
 
     Rows have ``doc_id``, the word range ``first`` to ``end``, and ``kept_in``, the smallest
     document that holds those words. Stretches may overlap. A word beside an anchor is taken for
-    another with a chance of 1 in 65,535. An anchor of over ``group_rows`` rows is crowded, which
-    changes no result.
+    another with a chance of one in four billion. An anchor of over ``group_rows`` rows is crowded,
+    which changes no result.
     """
     anchor_words = max(1, 2 * min_words // 5)
     reach = min_words - anchor_words
@@ -139,7 +139,7 @@ def _posted_windows(anchors: DataFrame, anchor_words: int, reach: int, store: St
 
 def _windows(anchors: pa.RecordBatch, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every window of some anchors: its row, its words after the anchor, and its hash."""
-    marks = np.frombuffer(b"".join(anchors["sides"].to_numpy(False)), np.uint16)
+    marks = np.frombuffer(b"".join(anchors["sides"].to_numpy(False)), np.uint32)
     before, behind = np.count_nonzero(marks.reshape(-1, 2, reach), axis=2).T
     counts = before + behind - reach + 1
     rows, after = np.repeat(np.arange(len(counts)), counts), ranges(reach - before, counts)
@@ -210,12 +210,12 @@ class _Anchors:
         self._anchored = anchored[used]
 
     def sides(self, wanted: np.ndarray) -> np.ndarray:
-        """16-bit marks of the words before and after some anchors. 0 is outside their windows."""
+        """32-bit marks of the words before and after some anchors. 0 is outside their windows."""
         places, anchored = self.places[wanted], self._anchored[wanted]
         reach = anchored.shape[1] - 1
         begun = np.logical_or.accumulate(anchored[:, :-1], axis=1)
         unfinished = np.logical_or.accumulate(anchored[:, :0:-1], axis=1)[:, ::-1]
-        marks = np.pad(np.maximum(self._words.hashes.astype(np.uint16), 1), reach)
+        marks = np.pad(np.maximum(self._words.hashes.astype(np.uint32), 1), reach)
         runs = sliding_window_view(marks, reach)
         return np.hstack([runs[places] * begun, runs[places + reach + self._size] * unfinished])
 

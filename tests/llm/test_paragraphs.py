@@ -110,6 +110,11 @@ def test_the_rows_of_a_periodic_text_do_not_grow_with_its_length(spark, group_ro
     assert max(step.count() for step in steps) <= 3 * 20
 
 
+def test_a_common_line_one_word_too_short_is_spared_whatever_follows_it(spark):
+    docs = documents(spark, (f"{prose(0, 49)} word{number}" for number in range(3000)))
+    assert values(pasted_passages(docs, 50, materialize)) == []
+
+
 def test_odd_rows(spark):
     twice, shared, long = f"{prose(0, 60)}\n{prose(0, 60)}", prose(1, 60), prose(2, 120_000)
     texts = [None, "", "short", "short", twice, shared, f"{long}\n{shared.upper()}"]

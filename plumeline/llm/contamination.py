@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, by SimHash of item-sized windows.
 
 Items of about the same length share a window size, a little below that length. Every such window
-of an item is indexed, so documents can be read in strides and a copied item still holds a window
-that lines up. Windows within the Hamming radius point at an item and a place, and the weighted
-shingles there decide. The index travels to the documents, which are never shuffled.
+of an item is indexed, and every such window of a document is looked up, since an edited or
+shortened copy may hold only one that is close. Windows within the Hamming radius point at an item
+and a place, and the weighted shingles there decide. The index travels to the documents, which are
+never shuffled.
 """
 
 from collections import defaultdict
@@ -63,7 +64,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def window_shape(item_words: int) -> tuple[int, int]:
-    """The size and stride of the windows of which any copy of such an item holds a whole one."""
+    """The size of the windows of such an item, and how many of them it has at least."""
     shortest = 1
     while (longer := ceil(shortest * 1.3)) <= item_words:
         shortest = longer
@@ -145,16 +146,16 @@ class _LeakFinder:
         texts = [text for _, chunk in document_chunks(items.to_batches()) for text in chunk]
         words = Words.of(texts, letters_and_digits)
         self._lengths = np.diff(words.first_word)
-        by_shape = defaultdict(list)
+        by_size = defaultdict(list)
         for item, length in enumerate(self._lengths.tolist()):
-            by_shape[window_shape(length)].append(item)
+            by_size[window_shape(length)[0]].append(item)
         hasher = _window_hasher(words)
         self._indexes = []
-        for (size, stride), members in by_shape.items():
+        for size, members in by_size.items():
             counts = self._lengths[members] - size + 1
             starts, owners = ranges(words.first_word[members], counts), np.repeat(members, counts)
             index = HammingIndex(hasher.fingerprints(starts, size), radius)
-            self._indexes.append((size, stride, index, owners, starts - words.first_word[owners]))
+            self._indexes.append((size, index, owners, starts - words.first_word[owners]))
 
     def __call__(self, texts: list[str]) -> pa.Array:
         words = Words.of(texts, letters_and_digits)
@@ -168,11 +169,10 @@ class _LeakFinder:
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """Each near window as its text, its item, and the word at which the item would start."""
         hasher = _window_hasher(words)
-        for size, stride, index, items, shifts in self._indexes:
-            counts = np.maximum((np.diff(words.first_word) - size) // stride + 1, 0)
-            steps = ranges(np.zeros_like(counts), counts)
-            starts = np.repeat(words.first_word[:-1], counts) + steps * stride
-            near, entries = index.search(hasher.fingerprints(starts, size))
+        for size, index, items, shifts in self._indexes:
+            counts = np.maximum(np.diff(words.first_word) - size + 1, 0)
+            starts = ranges(words.first_word[:-1], counts)
+            near, entries = index.search(hasher.all_fingerprints(size).take(starts))
             found = words.text_of(starts[near]), items[entries], starts[near] - shifts[entries]
             yield from zip(*(column.tolist() for column in found))
 

@@ -25,8 +25,12 @@ class WindowHasher:
 
     def fingerprints(self, starts: np.ndarray, size: int) -> np.ndarray:
         ayes = self._votes.take(starts + size, axis=0) - self._votes.take(starts, axis=0)
-        half = ((self._weights[starts + size] - self._weights[starts]) // 2).astype(np.uint16)
-        return np.packbits(ayes.view(np.uint16) > half[:, None]).view(np.uint64)
+        return _majority(ayes, self._weights[starts + size] - self._weights[starts])
+
+    def all_fingerprints(self, size: int) -> np.ndarray:
+        """The fingerprint at every start, from slices, which is quicker than gathering them."""
+        ayes = self._votes[size:] - self._votes[:-size]
+        return _majority(ayes, self._weights[size:] - self._weights[:-size])
 
 
 class HammingIndex:
@@ -63,5 +67,10 @@ class HammingIndex:
         return np.concatenate(asked), np.concatenate(offered)
 
 
+def _majority(ayes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    half = (weights // 2).astype(np.uint16)
+    return np.packbits(ayes.view(np.uint16) > half[:, None]).view(np.uint64)
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T

@@ -1,13 +1,15 @@
 """SimHash windows, the Hamming index, and planted benchmark items."""
 
 import random
+from math import ceil
 
 import numpy as np
 import pytest
 
 from plumeline.llm.contamination import drop_contaminated, find_leaks, window_shape
+from plumeline.llm.hashing import Words, letters_and_digits
 from plumeline.llm.simhash import HammingIndex, WindowHasher
-from tests.llm.texts import documents, edited, prose, with_clashing_columns
+from tests.llm.texts import documents, edited, prose, shingles, with_clashing_columns
 from tests.rows import records, values
 
 
@@ -21,6 +23,24 @@ def leaks_of(docs, items, **options) -> list[list[tuple]]:
     return [[tuple(leak.values()) for leak in row["leaks"]] for row in rows]
 
 
+def scanned_similarity(text: str, item: str) -> float:
+    """The best share of the item's shingles at any pair of windows within 11 bits."""
+    words, length, wanted = text.split(), len(item.split()), shingles(item, 5)
+    size, margin = window_shape(length)[0], length // 8 + 1
+
+    def window_bits(content: str) -> np.ndarray:
+        bits = np.unpackbits(Words.of([content], letters_and_digits).hashes.view(np.uint8))
+        weights = np.clip([[len(word) - 1] for word in content.split()], 1, 7)
+        votes = np.where(bits.reshape(-1, 64), weights, -weights)
+        windows = [votes[at : at + size].sum(0) > 0 for at in range(len(votes) - size + 1)]
+        return np.reshape(windows, (-1, 64))
+
+    places, shifts = np.nonzero((window_bits(text)[:, None] != window_bits(item)).sum(2) <= 11)
+    nearby = (words[max(at - margin, 0) : at + length + margin] for at in set(places - shifts))
+    held = (len(shingles(" ".join(part), 5) & wanted) for part in nearby)
+    return round(max(held, default=0) / len(wanted), 9)
+
+
 def test_a_fingerprint_is_the_weighted_majority_of_its_window():
     draw = np.random.default_rng(0)
     hashes = draw.integers(2**64, size=90_000, dtype=np.uint64)
@@ -77,6 +97,24 @@ def test_light_edits_are_found_and_heavy_ones_and_templates_are_not(spark):
     assert all(0.9 < leaks[0][3] < 1 for leaks in found[:80])
 
 
+def test_edited_and_shortened_copies_at_every_offset_equal_a_scan_of_all_windows(spark):
+    items = [prose(2000 + words, words) for words in (15, 20, 26, 34, 45, 59, 64)]
+    texts, wanted = [], []
+    for number, item in enumerate(items):
+        words = item.split()
+        kept = ceil(0.8 * (len(words) - 4)) + 4
+        for offset in range(14):
+            shortened = [" ".join(words[:kept]), " ".join(words[-kept:])]
+            for copy in [*shortened, edited(item, offset, 1), edited(item, offset, 2)]:
+                for after in (0, 9):
+                    texts.append(f"{prose(offset, offset)} {copy} {prose(99, after)}")
+                    share = scanned_similarity(texts[-1], item)
+                    assert share >= 0.8 or copy not in shortened
+                    wanted.append([(number, share)] if share >= 0.8 else [])
+    found = leaks_of(documents(spark, texts), benchmark(spark, items))
+    assert [[(leak[0], leak[3]) for leak in leaks] for leaks in found] == wanted
+
+
 def test_odd_rows(spark):
     item, long = prose(0, 20), prose(1, 120_000)
     listed = [item, item, None, "", "too short", prose(2, 20)]

@@ -4,7 +4,7 @@ Items of about the same length share a window size, a little below that length.
 of an item is indexed, and every such window of a document is looked up, since an edited or
 shortened copy may hold only one that is close. Windows within the Hamming radius point at an item
 and a place, and the weighted shingles there decide. The index travels to the documents, which are
-never shuffled.
+never shuffled. Items of only a few words are matched exactly instead; see ``phrases``.
 """
 
 from collections import defaultdict
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plumeline.llm.corpus import document_chunks, text_function
 from plumeline.llm.hashing import ShingleSets, Words, letters_and_digits
+from plumeline.llm.phrases import PhraseIndex
 from plumeline.llm.simhash import MAX_WINDOW_WORDS, MAX_WORD_WEIGHT, HammingIndex, WindowHasher
 from plumeline.operators.kernels import ranges
 from plumeline.operators.lineage import materialize, temporary_steps
@@ -45,7 +46,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     * ``shingle_words`` (5) and ``similarity`` (0.8) decide what is a leak.
     * ``radius`` (11) is how many of 64 bits a window may differ in. An unchanged item is always
       found, and a changed one if any of its windows is that close.
-    * Items under ``min_item_words`` (8) are ignored, since clean texts hold them by chance.
+    * An item under ``min_item_words`` (8) leaks only where all its words stand in a row. If it also
+      has under ``min_item_chars`` (20) letters and digits it is ignored, since clean texts hold it
+      by chance.
     * ``index_shingles`` (200,000) bounds the part of the benchmark that is indexed at a time.
       A larger benchmark takes several passes over the documents.
 
@@ -80,23 +83,25 @@ def _with_leaks(
     radius: int = 11,
     min_item_words: int = 8,
     index_shingles: int = 200_000,
+    min_item_chars: int = 20,
 ) -> DataFrame:
     rows = docs.select(F.struct("*").alias("doc"), F.array().cast(_LEAKS).alias("leaks"))
+    floors = min_item_words, min_item_chars
     with temporary_steps() as store:
-        items = store(_weighted_items(benchmark, shingle_words, max(min_item_words, 1)))
+        items = store(_weighted_items(benchmark, shingle_words))
         passes = ceil((items.agg(F.sum(F.size("shingles"))).first()[0] or 0) / index_shingles)
         for number in range(passes):
             part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number).toArrow()
             if not part.num_rows:
                 continue
-            finder = partial(_LeakFinder, part, shingle_words, similarity, radius)
+            finder = partial(_LeakFinder, part, shingle_words, similarity, radius, *floors)
             found = text_function(finder, _LEAKS)(F.col("doc.text").cast("string"))
             rows = materialize(rows) if number else rows
             rows = rows.withColumn("leaks", F.sort_array(F.concat("leaks", found)))
     return rows
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int, min_words: int) -> DataFrame:
+def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """Each item with its distinct shingles, weighted by one over the items that have them."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +109,7 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int, min_words: int) ->
             words = Words.of(chunk, letters_and_digits)
             sets = words.shingle_sets(shingle_words)
             keys = pa.ListArray.from_arrays(sets.offsets, sets.hashes.view(np.int64))
-            yield rows.append_column("keys", keys).filter(np.diff(words.first_word) >= min_words)
+            yield rows.append_column("keys", keys).filter(sets.sizes > 0)
 
     items = (
         benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
@@ -135,7 +140,15 @@ def _held_share(keys: np.ndarray, weights: np.ndarray, held: np.ndarray) -> floa
 class _LeakFinder:
     """The index of some items, built once per task and applied to chunks of texts."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, similarity: float, radius: int):
+    def __init__(
+        self,
+        items: pa.Table,
+        shingle_words: int,
+        similarity: float,
+        radius: int,
+        min_words: int,
+        min_chars: int,
+    ):
         self._shingle_words, self._similarity = shingle_words, similarity
         self._ids = items["item_id"].to_pylist()
         shingles = items["shingles"].combine_chunks()
@@ -146,9 +159,13 @@ class _LeakFinder:
         texts = [text for _, chunk in document_chunks(items.to_batches()) for text in chunk]
         words = Words.of(texts, letters_and_digits)
         self._lengths = np.diff(words.first_word)
-        by_size = defaultdict(list)
+        by_size, self._short = defaultdict(list), []
         for item, length in enumerate(self._lengths.tolist()):
-            by_size[window_shape(length)[0]].append(item)
+            if length < min_words:
+                self._short.append(item)
+            else:
+                by_size[window_shape(length)[0]].append(item)
+        self._phrases = PhraseIndex([texts[item] for item in self._short], min_chars)
         hasher = _window_hasher(words)
         self._indexes = []
         for size, members in by_size.items():
@@ -164,6 +181,12 @@ class _LeakFinder:
             score, leak = self._verified(words, text, item, start)
             if score[0] >= self._similarity and score > best[text].get(leak[0], [()])[0]:
                 best[text][leak[0]] = score, leak
+        whole = 1.0, 1.0
+        for text, start, end, phrase in sorted(self._phrases.search(words)):
+            leak = self._ids[self._short[phrase]], start, end, 1.0
+            score, other = best[text].get(leak[0], ((), leak))
+            if score < whole or leak < other:
+                best[text][leak[0]] = whole, leak
         return pa.array([[leak for _, leak in leaks.values()] for leaks in best], pa.list_(_LEAK))
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:

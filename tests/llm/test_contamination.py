@@ -115,6 +115,25 @@ def test_edited_and_shortened_copies_at_every_offset_equal_a_scan_of_all_windows
     assert [[(leak[0], leak[3]) for leak in leaks] for leaks in found] == wanted
 
 
+def test_items_of_few_words_are_matched_exactly_unless_they_have_few_letters(spark):
+    # The questions are made up for the test.
+    question, unspaced = "Which river crosses Ambleford", "紫色的河流穿过哪一座城市，又流进了哪一片大海"
+    items = benchmark(spark, [question, unspaced, "yes or no", "?!"])
+    texts = [
+        f"😀 WHICH river,crosses Ambleford? {question}",
+        f"请问{unspaced}呢",
+        f"{question}shire",
+        "Which river crosses",
+        "Ambleford",
+        unspaced[:-1],
+        "say yes or no",
+    ]
+    docs = documents(spark, texts)
+    copies = [[(0, 2, 2 + len(question), 1.0)], [(1, 2, 2 + len(unspaced), 1.0)]]
+    assert leaks_of(docs, items) == [*copies, *[[]] * 5]
+    assert leaks_of(docs, items, min_item_chars=7) == [*copies, *[[]] * 4, [(2, 4, 13, 1.0)]]
+
+
 def test_odd_rows(spark):
     item, long = prose(0, 20), prose(1, 120_000)
     listed = [item, item, None, "", "too short", prose(2, 20)]

@@ -7,6 +7,7 @@ A component stays in its first document and is cut from all others.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,10 @@ def remove_repeated_text(
 ) -> DataFrame:
     """One row per document, without the paragraphs that a document with a smaller id holds too.
 
-    A paragraph is a line of at least ``min_words`` words. Two are linked at a Jaccard similarity
-    of ``percent``; the bands find a link right at that value with the chance ``recall``. With
-    ``pasted``, equally long passages that ignore line breaks are cut too; see ``passages``.
+    A paragraph is a line of at least ``min_words`` words, or consecutive shorter lines joined until
+    they have as many. Two are linked at a Jaccard similarity of ``percent``; the bands find a link
+    right at that value with the chance ``recall``. With ``pasted``, equally long passages that
+    ignore line breaks are cut too; see ``passages``.
 
     Columns: ``doc_id``; the remaining ``text``; ``repeated_words`` that the document shares,
     whether it keeps them or not; ``removed_words``; and the ``removed`` spans of the original
@@ -83,15 +85,34 @@ def tune_bands(similarity: float, recall: float, max_hashes: int) -> tuple[int,
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall}")
 
 
+def _paragraph_bounds(words: Words, min_words: int) -> np.ndarray:
+    """The first words and the ends. What is left of a run of short lines joins its last unit."""
+    line_ends = np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n")))
+    text_starts = set(words.first_word.tolist())
+    bounds, run_start, unit_start = [], 0, 0
+    for first, end in pairwise([0, *line_ends.tolist()]):
+        if first in text_starts:
+            run_start = unit_start = first
+        if end - first >= min_words:
+            bounds.append([first, end])
+            run_start = unit_start = end
+            continue
+        filled = end - unit_start >= min_words
+        if unit_start > run_start:
+            bounds[-1][1] = unit_start if filled else end
+        if filled:
+            bounds.append([unit_start, end])
+            unit_start = end
+    return np.array(bounds, np.int64).reshape(-1, 2).T
+
+
 def _paragraphs(
     texts: DataFrame, min_words: int, shingle_words: int, bands: int, rows: int
 ) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, chunk in document_chunks(batches):
             words = Words.of(chunk)
-            ends = np.searchsorted(words.starts, np.flatnonzero(words.points == ord("\n")))
-            sizes = np.diff(ends, prepend=0)
-            firsts, ends = (ends - sizes)[sizes >= min_words], ends[sizes >= min_words]
+            firsts, ends = _paragraph_bounds(words, min_words)
             sets = ShingleSets.of(words.hashes, firsts, ends, shingle_words)
             keyed = sets.minhashes(bands * rows) * odd_numbers(bands * rows)
             owners = words.text_of(firsts)

@@ -41,6 +41,25 @@ def test_paragraphs_stay_in_the_first_document_of_their_component(spark):
     ]
 
 
+def test_edited_passages_over_short_lines_are_cut(spark):
+    def in_lines(words: list[str]) -> str:
+        return "\n".join(" ".join(words[at : at + 20]) for at in range(0, len(words), 20))
+
+    # No 50 words in a row are unchanged.
+    words = prose(0, 135).split()
+    copy = in_lines([f"x{at}" if at in (44, 89) else word for at, word in enumerate(words)])
+    before, after, few = prose(1, 60), prose(2, 60), in_lines(prose(3, 49).split())
+    texts = [in_lines(words), f"{before}\n{copy}\n{after}", few, few, copy, few, few]
+    found = remove_repeated_text(documents(spark, texts))
+    assert values(found, "doc_id", "text", "repeated_words", "removed_words") == [
+        (0, texts[0], 135, 0),
+        (1, f"{before}\n{after}", 135, 135),
+        *((doc, few, 0, 0) for doc in (2, 3)),
+        (4, "", 135, 135),
+        *((doc, few, 0, 0) for doc in (5, 6)),
+    ]
+
+
 def test_pasted_passages_are_cut_to_the_word_from_fifty_words_on(spark):
     texts, wanted = [], []
     for seed, size in enumerate([49, 50, 51, 64, 150] * 6):

@@ -23,10 +23,13 @@ def rotate_perspectives(
     says, each with its closing marker. Markers inside a message or name are defused.
 
     A dialogue of over ``max_turns`` turns continues in further parts, each seen by those who speak
-    in it, so no task holds a long one whole. Null turn numbers come last, and ties are ordered by
-    speaker and text. Repeated rows are all rendered, a null text is an empty message, and long
-    texts stay whole. A null or blank speaker is ``unknown``. Rows without a ``conv_id`` are left
-    out, other columns are ignored, and no rows give no rows.
+    in it. Such a part opens with all earlier turns of the narrator, on top of its own, and the last
+    one in which anyone speaks also takes the narrator's closing turns.
+
+    Null turn numbers come last, and ties are ordered by speaker and text. Repeated rows are all
+    rendered, a null text is an empty message, and long texts stay whole. A null or blank speaker is
+    ``unknown``. Rows without a ``conv_id`` are left out, other columns are ignored, and no rows
+    give no rows.
     """
     name = F.nullif(F.trim(F.col(speaker).cast("string")), F.lit(""))
     said = turns.where(F.col("conv_id").isNotNull()).select(
@@ -38,7 +41,7 @@ def rotate_perspectives(
     )
     order = said.columns[1:]
     dialogues = (
-        _in_parts(said, order, max_turns)
+        _in_parts(said, order, narrator, max_turns)
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     )
@@ -62,7 +65,7 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(said: DataFrame, order: list[str], max_turns: int) -> DataFrame:
+def _in_parts(said: DataFrame, order: list[str], narrator: str, max_turns: int) -> DataFrame:
     """Only the turns of overlong dialogues are numbered, by a sort over all tasks."""
     sizes = said.groupBy("conv_id").count()
     overlong = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
@@ -75,10 +78,21 @@ def _in_parts(said: DataFrame, order: list[str], max_turns: int) -> DataFrame:
     numbered = with_position(materialize(long_ones), ["conv_id", *order, "copy"], "position")
     firsts = materialize(numbered.groupBy("conv_id").agg(F.min("position").alias("first")))
     part = F.expr(f"(position - first) DIV {max_turns}").alias("part")
-    split = numbered.join(firsts, "conv_id").select(*said.columns, part)
+    split = materialize(numbered.join(firsts, "conv_id").select(*said.columns, part))
+    split = _with_narration_carried(split, narrator)
     return split.union(said.join(overlong, "conv_id", "anti").withColumn("part", first_part))
 
 
+def _with_narration_carried(split: DataFrame, narrator: str) -> DataFrame:
+    """A narrator's turn goes to each spoken part from its own on, or else to the last of them."""
+    spoken = split.where(F.col("speaker") != narrator)
+    parts = spoken.select("conv_id", "part").distinct()
+    parts = parts.join(parts.groupBy("conv_id").agg(F.max("part").alias("last")), "conv_id")
+    narrated = split.where(F.col("speaker") == narrator).withColumnRenamed("part", "own")
+    carried = narrated.join(parts, "conv_id").where(F.col("part") >= F.least("own", "last"))
+    return spoken.union(carried.select(*split.columns))
+
+
 def _defused(text: Column) -> Column:
     return F.replace(text, F.lit("<|im_"), F.lit("<| im_"))
 

@@ -72,3 +72,19 @@ def test_overlong_dialogues_continue_in_parts_and_lose_no_turn(spark):
         *((2, part, ["same"] * size) for part, size in enumerate([10, 10, 3])),
         (3, 0, ["x"]),
     ]
+
+
+def test_later_parts_open_with_the_earlier_system_turns_and_none_is_lost(spark):
+    # A made-up dialogue in five parts, of which the second and the last have no participant.
+    roles = ["system", "a", "b", *["system"] * 3, "a", "system", "a", "b", "a", "b", "system"]
+    turns = dialogue(spark, *((1, turn, role, str(turn)) for turn, role in enumerate(roles)))
+    views = rotate_perspectives(turns, max_turns=3).selectExpr(
+        "*", "array_join(messages.content, ' ') AS contents", "size(mask) AS own"
+    )
+    assert values(views, "part", "perspective", "contents", "own") == [
+        (0, "a", "0 1 2", 1),
+        (0, "b", "0 1 2", 1),
+        (2, "a", "0 3 4 5 6 7 8", 2),
+        (3, "a", "0 3 4 5 7 9 10 11 12", 1),
+        (3, "b", "0 3 4 5 7 9 10 11 12", 2),
+    ]

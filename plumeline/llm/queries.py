@@ -120,9 +120,7 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
         scratch.remove_at_exit()
         output = scratch.path
     warc.write_archives(read_table(spark, folder, "pages"), output)
-    size = F.length("payload").cast("long")
-    read = warc.read_archives(spark, output).withColumn("payload_bytes", size)
-    entries = materialize(read.drop("payload", "fields", "url"))
+    entries = materialize(warc.read_archives(spark, output).drop("payload", "fields", "url"))
     warc.quarantined(entries).write.parquet(f"{output}/_quarantine")
     return warc.resolve_revisits(entries, "payload_bytes").select(
         warc.page_id_of("record_id").alias("page_id"),

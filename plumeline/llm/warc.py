@@ -50,6 +50,7 @@ _ENTRIES = pa.schema(
         ("fields", pa.map_(pa.string(), pa.string())),
         ("payload_digest", pa.string()),
         ("payload", pa.binary()),
+        ("payload_bytes", pa.int64()),
     ]
 )
 
@@ -124,8 +125,9 @@ def read_archives(
 
     All rows have their ``file`` and the ``start`` and ``end`` of their bytes in it. A gap has its
     reason in ``damage``. A record has ``record_type``, ``record_id``, ``refers_to``, ``url``, all
-    header ``fields``, its ``payload`` and the base32 SHA-1 ``payload_digest``, which for a revisit
-    is the one it states. Empty files and folders give no rows. See ``warc_format.salvage``.
+    header ``fields``, its ``payload``, ``payload_bytes`` and the base32 SHA-1 ``payload_digest``,
+    which for a revisit is the one it states. A record of over ``max_record_bytes`` has all of these
+    but the ``payload``. Empty files and folders give no rows. See ``warc_format.salvage``.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +137,7 @@ def read_archives(
             with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
                 for entry in salvage(file, max_record_bytes):
                     rows.append({"file": uri, **_entry_row(entry)})
-                    held += len(rows[-1].get("payload", b"")) + 1024
+                    held += len(rows[-1].get("payload") or b"") + 1024
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                         rows, held = [], 0
@@ -211,6 +213,7 @@ def _entry_row(entry: Record | Gap) -> dict:
         "refers_to": fields.get("warc-refers-to"),
         "url": fields.get("warc-target-uri"),
         "fields": fields,
-        "payload_digest": stated if is_revisit else sha1_base32(entry.payload),
+        "payload_digest": stated if is_revisit else entry.payload_sha1,
         "payload": entry.payload,
+        "payload_bytes": entry.payload_bytes,
     }

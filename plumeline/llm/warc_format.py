@@ -12,9 +12,10 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 from math import inf
 from typing import BinaryIO
 
@@ -29,16 +30,25 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_HEADER_BYTES = 1 << 22
 _HELD_MEMBER_BYTES = 1 << 23
 _READ_BYTES = 1 << 13
+_BLOCK_READ_BYTES = 1 << 20
+
+# Gives the pieces of a member's content from its start, anew at each call.
+_Pieces = Callable[[], Iterator[bytes]]
 
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks, and the bytes of the file that hold it."""
+    """A record that passed all checks, and the bytes of the file that hold it.
+
+    The ``payload`` is None if the record is too large to hold; its size and digest are still known.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
-    payload: bytes
+    payload: bytes | None
+    payload_bytes: int
+    payload_sha1: str
 
 
 @dataclass(frozen=True)
@@ -57,8 +67,9 @@ class _Damaged(Exception):
 class _Content(io.RawIOBase):
     """The pieces of a member as a file, which holds only what has not been released."""
 
-    def __init__(self, pieces: Iterator[bytes]):
-        self._pieces, self._held, self._released, self._position = pieces, bytearray(), 0, 0
+    def __init__(self, source: _Pieces):
+        self._source, self._position = source, 0
+        self._restart()
 
     def readable(self) -> bool:
         return True
@@ -71,6 +82,8 @@ class _Content(io.RawIOBase):
         return self._position
 
     def readinto(self, buffer: memoryview) -> int:
+        if self._position < self._released:
+            self._restart()
         first = self._position - self._released
         with suppress(StopIteration, _Damaged):
             while len(self._held) < first + len(buffer):
@@ -81,8 +94,16 @@ class _Content(io.RawIOBase):
         return len(data)
 
     def release_before(self, position: int) -> None:
-        del self._held[: position - self._released]
-        self._released = position
+        if position > self._released:
+            del self._held[: position - self._released]
+            self._released = position
+
+    def _restart(self) -> None:
+        """Go through the pieces from the start, up to the one at the position."""
+        self._pieces, self._held, self._released = self._source(), bytearray(), 0
+        while self._released + len(self._held) < self._position:
+            self._released += len(self._held)
+            self._held = bytearray(next(self._pieces))
 
 
 def sha1_base32(content: bytes) -> str:
@@ -100,7 +121,8 @@ def encode_record(fields: Mapping[str, str], block: bytes, compress: bool = True
 def salvage(file: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
     """All valid records of a seekable file and the gaps between them. Together they cover it.
 
-    One record is in memory at a time. One of over ``max_record_bytes`` becomes a gap.
+    One record is in memory at a time. One of over ``max_record_bytes`` is checked and digested in
+    chunks, and comes back without its payload.
 
     A member that loses any record is a gap as a whole, and its other records still come back. If
     the member itself is broken, they need a block digest, and they start and end at its start.
@@ -147,8 +169,8 @@ def _records_at(file: BinaryIO, position: int, limit: int) -> Iterator[Record]:
         yield from _read_member(file, position, limit)
     else:
         file.seek(position)
-        fields, payload = _read_plain(file, limit)
-        yield Record(position, file.tell(), fields, payload)
+        fields, *payload = _read_plain(file, limit)
+        yield Record(position, file.tell(), fields, *payload)
 
 
 def _read_member(file: BinaryIO, start: int, limit: int) -> Iterator[Record]:
@@ -157,7 +179,7 @@ def _read_member(file: BinaryIO, start: int, limit: int) -> Iterator[Record]:
     while not position or content.peek(1):
         content.raw.release_before(position)
         try:
-            fields, payload = _read_plain(content, limit)
+            fields, *payload = _read_plain(content, limit, content.raw.release_before)
         except _Damaged as error:
             damage = damage or str(error)
             position = content.seek(_next_start(content, position + 1))
@@ -165,12 +187,12 @@ def _read_member(file: BinaryIO, start: int, limit: int) -> Iterator[Record]:
         position = content.tell()
         # If a broken member ends with a whole block, the damage may well be in that header.
         if intact or (_stated_digest(fields, "block")[0] in _DIGESTS and content.peek(1)):
-            yield Record(start, end, fields, payload)
+            yield Record(start, end, fields, *payload)
     if damage:
         raise _Damaged(damage)
 
 
-def _checked_member(file: BinaryIO, start: int) -> tuple[Iterator[bytes], int, str | None]:
+def _checked_member(file: BinaryIO, start: int) -> tuple[_Pieces, int, str | None]:
     """A member's content, end and damage. A large or broken one is inflated a second time."""
     pieces, size = [], 0
     try:
@@ -178,8 +200,9 @@ def _checked_member(file: BinaryIO, start: int) -> tuple[Iterator[bytes], int, s
             if (size := size + len(piece)) <= _HELD_MEMBER_BYTES:
                 pieces.append(piece)
     except _Damaged as error:
-        return _inflated(file, start, bytewise_from=file.tell()), start, str(error)
-    return iter(pieces) if size <= _HELD_MEMBER_BYTES else _inflated(file, start), file.tell(), None
+        return partial(_inflated, file, start, bytewise_from=file.tell()), start, str(error)
+    held = size <= _HELD_MEMBER_BYTES
+    return partial(iter, pieces) if held else partial(_inflated, file, start), file.tell(), None
 
 
 def _inflated(file: BinaryIO, position: int, bytewise_from: float = inf) -> Iterator[bytes]:
@@ -198,24 +221,54 @@ def _inflated(file: BinaryIO, position: int, bytewise_from: float = inf) -> Iter
     file.seek(position - len(inflater.unused_data))
 
 
-def _read_plain(file: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+def _read_plain(
+    file: BinaryIO, limit: int, release_before: Callable[[int], None] | None = None
+) -> tuple[dict[str, str], bytes | None, int, str]:
+    """The fields, the payload unless the block is over ``limit``, and its size and SHA-1."""
     fields = _read_fields(file)
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("bad length")
-    if (length := int(fields["content-length"])) > limit:
-        raise _Damaged("oversized record")
-    if len(block := file.read(length)) < length:
-        raise _Damaged("truncated record")
+    length = int(fields["content-length"])
+    of_block, of_payload = _hashers(fields, "block"), _hashers(fields, "payload", "sha1")
+    chunks, held, size = _block_chunks(file, length, of_block), [], 0
+    is_http = fields.get("content-type", "").startswith("application/http")
+    for chunk in _after_blank_line(chunks) if is_http else chunks:
+        size += len(chunk)
+        for hasher in of_payload.values():
+            hasher.update(chunk)
+        if length <= limit:
+            held.append(chunk)
+        elif release_before:
+            release_before(file.tell())
     if file.read(len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("bad length")
-    _check_digest(fields, "block", block)
-    is_http = fields.get("content-type", "").startswith("application/http")
-    payload = block.partition(_BLANK_LINE)[2] if is_http else block
+    _check_digest(fields, "block", of_block)
     # The payload digest of these records is that of a payload which they do not hold in full.
-    partial = fields.keys() & {"warc-truncated", "warc-segment-number"}
-    if fields["warc-type"] != "revisit" and not partial:
-        _check_digest(fields, "payload", payload)
-    return fields, payload
+    incomplete = fields.keys() & {"warc-truncated", "warc-segment-number"}
+    if fields["warc-type"] != "revisit" and not incomplete:
+        _check_digest(fields, "payload", of_payload)
+    sha1 = base64.b32encode(of_payload["sha1"].digest()).decode()
+    return fields, b"".join(held) if length <= limit else None, size, sha1
+
+
+def _block_chunks(file: BinaryIO, length: int, hashers: Mapping) -> Iterator[bytes]:
+    while length:
+        if not (chunk := file.read(min(length, _BLOCK_READ_BYTES))):
+            raise _Damaged("truncated record")
+        length -= len(chunk)
+        for hasher in hashers.values():
+            hasher.update(chunk)
+        yield chunk
+
+
+def _after_blank_line(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Of each chunk, what lies after the first blank line, which may straddle two of them."""
+    head = b""
+    for chunk in chunks:
+        head, blank, rest = (head[1 - len(_BLANK_LINE) :] + chunk).partition(_BLANK_LINE)
+        yield rest
+        if blank:
+            yield from chunks
 
 
 def _read_fields(file: BinaryIO) -> dict[str, str]:
@@ -247,10 +300,16 @@ def _stated_digest(fields: Mapping[str, str], part: str) -> tuple[str, str]:
     return algorithm, stated
 
 
-def _check_digest(fields: Mapping[str, str], part: str, content: bytes) -> None:
+def _hashers(fields: Mapping[str, str], part: str, *others: str) -> dict:
+    """New hashes by name: that of the stated digest, if it is known, and the ``others``."""
+    names = {_stated_digest(fields, part)[0], *others}
+    return {name: hashlib.new(name) for name in names if name in _DIGESTS}
+
+
+def _check_digest(fields: Mapping[str, str], part: str, hashers: Mapping) -> None:
     algorithm, stated = _stated_digest(fields, part)
     if algorithm in _DIGESTS:
-        digest = hashlib.new(algorithm, content).digest()
+        digest = hashers[algorithm].digest()
         accepted = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
         if stated.rstrip("=") not in accepted:
             raise _Damaged(f"wrong {part} digest")

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 
 from plumeline.llm import warc
-from plumeline.llm.warc_format import Gap, Record, encode_record, salvage
+from plumeline.llm.warc_format import Gap, Record, encode_record, salvage, sha1_base32
 from tests.llm.texts import prose, with_clashing_columns
 from tests.rows import values
 
@@ -77,11 +77,37 @@ def test_nested_shared_and_oversized_records():
     inner = record(1, b"inner", False)
     assert [entry.payload for entry in salvaged(record(0, inner, False))] == [inner]
     assert [entry.payload for entry in salvaged(gzip.compress(inner * 2))] == [b"inner"] * 2
-    gap, found = salvaged(record(0, bytes(10**6), True) + inner, max_record_bytes=1000)
-    assert gap.reason == "oversized record" and found.payload == b"inner"
+    large, found = salvaged(record(0, bytes(10**6), True) + inner, max_record_bytes=1000)
+    assert (large.payload_bytes, large.payload_sha1) == (10**6, sha1_base32(bytes(10**6)))
+    assert large.payload is None and found.payload == b"inner"
     assert salvaged(b"") == []
 
 
+@pytest.mark.parametrize("compress", [False, True])
+def test_oversized_records_are_checked_in_little_memory(compress):
+    large = record(0, prose(0, 20_000).encode() * 300, False)
+    # The second one is cut, so its length swallows the two records after it.
+    content = large + large[:5000] + record(1, b"small", False) + large
+    file = io.BytesIO(gzip.compress(content, 1) if compress else content)
+    tracemalloc.start()
+    found = list(salvage(file, max_record_bytes=1000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [entry.payload for entry in found if isinstance(entry, Record)] == [None, b"small", None]
+    assert [entry.reason for entry in found if isinstance(entry, Gap)] == ["bad length"]
+    assert peak < 20_000_000 < len(large)
+
+
+def test_an_oversized_page_and_its_revisit_keep_their_size_and_digest(spark, tmp_path):
+    html = "é" * 1_000_000
+    warc.write_archives(pages(spark, (1, "u", html), (2, "u", html)), str(tmp_path))
+    entries = warc.read_archives(spark, str(tmp_path), max_record_bytes=1000)
+    found = warc.resolve_revisits(entries, "payload_bytes")
+    assert values(found, "record_type", "payload_bytes", "payload_digest") == [
+        (kind, 2_000_000, sha1_base32(html.encode())) for kind in ("response", "revisit")
+    ]
+
+
 @pytest.mark.parametrize("level", [0, 6])
 def test_a_cut_member_of_many_records_gives_those_before_the_cut_once(level):
     blocks = [prose(number, 200).encode() for number in range(21)]

@@ -4,8 +4,9 @@ The input is a histogram of lengths, so the size of the problem depends on the c
 not on the corpus. It takes a few square matrices with a row per distinct length.
 """
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping
+from itertools import cycle
 
 import numpy as np
 
@@ -13,6 +14,9 @@ import numpy as np
 Pattern = dict[int, int]
 
 _ZERO = 1e-7
+# The patterns of this many knapsacks stay on offer. The inverse of the basis, in which rounding
+# errors add up, is computed anew as often.
+_KEPT_PRICINGS = 20
 
 
 def plan_patterns(
@@ -49,35 +53,40 @@ def plan_patterns(
 
 
 def solve_relaxation(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float, max_pricings: int = 50
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns as rows, and fractional amounts of them that meet the demand in fewest sequences.
 
     This is the revised simplex method. The duals of the basis value the lengths, and a knapsack
     finds the patterns that are worth more than the one sequence they cost. It ends within ``gap``
-    of a lower bound, or after ``max_pricings`` knapsacks; every basis on the way is feasible.
+    of a lower bound, however many knapsacks that takes; every basis on the way is feasible.
     """
     basis, amounts = _starting_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(basis.T.astype(float))
-    bound = lengths @ demand / capacity
-    for _ in range(max_pricings):
+    bound, offers = lengths @ demand / capacity, deque(maxlen=_KEPT_PRICINGS)
+    for turn in cycle(range(_KEPT_PRICINGS)):
+        if not turn:
+            inverse = np.linalg.inv(basis.T.astype(float))
         duals = inverse.sum(0)
         columns = np.array(list(_priced_patterns(lengths, duals, capacity)))
         owners, held = np.nonzero(columns)
-        counts = columns[owners, held]
+        offers.append((owners + turn * len(columns), held, columns[owners, held]))
+        owners, held, counts = map(np.concatenate, zip(*offers))
+        # A pattern of common lengths can be used more often, so its gain counts for more.
+        scarcity = np.bincount(owners, counts / demand[held])
         bound = max(bound, amounts.sum() / (columns @ duals).max())
         for _ in range(len(lengths)):
             if amounts.sum() <= bound * (1 + gap + _ZERO):
                 return basis, amounts
-            worth = np.bincount(owners, counts * duals[held], len(columns))
-            if worth.max() <= 1 + _ZERO:
+            gains = np.bincount(owners, counts * duals[held]) - 1
+            if gains.max() <= _ZERO:
                 break
-            entering = columns[worth.argmax()]
+            choice = np.where(gains > _ZERO, gains / scarcity, 0).argmax()
+            entering, own = np.zeros(len(lengths), np.int64), np.flatnonzero(owners == choice)
+            entering[held[own]] = counts[own]
             direction = inverse[:, entering > 0] @ entering[entering > 0]
             leaving = _pivot(inverse, amounts, direction)
             basis[leaving] = entering
-            duals += (1 - worth.max()) * inverse[leaving]
-    return basis, amounts
+            duals -= gains[choice] * inverse[leaving]
 
 
 def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> int:
@@ -85,8 +94,10 @@ def _pivot(inverse: np.ndarray, amounts: np.ndarray, direction: np.ndarray) -> i
     shrinking = np.flatnonzero(direction > _ZERO)
     leaving = shrinking[((amounts[shrinking] + _ZERO) / direction[shrinking]).argmin()]
     step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-    changed, filled = np.flatnonzero(np.abs(direction) > 1e-12), np.flatnonzero(np.abs(row) > 1e-12)
-    inverse[np.ix_(changed, filled)] -= np.outer(direction[changed], row[filled])
+    changed = np.flatnonzero(np.abs(direction) > 1e-12)
+    # A few rows at a time stay in the cache.
+    for rows in np.array_split(changed, len(changed) // 16 + 1):
+        inverse[rows] -= direction[rows, None] * row
     np.maximum(amounts - step * direction, 0, out=amounts)
     inverse[leaving], amounts[leaving] = row, step
     return leaving

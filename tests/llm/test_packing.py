@@ -64,6 +64,19 @@ def test_the_linear_program_reaches_a_known_optimum():
     assert amounts @ patterns == pytest.approx(demand) and (patterns @ lengths).max() <= 100
 
 
+def test_the_gap_is_met_however_many_knapsacks_it_takes():
+    lengths = np.arange(250, 420)
+    demand = 1000 + lengths**2 % 997
+    patterns, amounts = solve_relaxation(lengths, demand, 1024, gap=2e-3)
+    # The duals of a closer solution, scaled until no pattern is worth over 1, give a lower bound.
+    closer, _ = solve_relaxation(lengths, demand, 1024, gap=0)
+    duals, worth = np.linalg.solve(closer, np.ones(len(lengths))), np.zeros(1025)
+    for room in range(250, 1025):
+        worth[room] = (worth[room - lengths] + duals)[lengths <= room].max()
+    assert amounts.sum() <= 1.002 * (duals @ demand) / worth.max()
+    assert amounts @ patterns == pytest.approx(demand) and (patterns @ lengths).max() <= 1024
+
+
 def test_generated_columns_beat_filling_longest_first():
     # Longest first takes 11,000 sequences for these pieces.
     plan = plan_patterns({51: 6000, 27: 6000, 26: 6000, 23: 12_000}, 100)

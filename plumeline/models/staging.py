@@ -13,7 +13,9 @@ from plumeline.catalog import MICROGRAMS, PARAMETER_NAMES
 from plumeline.functions.clock import utc_date, utc_hour, utc_text
 from plumeline.functions.numeric import is_finite
 from plumeline.functions.text import normalized, one_of
+from plumeline.models.sensor_days import latest_packs, unpacked
 from plumeline.operators.keyed import first_per_key
+from plumeline.operators.sizing import is_bulk
 
 READING_KEY = ("sensor_id", "measured_at", "parameter")
 SERIES = ("sensor_id", "parameter")
@@ -112,10 +114,22 @@ def precedence(columns: Sequence[str]) -> list[Column]:
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The winning delivery of each reading. Winners can be united and reduced again."""
+    """The winning delivery of each reading. Winners can be united and reduced again.
+
+    Few deliveries are simply sorted. Bulk is shuffled in packs, and comes out gathered by date.
+    """
+    if is_bulk(deliveries):
+        return unpacked(packed_winners(deliveries)).select(*deliveries.columns)
     return first_per_key(deliveries, staging_key(), precedence(deliveries.columns))
 
 
+def packed_winners(deliveries: DataFrame) -> DataFrame:
+    """The winners in packs of one sensor and day. Further columns break the last ties."""
+    details = [name for name in DETAILS if name in deliveries.columns]
+    further = deliveries.drop(*READING_KEY, "ingested_at", "value", *details).columns
+    return latest_packs(deliveries, [*details, *further])
+
+
 def with_calendar(readings: DataFrame) -> DataFrame:
     return readings.withColumns(
         {"measured_date": utc_date("measured_at"), "measured_hour": utc_hour("measured_at")}

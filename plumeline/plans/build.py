@@ -16,7 +16,8 @@ from plumeline.models.facts import measurement_facts
 from plumeline.models.staging import stage
 from plumeline.models.star import StoredStar
 from plumeline.operators.concurrent import attempt_all, run_all
-from plumeline.plans.layout import FACT_MODELS, model_table, store_facts
+from plumeline.operators.sizing import sized_for
+from plumeline.plans.layout import FACT_MODELS, model_table, needs_gathering, store_facts
 from plumeline.quality.model_checks import MODEL_TESTS, row_counts
 from plumeline.sources.warehouse import Warehouse
 
@@ -91,7 +92,8 @@ def build_models(
             for name, model in layer.items()
             if name not in skipped
         }
-        failed |= attempt_all(warehouse.spark, jobs)
+        with sized_for(raw):
+            failed |= attempt_all(warehouse.spark, jobs)
     for name, error in failed.items():
         logger.error("could not build %s", name, exc_info=error)
     if failed:
@@ -131,5 +133,6 @@ def _store_model(warehouse: Warehouse, name: str, model: Model, inputs: list[Dat
     if name in FACT_MODELS:
         store_facts(warehouse, name, source, model.compute, *inputs)
     else:
-        model_table(warehouse, name).overwrite(model.compute(*inputs), source)
+        rows = model.compute(*inputs)
+        model_table(warehouse, name).overwrite(rows, source, needs_gathering(name, rows))
     logger.info("built %s", name)

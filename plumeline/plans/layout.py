@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plumeline.models.staging import measurement_id
 from plumeline.operators.keyed import row_bytes
+from plumeline.operators.sizing import is_bulk
 from plumeline.sources.warehouse import Batch, Table, Warehouse
 
 FACT_MODELS = ("fct_measurements", "fct_measurements_strict")
@@ -30,10 +31,15 @@ def model_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, "measured_date", generated={"measurement_id": measurement_id()})
 
 
+def needs_gathering(name: str, rows: DataFrame) -> bool:
+    """False for models whose rows come date by date as it is, as those of bulk staging do."""
+    return name != "stg_measurements" or not is_bulk(rows)
+
+
 def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a model by ``rows`` and read it back."""
     table = model_table(warehouse, name)
-    table.overwrite(rows)
+    table.overwrite(rows, gather=needs_gathering(name, rows))
     return table.read()
 
 

@@ -17,7 +17,7 @@ Replaced files are removed if this run wrote them. Those of earlier runs are kep
 import json
 import uuid
 from collections.abc import Iterable, Mapping
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from plumeline.functions.clock import day_number, today
 from plumeline.operators.keyed import Partition, in_partitions
+from plumeline.operators.sizing import sized_for
 from plumeline.sources.files import Folder, OwnFolder, scratch_folder
 
 # Appends without a partition column are laid out by day. The hyphen keeps it from real columns.
@@ -37,6 +38,9 @@ _MIN_REDUCERS = 64
 _SMALL_FILE_BYTES = 8 << 20
 _THIS_RUN = uuid.uuid4().hex
 
+# Hexadecimal keys are most of a table of readings. This codec halves them; the default cannot.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class Batch(NamedTuple):
     """A unit of input that must be applied once. Numbers grow for each writer."""
@@ -149,14 +153,18 @@ class Table:
         self._write(state, rows, list(state.folders), batch, gather)
 
     def overwrite_partitions(
-        self, rows: DataFrame, partitions: Iterable[Partition], batch: Batch | None = None
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition],
+        batch: Batch | None = None,
+        gather: bool = True,
     ) -> None:
         """Replace the named partitions by their ``rows``; those left without rows disappear."""
         state, partitions = self._writable(), set(partitions)
         if partitions or not state.version:
             state = replace(state, partition_by=state.partition_by or self.partition_by)
             rows = in_partitions(rows, state.partition_by, partitions)
-            self._write(state, rows, state.folders_of(partitions), batch)
+            self._write(state, rows, state.folders_of(partitions), batch, gather)
         elif batch and not state.has_applied(batch):
             self._commit(replace(state, batches=state.batches | dict([batch])))
 
@@ -209,9 +217,12 @@ class Table:
             rows = rows.withColumn(_ARRIVAL, F.lit(arrival or today().isoformat()))
         elif state.partition_by and gather:
             rows = _gathered(rows, state.partition_by)
+        as_they_come = not gather and arrival is None
         staged = self._side.new_child("staged-")
         try:
-            rows.withColumns(self._generated).write.parquet(staged.path, None, state.partition_by)
+            writer = rows.withColumns(self._generated).write.options(**_COMPRESSION)
+            with sized_for(rows) if as_they_come else nullcontext():
+                writer.parquet(staged.path, None, state.partition_by)
         except Exception:
             staged.remove()
             raise

@@ -94,3 +94,10 @@ def middles_in_range(
         counts.append(seen[:, -1].astype(np.int64))
         middles.append(values[(seen[:, None, :] < wanted[:, :, None]).sum(2)])
     return np.concatenate(counts), np.concatenate(middles)
+
+
+def lone_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The values of a single column that occur just once in their batch."""
+    for batch in batches:
+        values, counts = batch.column(0).value_counts().flatten()
+        yield pa.record_batch([values.filter(counts.to_numpy() == 1)], schema=batch.schema)

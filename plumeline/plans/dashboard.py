@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from plumeline.functions.text import literal
 from plumeline.models.marts import DAILY_KEY
 from plumeline.operators.keyed import join_null_safe
+from plumeline.operators.sizing import sized_for
 from plumeline.plans.build import build_models
 from plumeline.sources.files import scratch_folder
 from plumeline.sources.warehouse import Table, Warehouse
@@ -38,7 +39,8 @@ def publish_marts(
         location = literal(target.path)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {location}")
         for name, rows in (marts | {"agg_city_daily": daily}).items():
-            target.table(name).overwrite(rows)
+            with sized_for(raw):
+                target.table(name).overwrite(rows)
             _register(target.table(name), f"{database}.{name}")
     finally:
         scratch.remove()
@@ -47,7 +49,8 @@ def publish_marts(
 def _with_percentiles(daily: DataFrame, percentiles: DataFrame) -> DataFrame:
     place = daily.columns.index("stddev_value") + 1
     columns = [*daily.columns[:place], "median_value", "p95_value", *daily.columns[place:]]
-    return join_null_safe(daily, percentiles, DAILY_KEY, "left").select(*columns)
+    # Both sides grow with the input, and in memory they are many times what their files suggest.
+    return join_null_safe(daily, percentiles.hint("merge"), DAILY_KEY, "left").select(*columns)
 
 
 def _register(table: Table, name: str) -> None:

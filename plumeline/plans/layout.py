@@ -29,8 +29,8 @@ def model_table(warehouse: Warehouse, name: str) -> Table:
 
 
 def needs_gathering(name: str, rows: DataFrame) -> bool:
-    """False for models whose rows come date by date as it is, as those of bulk staging do."""
-    return name != "stg_measurements" or not is_bulk(rows)
+    """False for models whose rows come date by date as it is, as bulk readings do."""
+    return name not in ("stg_measurements", "corrected_readings") or not is_bulk(rows)
 
 
 def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from plumeline.models.staging import (
 )
 from plumeline.operators.keyed import first_per_key
 from plumeline.operators.lineage import temporary_steps
+from plumeline.operators.sieve import sift
+from plumeline.operators.sizing import sized_for
 from plumeline.plans.build import build_models
 from plumeline.plans.layout import store_model
 from plumeline.schemas import MESSAGES, RAW
@@ -39,14 +41,16 @@ def restate_risk(raw: DataFrame, messages: DataFrame, warehouse: Warehouse) -> D
     """
     build_models(raw, warehouse, select=["dim_location"])
     staged = warehouse.read("stg_measurements")
-    with temporary_steps() as store:
+    with sized_for(raw), temporary_steps() as store:
         keyed = store(_with_named_reading(decode_messages(messages)))
         unusable = keyed.where(F.isnotnull("reason")).select(*MESSAGES.names, "reason")
         warehouse.store("unusable_corrections", unusable)
         last_first = [F.desc("msg_offset"), F.desc("partition_id")]
         deciding = first_per_key(keyed.where(F.isnull("reason")), READING_KEY, last_first)
         decisions = store(deciding.select(*RAW.names))
-        corrected = store_model(warehouse, "corrected_readings", _applied(staged, decisions))
+        near, others = sift(staged, decisions, READING_KEY)
+        changed = _applied(store(near), decisions).hint("rebalance", "measured_date")
+        corrected = store_model(warehouse, "corrected_readings", changed.unionByName(others))
     restated = _before_and_after(staged, corrected, warehouse.read("dim_location"))
     return warehouse.store("restated_risk_scores", restated)
 
@@ -70,7 +74,7 @@ def _with_named_reading(decoded: DataFrame) -> DataFrame:
 
 
 def _applied(staged: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Every join has the few decisions on one side, so the readings need not be shuffled."""
+    """The readings after the decisions have set, inserted and deleted theirs."""
     key = list(READING_KEY)
     setting = decisions.where(is_finite("value") & (F.col("value") >= 0))
     updated = staged.drop(*_CORRECTED).join(setting.select(*key, *_CORRECTED), key)

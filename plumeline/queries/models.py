@@ -10,6 +10,7 @@ from plumeline.catalog import CORRECTIONS_TOPIC, PM25, READINGS_TOPIC
 from plumeline.functions.clock import midnight
 from plumeline.ingest.messages import decode_messages, loadable_rows
 from plumeline.models import marts
+from plumeline.models.staging import stage
 from plumeline.models.star import DerivedStar
 from plumeline.plans.build import TESTED_MODELS, build_models, check_models
 from plumeline.plans.dashboard import publish_marts
@@ -27,7 +28,7 @@ LOAD_CUTOFFS = (date(2025, 2, 22), date(2025, 2, 28))
 
 def stg_measurements(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Valid, normalized readings, each with a surrogate key and in its latest delivery."""
-    staged = _star(spark, folder).staged
+    staged = stage(_raw(spark, folder))
     return store_model(Warehouse(spark, output), "stg_measurements", staged)
 
 

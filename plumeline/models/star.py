@@ -1,7 +1,7 @@
 """One handle on the star schema, whether it is stored or still has to be derived."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,19 @@ from plumeline.catalog import PM25
 from plumeline.models.dimensions import location_dimension, pollutant_dimension
 from plumeline.models.facts import measurement_facts
 from plumeline.models.marts import city_daily
+from plumeline.models.sensor_days import unpacked
 from plumeline.models.staging import (
+    as_staged,
     keyed_deliveries,
     latest_deliveries,
     of_parameters,
+    packed_winners,
     stage,
+    valid_deliveries,
     with_calendar,
 )
+from plumeline.operators.lineage import materialize
+from plumeline.operators.sizing import is_bulk
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.warehouse import Warehouse
 
@@ -55,11 +61,11 @@ class StagedStar(Star):
 
     @cached_property
     def locations(self) -> DataFrame:
-        return location_dimension(self.staged)
+        return self._dimension(location_dimension)
 
     @cached_property
     def pollutants(self) -> DataFrame:
-        return pollutant_dimension(self.staged)
+        return self._dimension(pollutant_dimension)
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -68,18 +74,34 @@ class StagedStar(Star):
     def daily(self, *parameters: str) -> DataFrame:
         return city_daily(self.readings(*parameters), self.locations, self.pollutants)
 
+    def _dimension(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return derive(self.staged)
+
 
 class DerivedStar(StagedStar):
     """Models as lazy plans over the raw table.
 
     The readings and both dimensions start from the same shuffle of the raw table, which Spark
     runs once per query. Bare readings take a narrower one of just their parameters.
+
+    A bulk table is reduced to packs in scratch space when it is first used. The dimensions then
+    come from the descriptions of the packs, without a pass over the readings.
     """
 
     def __init__(self, raw: DataFrame):
-        super().__init__(stage(raw))
         self._raw = raw
 
+    @cached_property
+    def staged(self) -> DataFrame:
+        return as_staged(unpacked(self._packs)) if is_bulk(self._raw) else stage(self._raw)
+
+    @cached_property
+    def _packs(self) -> DataFrame:
+        return materialize(packed_winners(valid_deliveries(self._raw)))
+
+    def _dimension(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        return materialize(derive(self._packs)) if is_bulk(self._raw) else derive(self.staged)
+
     def bare_readings(self, *parameters: str, details: Sequence[str] = ()) -> DataFrame:
         return with_calendar(latest_deliveries(keyed_deliveries(self._raw, details, parameters)))
 

@@ -21,6 +21,7 @@ from plumeline.operators.keyed import first_per_key, join_null_safe
 from plumeline.operators.lineage import materialize
 from plumeline.operators.quantiles import exact_quantiles
 from plumeline.operators.sequences import equal_runs
+from plumeline.operators.sizing import spread
 from plumeline.schemas import RAW
 
 
@@ -101,11 +102,14 @@ def compact(raw: DataFrame) -> DataFrame:
 
     Staging the result, with ``last_ingested_at`` as ``ingested_at``, gives the same readings.
     """
-    return raw.groupBy(*(name for name in RAW.names if name != "ingested_at")).agg(
+    dated = raw.withColumn("day", utc_date("measured_at"))
+    days = spread(dated, "location_id", "sensor_id", "day")
+    folded = days.groupBy("day", *(name for name in RAW.names if name != "ingested_at")).agg(
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         F.count("*").alias("deliveries"),
     )
+    return folded.drop("day")
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

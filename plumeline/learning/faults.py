@@ -24,6 +24,7 @@ from plumeline.models.staging import SERIES
 from plumeline.operators.keyed import join_null_safe
 from plumeline.operators.lineage import materialize
 from plumeline.operators.ranking import with_rank
+from plumeline.operators.sizing import sized_for, spread
 from plumeline.sources.warehouse import Warehouse
 
 MODEL_TABLE = "normal_sensor_behaviour"
@@ -52,8 +53,9 @@ def fault_scores(readings: DataFrame, locations: DataFrame, warehouse: Warehouse
 
     A symptom of which a series shows nothing, as when it has a single reading, scores 0.
     """
-    days = materialize(_with_habits(with_city(_symptoms(readings), locations)))
-    days = materialize(_with_drift(days))
+    with sized_for(readings):
+        days = materialize(_with_habits(with_city(_symptoms(readings), locations)))
+        days = materialize(_with_drift(days))
     normal = warehouse.store(MODEL_TABLE, _normal_behaviour(days))
 
     def in_spreads(deviation: Column, measure: str) -> Column:
@@ -101,7 +103,8 @@ def _symptoms(readings: DataFrame) -> DataFrame:
     value, before = F.col("value"), F.col("before")
     series = Window.partitionBy(*SERIES).orderBy("measured_date")
     days = (
-        readings.withColumn("value", value + offset)
+        spread(readings, *day)
+        .withColumn("value", value + offset)
         .withColumn("before", F.lag(value).over(Window.partitionBy(*day).orderBy("measured_at")))
         .groupBy(*day)
         .agg(
@@ -192,11 +195,11 @@ def _normal_behaviour(days: DataFrame) -> DataFrame:
         quartiles = F.percentile_approx(habit, [0.25, 0.75])
         return quartiles[1] + 1.5 * (quartiles[1] - quartiles[0])
 
-    def spread(name: str) -> Column:
+    def usual_spread(name: str) -> Column:
         return F.greatest(MAD_TO_SIGMA * _median(F.abs(swings[name])), F.lit(LEAST_SPREADS[name]))
 
     return days.groupBy(*_KIND).agg(
-        *(spread(name).alias(f"{name}_spread") for name in swings),
+        *(usual_spread(name).alias(f"{name}_spread") for name in swings),
         F.least(upper_fence("usual_stuck"), F.lit(STUCK_SHARE)).alias("stuck_limit"),
         upper_fence("usual_noise").alias("noise_limit"),
     )

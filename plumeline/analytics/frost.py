@@ -44,7 +44,7 @@ def _kelvin_readings(raw: DataFrame) -> DataFrame:
     deliveries = materialize(of_parameters(valid_deliveries(converted), ["temperature"]))
 
     certain, doubtful = deliveries.where("NOT doubtful"), deliveries.where("doubtful")
-    known = latest_deliveries(certain)
+    known = materialize(latest_deliveries(certain))
     neighbours = {"before": 1, "after": -1}
     for name, direction in neighbours.items():
         time = F.timestamp_micros(direction * F.unix_micros("measured_at")).alias("time")

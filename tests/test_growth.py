@@ -13,9 +13,11 @@ from plumeline.models.staging import packed_winners
 from plumeline.operators import sizing
 from plumeline.operators.keyed import row_bytes
 from plumeline.plans import layout
-from plumeline.queries import models
+from plumeline.queries import models, streams
+from plumeline.sources.inputs import Inputs
+from plumeline.streaming.runner import run_stream
 from tests.compare import assert_same, expected
-from tests.rows import delivery, frame, values
+from tests.rows import delivery, frame, land, values
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -74,3 +76,28 @@ def test_facts_take_one_shuffle_with_too_many_stations_to_broadcast(
     readings_side = written_plans[-1].split("FileScan")[0]
     assert shuffle_keys(readings_side) == [["measured_date", "_bucket"]]
     assert "Sort" not in readings_side
+
+
+def test_a_backlog_is_read_in_tasks_of_bounded_size(spark, tmp_path):
+    for number in range(100):
+        folder = land(tmp_path, "raw_measurements", [delivery(sensor_id=number)])
+    before, tasks = spark.conf.getAll, []
+
+    def note(rows: DataFrame, batch) -> None:
+        tasks.extend(values(rows.select(F.spark_partition_id().alias("task"))))
+
+    run_stream(Inputs(spark, folder).stream("raw_measurements"), note, str(tmp_path / "progress"))
+    assert len(tasks) == 100 and max(map(tasks.count, tasks)) <= 16
+    assert spark.conf.getAll == before
+
+
+def test_the_live_mart_sums_its_readings_in_one_shuffle(
+    spark, odd_network, configure, written_plans
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    mart = streams.stream_daily_mart(spark, odd_network)
+    assert_same(mart, expected(odd_network, "agg_city_daily"))
+    (plan,) = (plan for plan in written_plans if "var_pop" in plan)
+    gathering, summing = shuffle_keys(plan.split("FileScan")[0])
+    assert gathering == ["measured_date"]
+    assert summing == ["city", "country_code", "measured_date", "parameter"]

@@ -1,7 +1,9 @@
 """What keeps the bytes that large tables move in proportion to their size."""
 
+import io
 import re
 from collections.abc import Iterator
+from contextlib import redirect_stdout
 from unittest.mock import patch
 
 import pytest
@@ -13,11 +15,11 @@ from plumeline.models.staging import packed_winners
 from plumeline.operators import sizing
 from plumeline.operators.keyed import row_bytes
 from plumeline.plans import layout
-from plumeline.queries import models, streams
+from plumeline.queries import models, reports, streams
 from plumeline.sources.inputs import Inputs
 from plumeline.streaming.runner import run_stream
 from tests.compare import assert_same, expected
-from tests.rows import delivery, frame, land, values
+from tests.rows import at, delivery, frame, land, values
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -29,6 +31,15 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#\d", exchange) for exchange in exchanges]
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run the query, and tell how many rows each of its shuffles moved."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())
+    return [int(float(count)) for count in counts]
+
+
 @pytest.fixture(autouse=True)
 def every_table_is_bulk(monkeypatch) -> None:
     monkeypatch.setattr(sizing, "BULK_BYTES", 0)
@@ -101,3 +112,16 @@ def test_the_live_mart_sums_its_readings_in_one_shuffle(
     gathering, summing = shuffle_keys(plan.split("FileScan")[0])
     assert gathering == ["measured_date"]
     assert summing == ["city", "country_code", "measured_date", "parameter"]
+
+
+def test_hours_over_the_threshold_move_one_row_per_sensor_day(spark, tmp_path):
+    rows = [
+        delivery(sensor_id=sensor, measured_at=at(half / 2, days), value=float(sensor * half))
+        for sensor in (0, 1)
+        for days in (0, -30_000)
+        for half in range(48)
+    ]
+    days = reports.true_exceedance_hours(spark, land(tmp_path, "raw_measurements", rows))
+    assert shuffled_rows(days) == [4]
+    counts = ("hours_with_data", "hours_mean_over", "hours_any_over", "readings_over")
+    assert values(days, *counts) == [(24, 9, 16, 32)] * 2

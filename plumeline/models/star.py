@@ -23,7 +23,7 @@ from plumeline.models.staging import (
     with_calendar,
 )
 from plumeline.operators.lineage import materialize
-from plumeline.operators.sizing import is_bulk
+from plumeline.operators.sizing import is_bulk, sized_for
 from plumeline.sources.inputs import Inputs
 from plumeline.sources.warehouse import Warehouse
 
@@ -101,10 +101,14 @@ class DerivedStar(StagedStar):
 
     @cached_property
     def _packs(self) -> DataFrame:
-        return materialize(packed_winners(valid_deliveries(self._raw)))
+        with sized_for(self._raw):
+            return materialize(packed_winners(valid_deliveries(self._raw)))
 
     def _dimension(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return materialize(derive(self._packs)) if is_bulk(self._raw) else derive(self.staged)
+        if not is_bulk(self._raw):
+            return derive(self.staged)
+        with sized_for(self._raw):
+            return materialize(derive(self._packs))
 
     def bare_readings(self, *parameters: str, details: Sequence[str] = ()) -> DataFrame:
         return with_calendar(latest_deliveries(keyed_deliveries(self._raw, details, parameters)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumeline.models.dimensions import STATION_ATTRIBUTES
 from plumeline.models.staging import measurement_id
 from plumeline.operators.keyed import BROADCAST_BYTES, row_bytes
-from plumeline.operators.sizing import is_bulk
+from plumeline.operators.sizing import is_bulk, sized_for
 from plumeline.sources.warehouse import Batch, Table, Warehouse
 
 FACT_MODELS = ("fct_measurements", "fct_measurements_strict")
@@ -37,7 +37,8 @@ def needs_gathering(name: str, rows: DataFrame) -> bool:
 def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace a model by ``rows`` and read it back."""
     table = model_table(warehouse, name)
-    table.overwrite(rows, gather=needs_gathering(name, rows))
+    with sized_for(rows):
+        table.overwrite(rows, gather=needs_gathering(name, rows))
     return table.read()
 
 

@@ -125,3 +125,14 @@ def test_hours_over_the_threshold_move_one_row_per_sensor_day(spark, tmp_path):
     assert shuffled_rows(days) == [4]
     counts = ("hours_with_data", "hours_mean_over", "hours_any_over", "readings_over")
     assert values(days, *counts) == [(24, 9, 16, 32)] * 2
+
+
+def test_the_daily_mart_packs_its_input_in_tasks_of_bounded_size(spark, tmp_path):
+    for number in range(100):
+        folder = land(tmp_path, "raw_measurements", [delivery(sensor_id=number)])
+    status = spark.sparkContext.statusTracker()
+    earlier = max(status.getJobIdsForGroup(), default=-1)
+    assert values(models.agg_city_daily(spark, folder), "measurement_count") == [100]
+    packing = min(job for job in status.getJobIdsForGroup() if job > earlier)
+    (scan,) = status.getJobInfo(packing).stageIds
+    assert status.getStageInfo(scan).numTasks >= 100 / 16

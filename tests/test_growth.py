@@ -10,12 +10,15 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from plumeline.analytics.city_hours import hourly_means
 from plumeline.models import sensor_days
+from plumeline.models.marts import hourly_pairs
 from plumeline.models.staging import packed_winners
+from plumeline.models.star import open_star
 from plumeline.operators import sizing
 from plumeline.operators.keyed import row_bytes
 from plumeline.plans import layout
-from plumeline.queries import models, reports, streams
+from plumeline.queries import learning, models, reports, streams
 from plumeline.sources.inputs import Inputs
 from plumeline.streaming.runner import run_stream
 from tests.compare import assert_same, expected
@@ -136,3 +139,25 @@ def test_the_daily_mart_packs_its_input_in_tasks_of_bounded_size(spark, tmp_path
     packing = min(job for job in status.getJobIdsForGroup() if job > earlier)
     (scan,) = status.getJobInfo(packing).stageIds
     assert status.getStageInfo(scan).numTasks >= 100 / 16
+
+
+def test_the_weather_fit_moves_one_row_per_sensor_day(spark, tmp_path):
+    rows = []
+    for hour in range(48):
+        warmth, damp = hour % 7, hour % 11
+        levels = {"pm25": 5 + 2 * warmth + 3 * damp, "temperature": warmth, "humidity": damp}
+        rows += [
+            delivery(parameter=name, measured_at=at(hour), value=float(level))
+            for name, level in levels.items()
+        ]
+    fit = learning.pm25_weather_regression(spark, land(tmp_path, "raw_measurements", rows))
+    assert max(shuffled_rows(fit)) == 6
+    found = values(fit, "hours", "intercept", "temperature_coef", "humidity_coef", "r_squared")
+    assert found == [pytest.approx((48, 5, 2, 3, 1))]
+
+
+@pytest.mark.parametrize("report", [hourly_means, hourly_pairs])
+def test_packs_give_the_same_hours_as_single_readings(spark, odd_network, report):
+    star = open_star(spark, odd_network)
+    wanted = report(star.readings(), star.locations)
+    assert_same(report(star.packed_readings(), star.locations), wanted)

@@ -24,6 +24,7 @@ def weather_fits(readings: DataFrame, locations: DataFrame, min_hours: int = 48)
     """Per city, hourly PM2.5 as a linear function of temperature and humidity.
 
     The fit is null where one of the three is constant, or where the weather moves as one.
+    Readings may come in packs, and then travel to their city as one row per sensor and day.
     """
     variables = {"p": PM25, "t": "temperature", "h": "humidity"}
     sums = {x: F.sum(value_of(name)) for x, name in variables.items()}
